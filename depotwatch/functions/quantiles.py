@@ -1,0 +1,15 @@
+"""Quantiles from a mergeable sketch, whose size hardly grows with the group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# An estimate is off by at most one in this many of the group's rows.
+_ACCURACY = 10_000
+
+
+def sketch_quantiles(value: str, percents: Sequence[int] = (50, 95, 99), suffix: str = "") -> list[Column]:
+    """The aggregates ``p<percent><suffix>``. They share one sketch, and each is a value of the group."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], _ACCURACY)
+    return [sketch[index].alias(f"p{percent}{suffix}") for index, percent in enumerate(percents)]
