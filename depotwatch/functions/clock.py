@@ -22,6 +22,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def instant_at(unix_micros: int) -> Column:
+    return F.timestamp_micros(F.lit(unix_micros))
+
+
 def bucket(time: Column | str, width: int) -> Column:
     """The number of the ``width``-long period, counted from the Unix epoch, that holds ``time``."""
     return floor_div(F.unix_micros(time), width)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import elapsed, micros
+from depotwatch.functions.clock import elapsed, instant_at, micros
 from depotwatch.operators.numbering import number_rows
 from depotwatch.operators.readings import SERIES, is_plausible, located, plausible
 from depotwatch.operators.sessions import pauses
@@ -18,10 +18,9 @@ from depotwatch.sources.tables import READINGS, WAREHOUSES
 # Each fault with the column that measures it and the least spread to assume among healthy sensors.
 _SYMPTOMS = {
     "glitches": ("glitch_share", 0.005),
-    "flat": ("flat_share", 0.005),
+    "flat": ("flat_share", 0.01),
     "dropouts": ("dropout_share", 0.02),
-    "clock_offset": ("clock_offset_seconds", 2.0),
-    "clock_drift": ("clock_drift_seconds_per_day", 0.05),
+    "clock": ("clock_error_seconds", 3.0),
     "site_disagreement": ("site_gap", 0.5),
 }
 # The distance from a normal distribution's median to its quartiles, in standard deviations.
@@ -34,13 +33,15 @@ def measure_symptoms(
     """Per sensor of a registered warehouse, one figure for each fault; null where there is too little to tell.
 
     Flat and silent time are shares of the period in which the table's readings arrived. A sensor is silent in
-    pauses longer than ``outage``, and throughout if it never sent.
+    pauses longer than ``outage``, and throughout if it never sent. The clock error is the worst that its offset
+    and drift add up to.
     """
     arrival = F.unix_micros("ingest_time")
     start, end = readings.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    period, end_time = max(end - start, 1), F.timestamp_micros(F.lit(end))
+    period, end_time = max(end - start, 1), instant_at(end)
     in_period = located(readings).where(F.unix_micros("event_time").between(start, end))
     silence = elapsed("last_seen", F.coalesce("resumed_at", end_time))
+    clock_error = F.abs("typical_delay_seconds") + F.abs("drift_seconds_per_day") * F.col("days_used") / 2
 
     def per_sensor(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.groupBy(*SERIES).agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -52,11 +53,7 @@ def measure_symptoms(
             pauses(in_period, SERIES, micros(outage)),
             dropout_share=F.sum(F.when(silence > micros(outage), silence).otherwise(0)) / period,
         ),
-        fit_clocks(readings).select(
-            *SERIES,
-            F.abs("typical_delay_seconds").alias("clock_offset_seconds"),
-            F.abs("drift_seconds_per_day").alias("clock_drift_seconds_per_day"),
-        ),
+        fit_clocks(readings).select(*SERIES, clock_error.alias("clock_error_seconds")),
         per_sensor(
             compare_with_peers(plausible(in_period), warehouses),
             site_gap=F.avg(F.abs(F.col("own_median") - F.col("peer_median"))),

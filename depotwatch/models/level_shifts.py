@@ -6,7 +6,9 @@ that last a whole day. What remains is split at its best step, again and again,
 and lasting. All windows run over one row per sensor and day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from operator import sub
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import HOUR, bucket, date_of_day
@@ -22,6 +24,8 @@ _MIN_DAY_HOURS = 12
 _MIN_FLEET = 5
 # The fleet's movement is measured in tenths of a degree or percent.
 _TENTHS = 10
+# The longer view of a step spans this many times its least number of days, on each side.
+_VIEW = 3
 
 
 def daily_levels(readings: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def daily_levels(readings: DataFrame) -> DataFrame:
     return days.join(weather, ["metric", "day"]).select(*SERIES, "day", "median", level.alias("level"))
 
 
-def split_at_shifts(days: DataFrame, min_shift: float = 3.0, min_days: int = 4, min_clarity: float = 3.0) -> DataFrame:
+def split_at_shifts(days: DataFrame, min_shift: float = 3.0, min_days: int = 4, min_clarity: float = 2.5) -> DataFrame:
     """One row per stretch of steady level, with its ``level`` as measured and its ``shift`` from the one before.
 
     A step counts if it is at least ``min_shift``, at least ``min_clarity`` times the scatter that remains, and
@@ -88,15 +92,24 @@ def split_at_shifts(days: DataFrame, min_shift: float = 3.0, min_days: int = 4,
 def _with_best_step(days: DataFrame, min_shift: float, min_days: int, min_clarity: float) -> DataFrame:
     """Add the ``step_day`` on which each stretch is best split, or null if it is steady.
 
-    Every day compares the ``min_days`` from it on with as many before it. Looking no further than that also finds
-    a step that a later one takes back.
+    A step must show both right at the day and over the longer view, which a spell of local weather does not.
+    Looking no further than that also finds a step that a recalibration takes back later.
     """
     stretch = Window.partitionBy(*SERIES, "since")
-    earlier, later = (stretch.orderBy("day").rowsBetween(*rows) for rows in ((-min_days, -1), (0, min_days - 1)))
-    step = F.abs(F.avg("level").over(later) - F.avg("level").over(earlier))
-    scatter = F.sqrt((F.var_pop("level").over(earlier) + F.var_pop("level").over(later)) / 2)
-    lasts = F.least(F.count("*").over(earlier), F.count("*").over(later)) == min_days
-    steps = days.withColumn("step", F.when(lasts & (step >= min_shift) & (step >= min_clarity * scatter), step))
+
+    def on_both_sides(measure: Column, span: int) -> tuple[Column, Column]:
+        by_day = stretch.orderBy("day")
+        return measure.over(by_day.rowsBetween(-span, -1)), measure.over(by_day.rowsBetween(0, span - 1))
+
+    view = _VIEW * min_days
+    sudden, lasting = (F.abs(sub(*on_both_sides(F.avg("level"), span))) for span in (min_days, view))
+    scatter = F.sqrt(sum(on_both_sides(F.var_pop("level"), view)) / 2)
+    is_step = (
+        (F.least(*on_both_sides(F.count("*"), view)) >= min_days)
+        & (F.least(sudden, lasting) >= min_shift)
+        & (lasting >= min_clarity * scatter)
+    )
+    steps = days.withColumn("step", F.when(is_step, sudden + lasting))
     best = F.max(F.when(F.col("step").isNotNull(), F.struct("step", "day"))).over(stretch)
     return steps.withColumn("step_day", best["day"]).drop("step")
 

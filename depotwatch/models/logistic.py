@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotwatch.scratch import cached
+
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Learn the chance of ``outcome`` from ``features``, which must not be null, and return it as a column.
@@ -16,13 +18,10 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Colum
     """
     features = [feature.cast("double") for feature in features]
     vector = array_to_vector(F.array(*features))
-    training = examples.select(vector.alias("features"), outcome.cast("double").alias("label")).persist()
-    try:
+    with cached(examples.select(vector.alias("features"), outcome.cast("double").alias("label"))) as training:
         size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, size):
             return F.lit((positives + 1) / (size + 2))
         model = GeneralizedLinearRegression(family="binomial", regParam=1 / size, tol=1e-5, maxIter=50).fit(training)
-    finally:
-        training.unpersist()
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

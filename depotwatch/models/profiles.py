@@ -11,7 +11,7 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import hour_of_day
 from depotwatch.functions.status import is_from
 from depotwatch.operators.readings import plausible
-from depotwatch.scratch import materialize
+from depotwatch.scratch import cached, materialize
 from depotwatch.sources.tables import READINGS
 
 _PROFILES_PER_TASK = 20_000
@@ -53,15 +53,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 5) ->
 def _best_centres(profiles: DataFrame, size: int, clusters: int, starts: int) -> list[list[float]]:
     tasks = math.ceil(size / _PROFILES_PER_TASK)
     by_id = profiles.repartition(tasks, "warehouse_id").sortWithinPartitions("warehouse_id")
-    laid_out = by_id.select(array_to_vector("profile").alias("features")).persist()
-    try:
+    with cached(by_id.select(array_to_vector("profile").alias("features"))) as laid_out:
         kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=500, tol=1e-9)
         models = [kmeans.setSeed(seed).fit(laid_out) for seed in range(starts)]
-        # Costs that differ only by the order of summing count as equal, so the first such start wins.
-        best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-        return sorted(centre.tolist() for centre in best.clusterCenters())
-    finally:
-        laid_out.unpersist()
+    # Costs that differ only by the order of summing count as equal, so the first such start wins.
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _distance(centre: list[float]) -> Column:

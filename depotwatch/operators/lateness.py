@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.config import Rules
-from depotwatch.functions.clock import MILLISECOND, bucket, micros, truncate
+from depotwatch.functions.clock import MILLISECOND, bucket, instant_at, micros, truncate
 from depotwatch.functions.status import is_from
 from depotwatch.operators.timeline import Timeline, max_before
 
@@ -19,7 +19,7 @@ def with_lateness(rows: DataFrame, time: str, lateness: timedelta, clock: str =
     Spark starts a watermark at the Unix epoch and drops whatever lies at or before it, even in the first
     batch. Sensors that have lost their time send just such values, so the copy is held above the epoch.
     """
-    after_epoch = F.greatest(time, F.timestamp_micros(F.lit(1)))
+    after_epoch = F.greatest(time, instant_at(1))
     return rows.withColumn(clock, after_epoch).withWatermark(clock, f"{micros(lateness)} microseconds")
 
 

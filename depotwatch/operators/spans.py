@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import END_OF_TIME
+from depotwatch.functions.clock import END_OF_TIME, instant_at
 from depotwatch.functions.integers import bit_length, shift_right
 from depotwatch.operators.timeline import Timeline, sum_so_far
 from depotwatch.scratch import materialize
@@ -25,7 +25,7 @@ def aggregate_spans(
     lack a key or a start, or don't end after it, get no row. Spans without events get nulls.
     """
     measures = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
-    spans = spans.withColumn("span_end", F.coalesce("span_end", F.timestamp_micros(F.lit(END_OF_TIME))))
+    spans = spans.withColumn("span_end", F.coalesce("span_end", instant_at(END_OF_TIME)))
     spans = spans.where(F.col(key).isNotNull() & (F.col("span_start") < F.col("span_end")))
     events = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
     segments = materialize(_segments(spans, events.select(key, "event_time", *sums, *maxima), key, measures))

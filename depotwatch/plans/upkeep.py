@@ -1,12 +1,12 @@
 """Upkeep of the reading history and its hourly summary."""
 
-from datetime import UTC, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import DAY, HOUR, bucket, truncate, utc_date, utc_week
+from depotwatch.functions.clock import DAY, HOUR, START_OF_TIME, bucket, instant_at, truncate, utc_date, utc_week
 from depotwatch.functions.status import is_high
 from depotwatch.operators.readings import SERIES, complete
 from depotwatch.scratch import fresh_path
@@ -42,20 +42,15 @@ def history_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_all(kept, f"{out_dir or fresh_path(spark)}/compacted_readings").drop("event_date")
 
 
-def summarise_hours(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One load as rows of the hourly table. Reloaded rows are identical, so they share a load and count once."""
-    return (
-        complete(readings)
-        .select("reading_id", *SERIES, truncate("event_time", HOUR).alias("hour_start"), "reading")
-        .distinct()
-        .groupBy(*_HOUR_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(is_high(rules)).alias("alerts"),
-            F.min("reading").alias("lowest"),
-            F.max("reading").alias("highest"),
-            F.sum("reading").alias("total"),
-        )
+def as_hourly_rows(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each reading of a load adds to its hour. Reloaded rows are identical, so they share a load."""
+    reading, hour_start = F.col("reading"), truncate("event_time", HOUR).alias("hour_start")
+    distinct = complete(readings).select("reading_id", *SERIES, hour_start, reading).distinct()
+    return distinct.select(
+        *_HOUR_KEY,
+        F.lit(1).alias("readings"),
+        is_high(rules).cast("int").alias("alerts"),
+        *(reading.alias(name) for name in ("lowest", "highest", "total")),
     )
 
 
@@ -70,14 +65,17 @@ def hourly_table(spark: SparkSession, path: str) -> MergeTable:
 def hourly_rollup_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge each week's arrivals into the table ``hourly_summary`` and return it.
+    """Merge the arrivals that the table ``hourly_summary`` lacks, a week at a time, and return the table.
 
-    A week is merged once, so run this when the week is complete. Late readings update their own hour.
+    Each load is named after its last arrival, so a later run goes on from there. Late readings update their own
+    hour, however old it is.
     """
     readings, arrival = READINGS.read(spark, data_dir), F.col("ingest_time")
     table = hourly_table(spark, f"{out_dir or fresh_path(spark)}/hourly_summary")
-    for (monday,) in sorted(readings.select(utc_week(arrival)).distinct().collect()):
-        start = datetime.combine(monday, time(), UTC)
-        load = readings.where((arrival >= start) & (arrival < start + timedelta(weeks=1)))
-        table.merge(summarise_hours(load, rules), f"week-{monday}")
+    merged_until = max(map(int, table.loads), default=START_OF_TIME - 1)
+    weeks = readings.where(arrival > instant_at(merged_until)).groupBy(utc_week(arrival))
+    ends = sorted(end for _, end in weeks.agg(F.unix_micros(F.max(arrival))).collect())
+    for start, end in pairwise([merged_until, *ends]):
+        load = readings.where((arrival > instant_at(start)) & (arrival <= instant_at(end)))
+        table.merge(as_hourly_rows(load, rules), str(end))
     return table.read().withColumn("mean_reading", F.col("total") / F.col("readings")).drop("total")

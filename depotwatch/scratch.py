@@ -3,6 +3,8 @@
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +60,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).save(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, which unlike a saved table keeps their partitions and order."""
     shared_root(rows.sparkSession)

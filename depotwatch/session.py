@@ -1,4 +1,4 @@
-"""Spark session set-up. Whatever the deployment has configured wins over the defaults given here."""
+"""Spark session set-up. SQL settings that the deployment has made win over the defaults given here."""
 
 import threading
 from collections.abc import Iterator, Mapping
@@ -6,6 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    # Recording each expression's Python call site takes longer than running a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default INT96, this type carries statistics, so time filters skip row groups.
@@ -16,7 +20,7 @@ _SETTINGS_LOCK = threading.RLock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("depotwatch").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("depotwatch").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _unset(spark, _SQL_DEFAULTS).items():
         spark.conf.set(key, value)
