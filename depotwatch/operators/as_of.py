@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import MINUTE
-from depotwatch.operators.skew import is_crowded, max_group_rows
-from depotwatch.operators.timeline import Timeline, latest
+from depotwatch.functions.clock import MINUTE, bucket
+from depotwatch.operators.skew import find_crowded, max_group_rows
+from depotwatch.operators.timeline import Timeline, last_known
 
 _MAX_VERSIONS_COMPARED = 64
 
@@ -18,7 +18,9 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
     ``versions`` has one row per key and ``valid_from``, none of them null. Rows without a version get nulls.
     A row is compared with each version of its key only if these are few; other keys are merged in time order.
     """
-    many = is_crowded(versions, keys, min(_MAX_VERSIONS_COMPARED, max_group_rows(rows)))
+    many = find_crowded(versions, keys, min(_MAX_VERSIONS_COMPARED, max_group_rows(rows)))
+    if many is None:
+        return _compare(rows, versions, keys)
     compared = _compare(rows.where(~many), versions.where(~many), keys)
     return compared.unionByName(_merge(rows.where(many), versions.where(many), keys))
 
@@ -44,6 +46,9 @@ def _merge(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFra
         .groupBy(*instant)
         .agg(F.max("starts").alias("starts"))
     )
-    timeline = Timeline.sliced(keys, F.unix_micros("event_time"), MINUTE)
-    in_force = timeline.scan(instants, valid_from=latest("starts")).drop("starts")
+    in_force = (
+        Timeline(keys, "event_time", bucket("event_time", MINUTE))
+        .scan(instants, started=last_known("starts"))
+        .select(*instant, F.coalesce("starts", "started").alias("valid_from"))
+    )
     return rows.join(in_force.join(versions, [*keys, "valid_from"]), instant, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import Rules
 from depotwatch.functions.clock import MILLISECOND, bucket, instant_at, micros, truncate
+from depotwatch.functions.integers import floor_div
 from depotwatch.functions.status import is_from
 from depotwatch.operators.timeline import Timeline, max_before
 
@@ -30,7 +31,7 @@ def arrival_slot(rules: Rules) -> Column:
 
 def slot_timeline() -> Timeline:
     """The order of a table that has one row per ``slot``."""
-    return Timeline.sliced([], F.col("slot"), _SLOTS_PER_SLICE)
+    return Timeline([], "slot", floor_div(F.col("slot"), _SLOTS_PER_SLICE))
 
 
 def slot_frontiers(readings: DataFrame, rules: Rules) -> DataFrame:

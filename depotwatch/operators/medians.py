@@ -10,22 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.functions.integers import floor_div
-from depotwatch.operators.timeline import Timeline, sum_after, sum_before
+from depotwatch.operators.skew import max_group_rows, split_by_size
+from depotwatch.operators.timeline import Timeline, sum_before, total
 
 
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, **ranks: Callable[[Column], Column]
 ) -> DataFrame:
     """Per group, its ``size`` and the value at each of ``ranks``, which map the size to a rank counted from 0."""
-    rows = rows.select(*keys, F.col(value).cast("long").alias("value")).where(F.col("value").isNotNull())
-    counts = rows.groupBy(*keys, "value").agg(F.count("*").alias("equal"))
-    placed = Timeline.of(rows, keys, F.col("value")).scan(counts, below=sum_before("equal"), above=sum_after("equal"))
-    below, size = F.col("below"), F.col("below") + F.col("equal") + F.col("above")
+    below, size = F.col("below"), F.col("size")
     picks = [
         F.max(F.when(rank(size).between(below, below + F.col("equal") - 1), F.col("value"))).alias(name)
         for name, rank in ranks.items()
     ]
-    return placed.groupBy(*keys).agg(F.max(size).alias("size"), *picks)
+
+    def pick(values: DataFrame, slices: Column | None = None) -> DataFrame:
+        counts = values.groupBy(*keys, "value").agg(F.count("*").alias("equal"))
+        placed = Timeline(keys, "value", slices).scan(counts, below=sum_before("equal"), size=total("equal"))
+        return placed.groupBy(*keys).agg(F.max(size).alias("size"), *picks)
+
+    values = rows.select(*keys, F.col(value).cast("long").alias("value")).dropna(subset="value")
+    ranges = floor_div(F.col("value"), max_group_rows(rows))
+    return split_by_size(values, keys, ordinary=pick, crowded=lambda part: pick(part, ranges))
 
 
 def _middle(offset: int) -> Callable[[Column], Column]:

@@ -1,6 +1,6 @@
-"""Find the groups that are too large to be handled in one piece."""
+"""Tell the groups that are too large for one task from the rest, so that each kind gets the plan that suits it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,33 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column:
-    """A condition on ``keys`` that holds for every group with more than ``limit`` rows. Counts them now.
+def find_crowded(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
+    """A condition that holds for every group with more than ``limit`` rows, or None if there is no such group.
 
-    Callers pick between two exact methods by it, so it may hold for small groups too. It does when hashes
-    collide, and for all groups when too many are crowded to list.
+    The groups are counted now, from the key columns alone. Callers choose between two exact methods by the
+    condition, so it may hold for small groups too. It does for all of them when too many are crowded to list.
     """
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).count()
     crowded = sizes.where(F.col("count") > (max_group_rows(rows) if limit is None else limit)).take(_MAX_LISTED + 1)
     if len(crowded) > _MAX_LISTED:
         return F.lit(True)
-    return group.isin([row.group for row in crowded]) if crowded else F.lit(False)
+    return group.isin([row.group for row in crowded]) if crowded else None
+
+
+def split_by_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit a task and ``crowded`` to the others, and unite the results.
+
+    The ordinary groups arrive shuffled by ``keys``, so grouping and ordering within them needs no further
+    shuffle. The crowded ones arrive as they lie. Rows with a null key belong to no group and are left out.
+    """
+    rows = rows.dropna(subset=list(keys))
+    is_crowded = find_crowded(rows, keys)
+    if is_crowded is None:
+        return ordinary(rows.repartition(*keys))
+    return ordinary(rows.where(~is_crowded).repartition(*keys)).unionByName(crowded(rows.where(is_crowded)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import END_OF_TIME, instant_at
 from depotwatch.functions.integers import bit_length, shift_right
-from depotwatch.operators.timeline import Timeline, sum_so_far
+from depotwatch.operators.timeline import Timeline, along_series, sum_before
 from depotwatch.scratch import materialize
 
 
@@ -48,16 +48,18 @@ def aggregate_spans(
 
 def _segments(spans: DataFrame, events: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
     """The measures between each span end and the next, numbered from 1 within the key."""
+
+    def cut(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = rows.groupBy(key, "event_time").agg(F.max("cuts").alias("cuts"), *measures)
+        return (
+            timeline.scan(instants, earlier_cuts=sum_before("cuts"))
+            .groupBy(key, (F.col("earlier_cuts") + F.col("cuts")).alias("segment"))
+            .agg(F.min("event_time").alias("starts_at"), *measures)
+            .where(F.col("segment") > 0)
+        )
+
     ends = spans.select(key, F.explode(F.array("span_start", "span_end")).alias("event_time"), F.lit(1).alias("cuts"))
-    both = events.unionByName(ends, allowMissingColumns=True)
-    instants = both.groupBy(key, "event_time").agg(F.max("cuts").alias("cuts"), *measures)
-    return (
-        Timeline.of(both, [key])
-        .scan(instants, segment=sum_so_far("cuts"))
-        .where(F.col("segment") > 0)
-        .groupBy(key, "segment")
-        .agg(F.min("event_time").alias("starts_at"), *measures)
-    )
+    return along_series(events.withColumn("cuts", F.lit(0)).unionByName(ends, allowMissingColumns=True), [key], cut)
 
 
 def _levels_up_to(length: Column) -> Column:

@@ -1,148 +1,135 @@
 """Running totals and neighbour look-ups along a series, without giving a long series to one task.
 
 A window partitioned by sensor sorts each sensor's whole history in one place, and one sensor can hold a
-third of the table. A ``Timeline`` cuts such series into slices and runs the window in each. It then runs the
-same window over one summary row per slice and joins that carry back, which gives the result of the plain
-window. Short series stay whole, and if all are short the plan is just the plain window.
+third of the table. Such a series is cut into slices, and the window runs in each. The same window then runs
+over one summary row per slice, and joining that back gives every row the result of the plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import MINUTE
-from depotwatch.functions.integers import floor_div
-from depotwatch.operators.skew import is_crowded
+from depotwatch.functions.clock import MINUTE, bucket
+from depotwatch.operators.skew import split_by_size
 
-_POSITION, _SLICE = "_position", "_slice"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Fold:
-    """Something to gather from the rows on one side of each row. Nulls are passed over.
+    """A window function that can be worked out slice by slice.
 
-    ``gather`` is the window function, and ``merge`` puts what it found in the row's own slice together with
-    what it found in the slices beyond.
+    Attributes:
+        over: Applies the function to a value in an ordered window.
+        summarize: Aggregates a value, given the order, to what its slice contributes to the others.
+        merge: Combines what a row found in its own slice with what it found in the others.
     """
 
-    value: Column
-    gather: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-    ahead: bool = False
-    inclusive: bool = False
+    value: Column | str
+    over: Callable[[Column | str, WindowSpec], Column]
+    summarize: Callable[[Column | str, str], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
 
-    def summary(self) -> Column:
-        """What a whole slice contributes to the rows beyond it."""
-        if self.gather is not _nearest:
-            return self.gather(self.value)
-        outermost = F.min_by if self.ahead else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
 
-    def over(self, value: Column, keys: Sequence[str], order: str, inclusive: bool) -> Column:
-        # Looking ahead sorts backwards, because Spark recomputes a frame with an open end for every row.
-        window = Window.partitionBy(*keys).orderBy(F.desc(order) if self.ahead else F.asc(order))
-        return self.gather(value).over(window.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _add(near: Column, far: Column) -> Column:
-    return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def previous(value: Column | str) -> Fold:
-    """The nearest value before the row."""
-    return Fold(_column(value), _nearest, F.coalesce)
+    """The value of the row before. It must never be null."""
+    return Fold(value, lambda value, window: F.lag(value).over(window), F.max_by)
 
 
 def following(value: Column | str) -> Fold:
-    """The nearest value after the row."""
-    return replace(previous(value), ahead=True)
+    """The value of the row after. It must never be null."""
+    return Fold(value, lambda value, window: F.lead(value).over(window), F.min_by)
 
 
-def latest(value: Column | str) -> Fold:
-    """The row's own value, or else the nearest before it."""
-    return replace(previous(value), inclusive=True)
+def last_known(value: Column | str) -> Fold:
+    """The nearest value before the row that is not null."""
+    return Fold(
+        value,
+        lambda value, window: F.last(value, ignorenulls=True).over(_before(window)),
+        lambda value, order: F.max_by(value, F.when(F.isnotnull(value), F.col(order))),
+    )
 
 
 def sum_before(value: Column | str) -> Fold:
     """The sum over all earlier rows; 0 if there are none."""
-    return Fold(_column(value), F.sum, _add)
-
-
-def sum_after(value: Column | str) -> Fold:
-    return replace(sum_before(value), ahead=True)
-
-
-def sum_so_far(value: Column | str) -> Fold:
-    return replace(sum_before(value), inclusive=True)
+    return Fold(
+        value,
+        lambda value, window: F.coalesce(F.sum(value).over(_before(window)), F.lit(0)),
+        lambda value, _: F.sum(value),
+        lambda near, far: near + far,
+    )
 
 
 def max_before(value: Column | str) -> Fold:
-    return Fold(_column(value), F.max, F.greatest)
-
-
-def max_so_far(value: Column | str) -> Fold:
-    return replace(max_before(value), inclusive=True)
+    """The greatest value of all earlier rows."""
+    return Fold(
+        value, lambda value, window: F.max(value).over(_before(window)), lambda value, _: F.max(value), F.greatest
+    )
 
 
-def min_so_far(value: Column | str) -> Fold:
-    return Fold(_column(value), F.min, F.least, inclusive=True)
+def total(value: Column | str) -> Fold:
+    """The sum over the whole series."""
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return Fold(
+        value,
+        lambda value, window: F.sum(value).over(window.rowsBetween(*everything)),
+        lambda value, _: F.sum(value),
+        lambda _, far: far,
+    )
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered by the whole number ``position`` within each group of ``keys``, none of them null.
+    """The rows of each group of ``keys``, sorted by the column ``order``. None of these may be null.
 
-    ``slice`` rises with the position and is null for series that stay whole. Aggregate the rows to one or a
-    few per position first; a slice can then hold no more than its width allows, however dense the series.
+    ``slice`` rises with the order and cuts the series; without it each series stays whole. Aggregate the rows
+    to one per place in the order first. A slice then holds no more than its width allows, whatever the copies.
     """
 
-    keys: tuple[str, ...]
-    position: Column
-    slice: Column
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> "Timeline":
-        """Order by ``position``, by default ``event_time``, and slice the crowded series by the minute.
-
-        ``rows`` is only counted, so pass the raw table that the scanned rows will be aggregated from.
-        """
-        position = F.unix_micros("event_time") if position is None else position
-        return cls(tuple(keys), position, F.when(is_crowded(rows, keys), floor_div(position, MINUTE)))
-
-    @classmethod
-    def sliced(cls, keys: Sequence[str], position: Column, width: int) -> "Timeline":
-        """Slice every series, for when all of them are known to be long."""
-        return cls(tuple(keys), position, floor_div(position, width))
+    keys: Sequence[str]
+    order: str
+    slice: Column | None = None
 
     def within(self, *keys: str) -> "Timeline":
         """The same order, starting afresh for each value of further keys."""
-        return replace(self, keys=self.keys + keys)
+        return replace(self, keys=[*self.keys, *keys])
+
+    def refined(self, order: str) -> "Timeline":
+        """The same slices, sorted by a column that also settles the ties of the present order."""
+        return replace(self, order=order)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold."""
-        slice_keys = [*self.keys, _SLICE]
-        placed = rows.withColumns({_POSITION: self.position, _SLICE: self.slice})
-        near = placed.withColumns(
-            {f"_near_{name}": fold.over(fold.value, slice_keys, _POSITION, fold.inclusive) for name, fold in folds.items()}
-        )
-        summaries = (
-            placed.where(F.col(_SLICE).isNotNull())
-            .groupBy(*slice_keys)
-            .agg(*(fold.summary().alias(name) for name, fold in folds.items()))
-        )
-        far = summaries.select(
-            *slice_keys,
-            *(fold.over(F.col(name), self.keys, _SLICE, False).alias(f"_far_{name}") for name, fold in folds.items()),
+        if self.slice is None:
+            return self._scan_within(rows, self.keys, folds)
+        slice_keys, sliced = [*self.keys, _SLICE], rows.withColumn(_SLICE, self.slice)
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        far = (
+            sliced.groupBy(*slice_keys)
+            .agg(*(fold.summarize(fold.value, self.order).alias(name) for name, fold in folds.items()))
+            .select(*slice_keys, *(fold.over(name, by_slice).alias(f"_far_{name}") for name, fold in folds.items()))
         )
-        merged = [fold.merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name) for name, fold in folds.items()]
-        return near.join(far, slice_keys, "left").select(*rows.columns, *merged)
+        merged = [fold.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, fold in folds.items()]
+        return self._scan_within(sliced, slice_keys, folds).join(far, slice_keys).select(*rows.columns, *merged)
+
+    def _scan_within(self, rows: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(self.order)
+        return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+
+
+def along_series(
+    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Timeline], DataFrame], time: str = "event_time"
+) -> DataFrame:
+    """Apply ``job(rows, timeline)`` to every series of ``keys``: whole if it fits a task, else cut by the minute."""
+    return split_by_size(
+        rows,
+        keys,
+        ordinary=lambda part: job(part, Timeline(keys, time)),
+        crowded=lambda part: job(part, Timeline(keys, time, bucket(time, MINUTE))),
+    )

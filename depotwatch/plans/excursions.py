@@ -11,27 +11,27 @@ from depotwatch.functions.integers import buckets_between
 from depotwatch.functions.status import is_high, is_high_for, reading_of, state_of
 from depotwatch.operators.readings import SERIES, complete, points
 from depotwatch.operators.spans import aggregate_spans
-from depotwatch.operators.timeline import Timeline, following, previous
+from depotwatch.operators.timeline import Timeline, along_series, following, last_known, previous
 from depotwatch.sources.tables import LOTS, READINGS
 
 
 def find_status_changes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each warehouse's first state and every change of it, judged on the last known values however old."""
     sides = {"temperature": rules.temperature, "humidity": rules.humidity}
-    timeline = Timeline.of(readings, ["warehouse_id"])
-    instants = (
-        complete(readings)
-        .groupBy("warehouse_id", "event_time")
-        .agg(*(F.max(reading_of(sensor)).alias(side) for side, sensor in sides.items()))
-    )
-    changes = (
-        timeline.scan(instants, **{f"last_{side}": previous(side) for side in sides})
-        .withColumns({side: F.coalesce(side, f"last_{side}") for side in sides})
-        .withColumn("previous_state", state_of(F.col("last_temperature"), F.col("last_humidity"), rules))
-        .withColumn("state", state_of(F.col("temperature"), F.col("humidity"), rules))
-        .where(F.col("state") != F.col("previous_state"))
-    )
-    return timeline.scan(changes, next_change_at=following("event_time")).select(
+
+    def track(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        values = [F.max(reading_of(sensor)).alias(side) for side, sensor in sides.items()]
+        instants = complete(rows).groupBy("warehouse_id", "event_time").agg(*values)
+        changes = (
+            timeline.scan(instants, **{f"last_{side}": last_known(side) for side in sides})
+            .withColumns({side: F.coalesce(side, f"last_{side}") for side in sides})
+            .withColumn("previous_state", state_of(F.col("last_temperature"), F.col("last_humidity"), rules))
+            .withColumn("state", state_of(F.col("temperature"), F.col("humidity"), rules))
+            .where(F.col("state") != F.col("previous_state"))
+        )
+        return timeline.scan(changes, next_change_at=following("event_time"))
+
+    return along_series(readings, ["warehouse_id"], track).select(
         "warehouse_id",
         F.col("event_time").alias("changed_at"),
         F.nullif("previous_state", F.lit("unknown")).alias("previous_state"),
@@ -52,20 +52,23 @@ def find_alert_episodes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     A run and the point that ends it have the same last normal point before them, which serves as their key.
     """
     high, time = is_high(rules), F.col("event_time")
-    return (
-        Timeline.of(readings, SERIES)
-        .scan(points(readings), last_normal=previous(F.when(~high, time)))
-        .groupBy(*SERIES, "last_normal")
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(F.when(high, time)).alias("last_high_at"),
-            F.max(F.when(~high, time)).alias("recovered_at"),
-            F.count_if(high).alias("points"),
-            F.max("reading").alias("peak"),
+
+    def episodes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.scan(points(rows), was_high=previous(high), last_normal=last_known(F.when(~high, time)))
+            .where(high | F.col("was_high"))
+            .groupBy(*SERIES, "last_normal")
+            .agg(
+                F.min(time).alias("started_at"),
+                F.max(F.when(high, time)).alias("last_high_at"),
+                F.max(F.when(~high, time)).alias("recovered_at"),
+                F.count_if(high).alias("points"),
+                F.max("reading").alias("peak"),
+            )
+            .drop("last_normal")
         )
-        .where(F.col("points") > 0)
-        .drop("last_normal")
-    )
+
+    return along_series(readings, SERIES, episodes)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,21 +83,24 @@ def measure_time_above(
 
     A value holds until the next point but no longer than ``max_hold``, so an outage counts as unobserved.
     """
-    start, end, day, held = F.col("start"), F.col("end"), F.col("day"), F.col("held")
-    return (
-        Timeline.of(readings, SERIES)
-        .scan(points(readings).withColumn("start", F.unix_micros("event_time")), end=following(start))
-        .where(end.isNotNull())
-        .withColumn("end", F.least(end, start + micros(max_hold)))
-        .withColumn("day", F.explode(buckets_between(start, end - 1, DAY)))
-        .withColumn("held", F.least(end, (day + 1) * DAY) - F.greatest(start, day * DAY))
-        .groupBy(*SERIES, date_of_day(day).alias("event_date"))
-        .agg(
-            (F.sum(held) / SECOND).alias("observed_seconds"),
-            (F.sum(F.when(is_high(rules), held).otherwise(0)) / SECOND).alias("high_seconds"),
-            (F.sum(held.cast("double") * F.col("reading")) / F.sum(held)).alias("weighted_mean"),
+    start, end, day, held = F.unix_micros("event_time"), F.col("end"), F.col("day"), F.col("held")
+
+    def weigh(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.scan(points(rows), end=following(start))
+            .where(end.isNotNull())
+            .withColumn("end", F.least(end, start + micros(max_hold)))
+            .withColumn("day", F.explode(buckets_between(start, end - 1, DAY)))
+            .withColumn("held", F.least(end, (day + 1) * DAY) - F.greatest(start, day * DAY))
+            .groupBy(*SERIES, date_of_day(day).alias("event_date"))
+            .agg(
+                (F.sum(held) / SECOND).alias("observed_seconds"),
+                (F.sum(F.when(is_high(rules), held).otherwise(0)) / SECOND).alias("high_seconds"),
+                (F.sum(held.cast("double") * F.col("reading")) / F.sum(held)).alias("weighted_mean"),
+            )
         )
-    )
+
+    return along_series(readings, SERIES, weigh)
 
 
 def time_above_threshold(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.quantiles import sketch_quantiles
-from depotwatch.functions.status import threshold_of
+from depotwatch.functions.status import is_from, threshold_of
 from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.readings import SERIES
-from depotwatch.operators.timeline import Timeline, following
+from depotwatch.operators.timeline import Timeline, along_series, following
 from depotwatch.scratch import fresh_path, materialize
 from depotwatch.sinks.merge_table import MergeTable, shard_of
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
@@ -87,8 +87,11 @@ def effective_changes(changes: DataFrame) -> DataFrame:
 
 def limit_periods(changes: DataFrame) -> DataFrame:
     """The effective changes, each ``valid_until`` the next one starts."""
-    timeline = Timeline.of(changes, SERIES, F.unix_micros("valid_from"))
-    return timeline.scan(effective_changes(changes), valid_until=following("valid_from"))
+
+    def close(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.scan(effective_changes(rows), valid_until=following("valid_from"))
+
+    return along_series(changes, SERIES, close, time="valid_from")
 
 
 def period_table(spark: SparkSession, path: str) -> MergeTable:
@@ -116,13 +119,22 @@ def alert_on_own_limits(readings: DataFrame, changes: DataFrame, rules: Rules =
     # Saved so that Spark knows the size, and spares the readings a shuffle whenever the limits are few.
     versions = materialize(effective_changes(changes).drop("entered_at"))
     return (
-        as_of_join(_with_threshold_and_value(readings, rules), versions, SERIES)
+        as_of_join(readings.where(_exceeds_strictest_limit(versions, rules)), versions, SERIES)
         .withColumn("applied_limit", F.coalesce("max_allowed", threshold_of(rules)))
         .where(F.col("reading") > F.col("applied_limit"))
         .select("reading_id", *SERIES, "reading", "event_time", "change_id", "applied_limit")
     )
 
 
+def _exceeds_strictest_limit(versions: DataFrame, rules: Rules) -> Column:
+    """Whether a reading could alert under any limit at all. The scan applies this, so most are never joined."""
+    strictest = versions.agg(
+        *(F.least(F.min(F.when(is_from(s), F.col("max_allowed"))), F.lit(s.threshold)) for s in rules.sensors)
+    ).first()
+    hot, damp = (is_from(s) & (F.col("reading") > limit) for s, limit in zip(rules.sensors, strictest, strict=True))
+    return hot | damp
+
+
 def custom_limit_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise alerts against the limit that each warehouse had when the reading was taken."""
     return alert_on_own_limits(READINGS.read(spark, data_dir), LIMIT_CHANGES.read(spark, data_dir), rules)

@@ -13,6 +13,7 @@ from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here
 from depotwatch.operators.pairing import by_sensor, pair_readings
 from depotwatch.operators.readings import SERIES, complete, located
 from depotwatch.operators.sessions import sessionize
+from depotwatch.operators.skew import split_by_size
 from depotwatch.operators.vicinity import Vicinity
 from depotwatch.sources.tables import READINGS
 
@@ -139,28 +140,39 @@ def critical_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 def match_nearest_humidity(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct temperature reading with the humidity nearest in time, if any is within the tolerance.
 
-    Ties go to the earlier humidity, then to the lower id.
+    Ties go to the earlier humidity, then to the lower id. A crowded warehouse can have any number of temperatures
+    at one instant, so there the partner is found per instant and joined back.
     """
-    near, instant, readings = pairing_vicinity(rules), ["warehouse_id", "event_time"], complete(readings)
-    humidity_id = F.when(is_from(rules.humidity), F.col("reading_id"))
-    instants = readings.groupBy(*instant).agg(
-        F.min(humidity_id).alias("humidity_id"),
-        F.min_by("reading", humidity_id).alias("humidity"),
+    instant, own = ["warehouse_id", "event_time"], ["temperature_id", "temperature"]
+    sides = {}
+    for side, sensor in (("temperature", rules.temperature), ("humidity", rules.humidity)):
+        sides |= {f"{side}_id": F.when(is_from(sensor), F.col("reading_id")), side: reading_of(sensor)}
+
+    def per_reading(rows: DataFrame) -> DataFrame:
+        return _nearest_humidity(rows, [*instant, *own], rules)
+
+    def per_instant(rows: DataFrame) -> DataFrame:
+        return rows.select(*instant, *own).dropna().distinct().join(_nearest_humidity(rows, instant, rules), instant)
+
+    matched = split_by_size(complete(readings).withColumns(sides), ["warehouse_id"], per_reading, per_instant)
+    state = state_of(F.col("temperature"), F.col("humidity"), rules).alias("state")
+    return matched.select("temperature_id", *instant, "temperature", "humidity_id", "humidity", state)
+
+
+def _nearest_humidity(rows: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+    """The distinct ``keys`` of the temperature rows, each with the nearest ``humidity_id`` and ``humidity``."""
+    near = pairing_vicinity(rules)
+    places = rows.groupBy(*keys).agg(
+        F.min("humidity_id").alias("humidity_id"),
+        F.min_by("humidity", "humidity_id").alias("humidity"),
         F.bool_or(is_from(rules.temperature)).alias("has_temperature"),
     )
     offer = F.when(F.col("humidity_id").isNotNull(), F.struct("event_time", "humidity_id", "humidity"))
-    seen = near.annotate(instants, earlier=near.last(offer, 0), later=near.first(offer, 1)).where("has_temperature")
+    seen = near.annotate(places, earlier=near.last(offer, 0), later=near.first(offer, 1)).where("has_temperature")
     back, forward = elapsed("earlier.event_time", "event_time"), elapsed("event_time", "later.event_time")
     reach = F.lit(near.reach)
     partner = F.when(back <= F.least(forward, reach), F.col("earlier")).when(forward <= reach, F.col("later"))
-    partners = seen.select(*instant, *(partner[name].alias(name) for name in ("humidity_id", "humidity")))
-    temperatures = (
-        readings.where(is_from(rules.temperature))
-        .select(F.col("reading_id").alias("temperature_id"), *instant, F.col("reading").alias("temperature"))
-        .distinct()
-    )
-    state = state_of(F.col("temperature"), F.col("humidity"), rules).alias("state")
-    return temperatures.join(partners, instant).select(*temperatures.columns, "humidity_id", "humidity", state)
+    return seen.select(*keys, *(partner[name].alias(name) for name in ("humidity_id", "humidity")))
 
 
 def nearest_humidity_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from depotwatch.functions.clock import DAY, SECOND, bucket, elapsed, micros
 from depotwatch.operators.medians import medians
 from depotwatch.operators.readings import SERIES, located, points
-from depotwatch.operators.timeline import Timeline, latest, previous
+from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
 from depotwatch.sources.tables import READINGS
 
 
 def find_stuck_runs(readings: DataFrame, min_points: int = 8, min_length: timedelta = timedelta(hours=8)) -> DataFrame:
-    """The stretches of at least ``min_points`` points and ``min_length`` in which a sensor gave one value."""
-    timeline = Timeline.of(readings, SERIES)
-    steps = timeline.scan(points(readings), before=previous("reading"))
-    change_time = F.when(~F.col("reading").eqNullSafe(F.col("before")), F.col("event_time"))
+    """The stretches of at least ``min_points`` points and ``min_length`` in which a sensor repeated one value.
+
+    Only the first and last point of each run are kept. They are then neighbours, and their numbers give its size.
+    """
+    reading = F.col("reading")
+    opens, closes = ~reading.eqNullSafe(F.col("before")), ~reading.eqNullSafe(F.col("after"))
+
+    def runs(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        ends = timeline.scan(
+            points(rows), before=previous(reading), after=following(reading), number=sum_before(F.lit(1))
+        ).where(opens != closes)
+        return timeline.scan(ends, started_at=previous("event_time"), first_number=previous("number")).where(closes)
+
+    size = F.col("number") - F.col("first_number") + 1
     return (
-        timeline.scan(steps, started_at=latest(change_time))
-        .groupBy(*SERIES, "started_at")
-        .agg(F.max("event_time").alias("ended_at"), F.max("reading").alias("reading"), F.count("*").alias("points"))
-        .where((F.col("points") >= min_points) & (elapsed("started_at", "ended_at") >= micros(min_length)))
+        along_series(readings, SERIES, runs)
+        .where((size >= min_points) & (elapsed("started_at", "event_time") >= micros(min_length)))
+        .select(*SERIES, "started_at", F.col("event_time").alias("ended_at"), reading, size.alias("points"))
     )
 
 

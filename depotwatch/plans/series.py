@@ -9,36 +9,41 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import DAY, HOUR, SECOND, bucket, bucket_start, elapsed, micros, shift
 from depotwatch.functions.integers import buckets_between, floor_div
-from depotwatch.functions.moments import Moments, square, wide
+from depotwatch.functions.moments import Moments, wide
 from depotwatch.functions.status import reading_of
-from depotwatch.operators.readings import SERIES, plausible, points
-from depotwatch.operators.timeline import Timeline, max_so_far, min_so_far, previous, sum_before, sum_so_far
+from depotwatch.operators.readings import SERIES, is_plausible, plausible, points
+from depotwatch.operators.timeline import Timeline, along_series, following, sum_before
 from depotwatch.sources.tables import READINGS
 
 # In half-lives: the weights of an era fit a double, and what is older than the warm-up is below its precision.
 _ERA, _WARM_UP = 900, 64
+# Squares are summed as two halves of this many bits, which is as exact as decimals and several times faster.
+_HALF_BITS = 31
 
 
 def resample_hourly(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
-    """Each sensor's value at every whole hour, on the straight line between points up to ``max_gap`` apart."""
-    instant, before, grid = F.col("instant"), F.col("before"), F.col("hour") * HOUR
-    reading, reading_before = F.col("reading"), F.col("reading_before")
-    steps = Timeline.of(readings, SERIES).scan(
-        points(plausible(readings)).withColumn("instant", F.unix_micros("event_time")),
-        before=previous(instant),
-        reading_before=previous(reading),
-    )
-    # A point answers for the hours after the previous point or, beyond a long gap, only for its own instant.
-    after = F.when(instant - before <= micros(max_gap), before).otherwise(instant - 1)
-    on_line = reading_before + (reading - reading_before) * (grid - before) / (instant - before)
+    """Each sensor's value at every whole hour, on the straight line between points up to ``max_gap`` apart.
+
+    Only an hour's first and last point can lie next to a whole hour, so the window sees one row per hour.
+    """
+    instant, reading = F.unix_micros("event_time").alias("instant"), F.col("reading")
+    start, end, grid = F.col("before.instant"), F.col("first.instant"), F.col("hour") * HOUR
+    # An hour's first point answers for the time since the point before or, after a long gap, only for itself.
+    after = F.when(end - start <= micros(max_gap), start).otherwise(end - 1)
+    rise = F.col("first.reading") - F.col("before.reading")
+    on_line = F.col("before.reading") + rise * (grid - start) / (end - start)
     return (
-        steps.where(floor_div(after, HOUR) < floor_div(instant, HOUR))
-        .withColumn("hour", F.explode(buckets_between(after + HOUR, instant, HOUR)))
+        plausible(readings)
+        .groupBy(*SERIES, bucket("event_time", HOUR).alias("hour"))
+        .agg(F.min(F.struct(instant, -reading, reading)).alias("first"), F.max(F.struct(instant, reading)).alias("last"))
+        .withColumn("before", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("hour")))
+        .where(floor_div(after, HOUR) < F.col("hour"))
+        .withColumn("hour", F.explode(buckets_between(after + HOUR, end, HOUR)))
         .select(
             *SERIES,
             F.timestamp_micros(grid).alias("grid_time"),
-            F.when(grid == instant, reading).otherwise(on_line).alias("estimate"),
-            F.when(grid == instant, 0.0).otherwise((instant - before) / SECOND).alias("gap_seconds"),
+            F.when(grid == end, F.col("first.reading")).otherwise(on_line).alias("estimate"),
+            F.when(grid == end, 0.0).otherwise((end - start) / SECOND).alias("gap_seconds"),
         )
     )
 
@@ -53,30 +58,42 @@ def find_anomalies(
 ) -> DataFrame:
     """The points more than ``sigmas`` deviations from the mean of their sensor's preceding ``context``.
 
-    Each point is added to running sums at its own time and taken out again a context later. A sliding window
-    would add up the whole context anew for every point.
+    Each point enters running sums at its own time and leaves them a context later. A sliding window would add
+    up the whole context anew for every point.
     """
-    sign, reading = F.col("sign"), F.col("reading")
-    moves = (
-        points(readings)
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("event_time", shift("event_time", F.when(sign < 0, micros(context)).otherwise(0)))
-    )
-    sums = Timeline.of(readings, SERIES).scan(
-        moves,
-        context_points=sum_before(sign),
-        total=sum_before(wide(reading.cast("long") * sign)),
-        squares=sum_before(F.when(sign < 0, -square(reading)).otherwise(square(reading))),
-    )
-    moments = Moments(F.col("context_points"), F.col("total"), F.col("squares"))
-    is_anomaly = F.when((sign > 0) & (moments.count >= min_points), moments.is_outlier(reading, sigmas))
-    return sums.where(F.when(is_anomaly, moments.deviation() > 0)).select(
-        *SERIES,
-        "event_time",
-        reading,
-        "context_points",
-        moments.mean().alias("context_mean"),
-        moments.deviation().alias("context_sd"),
+    leaves, reading = F.col("leaves"), F.col("reading").cast("long")
+    sign, square = F.when(leaves, -1).otherwise(1), reading * reading
+
+    def sum_contexts(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        moves = (
+            points(rows)
+            .withColumn("leaves", F.explode(F.lit([False, True])))
+            .withColumn("event_time", shift("event_time", F.when(leaves, micros(context)).otherwise(0)))
+            # Within an instant leaving comes last, so a point exactly one context old still counts.
+            .withColumn("turn", 2 * F.unix_micros("event_time") + leaves.cast("int"))
+        )
+        return timeline.refined("turn").scan(
+            moves,
+            context_points=sum_before(sign),
+            total=sum_before(sign * reading),
+            upper_squares=sum_before(sign * F.shiftright(square, _HALF_BITS)),
+            lower_squares=sum_before(sign * (square % 2**_HALF_BITS)),
+        )
+
+    squares = wide(F.col("upper_squares")) * 2**_HALF_BITS + F.col("lower_squares")
+    moments = Moments(F.col("context_points"), F.col("total"), squares)
+    is_anomaly = F.when(~leaves & (moments.count >= min_points), moments.is_outlier(reading, sigmas))
+    return (
+        along_series(readings, SERIES, sum_contexts)
+        .where(F.when(is_anomaly, moments.deviation() > 0))
+        .select(
+            *SERIES,
+            "event_time",
+            "reading",
+            "context_points",
+            moments.mean().alias("context_mean"),
+            moments.deviation().alias("context_sd"),
+        )
     )
 
 
@@ -88,23 +105,24 @@ def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth(readings: DataFrame, half_life: timedelta = timedelta(hours=2)) -> DataFrame:
     """Each point with ``smoothed``, an average of the points so far whose weights halve every ``half_life``.
 
-    Unrolled, ``s = k s' + (1 - k) x`` is a running sum of terms that grow by ``2^(t / half_life)``, divided by that
-    same growth, so it needs no loop. The growth restarts in each era, with the end of the last as a warm-up.
+    The average trails the reading by all earlier steps between points, each faded by its age. That is a running
+    sum of steps scaled up by ``2^(t / half_life)``, scaled down again, so it needs no loop. The scale restarts in
+    each era, with the end of the last as a warm-up.
     """
     life, reading, instant = micros(half_life), F.col("reading"), F.unix_micros("event_time")
-    timeline = Timeline.of(readings, SERIES).within("era")
     eras = F.explode(buckets_between(instant, instant + _WARM_UP * life, _ERA * life))
-    steps = timeline.scan(points(plausible(readings)).withColumn("era", eras), before=previous("event_time"))
+    scale = F.pow(2.0, elapsed(bucket_start(F.col("era"), _ERA * life), "event_time") / life)
 
-    new_share = F.coalesce(-F.expm1(-math.log(2) * elapsed("before", "event_time") / life), F.lit(1.0))
-    growth = F.pow(2.0, elapsed(bucket_start(F.col("era"), _ERA * life), "event_time") / life)
-    sums = timeline.scan(
-        steps, grown=sum_so_far(new_share * reading * growth), lowest=min_so_far(reading), highest=max_so_far(reading)
+    def sum_steps(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        in_era = timeline.within("era")
+        steps = in_era.scan(points(rows).withColumn("era", eras), after=following(reading))
+        return in_era.scan(steps, trail=sum_before((F.col("after") - reading) * scale))
+
+    return (
+        along_series(readings.where(is_plausible()), SERIES, sum_steps)
+        .where(F.col("era") == bucket("event_time", _ERA * life))
+        .select(*SERIES, "event_time", reading, (reading - F.col("trail") / scale).alias("smoothed"))
     )
-    # The bounds only keep the last bit of a constant series from wobbling.
-    smoothed = F.least(F.greatest(F.col("grown") / growth, "lowest"), "highest")
-    in_own_era = F.col("era") == bucket("event_time", _ERA * life)
-    return sums.where(in_own_era).select(*SERIES, "event_time", reading, smoothed.alias("smoothed"))
 
 
 def smoothed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

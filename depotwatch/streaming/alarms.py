@@ -12,7 +12,7 @@ from depotwatch.functions.status import is_high
 from depotwatch.operators.readings import SERIES, complete, located, points
 from depotwatch.operators.sessions import pauses
 from depotwatch.operators.throttle import throttle
-from depotwatch.operators.timeline import Timeline, previous
+from depotwatch.operators.timeline import Timeline, along_series, previous
 from depotwatch.streaming.carry_over import OrderedJob, Step
 from depotwatch.streaming.run import Reader, StreamRun, run_recorded
 
@@ -40,10 +40,13 @@ class _Hysteresis(OrderedJob):
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         """A point outside the margin sets the alarm whatever its state, so only the previous such point matters."""
-        decisive = points(rows).withColumn("transition", self._demand(step.rules)).dropna(subset="transition")
+
+        def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
+            decisive = points(part).withColumn("transition", self._demand(step.rules)).dropna(subset="transition")
+            return timeline.scan(decisive, standing=previous("transition"))
+
         return (
-            Timeline.of(rows, SERIES)
-            .scan(decisive, standing=previous("transition"))
+            along_series(rows, SERIES, look_back)
             .where(F.col("transition") != F.coalesce("standing", F.lit("cleared")))
             .where(F.col("event_time") > step.before.horizon())
             .withColumn("final", ~_is_unsettled(step))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import MINUTE, SECOND
+from depotwatch.functions.integers import floor_div
 from depotwatch.functions.moments import WIDE, Moments
 from depotwatch.operators import timeline
 from depotwatch.operators.clipping import sigma_clip
@@ -17,7 +18,7 @@ from depotwatch.operators.components import connected_components
 from depotwatch.operators.medians import medians, with_peer_median
 from depotwatch.operators.numbering import number_rows
 from depotwatch.operators.overlap import similar_sets
-from depotwatch.operators.skew import is_crowded
+from depotwatch.operators.skew import find_crowded
 from depotwatch.operators.spans import aggregate_spans
 from depotwatch.operators.throttle import throttle
 from depotwatch.scratch import Scratch
@@ -35,7 +36,8 @@ def scratch(spark):
         yield folder
 
 
-def test_timeline_folds(spark, either_grouping, draw):
+@pytest.mark.parametrize("width", [None, MINUTE], ids=["whole", "sliced"])
+def test_timeline_folds(spark, draw, width):
     rows = [
         (key, position * 7 * SECOND, draw.choice([None, None, draw.randint(-9, 9)]))
         for key, size in (("long", 120), ("short", 2))
@@ -43,26 +45,29 @@ def test_timeline_folds(spark, either_grouping, draw):
     ]
     expected = []
     for key, position, value in rows:
-        series = sorted((other, v) for k, other, v in rows if k == key and v is not None)
-        before = [v for other, v in series if other < position]
-        so_far = [v for other, v in series if other <= position]
-        after = [v for other, v in series if other > position]
-        nearest = [next(iter(values), None) for values in (before[::-1], after, so_far[::-1])]
-        extremes = max(before, default=None), max(so_far, default=None), min(so_far, default=None)
-        expected.append((key, position, value, *nearest, sum(before), sum(after), sum(so_far), *extremes))
-
-    names = "previous following latest sum_before sum_after sum_so_far max_before max_so_far min_so_far".split()
+        positions = [other for k, other, _ in rows if k == key]
+        known = sorted((other, v) for k, other, v in rows if k == key and v is not None)
+        before = [v for other, v in known if other < position]
+        neighbours = (
+            max((other for other in positions if other < position), default=None),
+            min((other for other in positions if other > position), default=None),
+        )
+        gathered = next(reversed(before), None), sum(before), max(before, default=None)
+        expected.append((key, position, value, *neighbours, *gathered, sum(v for _, v in known) if known else None))
+
+    folds = {name: getattr(timeline, name)("position") for name in ("previous", "following")}
+    folds |= {name: getattr(timeline, name)("value") for name in ("last_known", "sum_before", "max_before", "total")}
     table = spark.createDataFrame(rows, "key STRING, position BIGINT, value INT")
-    line = timeline.Timeline.of(table, ["key"], F.col("position"))
-    assert bag_of(line.scan(table, **{name: getattr(timeline, name)("value") for name in names})) == Counter(expected)
+    line = timeline.Timeline(["key"], "position", floor_div(F.col("position"), width) if width else None)
+    assert bag_of(line.scan(table, **folds)) == Counter(expected)
 
 
 def test_only_large_groups_are_crowded_unless_there_are_too_many_to_list(spark):
     rows = spark.range(5000).select(F.greatest("id", F.lit(100)).alias("key"))
-    assert bag_of(rows.where(is_crowded(rows, ["key"], limit=100))) == {(100,): 101}
-    assert rows.where(is_crowded(rows, ["key"], limit=101)).isEmpty()
+    assert bag_of(rows.where(find_crowded(rows, ["key"], limit=100))) == {(100,): 101}
+    assert find_crowded(rows, ["key"], limit=101) is None
     doubled = rows.union(rows.where("key > 200"))
-    assert doubled.where(~is_crowded(doubled, ["key"], limit=1)).isEmpty()
+    assert doubled.where(~find_crowded(doubled, ["key"], limit=1)).isEmpty()
 
 
 def test_medians(spark, either_grouping, draw):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.operators.alerts import threshold_alerts
-from depotwatch.plans import arrival, backfill, excursions, fleet, messages, pairs, series
+from depotwatch.plans import arrival, backfill, excursions, fleet, messages, pairs, sensor_health, series
 from depotwatch.sources.tables import READINGS
 from tests.support import rows_of
 
@@ -39,8 +39,23 @@ def test_the_ranking_is_cut_before_its_shuffle(spark, small_dir, plan):
     assert "row_number(), 10, Partial" in plan(fleet.worst_warehouses_daily(spark, small_dir))
 
 
-def test_short_series_need_no_stitching(spark, small_dir, plan):
-    assert "Join" not in plan(excursions.alert_episodes(spark, small_dir))
+@pytest.mark.parametrize(
+    "job",
+    [
+        excursions.alert_episodes,
+        excursions.status_changes,
+        excursions.time_above_threshold,
+        pairs.nearest_humidity_status,
+        sensor_health.stuck_sensor_runs,
+        series.rolling_anomalies,
+        series.smoothed_readings,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_short_series_take_one_shuffle_and_no_stitching(spark, small_dir, plan, job):
+    text = plan(job(spark, small_dir))
+    assert len(re.findall(r"\) Exchange", text)) == 1
+    assert "Join" not in text
 
 
 def test_a_dense_warehouse_costs_no_more_than_its_readings(spark):
