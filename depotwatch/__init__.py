@@ -1,5 +1,5 @@
 """Warehouse climate monitoring on Apache Spark: live alerts, status reports and history analytics."""
 
-from depotwatch.config import DEFAULT_RULES, HUMIDITY, TEMPERATURE, Rules, Sensor, Wording
+from depotwatch.config import DEFAULT_RULES, HUMIDITY, TEMPERATURE, BusySensor, Rules, Sensor, Wording
 
-__all__ = ["DEFAULT_RULES", "HUMIDITY", "TEMPERATURE", "Rules", "Sensor", "Wording"]
+__all__ = ["DEFAULT_RULES", "HUMIDITY", "TEMPERATURE", "BusySensor", "Rules", "Sensor", "Wording"]

@@ -10,7 +10,7 @@ from fractions import Fraction
 from typing import get_args
 
 from depotwatch import catalog
-from depotwatch.config import DEFAULT_RULES, Rules
+from depotwatch.config import DEFAULT_RULES, BusySensor, Rules
 from depotwatch.plans.messages import publish
 from depotwatch.session import build_session
 from depotwatch.sources.tables import READINGS, WAREHOUSES
@@ -86,7 +86,7 @@ def _rules(args: argparse.Namespace) -> Rules:
         humidity=replace(DEFAULT_RULES.humidity, threshold=args.max_humidity),
         tolerance=args.tolerance,
         lateness=args.lateness,
-        busy_warehouses=tuple(args.busy_warehouse),
+        busy_sensors=tuple(args.busy),
     )
 
 
@@ -101,6 +101,13 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _busy_sensor(text: str) -> BusySensor:
+    warehouse_id, metric, lanes = text.rsplit(":", 2)
+    if metric not in DEFAULT_RULES.metrics:
+        raise ValueError(f"unknown metric {metric}")
+    return BusySensor(warehouse_id, metric, int(lanes))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -145,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-humidity", type=int, default=DEFAULT_RULES.humidity.threshold, help="highest value without alert")
     add("--tolerance", type=_seconds, default=DEFAULT_RULES.tolerance, help="seconds within which readings pair")
     add("--lateness", type=_seconds, default=DEFAULT_RULES.lateness, help="seconds that a live reading may lag")
-    add("--busy-warehouse", metavar="ID", help="spread this warehouse's live pairing over many tasks", **repeated)
+    add("--busy", type=_busy_sensor, metavar="ID:METRIC:LANES", help="spread a sensor's live pairing", **repeated)
     add("--set", help="a parameter of the job; durations in seconds, times in ISO form", **assignments)
 
     topics = argparse.ArgumentParser(add_help=False)

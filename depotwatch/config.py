@@ -70,6 +70,19 @@ class Wording:
     no_data: str = "Tidak ada data gabungan untuk diproses di batch ini."
 
 
+@dataclass(frozen=True)
+class BusySensor:
+    """A sensor whose live readings are too many for one task to pair. They are dealt out among ``lanes`` tasks."""
+
+    warehouse_id: str
+    metric: str
+    lanes: int
+
+    def __post_init__(self) -> None:
+        if self.lanes < 1:
+            raise ValueError("lanes must be at least 1")
+
+
 @dataclass(frozen=True)
 class Rules:
     """Settings shared by the live monitor and the jobs over stored readings.
@@ -78,8 +91,8 @@ class Rules:
         tolerance: Two readings of a warehouse pair if their event times are at most this far apart.
         lateness: How far a live reading may lag behind the newest before stateful jobs drop it.
         report_interval: How often live jobs other than the alerts write their output.
-        busy_warehouses: Warehouses whose live readings are too many for one task to pair. Each is spread
-            over ``busy_fanout`` tasks. Both settings shape the saved state, so keep them across restarts.
+        busy_sensors: Sensors for the live pairing to spread out, besides those that it finds in its backlog.
+            Only a job's first start looks at them, since they shape its saved state.
     """
 
     temperature: Sensor = TEMPERATURE
@@ -88,15 +101,15 @@ class Rules:
     lateness: timedelta = timedelta(seconds=20)
     report_interval: timedelta = timedelta(seconds=5)
     wording: Wording = Wording()
-    busy_warehouses: tuple[str, ...] = ()
-    busy_fanout: int = 16
+    busy_sensors: tuple[BusySensor, ...] = ()
 
     def __post_init__(self) -> None:
         for name in ("tolerance", "lateness", "report_interval"):
             if getattr(self, name) < timedelta(0):
                 raise ValueError(f"{name} must not be negative")
-        if self.busy_fanout < 1:
-            raise ValueError("busy_fanout must be at least 1")
+        for busy in self.busy_sensors:
+            if busy.metric not in self.metrics:
+                raise ValueError(f"unknown metric {busy.metric}")
 
     @property
     def sensors(self) -> tuple[Sensor, Sensor]:

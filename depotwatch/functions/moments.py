@@ -1,4 +1,4 @@
-"""Mean, spread and an exact outlier test from the count, sum and sum of squares of whole readings."""
+"""Mean, spread, slope and an outlier test from exact sums of whole numbers."""
 
 from dataclasses import dataclass
 
@@ -19,6 +19,13 @@ def square(reading: Column) -> Column:
     return wide(reading.cast("long") * reading)
 
 
+def exact_slope(y: Column, x: Column) -> Column:
+    """The aggregate least-squares slope of whole numbers. Unlike ``regr_slope`` it loses nothing to large offsets."""
+    count, x, y = wide(F.count("*")), wide(x), wide(y)
+    rise, run = (count * F.sum(x * value) - F.sum(x) * F.sum(value) for value in (y, x))
+    return F.try_divide(rise.cast("double"), run.cast("double"))
+
+
 @dataclass(frozen=True)
 class Moments:
     """Describes a non-empty set of readings. ``total`` and ``squares`` must be exact."""
@@ -45,7 +52,9 @@ class Moments:
         scaled = count * reading
         excess = (scaled - total) * (scaled - total) - sigmas**2 * (count * squares - total * total)
         doubt = _DOUBT * (scaled * scaled + (1 + sigmas**2) * count * squares)
-        return F.when(F.abs(excess) > doubt, excess > 0).otherwise(self._is_outlier_exactly(reading, sigmas))
+        # A lambda keeps the rare case out of the generated code, which would grow too long for the JVM to compile.
+        exactly = F.exists(F.array(reading), lambda value: self._is_outlier_exactly(value, sigmas))
+        return F.when(F.abs(excess) > doubt, excess > 0).otherwise(exactly)
 
     def _centred(self) -> tuple[Column, Column, Column]:
         """A whole number within 1 of the mean, and the sum and sum of squares measured from it."""

@@ -1,17 +1,18 @@
-"""Rank sensors for maintenance by how unlike healthy ones they behave."""
+"""Rank sensors for maintenance by how unlike healthy ones they behave.
 
-from datetime import timedelta
+One pass reduces the readings to a row per sensor and hour. All five symptoms are measured on those rows.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import elapsed, instant_at, micros
+from depotwatch.functions.clock import HOUR, SECOND, bucket, elapsed
+from depotwatch.functions.integers import floor_div
+from depotwatch.operators.medians import with_peer_median
 from depotwatch.operators.numbering import number_rows
-from depotwatch.operators.readings import SERIES, is_plausible, located, plausible
-from depotwatch.operators.sessions import pauses
-from depotwatch.plans.sensor_health import find_stuck_runs, fit_clocks
-from depotwatch.plans.sites import compare_with_peers
+from depotwatch.operators.readings import SERIES, is_plausible
+from depotwatch.operators.registry import on_known_sites
 from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS, WAREHOUSES
 
@@ -25,44 +26,79 @@ _SYMPTOMS = {
 }
 # The distance from a normal distribution's median to its quartiles, in standard deviations.
 _QUARTILE = 0.6745
+# Healthy sensors keep one value, or skip a poll, for fewer hours than these.
+_MIN_FLAT_HOURS, _MIN_OUTAGE_HOURS = 8, 3
+# A day's level and clock error count if it has this many hours, and a site's level if it has this many others.
+_MIN_DAY_HOURS, _MIN_PEERS = 12, 2
 
 
-def measure_symptoms(
-    readings: DataFrame, warehouses: DataFrame, outage: timedelta = timedelta(hours=3), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def measure_symptoms(readings: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per sensor of a registered warehouse, one figure for each fault; null where there is too little to tell.
 
-    Flat and silent time are shares of the period in which the table's readings arrived. A sensor is silent in
-    pauses longer than ``outage``, and throughout if it never sent. The clock error is the worst that its offset
-    and drift add up to.
+    Flat and silent hours are shares of the period in which the table's readings arrived. A sensor that never sent
+    is silent throughout. The clock error is that of its worse days, so that a drift shows in full.
     """
-    arrival = F.unix_micros("ingest_time")
-    start, end = readings.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    period, end_time = max(end - start, 1), instant_at(end)
-    in_period = located(readings).where(F.unix_micros("event_time").between(start, end))
-    silence = elapsed("last_seen", F.coalesce("resumed_at", end_time))
-    clock_error = F.abs("typical_delay_seconds") + F.abs("drift_seconds_per_day") * F.col("days_used") / 2
-
-    def per_sensor(rows: DataFrame, **figures: Column) -> DataFrame:
-        return rows.groupBy(*SERIES).agg(*(figure.alias(name) for name, figure in figures.items()))
-
-    measured = [
-        per_sensor(readings, readings=F.count("*"), glitch_share=1 - F.count_if(is_plausible()) / F.count("*")),
-        per_sensor(find_stuck_runs(plausible(in_period)), flat_share=F.sum(elapsed("started_at", "ended_at")) / period),
-        per_sensor(
-            pauses(in_period, SERIES, micros(outage)),
-            dropout_share=F.sum(F.when(silence > micros(outage), silence).otherwise(0)) / period,
-        ),
-        fit_clocks(readings).select(*SERIES, clock_error.alias("clock_error_seconds")),
-        per_sensor(
-            compare_with_peers(plausible(in_period), warehouses),
-            site_gap=F.avg(F.abs(F.col("own_median") - F.col("peer_median"))),
-        ),
-    ]
-    sensors = warehouses.select("warehouse_id", F.explode(F.lit(rules.metrics)).alias("metric"))
-    for symptom in measured:
-        sensors = sensors.join(symptom, SERIES, "left")
-    return sensors.fillna({"readings": 0, "flat_share": 0.0, "dropout_share": 1.0})
+    arrival = bucket("ingest_time", HOUR)
+    first, last = readings.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    period, is_covered = last - first + 1, F.col("hours") >= _MIN_DAY_HOURS
+    days = materialize(_sensor_days(_sensor_hours(readings, first, last), first, last))
+    own = days.groupBy(*SERIES).agg(
+        F.sum("readings").alias("readings"),
+        (F.sum("glitches") / F.sum("readings")).alias("glitch_share"),
+        (F.sum("flat_hours") / period).alias("flat_share"),
+        (F.sum("silent_hours") / period).alias("dropout_share"),
+        (F.percentile(F.when(is_covered, F.col("clock_error")), 0.9) / SECOND).alias("clock_error_seconds"),
+    )
+    levels = on_known_sites(days.where(is_covered & F.col("level").isNotNull()), warehouses)
+    against_site = (
+        with_peer_median(levels, ["site_id", "metric", "day"], "level")
+        .where(F.col("peers") >= _MIN_PEERS)
+        .groupBy(*SERIES)
+        .agg(F.avg(F.abs(F.col("level") - F.col("peer_median"))).alias("site_gap"))
+    )
+    return (
+        warehouses.select("warehouse_id", F.explode(F.lit(rules.metrics)).alias("metric"))
+        .join(own, SERIES, "left")
+        .join(against_site, SERIES, "left")
+        .fillna({"readings": 0, "flat_share": 0.0, "dropout_share": 1.0})
+    )
+
+
+def _sensor_hours(readings: DataFrame, first: int, last: int) -> DataFrame:
+    """One row per sensor and ``hour``, which is null for readings without a time between ``first`` and ``last``.
+
+    The promptest reading of an hour shows the clock's error best, as the others may have been held up.
+    """
+    hour, value = bucket("event_time", HOUR), F.when(is_plausible(), F.col("reading"))
+    return readings.groupBy(*SERIES, F.when(hour.between(first, last), hour).alias("hour")).agg(
+        F.count("*").alias("readings"),
+        F.count_if(value.isNull()).alias("glitches"),
+        F.avg(value).alias("mean"),
+        F.when(F.min(value) == F.max(value), F.min(value)).alias("only_value"),
+        F.min(F.abs(elapsed("event_time", "ingest_time"))).alias("clock_error"),
+    )
+
+
+def _sensor_days(hours: DataFrame, first: int, last: int) -> DataFrame:
+    """One row per sensor and ``day``. An outage is booked on the day that ends it, or else on the sensor's last."""
+    hour, by_hour = F.col("hour"), Window.partitionBy(*SERIES).orderBy("hour")
+    before = hour - F.coalesce(F.lag(hour).over(by_hour) + 1, F.lit(first))
+    after = F.when(F.lead(hour).over(by_hour).isNull(), last - hour)
+    silent = sum(F.when(gap >= _MIN_OUTAGE_HOURS, gap).otherwise(0) for gap in (before, after))
+    repeats = F.coalesce(F.col("only_value") == F.lag("only_value").over(by_hour), F.lit(False))
+    return (
+        hours.withColumns({"silent_hours": F.when(hour.isNotNull(), silent), "repeats": repeats})
+        .withColumn("stretch", F.count_if(~F.col("repeats")).over(by_hour))
+        .withColumn("is_flat", F.count(hour).over(Window.partitionBy(*SERIES, "stretch")) >= _MIN_FLAT_HOURS)
+        .groupBy(*SERIES, floor_div(hour, 24).alias("day"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("readings", "glitches", "silent_hours")),
+            F.count(hour).alias("hours"),
+            F.count_if("is_flat").alias("flat_hours"),
+            F.median("clock_error").alias("clock_error"),
+            (F.rint(2 * F.median("mean")) / 2).alias("level"),
+        )
+    )
 
 
 def rank_faults(symptoms: DataFrame, suspicious: float = 3.0) -> DataFrame:

@@ -13,7 +13,7 @@ from depotwatch.models.cycles import fit_usual_days, hour_number, hour_start, ho
 from depotwatch.models.logistic import fit_logistic
 from depotwatch.operators.readings import plausible
 from depotwatch.operators.spans import aggregate_spans
-from depotwatch.plans.excursions import stays
+from depotwatch.plans.goods import stays
 from depotwatch.scratch import Scratch, materialize
 from depotwatch.sources.tables import LOTS, READINGS
 

@@ -38,10 +38,15 @@ def _middle(offset: int) -> Callable[[Column], Column]:
     return lambda size: floor_div(size + offset, 2)
 
 
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, its ``size`` and its ``lower`` and ``upper`` middle value, which are one if the size is odd."""
+    return order_statistics(rows, keys, value, lower=_middle(-1), upper=_middle(0))
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, its ``size`` and its ``median``; that of an even count is the mean of the middle two."""
-    middle = order_statistics(rows, keys, value, lower=_middle(-1), upper=_middle(0))
-    return middle.select(*keys, "size", ((F.col("lower") + F.col("upper")) / 2).alias("median"))
+    median = (F.col("lower") + F.col("upper")) / 2
+    return middle_values(rows, keys, value).select(*keys, "size", median.alias("median"))
 
 
 def with_peer_median(rows: DataFrame, keys: Sequence[str], median: str) -> DataFrame:

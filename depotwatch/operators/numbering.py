@@ -1,4 +1,4 @@
-"""Number the rows of a whole table without sorting them in one task."""
+"""Sort and number the rows of a whole table without passing them through one task."""
 
 import json
 from collections.abc import Sequence
@@ -7,20 +7,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.operators.skew import max_group_rows
-from depotwatch.scratch import freeze
+from depotwatch.scratch import freeze, materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROW_MASK = 2**33 - 1
 
 
+def sort_evenly(stored: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort so that even a mass of equal rows, which a plain sort keeps in one partition, is divided.
+
+    Ties are broken by the place at which a row was read. ``stored`` must therefore come straight from files, which
+    a repeated task reads in the same order.
+    """
+    return stored.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order, "_place").drop("_place")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort ``rows`` and add ``name``, counting from 1. The result's partitions keep that order.
 
     The sorted rows are checkpointed, since a second sort would draw other partition bounds. One count per
     partition then gives the number at which each starts.
     """
-    in_order = _sorted_in_bundles(rows, order)
+    in_order = sort_evenly(materialize(rows), order)
     placed = freeze(
         in_order.withColumns(
             {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
@@ -30,16 +38,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     first_of = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")
     return placed.select((first_of[F.col("_part")] + F.col("_row")).alias(name), *rows.columns)
-
-
-def _sorted_in_bundles(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort so that even a mass of equal rows, which a plain sort keeps in one partition, is divided."""
-    copies, skipped, bundle = F.col("_copies"), F.col("_skipped"), F.lit(max_group_rows(rows)).cast("long")
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_skipped", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, bundle)))
-        .orderBy(*order, skipped)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.least(copies - skipped, bundle).cast("int"))))
-        .select(*rows.columns)
-    )

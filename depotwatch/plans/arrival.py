@@ -1,92 +1,51 @@
-"""How messages arrive: what the live report drops as late, what its batches hold, and who floods the feed."""
+"""How messages arrive: when a topic stalls, how long they take, and who floods the feed."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import SECOND, bucket_start, elapsed, micros, shift, utc_date
-from depotwatch.functions.messages import batch_banner, no_data_notice
+from depotwatch.functions.clock import MINUTE, bucket, elapsed, utc_date
 from depotwatch.functions.quantiles import sketch_quantiles
-from depotwatch.functions.status import is_from, is_high
-from depotwatch.operators.lateness import arrival_slot, slot_frontiers, slot_timeline
-from depotwatch.operators.pair_counts import pairs_per_slot
-from depotwatch.operators.readings import located
-from depotwatch.operators.timeline import sum_before
-from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS
-from depotwatch.sources.topics import recorded_readings
-
+from depotwatch.sources.topics import recorded_messages, recorded_readings, with_metric
 
-def _against_frontier(readings: DataFrame, rules: Rules, *columns: str) -> DataFrame:
-    """The readings that can pair, each with ``is_high`` and the ``frontier`` of the batch that it arrived in."""
-    high = F.coalesce(is_high(rules), F.lit(False)).alias("is_high")
-    # Saved because it is read twice, and decoding costs far more than scanning these few columns.
-    arrived = materialize(located(readings).select("metric", *columns, "event_time", high, arrival_slot(rules)))
-    return arrived.join(slot_frontiers(arrived, rules), "slot")
 
+def find_stalls(messages: DataFrame, min_minutes: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pauses in one topic's arrivals during which the other delivered in ``min_minutes`` whole minutes.
 
-def find_late_readings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The decoded messages at or behind the watermark that a live report would have had when they arrived."""
-    columns = "msg_partition", "msg_offset", "warehouse_id"
-    return (
-        _against_frontier(readings, rules, *columns)
-        .withColumn("watermark", shift("frontier", -micros(rules.lateness)))
-        .where(F.col("event_time") <= F.col("watermark"))
-        .select("metric", *columns, "event_time", "watermark", "is_high")
+    A stalled topic holds the watermark back, so the other's messages pile up in the pairing. ``resumed_at`` is null
+    for a stall that still lasts. Bodies are not read, and the window sees one row per minute.
+    """
+    arrival, is_own = F.col("msg_timestamp"), F.col("sender") == F.col("metric")
+    minutes = (
+        messages.groupBy(F.col("metric").alias("sender"), bucket(arrival, MINUTE).alias("minute"))
+        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.count("*").alias("messages"))
+        .withColumn("metric", F.explode(F.lit(rules.metrics)))
+        .groupBy("metric", "minute")
+        .agg(
+            F.min(F.when(is_own, F.col("first"))).alias("first"),
+            F.max(F.when(is_own, F.col("last"))).alias("last"),
+            F.sum("messages").alias("messages"),
+        )
     )
-
-
-def late_reading_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the readings that the live status report drops as late, and which of them were alerts."""
-    return find_late_readings(recorded_readings(spark, data_dir, rules), rules)
-
-
-def compare_allowances(
-    readings: DataFrame, seconds: Sequence[int] = (0, 5, 20, 60, 300, 3600), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Per metric and allowed lateness, how many readings, and how many high ones, would be dropped."""
-    behind = elapsed("event_time", "frontier")
-    outcomes = []
-    for sensor in rules.sensors:
-        for allowance in seconds:
-            is_dropped = is_from(sensor) & (behind >= allowance * SECOND)
-            outcomes.append(
-                F.struct(
-                    F.lit(sensor.metric).alias("metric"),
-                    F.lit(allowance).alias("allowance_seconds"),
-                    F.count_if(is_from(sensor)).alias("readings"),
-                    F.count_if(is_dropped).alias("dropped"),
-                    F.count_if(is_dropped & F.col("is_high")).alias("dropped_high"),
-                )
-            )
-    return _against_frontier(readings, rules).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-def lateness_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show what each lateness allowance would drop, to choose the watermark delay."""
-    return compare_allowances(recorded_readings(spark, data_dir, rules), rules=rules)
-
-
-def rebuild_batch_log(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per report interval in which any message arrived, its batch id, new pairs, banner and notice."""
-    arrived = materialize(readings.select("warehouse_id", "metric", "event_time", arrival_slot(rules)))
-    counts = arrived.select("slot", F.lit(0).alias("pairs")).unionByName(pairs_per_slot(arrived, rules))
-    slots = materialize(counts.groupBy("slot").agg(F.sum("pairs").alias("pairs")))
-    processed_at = bucket_start(F.col("slot") + 1, micros(rules.report_interval))
-    batches = slot_timeline().scan(slots, batch_id=sum_before(F.lit(1)))
-    return batches.select(
-        "batch_id",
-        "pairs",
-        batch_banner(F.col("batch_id"), processed_at, rules.wording).alias("banner"),
-        no_data_notice(F.col("pairs") == 0, rules.wording).alias("notice"),
+    earlier = Window.partitionBy("metric").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    missed = F.when(F.col("first").isNull(), F.col("messages"))
+    return (
+        minutes.withColumn("last_message_at", F.max("last").over(earlier))
+        .where(F.col("last_message_at").isNotNull())
+        .groupBy("metric", "last_message_at")
+        .agg(
+            F.min("first").alias("resumed_at"),
+            F.count(missed).alias("missed_minutes"),
+            F.sum(missed).alias("other_messages"),
+        )
+        .where(F.col("missed_minutes") >= min_minutes)
     )
 
 
-def report_batch_banners(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rebuild the status report's batch log from the arrival times of the recorded messages."""
-    return rebuild_batch_log(recorded_readings(spark, data_dir, rules), rules)
+def feed_stalls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find when one topic stopped while the other went on, which blinds the status report for the whole fleet."""
+    return find_stalls(with_metric(recorded_messages(spark, data_dir, rules)), rules=rules)
 
 
 def estimate_delays(readings: DataFrame) -> DataFrame:

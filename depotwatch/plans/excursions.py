@@ -1,18 +1,18 @@
-"""When and for how long the climate was out of bounds, and which goods lay in it."""
+"""When and for how long the climate was out of bounds."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import DAY, SECOND, date_of_day, micros
-from depotwatch.functions.integers import buckets_between
-from depotwatch.functions.status import is_high, is_high_for, reading_of, state_of
+from depotwatch.functions.clock import DAY, HOUR, SECOND, date_of_day, elapsed, micros
+from depotwatch.functions.integers import buckets_between, floor_div
+from depotwatch.functions.status import is_high, reading_of, state_of
 from depotwatch.operators.readings import SERIES, complete, points
-from depotwatch.operators.spans import aggregate_spans
+from depotwatch.operators.registry import with_location
 from depotwatch.operators.timeline import Timeline, along_series, following, last_known, previous
-from depotwatch.sources.tables import LOTS, READINGS
+from depotwatch.sources.tables import READINGS, WAREHOUSES
 
 
 def find_status_changes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,6 +76,34 @@ def alert_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     return find_alert_episodes(READINGS.read(spark, data_dir), rules)
 
 
+def estimate_recovery(episodes: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Per region and metric, the share of excursions that are still high after each number of ``hours``.
+
+    An excursion whose end was never seen counts as ``ongoing`` for as long as it was observed, as in the
+    Kaplan-Meier estimate. Leaving it out would make recovery look faster than it is. Hours in which nothing ended
+    get no row.
+    """
+    hours = floor_div(elapsed("started_at", F.coalesce("recovered_at", "last_high_at")), HOUR) + 1
+    per_sensor = episodes.groupBy(*SERIES, hours.alias("hours")).agg(
+        F.count("*").alias("ended"), F.count("recovered_at").alias("recovered")
+    )
+    curve = Window.partitionBy("region_name", "metric")
+    still_high = F.product(1 - F.col("recovered") / F.col("ongoing")).over(curve.orderBy("hours"))
+    return (
+        with_location(per_sensor, warehouses)
+        .groupBy("region_name", "metric", "hours")
+        .agg(F.sum("ended").alias("ended"), F.sum("recovered").alias("recovered"))
+        .withColumn("ongoing", F.sum("ended").over(curve.orderBy(F.desc("hours"))))
+        .select("region_name", "metric", "hours", "ongoing", "recovered", still_high.alias("still_high_share"))
+    )
+
+
+def recovery_curve(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show how quickly each region brings its excursions back under the limit."""
+    episodes = find_alert_episodes(READINGS.read(spark, data_dir), rules)
+    return estimate_recovery(episodes, WAREHOUSES.read(spark, data_dir))
+
+
 def measure_time_above(
     readings: DataFrame, max_hold: timedelta = timedelta(hours=2), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,26 +134,3 @@ def measure_time_above(
 def time_above_threshold(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report per sensor and day how long it was observed and how long it was too high."""
     return measure_time_above(READINGS.read(spark, data_dir), rules=rules)
-
-
-def stays(lots: DataFrame) -> DataFrame:
-    """The lots as spans for ``aggregate_spans``."""
-    return lots.selectExpr("lot_id", "warehouse_id", "stored_from AS span_start", "stored_until AS span_end")
-
-
-def measure_exposure(lots: DataFrame, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per lot, the readings, alerts and peaks of its warehouse during its stay."""
-    counts = {
-        "readings": F.lit(1),
-        "temperature_alerts": is_high_for(rules.temperature).cast("int"),
-        "humidity_alerts": is_high_for(rules.humidity).cast("int"),
-    }
-    peaks = {"peak_temperature": reading_of(rules.temperature), "peak_humidity": reading_of(rules.humidity)}
-    events = complete(readings).withColumns(counts | peaks)
-    met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(counts), list(peaks))
-    return lots.select("lot_id").join(met, "lot_id", "left").fillna(0, list(counts))
-
-
-def lot_exposure(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show the heat and damp that each lot of goods met during its stay."""
-    return measure_exposure(LOTS.read(spark, data_dir), READINGS.read(spark, data_dir), rules)

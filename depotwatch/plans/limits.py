@@ -2,34 +2,30 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.quantiles import sketch_quantiles
-from depotwatch.functions.status import is_from, threshold_of
-from depotwatch.operators.as_of import as_of_join
+from depotwatch.functions.status import threshold_of
 from depotwatch.operators.clipping import sigma_clip
+from depotwatch.operators.own_limits import above_own_limits, effective_changes
 from depotwatch.operators.readings import SERIES
 from depotwatch.operators.timeline import Timeline, along_series, following
-from depotwatch.scratch import fresh_path, materialize
+from depotwatch.scratch import Scratch, fresh_path
 from depotwatch.sinks.merge_table import MergeTable, shard_of
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
 
 _PERIOD_SHARDS = 8
 
 
-def _with_threshold_and_value(readings: DataFrame, rules: Rules) -> DataFrame:
-    return readings.where(F.col("metric").isin(rules.metrics) & F.col("reading").isNotNull())
-
-
 def compare_thresholds(readings: DataFrame, spread: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alerts, alerting warehouses and alert share for each threshold within ``spread`` of the present one."""
     reading, present = F.col("reading"), threshold_of(rules)
     # Values beyond the candidates all count alike, which leaves a few rows per sensor to weigh against each.
     clamped = F.least(F.greatest(reading, present - spread), present + spread + 1)
     counts = (
-        _with_threshold_and_value(readings, rules)
+        readings.where(F.col("metric").isin(rules.metrics) & reading.isNotNull())
         .groupBy(*SERIES, clamped.alias("reading"))
         .agg(F.count("*").alias("copies"))
         .withColumn("is_peak", reading == F.max(reading).over(Window.partitionBy(*SERIES)))
@@ -75,16 +71,6 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_normal_levels(READINGS.read(spark, data_dir))
 
 
-def effective_changes(changes: DataFrame) -> DataFrame:
-    """Per sensor and start, the change that counts: the last entered, then the highest id. Undated ones never do."""
-    return (
-        changes.where(F.col("valid_from").isNotNull())
-        .groupBy(*SERIES, "valid_from")
-        .agg(F.max(F.struct("entered_at", "change_id", "max_allowed")).alias("winner"))
-        .select(*SERIES, "valid_from", "winner.*")
-    )
-
-
 def limit_periods(changes: DataFrame) -> DataFrame:
     """The effective changes, each ``valid_until`` the next one starts."""
 
@@ -114,27 +100,7 @@ def limit_periods_merge(
     return table.read().select(*SERIES, "valid_from", "valid_until", "max_allowed", "change_id")
 
 
-def alert_on_own_limits(readings: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The readings above the limit that applied to their sensor at their event time, back-dated changes included."""
-    # Saved so that Spark knows the size, and spares the readings a shuffle whenever the limits are few.
-    versions = materialize(effective_changes(changes).drop("entered_at"))
-    return (
-        as_of_join(readings.where(_exceeds_strictest_limit(versions, rules)), versions, SERIES)
-        .withColumn("applied_limit", F.coalesce("max_allowed", threshold_of(rules)))
-        .where(F.col("reading") > F.col("applied_limit"))
-        .select("reading_id", *SERIES, "reading", "event_time", "change_id", "applied_limit")
-    )
-
-
-def _exceeds_strictest_limit(versions: DataFrame, rules: Rules) -> Column:
-    """Whether a reading could alert under any limit at all. The scan applies this, so most are never joined."""
-    strictest = versions.agg(
-        *(F.least(F.min(F.when(is_from(s), F.col("max_allowed"))), F.lit(s.threshold)) for s in rules.sensors)
-    ).first()
-    hot, damp = (is_from(s) & (F.col("reading") > limit) for s, limit in zip(rules.sensors, strictest, strict=True))
-    return hot | damp
-
-
 def custom_limit_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise alerts against the limit that each warehouse had when the reading was taken."""
-    return alert_on_own_limits(READINGS.read(spark, data_dir), LIMIT_CHANGES.read(spark, data_dir), rules)
+    readings = READINGS.read(spark, data_dir).drop("ingest_time")
+    return above_own_limits(readings, LIMIT_CHANGES.read(spark, data_dir), Scratch(spark), rules)

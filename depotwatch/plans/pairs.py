@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import SECOND, elapsed, micros, utc_date
 from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of, state_of
+from depotwatch.operators.busy_sensors import sized_for_readings
 from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
 from depotwatch.operators.pairing import by_sensor, pair_readings
 from depotwatch.operators.readings import SERIES, complete, located
@@ -21,7 +22,7 @@ from depotwatch.sources.tables import READINGS
 def find_masked_pairs(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pairs that lack a value, and whether the other value is high. Complete pairs are never formed."""
     temperatures, humidities = by_sensor(readings, rules)
-    is_missing = F.col("reading").isNull()
+    is_missing, rules = F.col("reading").isNull(), sized_for_readings(readings, rules)
     pairs = pair_readings(temperatures.where(is_missing), humidities, rules).unionByName(
         pair_readings(temperatures.where(~is_missing), humidities.where(is_missing), rules)
     )

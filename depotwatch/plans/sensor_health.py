@@ -1,14 +1,19 @@
-"""Faults of the sensors themselves: values that stick and clocks that drift."""
+"""Faults of the sensors themselves: values that stick, readings that come twice and clocks that drift."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import DAY, SECOND, bucket, elapsed, micros
-from depotwatch.operators.medians import medians
-from depotwatch.operators.readings import SERIES, located, points
+from depotwatch.config import DEFAULT_RULES, Rules
+from depotwatch.functions.clock import DAY, SECOND, bucket, elapsed, micros, shift
+from depotwatch.functions.moments import exact_slope
+from depotwatch.functions.status import threshold_of
+from depotwatch.operators.medians import middle_values
+from depotwatch.operators.readings import SERIES, located, points, union_all
 from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
+from depotwatch.plans.pairs import measure_coverage
+from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS
 
 
@@ -39,20 +44,58 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stuck_runs(READINGS.read(spark, data_dir))
 
 
-def fit_clocks(readings: DataFrame, min_daily_rows: int = 10, min_days: int = 3) -> DataFrame:
-    """Per sensor, its typical delay from event to arrival, and by how much that grows a day.
+def count_repeats(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per sensor, its ``measurements``, one per instant, and how they came to be stored more than once.
 
-    Both rest on daily medians, which the readings that arrive hours late cannot pull.
+    A row is ``reloaded`` if its id is stored already, and ``resent`` if it has a new id for a known instant. A
+    measurement is ``conflicting`` if its versions differ in value, and ``disputed`` if only some of them alert.
     """
-    arrivals = {"day": bucket("ingest_time", DAY), "delay": elapsed("event_time", "ingest_time")}
+    lowest, highest, threshold = F.col("lowest"), F.col("highest"), threshold_of(rules)
     return (
-        medians(located(readings).withColumns(arrivals), [*SERIES, "day"], "delay")
-        .where(F.col("size") >= min_daily_rows)
+        located(readings)
+        .groupBy(*SERIES, "event_time")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("reading_id").alias("versions"),
+            F.min("reading").alias("lowest"),
+            F.max("reading").alias("highest"),
+        )
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("measurements"),
+            F.sum(F.col("rows") - F.col("versions")).alias("reloaded"),
+            F.sum(F.col("versions") - 1).alias("resent"),
+            F.count_if(lowest < highest).alias("conflicting"),
+            F.count_if((lowest <= threshold) & (highest > threshold)).alias("disputed"),
+        )
+    )
+
+
+def resend_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show which sensors send readings twice, and how often the versions disagree about an alert."""
+    return count_repeats(READINGS.read(spark, data_dir), rules)
+
+
+def _with_arrival_day(readings: DataFrame) -> DataFrame:
+    return located(readings).withColumn("day", bucket("ingest_time", DAY))
+
+
+def _daily_delays(readings: DataFrame, min_rows: int) -> DataFrame:
+    """Per sensor and ``day`` of arrival, the two middle delays, which readings that come hours late cannot pull."""
+    delays = _with_arrival_day(readings).withColumn("delay", elapsed("event_time", "ingest_time"))
+    return middle_values(delays, [*SERIES, "day"], "delay").where(F.col("size") >= min_rows)
+
+
+def fit_clocks(readings: DataFrame, min_daily_rows: int = 10, min_days: int = 3) -> DataFrame:
+    """Per sensor, the median of its daily median delays from event to arrival, and by how much they grow a day."""
+    twice_median = F.col("lower") + F.col("upper")
+    return (
+        _daily_delays(readings, min_daily_rows)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("days_used"),
-            (F.median("median") / SECOND).alias("typical_delay_seconds"),
-            (F.regr_slope("median", "day") / SECOND).alias("drift_seconds_per_day"),
+            (F.median(twice_median) / (2 * SECOND)).alias("typical_delay_seconds"),
+            (exact_slope(twice_median, F.col("day")) / (2 * SECOND)).alias("drift_seconds_per_day"),
         )
         .where(F.col("days_used") >= min_days)
     )
@@ -61,3 +104,30 @@ def fit_clocks(readings: DataFrame, min_daily_rows: int = 10, min_days: int = 3)
 def clock_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each sensor clock's lag and drift, since drifting clocks break pairing."""
     return fit_clocks(READINGS.read(spark, data_dir))
+
+
+def correct_clocks(readings: DataFrame, min_daily_rows: int = 10) -> DataFrame:
+    """The located readings, with each ``event_time`` moved by its sensor's middle delay on the day of arrival.
+
+    That puts all sensors on the receiving side's clock. Days with too few readings to tell stay as they are.
+    """
+    sensor_day = [*SERIES, "day"]
+    # Saved so that Spark knows the size, and spares the readings a shuffle whenever the corrections are few.
+    corrections = materialize(_daily_delays(readings, min_daily_rows).select(*sensor_day, "lower"))
+    joined = _with_arrival_day(readings).join(corrections, sensor_day, "left")
+    return joined.withColumn("event_time", shift("event_time", F.coalesce("lower", F.lit(0)))).select(*readings.columns)
+
+
+def clock_correction_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show per warehouse how many readings lack a partner, and how many would if its clocks were set right."""
+    readings = READINGS.read(spark, data_dir)
+    both = union_all(
+        measure_coverage(rows, rules).withColumn("is_corrected", F.lit(is_corrected))
+        for is_corrected, rows in ((False, readings), (True, correct_clocks(readings)))
+    )
+    is_corrected = F.col("is_corrected")
+    return both.groupBy("warehouse_id").agg(
+        F.sum(F.when(~is_corrected, F.col("readings"))).alias("readings"),
+        F.sum(F.when(~is_corrected, F.col("unpaired"))).alias("unpaired"),
+        F.sum(F.when(is_corrected, F.col("unpaired"))).alias("unpaired_if_corrected"),
+    )

@@ -1,6 +1,5 @@
 """Each sensor's readings as a time series: resampled, smoothed, thinned, screened and compared."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +34,10 @@ def resample_hourly(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)
     return (
         plausible(readings)
         .groupBy(*SERIES, bucket("event_time", HOUR).alias("hour"))
-        .agg(F.min(F.struct(instant, -reading, reading)).alias("first"), F.max(F.struct(instant, reading)).alias("last"))
+        .agg(
+            F.min(F.struct(instant, -reading, reading)).alias("first"),
+            F.max(F.struct(instant, reading)).alias("last"),
+        )
         .withColumn("before", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("hour")))
         .where(floor_div(after, HOUR) < F.col("hour"))
         .withColumn("hour", F.explode(buckets_between(after + HOUR, end, HOUR)))

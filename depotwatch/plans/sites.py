@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import HOUR, bucket, utc_date
-from depotwatch.functions.status import is_high_for
+from depotwatch.functions.clock import HOUR, bucket, shift, truncate, utc_date
+from depotwatch.functions.status import is_high, is_high_for
 from depotwatch.operators.components import connected_components
 from depotwatch.operators.medians import medians, with_peer_median
 from depotwatch.operators.overlap import similar_sets
-from depotwatch.operators.readings import SERIES, complete
+from depotwatch.operators.readings import SERIES, complete, plausible
 from depotwatch.operators.registry import on_known_sites
+from depotwatch.operators.sessions import sessionize
 from depotwatch.scratch import Scratch, materialize
 from depotwatch.sources.tables import READINGS, WAREHOUSES
 
@@ -32,6 +33,39 @@ def site_peer_deviation(spark: SparkSession, data_dir: str, margin: float = 3) -
     return compared.where(F.abs(F.col("own_median") - F.col("peer_median")) > margin)
 
 
+def find_site_incidents(
+    readings: DataFrame, warehouses: DataFrame, min_share: Fraction = Fraction(1, 2), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The runs of whole hours in which ``min_share`` of a site's reporting warehouses, two at least, were too high.
+
+    Glitch values don't count. ``ended_at`` is the end of the last such hour.
+    """
+    hour, affected = truncate("event_time", HOUR).alias("event_time"), F.col("peak_warehouses")
+    sensor_hours = (
+        plausible(readings)
+        .groupBy(*SERIES, hour)
+        .agg(F.count_if(is_high(rules)).alias("alerts"), F.max("reading").alias("peak_reading"))
+    )
+    bad_hours = (
+        on_known_sites(sensor_hours, warehouses)
+        .groupBy("site_id", "metric", "event_time")
+        .agg(
+            F.count("*").alias("reporting"),
+            F.count_if(F.col("alerts") > 0).alias("peak_warehouses"),
+            F.sum("alerts").alias("alerts"),
+            F.max("peak_reading").alias("peak_reading"),
+        )
+        .where((affected >= 2) & (affected * min_share.denominator >= F.col("reporting") * min_share.numerator))
+    )
+    incidents = sessionize(bad_hours, ["site_id", "metric"], HOUR, ["alerts"], ["peak_warehouses", "peak_reading"])
+    return incidents.withColumn("ended_at", shift("ended_at", HOUR))
+
+
+def site_wide_incidents(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tell failures of a whole site's cooling or drying from those of a single warehouse."""
+    return find_site_incidents(READINGS.read(spark, data_dir), WAREHOUSES.read(spark, data_dir), rules=rules)
+
+
 def group_by_shared_heat(
     readings: DataFrame,
     warehouses: DataFrame,

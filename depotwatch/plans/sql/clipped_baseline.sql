@@ -5,7 +5,9 @@ WITH RECURSIVE counts AS (
     GROUP BY ALL
 ),
 passes AS (
-    SELECT warehouse_id, metric, sum(copies) AS n, sum(copies * x) AS s, sum(copies * x * x) AS q, min(x) AS low, max(x) AS high
+    SELECT
+        warehouse_id, metric, sum(copies) AS n, sum(copies * x) AS s, sum(copies * x * x) AS q,
+        min(x) AS low, max(x) AS high
     FROM counts
     GROUP BY ALL
     UNION ALL

@@ -5,5 +5,7 @@ SELECT
 FROM (
     FROM limit_changes
     WHERE valid_from IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY warehouse_id, metric, valid_from ORDER BY entered_at DESC, change_id DESC)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY warehouse_id, metric, valid_from ORDER BY entered_at DESC, change_id DESC
+    )
 )

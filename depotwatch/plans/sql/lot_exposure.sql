@@ -6,5 +6,6 @@ SELECT
     max(reading) FILTER (metric = 'humidity') AS peak_humidity
 FROM stored_lots lot
 LEFT JOIN history_readings r
-    ON r.warehouse_id = lot.warehouse_id AND event_time >= stored_from AND event_time < coalesce(stored_until, 'infinity')
+    ON r.warehouse_id = lot.warehouse_id
+    AND event_time >= stored_from AND event_time < coalesce(stored_until, 'infinity')
 GROUP BY ALL

@@ -2,8 +2,8 @@ WITH located AS (
     FROM history_readings WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL AND threshold IS NOT NULL
 )
 SELECT
-    warehouse_id, metric, event_date,
-    count(*) AS readings, count(*) FILTER (is_alone) AS unpaired, count(*) FILTER (is_alone AND is_high) AS unpaired_high
+    warehouse_id, metric, event_date, count(*) AS readings,
+    count(*) FILTER (is_alone) AS unpaired, count(*) FILTER (is_alone AND is_high) AS unpaired_high
 FROM (
     SELECT
         *,

@@ -1,0 +1,15 @@
+WITH batches AS (
+    SELECT DISTINCT slot, coalesce(frontier - INTERVAL 20 SECOND, '-infinity') AS watermark FROM topic_frontiers
+),
+admitted AS (FROM topic_frontiers WHERE frontier IS NULL OR event_time > frontier - INTERVAL 20 SECOND),
+sizes AS (
+    SELECT batches.slot, count(admitted.slot) AS waiting
+    FROM batches
+    LEFT JOIN admitted ON admitted.slot <= batches.slot AND event_time + INTERVAL 10 SECOND >= watermark
+    GROUP BY ALL
+)
+SELECT
+    date_trunc('hour', to_timestamp(slot * 5)) AS hour_start,
+    count(*) AS batches, max(waiting) AS peak_waiting, avg(waiting) AS mean_waiting
+FROM sizes
+GROUP BY ALL

@@ -93,18 +93,18 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """Parquet files that stand in for a topic: a recording of one, or a hand-over between two jobs.
 
-    No broker numbers the messages written here, so they have no partition or offset unless they bring
-    their own. ``read_options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    No broker numbers the messages written here. Unless they bring their own, they have no partition, and their
+    offset is their place in their file. ``read_options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
 
     path: str
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return _numbered(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.read_options)
+        return _numbered(stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.read_options))
 
     def stream_from_end(self, spark: SparkSession, bookmark: str) -> DataFrame:
         """Skip the files of the backlog by their metadata, without opening them.
@@ -138,6 +138,10 @@ class FolderTopic:
         return newest.asDict() if newest else {}
 
 
+def _numbered(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("msg_offset", F.coalesce("msg_offset", "_metadata.row_index"))
+
+
 def _stamped(messages: DataFrame) -> DataFrame:
     """Fill in the columns that a broker would."""
     defaults: dict[str, Column] = {

@@ -20,7 +20,7 @@ _POINT = [*SERIES, "event_time", "reading"]
 
 
 def _is_unsettled(step: Step) -> Column:
-    return F.col("event_time") > step.after.horizon()
+    return F.col("event_time") > step.horizon
 
 
 def _unsettled_time(step: Step) -> Column:
@@ -48,7 +48,7 @@ class _Hysteresis(OrderedJob):
         return (
             along_series(rows, SERIES, look_back)
             .where(F.col("transition") != F.coalesce("standing", F.lit("cleared")))
-            .where(F.col("event_time") > step.before.horizon())
+            .where(F.col("event_time") > step.old_horizon)
             .withColumn("final", ~_is_unsettled(step))
         )
 
@@ -75,13 +75,13 @@ class _Cooldown(OrderedJob):
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         notifications = throttle(points(rows), SERIES, self.wait, step.scratch)
-        is_over = elapsed("event_time", step.after.horizon()) >= self.wait
+        is_over = elapsed("event_time", step.horizon) >= self.wait
         return notifications.withColumn("final", is_over).withColumnRenamed("event_time", "notified_at")
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
         """The points from each sensor's first unfinished waiting period on."""
         unfinished = findings.where(~F.col("final")).groupBy(*SERIES).agg(F.min("notified_at").alias("since"))
-        recent = rows.where(elapsed("event_time", step.after.horizon()) < self.wait)
+        recent = rows.where(elapsed("event_time", step.horizon) < self.wait)
         return points(recent).join(unfinished, SERIES).where(F.col("event_time") >= F.col("since"))
 
 
@@ -98,8 +98,8 @@ class _Silence(OrderedJob):
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         return (
             pauses(rows, SERIES, self.patience)
-            .where(elapsed("last_seen", F.coalesce("resumed_at", step.after.now())) > self.patience)
-            .withColumn("final", F.coalesce(F.col("resumed_at") <= step.after.horizon(), F.lit(False)))
+            .where(elapsed("last_seen", F.coalesce("resumed_at", step.now)) > self.patience)
+            .withColumn("final", F.coalesce(F.col("resumed_at") <= step.horizon, F.lit(False)))
         )
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:

@@ -20,13 +20,20 @@ Reader = Callable[[], DataFrame]
 Watch = Callable[["StreamRun"], Reader]
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
+_PROVIDER, _ROCKSDB = "spark.sql.streaming.stateStore.providerClass", f"{_ENGINE}.state.RocksDBStateStoreProvider"
 _STREAM_DEFAULTS = {
     # State on disk, so that catching up on a backlog is not limited by the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a look-up before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy warehouse reaches its task already condensed.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ROCKSDB_DEFAULTS = {
+    # A join keeps one store per partition in place of four, which only this provider can.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 _LOCAL_DEFAULTS = {
     # On a local disk the default manager starts a process for every file that it renames.
     "spark.sql.streaming.checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
@@ -52,6 +59,8 @@ class StreamRun:
     ):
         self.spark, self.messages, self.out_dir, self.rules, self.live = spark, messages, out_dir, rules, live
         self.queries: dict[str, StreamingQuery] = {}
+        # The topics whose present messages a first start will read, for jobs that size themselves by them.
+        self.backlog: Mapping[str, Topic] = {}
 
     @classmethod
     def subscribe(
@@ -68,7 +77,9 @@ class StreamRun:
         for metric, topic in topics.items():
             bookmark = f"{out_dir}/progress/{metric}.json"
             messages[metric] = topic.stream_from_end(spark, bookmark) if from_end else topic.stream(spark)
-        return cls(spark, messages, out_dir, rules, live)
+        run = cls(spark, messages, out_dir, rules, live)
+        run.backlog = {} if from_end else topics
+        return run
 
     def readings(self, keep: Sequence[str] = ()) -> DataFrame:
         return decode_all(self.messages, self.rules, keep)
@@ -86,11 +97,7 @@ class StreamRun:
         """Start the query ``name``. If the run is live it fires every ``interval``, by default the report's."""
         pace = micros(self.rules.report_interval if interval is None else interval)
         trigger = {"processingTime": f"{pace} microseconds"} if self.live else {"availableNow": True}
-        defaults = dict(_STREAM_DEFAULTS)
-        if is_local(self.spark):
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores}
-        with default_settings(self.spark, defaults):
+        with default_settings(self.spark, _stream_defaults(self.spark)):
             self.queries[name] = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
 
     def append(self, name: str, rows: DataFrame, interval: timedelta | None = None) -> Reader:
@@ -147,6 +154,15 @@ class StreamRun:
         self.stop()
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STREAM_DEFAULTS)
+    if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        defaults |= _ROCKSDB_DEFAULTS
+    if is_local(spark):
+        defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return defaults
+
+
 def run_recorded(watch: Watch, spark: SparkSession, data_dir: str, out_dir: str | None, rules: Rules) -> DataFrame:
     """Run ``watch`` over the recorded topics as one backlog and return its output."""
     topics = recorded_topics(data_dir, rules)

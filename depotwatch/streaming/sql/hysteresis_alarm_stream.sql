@@ -2,8 +2,9 @@ WITH alarms AS (
     SELECT
         *,
         CASE WHEN reading > threshold THEN true WHEN reading <= threshold - 3 THEN false END AS sets,
-        coalesce(last_value(sets IGNORE NULLS) OVER (PARTITION BY warehouse_id, metric ORDER BY event_time), false) AS is_on
+        coalesce(last_value(sets IGNORE NULLS) OVER in_order, false) AS is_on
     FROM topic_points
+    WINDOW in_order AS (PARTITION BY warehouse_id, metric ORDER BY event_time)
 )
 SELECT warehouse_id, metric, event_time, reading, if(is_on, 'raised', 'cleared') AS transition
 FROM alarms

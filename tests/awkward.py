@@ -39,6 +39,9 @@ _ODD_BODIES = [
     b'{"gudang_id": "A", "VALUE": 99, "timestamp": NaN}',
     b'{"gudang_id": "A", "VALUE": 99, "timestamp": 1742169600000}',
     b'{"gudang_id": "A", "VALUE": 99, "timestamp": "1742169600"}',
+    b'{"gudang_id": "A", "VALUE": "70.5", "timestamp": "2025-03-17T07:00:00.25+07:00"}',
+    b'{"gudang_id": "A", "VALUE": 99, "timestamp": "2025-03-17T07:00:00"}',
+    b'{"Gudang_ID": "A", "VALUE": -2.5, "TIMESTAMP": 1742169600.5}',
     b'{"gudang\\u005fid": 7, "VALUE": 99, "timestamp": 1742169600}',
 ]
 
@@ -86,6 +89,10 @@ def _messages(draw, sensor):
     ]
     odd = [None, *(text.replace(b"VALUE", sensor.value_field.encode()) for text in _ODD_BODIES)]
     sent += [(datetime(2025, 3, 17, tzinfo=UTC), text) for text in odd] + draw.sample(sent, 40)
+    if sensor is DEFAULT_RULES.temperature:
+        # Minutes in which only this topic delivers: one too few for a stall, just enough, and up to the end.
+        for month, day, minutes in ((3, 12, 4), (3, 19, 5), (4, 10, 6)):
+            sent += [(datetime(2025, month, day, 0, minute, tzinfo=UTC), None) for minute in range(minutes)]
     draw.shuffle(sent)
     offsets = sorted(draw.sample(range(len(sent) + 60), len(sent)))
     return [(2**33 + offset // 2, offset % 2, *message) for offset, message in zip(offsets, sent, strict=True)]
@@ -115,7 +122,11 @@ def _readings(draw):
     for number in range(3):
         taken += hourly(f"T{number}", "temperature", range(3), 90)
 
-    taken += [(name, metric, draw.choice([None, 75, 85]), time) for name, metric, _, time in draw.sample(taken[:2000], 60)]
+    resent = draw.sample(taken[:2000], 60)
+    taken += [(name, metric, draw.choice([None, 75, 85]), time) for name, metric, _, time in resent]
+    # Misspellings of one registered id, of several at once, and of none.
+    for name in ("c1", " C2 ", "Ｃ３/bay", "a/annexe", "/annexe", "C99"):
+        taken += hourly(name, "humidity", range(2), 71)
     rows = []
     for number, row in enumerate(taken):
         sent = row[-1] if row[-1] and row[-1].year == 2025 else _HISTORY_START

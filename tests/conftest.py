@@ -12,6 +12,8 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny queries, for which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

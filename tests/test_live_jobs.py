@@ -7,7 +7,7 @@ import pytest
 
 from depotwatch.config import TEMPERATURE
 from depotwatch.sources.tables import READINGS, WAREHOUSES
-from depotwatch.streaming import alarms, ingest, overview, windows
+from depotwatch.streaming import alarms, coverage, ingest, overview, windows
 from tests.support import Feed, assert_matches_definition, at, history, rows_of, write_table
 
 JOBS = {
@@ -19,7 +19,7 @@ JOBS = {
     windows.minute_stats_stream: windows.watch_minute_stats,
     windows.sustained_alert_stream: windows.watch_sustained_alerts,
     windows.alert_session_stream: windows.watch_alert_sessions,
-    overview.outer_status_stream: overview.watch_outer_status,
+    coverage.outer_status_stream: coverage.watch_outer_status,
     overview.current_state_upsert: overview.watch_current_state,
     overview.region_status_stream: overview.watch_regions,
     overview.baseline_deviation_stream: overview.watch_baseline_deviations,
@@ -76,17 +76,17 @@ def test_alarms_ignore_late_readings_but_not_those_behind_a_clock_that_runs_ahea
     assert sorted(transitions) == [(at(0), "raised"), (at(104), "cleared")]
 
 
-def test_an_unpaired_reading_is_written_once_no_partner_can_come(spark, tmp_path):
+def test_an_unpaired_reading_is_final_once_no_partner_can_come(spark, tmp_path):
     feed = Feed(spark, tmp_path)
 
     def written():
-        return rows_of(spark.read.parquet(f"{feed.out_dir}/outer_status"), "warehouse_id", "state")
+        return rows_of(spark.read.parquet(f"{feed.out_dir}/outer_status").where("final"), "warehouse_id", "state")
 
     feed.send([("G1", 99, 0), ("G2", 70, 5)], [("G2", 60, 5)])
-    assert feed.run(overview.watch_outer_status).count() == 2
+    assert feed.run(coverage.watch_outer_status).count() == 2
     assert written() == [("G2", "safe")]
     feed.send([("G3", 70, 31)], [("G3", None, 31)])
-    assert feed.run(overview.watch_outer_status).count() == 3
+    assert feed.run(coverage.watch_outer_status).count() == 3
     assert sorted(written()) == [("G1", "no_humidity"), ("G2", "safe"), ("G3", "unknown")]
 
 

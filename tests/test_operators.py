@@ -116,7 +116,8 @@ def test_every_possible_span(spark, either_grouping, draw):
         maxima=["peak"],
     )
     inside = {number: [value for time, value in events if start <= time < end] for number, (start, end) in spans}
-    assert sorted(rows_of(result)) == [(n, sum(values) or None, max(values, default=None)) for n, values in inside.items()]
+    expected = [(number, sum(values) or None, max(values, default=None)) for number, values in inside.items()]
+    assert sorted(rows_of(result)) == expected
 
 
 def test_throttle(spark, either_grouping, scratch, draw):

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from depotwatch.config import TEMPERATURE, Rules, Wording
+from depotwatch.config import TEMPERATURE, BusySensor, Rules, Wording
 from depotwatch.operators.alerts import threshold_alerts
-from depotwatch.operators.pairing import as_side, by_sensor, pair_readings, pairing_join, with_status
+from depotwatch.operators.busy_sensors import sized_for_readings
+from depotwatch.operators.pair_counts import unpaired_readings
+from depotwatch.operators.pairing import by_sensor, on_own_side, pair_readings, with_status
 from tests.awkward import EPOCH
 from tests.support import at, bag_of, readings_frame, rows_of, seconds_of
 
@@ -33,22 +35,35 @@ def test_pair_times(spark, temperatures, humidities, pair_times):
     assert sorted(seconds_of(time) for (time,) in rows_of(pairs, "event_time")) == pair_times
 
 
-TIMES = st.builds(lambda s, us: EPOCH + timedelta(seconds=5 * s, microseconds=us), st.integers(-9, 9), st.integers(-1, 1))
+TIMES = st.builds(
+    lambda steps, off: EPOCH + timedelta(seconds=5 * steps, microseconds=off), st.integers(-9, 9), st.integers(-1, 1)
+)
 PLACES = st.lists(st.tuples(st.sampled_from(["G1", "G1", "g1", None]), TIMES | st.none()), min_size=20, max_size=60)
 
 
+@pytest.mark.parametrize("busy", [[], ["temperature"], ["humidity"], ["temperature", "humidity"]], ids="+".join)
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(PLACES, PLACES, st.sampled_from([0, 0.000001, 7.5, 10]), st.sampled_from([(), ("G1",)]))
-def test_joins_equal_comparing_everything(spark, temperatures, humidities, seconds, busy):
-    rules = Rules(tolerance=timedelta(seconds=seconds), busy_warehouses=busy, busy_fanout=3)
-    left, right = map(as_side, sides(spark, temperatures, humidities), ("temperature", "humidity"))
+@given(PLACES, PLACES, st.sampled_from([0, 0.000001, 7.5, 10]))
+def test_joins_equal_comparing_everything(spark, busy, temperatures, humidities, seconds):
+    lanes = tuple(BusySensor("G1", metric, 3) for metric in busy)
+    rules = Rules(tolerance=timedelta(seconds=seconds), busy_sensors=lanes)
+    left, right = sides(spark, temperatures, humidities)
     temperatures, humidities = ([row for row in rows if None not in row] for rows in (temperatures, humidities))
     pairs = [(a, t, h) for a, t in temperatures for b, h in humidities if a == b and abs(t - h) <= rules.tolerance]
     alone = [(a, t, None) for a, t in temperatures if not any(pair[:2] == (a, t) for pair in pairs)]
     alone += [(b, None, h) for b, h in humidities if not any(pair[::2] == (b, h) for pair in pairs)]
     columns = "warehouse_id", "temperature_time", "humidity_time"
-    assert bag_of(pairing_join(rules).inner(left, right), *columns) == Counter(pairs)
-    assert bag_of(pairing_join(rules).full_outer(left, right), *columns) == Counter(pairs + alone)
+    assert bag_of(pair_readings(left, right, rules), *columns) == Counter(pairs)
+    assert bag_of(on_own_side(unpaired_readings(left.union(right), rules)), *columns) == Counter(alone)
+
+
+def test_only_a_sensor_that_overfills_a_bin_gets_lanes(spark):
+    readings = spark.range(700_000).selectExpr(
+        "if(id % 2 = 0, 'piled up', 'steady') AS warehouse_id",
+        "'humidity' AS metric",
+        "timestamp_seconds(id % 2 * id) AS event_time",
+    )
+    assert sized_for_readings(readings, Rules()).busy_sensors == (BusySensor("piled up", "humidity", 4),)
 
 
 def statuses(spark, values, rules):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.operators.alerts import threshold_alerts
-from depotwatch.plans import arrival, backfill, excursions, fleet, messages, pairs, sensor_health, series
+from depotwatch.plans import backfill, batches, excursions, fleet, messages, pairs, sensor_health, series
 from depotwatch.sources.tables import READINGS
 from tests.support import rows_of
 
@@ -74,5 +74,5 @@ def test_a_dense_warehouse_costs_no_more_than_its_readings(spark):
     assert rows_of(pairs.compare_tolerances(readings, [0, 5])) == [(0, 0, 0, 0), (5, side**2, side, side)]
     assert rows_of(pairs.measure_coverage(readings), "unpaired") == [(0,), (0,)]
     assert pairs.match_nearest_humidity(readings).where("humidity_id = temperature_id - 1").count() == side - 1
-    assert rows_of(arrival.rebuild_batch_log(readings), F.sum("pairs")) == [(side**2,)]
+    assert rows_of(batches.rebuild_batch_log(readings), F.sum("pairs")) == [(side**2,)]
     assert series.find_anomalies(readings).isEmpty()
