@@ -72,11 +72,15 @@ class Wording:
 
 @dataclass(frozen=True)
 class BusySensor:
-    """A sensor whose live readings are too many for one task to pair. They are dealt out among ``lanes`` tasks."""
+    """A sensor whose readings are too many for one task to pair. They are dealt out among ``lanes`` tasks.
+
+    That holds at all times, or only in one ``time_bin`` of the interval join.
+    """
 
     warehouse_id: str
     metric: str
     lanes: int
+    time_bin: int | None = None
 
     def __post_init__(self) -> None:
         if self.lanes < 1:
@@ -91,8 +95,10 @@ class Rules:
         tolerance: Two readings of a warehouse pair if their event times are at most this far apart.
         lateness: How far a live reading may lag behind the newest before stateful jobs drop it.
         report_interval: How often live jobs other than the alerts write their output.
-        busy_sensors: Sensors for the live pairing to spread out, besides those that it finds in its backlog.
-            Only a job's first start looks at them, since they shape its saved state.
+        busy_sensors: Sensors for the pairing to spread out, besides those that it finds itself. A stream-stream
+            join looks at them, and at its backlog, only on its first start, since they shape its saved state.
+        bulk_pairing: Whether stream jobs pair each batch as a table instead of in a stream-stream join. By default
+            a job does if its first start is not live. Later starts keep the method.
     """
 
     temperature: Sensor = TEMPERATURE
@@ -102,6 +108,7 @@ class Rules:
     report_interval: timedelta = timedelta(seconds=5)
     wording: Wording = Wording()
     busy_sensors: tuple[BusySensor, ...] = ()
+    bulk_pairing: bool | None = None
 
     def __post_init__(self) -> None:
         for name in ("tolerance", "lateness", "report_interval"):

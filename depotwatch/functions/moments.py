@@ -28,11 +28,15 @@ def exact_slope(y: Column, x: Column) -> Column:
 
 @dataclass(frozen=True)
 class Moments:
-    """Describes a non-empty set of readings. ``total`` and ``squares`` must be exact."""
+    """Describes a non-empty set of readings. ``total`` and ``squares`` must be exact.
+
+    ``rough_squares`` is ``squares`` as a double, for callers that can get it without the cost of decimals.
+    """
 
     count: Column
     total: Column
     squares: Column
+    rough_squares: Column | None = None
 
     def mean(self) -> Column:
         return self.total.cast("double") / self.count
@@ -48,7 +52,8 @@ class Moments:
 
         That is ``(n x - S)² > sigmas² (n Q - S²)``. Doubles settle all but the closest cases.
         """
-        count, total, squares = (part.cast("double") for part in (self.count, self.total, self.squares))
+        count, total = self.count.cast("double"), self.total.cast("double")
+        squares = self.squares.cast("double") if self.rough_squares is None else self.rough_squares
         scaled = count * reading
         excess = (scaled - total) * (scaled - total) - sigmas**2 * (count * squares - total * total)
         doubt = _DOUBT * (scaled * scaled + (1 + sigmas**2) * count * squares)

@@ -1,9 +1,11 @@
 """Thresholds and the status of a temperature and a humidity seen together. A value at its limit is fine."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotwatch.config import Rules, Sensor, Wording
+from depotwatch.config import Rules, Sensor
 
 
 def is_from(sensor: Sensor) -> Column:
@@ -29,20 +31,35 @@ def is_high(rules: Rules, margin: int = 0) -> Column:
     return is_high_for(rules.temperature, margin) | is_high_for(rules.humidity, margin)
 
 
-def state_of(temperature: Column, humidity: Column, rules: Rules) -> Column:
-    """``critical``, ``hot``, ``humid`` or ``safe``; ``unknown`` if a value is missing."""
-    hot, humid = temperature > rules.temperature.threshold, humidity > rules.humidity.threshold
-    return (
-        F.when(temperature.isNull() | humidity.isNull(), "unknown")
-        .when(hot, F.when(humid, "critical").otherwise("hot"))
-        .otherwise(F.when(humid, "humid").otherwise("safe"))
-    )
+def state_of(rules: Rules) -> Column:
+    """The state of the row's ``temperature`` and ``humidity``: critical, hot, humid, safe or unknown."""
+    return _by_state(rules, lambda state: state)
+
+
+def status_text(rules: Rules) -> Column:
+    """The row's state in the words of the report."""
+    return _by_state(rules, lambda state: getattr(rules.wording, state))
+
 
+def header_text(rules: Rules) -> Column:
+    return F.when(is_critical(rules), rules.wording.critical_header).otherwise(rules.wording.info_header)
 
-def status_text(state: Column, wording: Wording) -> Column:
-    states = ("critical", "hot", "humid", "safe", "unknown")
-    return F.create_map(*(F.lit(text) for name in states for text in (name, getattr(wording, name))))[state]
 
+def is_critical(rules: Rules) -> Column:
+    hot, humid = _excesses(rules)
+    return hot & humid
 
-def header_text(state: Column, wording: Wording) -> Column:
-    return F.when(state == "critical", wording.critical_header).otherwise(wording.info_header)
+
+def _excesses(rules: Rules) -> tuple[Column, Column]:
+    return F.col("temperature") > rules.temperature.threshold, F.col("humidity") > rules.humidity.threshold
+
+
+def _by_state(rules: Rules, label: Callable[[str], str]) -> Column:
+    hot, humid = _excesses(rules)
+    return (
+        F.when(hot.isNull() | humid.isNull(), label("unknown"))
+        .when(hot & humid, label("critical"))
+        .when(hot, label("hot"))
+        .when(humid, label("humid"))
+        .otherwise(label("safe"))
+    )

@@ -1,4 +1,4 @@
-"""Exact medians of whole numbers in groups of any size.
+"""Exact medians and percentiles of whole numbers in groups of any size.
 
 Spark's ``median`` gathers all distinct values of a group in one task's memory. Here values are counted, and
 the middle is found from running counts along a ``Timeline`` of the values.
@@ -12,41 +12,65 @@ from pyspark.sql import functions as F
 from depotwatch.functions.integers import floor_div
 from depotwatch.operators.skew import max_group_rows, split_by_size
 from depotwatch.operators.timeline import Timeline, sum_before, total
+from depotwatch.scratch import materialize
 
+# Maps the size of a group to a place in it, counted from 0.
+Rank = Callable[[Column], Column]
 
-def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, **ranks: Callable[[Column], Column]
-) -> DataFrame:
-    """Per group, its ``size`` and the value at each of ``ranks``, which map the size to a rank counted from 0."""
+
+def _one_each(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.dropna(subset=value).select(*keys, F.col(value).alias("value"), F.lit(1).alias("equal"))
+
+
+def _tallied(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For values that repeat a lot. ``rows`` are read just once, and only their counts are shuffled."""
+    return materialize(_added_up(_one_each(rows, keys, value), keys))
+
+
+def _added_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "value").agg(F.sum("equal").alias("equal"))
+
+
+def _order_statistics(values: DataFrame, keys: Sequence[str], **ranks: Rank) -> DataFrame:
+    """Per group, its ``size`` and the value at each of ``ranks``. Each row stands for ``equal`` of its ``value``."""
     below, size = F.col("below"), F.col("size")
     picks = [
         F.max(F.when(rank(size).between(below, below + F.col("equal") - 1), F.col("value"))).alias(name)
         for name, rank in ranks.items()
     ]
 
-    def pick(values: DataFrame, slices: Column | None = None) -> DataFrame:
-        counts = values.groupBy(*keys, "value").agg(F.count("*").alias("equal"))
-        placed = Timeline(keys, "value", slices).scan(counts, below=sum_before("equal"), size=total("equal"))
+    def pick(part: DataFrame, slices: Column | None = None) -> DataFrame:
+        in_order = Timeline(keys, "value", slices)
+        placed = in_order.scan(_added_up(part, keys), below=sum_before("equal"), size=total("equal"))
         return placed.groupBy(*keys).agg(F.max(size).alias("size"), *picks)
 
-    values = rows.select(*keys, F.col(value).cast("long").alias("value")).dropna(subset="value")
-    ranges = floor_div(F.col("value"), max_group_rows(rows))
+    ranges = floor_div(F.col("value").cast("long"), max_group_rows(values))
     return split_by_size(values, keys, ordinary=pick, crowded=lambda part: pick(part, ranges))
 
 
-def _middle(offset: int) -> Callable[[Column], Column]:
+def _middle(offset: int) -> Rank:
     return lambda size: floor_div(size + offset, 2)
 
 
+def _nearest_rank(percent: int) -> Rank:
+    return lambda size: floor_div(size * percent - 1, 100)
+
+
+def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group, its ``size`` and each ``p<percent>``: the least value that this share of the group does not exceed."""
+    ranks = {f"p{percent}": _nearest_rank(percent) for percent in percents}
+    return _order_statistics(_tallied(rows, keys, value), keys, **ranks)
+
+
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, its ``size`` and its ``lower`` and ``upper`` middle value, which are one if the size is odd."""
-    return order_statistics(rows, keys, value, lower=_middle(-1), upper=_middle(0))
+    """Per group of mostly distinct values, its ``size`` and its ``lower`` and ``upper`` middle value."""
+    return _order_statistics(_one_each(rows, keys, value), keys, lower=_middle(-1), upper=_middle(0))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, its ``size`` and its ``median``; that of an even count is the mean of the middle two."""
-    median = (F.col("lower") + F.col("upper")) / 2
-    return middle_values(rows, keys, value).select(*keys, "size", median.alias("median"))
+    middles = _order_statistics(_tallied(rows, keys, value), keys, lower=_middle(-1), upper=_middle(0))
+    return middles.select(*keys, "size", ((F.col("lower").cast("long") + F.col("upper")) / 2).alias("median"))
 
 
 def with_peer_median(rows: DataFrame, keys: Sequence[str], median: str) -> DataFrame:
@@ -56,9 +80,8 @@ def with_peer_median(rows: DataFrame, keys: Sequence[str], median: str) -> DataF
     at most one place, so four values per group serve all its rows and no row is joined to its peers.
     """
     rows = rows.withColumn("_twice", (2 * F.col(median)).cast("long"))
-    middle = order_statistics(
-        rows, keys, "_twice", _lower=_middle(-2), _above_lower=_middle(0), _upper=_middle(-1), _above_upper=_middle(1)
-    ).withColumnRenamed("size", "_size")
+    ranks = {"_lower": _middle(-2), "_above_lower": _middle(0), "_upper": _middle(-1), "_above_upper": _middle(1)}
+    middle = _order_statistics(_one_each(rows, keys, "_twice"), keys, **ranks).withColumnRenamed("size", "_size")
     lower, upper = (
         F.when(F.col("_twice") > F.col(f"_{side}"), F.col(f"_{side}")).otherwise(F.col(f"_above_{side}"))
         for side in ("lower", "upper")

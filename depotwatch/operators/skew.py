@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 GROUP_ROWS_SETTING = "spark.depotwatch.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 _MAX_LISTED = 1_000
+_MIN_WRITE_PARTITIONS = 512
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -45,3 +46,12 @@ def split_by_size(
     if is_crowded is None:
         return ordinary(rows.repartition(*keys))
     return ordinary(rows.where(~is_crowded).repartition(*keys)).unionByName(crowded(rows.where(is_crowded)))
+
+
+def balanced_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange ``rows`` for a table divided by ``column``: a small part gets one file, and a large one many tasks.
+
+    Starting from many partitions keeps large parts from hashing to the same one. Spark merges the small ones.
+    """
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_PARTITIONS)
+    return rows.hint("rebalance", partitions, column)

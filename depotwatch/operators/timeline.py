@@ -108,7 +108,8 @@ class Timeline:
         """Add one column per fold."""
         if self.slice is None:
             return self._scan_within(rows, self.keys, folds)
-        slice_keys, sliced = [*self.keys, _SLICE], rows.withColumn(_SLICE, self.slice)
+        # If the slice could be null, Spark would filter one side of the join on it and so compute ``rows`` twice.
+        slice_keys, sliced = [*self.keys, _SLICE], rows.withColumn(_SLICE, F.coalesce(self.slice, F.lit(0)))
         by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
         far = (
             sliced.groupBy(*slice_keys)

@@ -1,14 +1,18 @@
 """How messages arrive: when a topic stalls, how long they take, and who floods the feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import MINUTE, bucket, elapsed, utc_date
-from depotwatch.functions.quantiles import sketch_quantiles
 from depotwatch.sources.tables import READINGS
 from depotwatch.sources.topics import recorded_messages, recorded_readings, with_metric
 
+# An estimated quantile is off by at most one in this many of the group's rows.
+_SKETCH_ACCURACY = 10_000
+
 
 def find_stalls(messages: DataFrame, min_minutes: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The pauses in one topic's arrivals during which the other delivered in ``min_minutes`` whole minutes.
@@ -48,13 +52,15 @@ def feed_stalls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
     return find_stalls(with_metric(recorded_messages(spark, data_dir, rules)), rules=rules)
 
 
-def estimate_delays(readings: DataFrame) -> DataFrame:
+def estimate_delays(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Quantiles of the microseconds from event to arrival, per metric and day and, with a null day, overall."""
     delays = readings.where(F.col("event_time").isNotNull()).select(
         "metric", utc_date("ingest_time").alias("arrival_date"), elapsed("event_time", "ingest_time").alias("delay")
     )
     groups = delays.groupingSets([["metric", "arrival_date"], ["metric"]], "metric", "arrival_date")
-    return groups.agg(F.count("*").alias("messages"), *sketch_quantiles("delay", suffix="_micros"))
+    sketch = F.percentile_approx("delay", [percent / 100 for percent in percents], _SKETCH_ACCURACY)
+    estimates = (sketch[place].alias(f"p{percent}_micros") for place, percent in enumerate(percents))
+    return groups.agg(F.count("*").alias("messages"), *estimates)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -20,13 +20,13 @@ def find_status_changes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     sides = {"temperature": rules.temperature, "humidity": rules.humidity}
 
     def track(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        values = [F.max(reading_of(sensor)).alias(side) for side, sensor in sides.items()]
+        values = [F.max(reading_of(sensor)).alias(f"new_{side}") for side, sensor in sides.items()]
         instants = complete(rows).groupBy("warehouse_id", "event_time").agg(*values)
         changes = (
-            timeline.scan(instants, **{f"last_{side}": last_known(side) for side in sides})
-            .withColumns({side: F.coalesce(side, f"last_{side}") for side in sides})
-            .withColumn("previous_state", state_of(F.col("last_temperature"), F.col("last_humidity"), rules))
-            .withColumn("state", state_of(F.col("temperature"), F.col("humidity"), rules))
+            timeline.scan(instants, **{side: last_known(f"new_{side}") for side in sides})
+            .withColumn("previous_state", state_of(rules))
+            .withColumns({side: F.coalesce(f"new_{side}", side) for side in sides})
+            .withColumn("state", state_of(rules))
             .where(F.col("state") != F.col("previous_state"))
         )
         return timeline.scan(changes, next_change_at=following("event_time"))

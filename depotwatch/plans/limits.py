@@ -1,14 +1,15 @@
 """Alert limits: the figures to choose them by, their history per warehouse, and the alerts that they give."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.quantiles import sketch_quantiles
 from depotwatch.functions.status import threshold_of
 from depotwatch.operators.clipping import sigma_clip
+from depotwatch.operators.medians import percentiles
 from depotwatch.operators.own_limits import above_own_limits, effective_changes
 from depotwatch.operators.readings import SERIES
 from depotwatch.operators.timeline import Timeline, along_series, following
@@ -49,15 +50,17 @@ def threshold_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     return compare_thresholds(READINGS.read(spark, data_dir), rules=rules)
 
 
-def estimate_reading_quantiles(readings: DataFrame) -> DataFrame:
-    """Per sensor, its number of readings and their estimated median, 95th and 99th percentile."""
-    valued = readings.dropna(subset=["warehouse_id", "reading"])
-    return valued.groupBy(*SERIES).agg(F.count("*").alias("readings"), *sketch_quantiles("reading"))
+def measure_reading_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per sensor, its number of readings and their percentiles.
+
+    They are exact. A sensor gives few distinct values, so counting each is cheaper than feeding a sketch.
+    """
+    return percentiles(readings, SERIES, "reading", percents).withColumnRenamed("size", "readings")
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each sensor's typical and extreme readings, as a basis for limits of its own."""
-    return estimate_reading_quantiles(READINGS.read(spark, data_dir))
+    """Find each sensor's typical and extreme readings, as a basis for limits of its own."""
+    return measure_reading_quantiles(READINGS.read(spark, data_dir))
 
 
 def find_normal_levels(readings: DataFrame, sigmas: int = 3) -> DataFrame:

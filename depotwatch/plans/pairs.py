@@ -156,7 +156,7 @@ def match_nearest_humidity(readings: DataFrame, rules: Rules = DEFAULT_RULES) ->
         return rows.select(*instant, *own).dropna().distinct().join(_nearest_humidity(rows, instant, rules), instant)
 
     matched = split_by_size(complete(readings).withColumns(sides), ["warehouse_id"], per_reading, per_instant)
-    state = state_of(F.col("temperature"), F.col("humidity"), rules).alias("state")
+    state = state_of(rules).alias("state")
     return matched.select("temperature_id", *instant, "temperature", "humidity_id", "humidity", state)
 
 

@@ -33,7 +33,7 @@ def resample_hourly(readings: DataFrame, max_gap: timedelta = timedelta(hours=6)
     on_line = F.col("before.reading") + rise * (grid - start) / (end - start)
     return (
         plausible(readings)
-        .groupBy(*SERIES, bucket("event_time", HOUR).alias("hour"))
+        .groupBy(bucket("event_time", HOUR).alias("hour"), *SERIES)
         .agg(
             F.min(F.struct(instant, -reading, reading)).alias("first"),
             F.max(F.struct(instant, reading)).alias("last"),
@@ -82,8 +82,9 @@ def find_anomalies(
             lower_squares=sum_before(sign * (square % 2**_HALF_BITS)),
         )
 
-    squares = wide(F.col("upper_squares")) * 2**_HALF_BITS + F.col("lower_squares")
-    moments = Moments(F.col("context_points"), F.col("total"), squares)
+    upper, lower = F.col("upper_squares"), F.col("lower_squares")
+    squares, rough_squares = (half * 2**_HALF_BITS + lower for half in (wide(upper), upper.cast("double")))
+    moments = Moments(F.col("context_points"), F.col("total"), squares, rough_squares)
     is_anomaly = F.when(~leaves & (moments.count >= min_points), moments.is_outlier(reading, sigmas))
     return (
         along_series(readings, SERIES, sum_contexts)

@@ -29,8 +29,9 @@ def compact(readings: DataFrame) -> DataFrame:
     """
     own_id = F.when(F.col("warehouse_id").isNull() | F.col("event_time").isNull(), F.col("reading_id"))
     preference = F.struct(F.col("reading").isNotNull(), "ingest_time", "reading_id", "reading")
+    # This aggregation sorts by its keys. With the time first, stored readings are nearly in order already.
     return (
-        readings.groupBy(*SERIES, "event_time", own_id)
+        readings.groupBy("event_time", *SERIES, own_id)
         .agg(F.max(preference).alias("kept"), F.count("*").alias("versions"))
         .select("kept.reading_id", *SERIES, "kept.reading", "event_time", "kept.ingest_time", "versions")
     )

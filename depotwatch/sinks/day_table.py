@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from depotwatch.operators.skew import balanced_for_writing
+
 
 def replace_days(rows: DataFrame, path: str) -> DataFrame:
     """Replace the days that occur in ``rows`` and leave the others. Returns the whole table."""
@@ -23,8 +25,7 @@ def replace_day(rows: DataFrame, path: str, day: date) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, overwrite: str) -> DataFrame:
-    # Rebalancing gives a quiet day one file and splits a heavy one over many tasks.
-    writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+    writer = balanced_for_writing(rows, "event_date").write.partitionBy("event_date")
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
     return _read(rows, path)
 

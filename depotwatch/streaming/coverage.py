@@ -11,9 +11,9 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import micros, shift
 from depotwatch.functions.status import state_of
 from depotwatch.operators.pair_counts import unpaired_readings
-from depotwatch.operators.pairing import by_sensor, on_own_side, pair_readings
-from depotwatch.operators.readings import SERIES, located
+from depotwatch.operators.pairing import on_own_side
 from depotwatch.streaming.carry_over import OrderedJob, Progress, Step
+from depotwatch.streaming.pairs import as_new, new_pairs, still_waiting
 from depotwatch.streaming.run import Reader, StreamRun, run_recorded
 
 
@@ -26,29 +26,27 @@ class _OuterStatus(OrderedJob):
 
     def horizon(self, progress: Progress, rules: Rules) -> Column:
         """As in the status report, the slower topic decides what is late."""
-        return progress.common_horizon(rules)
+        return progress.watermark(rules)
 
     def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return located(readings).select(*SERIES, "event_time", "reading", F.lit(True).alias("is_new"))
+        return as_new(readings, rules)
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         rules = step.rules
-        pairs = pair_readings(*by_sensor(rows, rules), rules, carry={"is_new": "is_new"})
-        new_pairs = pairs.where(F.col("temperature_is_new") | F.col("humidity_is_new")).withColumn("final", F.lit(True))
+        pairs = new_pairs(rows, rules).withColumn("final", F.lit(True))
         last_chance = shift("event_time", micros(rules.tolerance))
         lonely = unpaired_readings(rows, rules).where(last_chance > step.old_horizon)
         lonely = on_own_side(lonely, rules).withColumn("final", last_chance <= step.horizon)
         state = (
             F.when(F.col("humidity_time").isNull(), "no_humidity")
             .when(F.col("temperature_time").isNull(), "no_temperature")
-            .otherwise(state_of(F.col("temperature"), F.col("humidity"), rules))
+            .otherwise(state_of(rules))
         )
-        return new_pairs.unionByName(lonely, allowMissingColumns=True).withColumn("state", state)
+        return pairs.unionByName(lonely, allowMissingColumns=True).withColumn("state", state)
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
         """The readings that can still get a partner, and the partners that these already have."""
-        is_needed = shift("event_time", 2 * micros(step.rules.tolerance)) > step.horizon
-        return rows.where(is_needed).withColumn("is_new", F.lit(False))
+        return still_waiting(rows, step, 2 * micros(step.rules.tolerance))
 
 
 def watch_outer_status(run: StreamRun) -> Reader:

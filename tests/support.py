@@ -130,9 +130,9 @@ def assert_matches_definition(job, result, data_dir):
 class Feed:
     """Two topics in folders that a test sends messages to. Its ``data_dir`` is a recording of all sent so far."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark, folder, rules=DEFAULT_RULES):
         self.spark, self.data_dir, self.out_dir = spark, f"{folder}/topics", f"{folder}/out"
-        self.topics = recorded_topics(self.data_dir)
+        self.topics, self.rules = recorded_topics(self.data_dir), rules
         self._sent = 0
         for topic in self.topics.values():
             Path(topic.path).mkdir(parents=True)
@@ -152,8 +152,8 @@ class Feed:
         hidden.rename(hidden.with_name(f"{hidden.name[1:]}.parquet"))
         self._sent += len(messages)
 
-    def subscribe(self, rules=DEFAULT_RULES, **options):
-        return StreamRun.subscribe(self.spark, self.topics, self.out_dir, rules, **options)
+    def subscribe(self, rules=None, **options):
+        return StreamRun.subscribe(self.spark, self.topics, self.out_dir, rules or self.rules, **options)
 
     def run(self, watch, **options):
         """Start ``watch`` from its saved progress, let it catch up and stop it."""

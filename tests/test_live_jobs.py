@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from depotwatch.config import TEMPERATURE
+from depotwatch.config import TEMPERATURE, Rules
 from depotwatch.sources.tables import READINGS, WAREHOUSES
 from depotwatch.streaming import alarms, coverage, ingest, overview, windows
 from tests.support import Feed, assert_matches_definition, at, history, rows_of, write_table
@@ -118,8 +118,9 @@ def test_the_quarantine_keeps_the_raw_body(spark, tmp_path):
     assert rows_of(rejected, "msg_offset", "msg_value", "verdict") == [(9, b"\xfe noise", "unreadable")]
 
 
-def test_a_batch_that_fails_after_its_merge_is_not_counted_twice(spark, tmp_path, monkeypatch):
-    feed, merge = Feed(spark, tmp_path), overview.MergeTable.merge
+@pytest.mark.parametrize("bulk", [False, True], ids=["stream join", "bulk"])
+def test_a_batch_that_fails_after_its_merge_is_not_counted_twice(spark, tmp_path, monkeypatch, bulk):
+    feed, merge = Feed(spark, tmp_path, Rules(bulk_pairing=bulk)), overview.MergeTable.merge
     watch = partial(overview.watch_regions, warehouses=spark.createDataFrame([], WAREHOUSES.schema))
 
     def merge_and_fail(*args):

@@ -63,7 +63,17 @@ def test_only_a_sensor_that_overfills_a_bin_gets_lanes(spark):
         "'humidity' AS metric",
         "timestamp_seconds(id % 2 * id) AS event_time",
     )
-    assert sized_for_readings(readings, Rules()).busy_sensors == (BusySensor("piled up", "humidity", 4),)
+    in_both_bins = tuple(BusySensor("piled up", "humidity", 4, time_bin) for time_bin in (-1, 0))
+    assert sized_for_readings(readings, Rules()).busy_sensors == in_both_bins
+
+
+def test_a_bin_with_few_readings_but_many_pairs_gets_lanes(spark):
+    readings = spark.range(30_000).selectExpr(
+        "'G1' AS warehouse_id", "if(id % 3 = 0, 'humidity', 'temperature') AS metric", "timestamp(5) AS event_time"
+    )
+    (busy,) = sized_for_readings(readings, Rules()).busy_sensors
+    assert (busy.metric, busy.time_bin) == ("temperature", 0)
+    assert 20_000 * 10_000 / busy.lanes == pytest.approx(1_000_000, rel=0.4)
 
 
 def statuses(spark, values, rules):
