@@ -4,17 +4,19 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
+from types import UnionType
 from typing import get_args
 
 from depotwatch import catalog
-from depotwatch.config import DEFAULT_RULES, BusySensor, Rules
+from depotwatch.config import DEFAULT_RULES, Rules, load_rules, with_changes
 from depotwatch.plans.messages import publish
+from depotwatch.scratch import workspace
 from depotwatch.session import build_session
 from depotwatch.sources.tables import READINGS, WAREHOUSES
 from depotwatch.sources.topics import Topic, folder_topics, kafka_topics
+from depotwatch.streaming.publish import publish_stream
 from depotwatch.streaming.run import StreamRun
 
 # The stored tables that live jobs can ask for, by the name of their parameter.
@@ -51,24 +53,34 @@ def _watch(args: argparse.Namespace) -> None:
     parameters |= {name: table.read(spark, args.data) for name, table in tables.items()}
     topics = _topics(args, rules)
     run = StreamRun.subscribe(spark, topics, args.out, rules, live=not args.once, from_end=not args.from_start)
-    with run, suppress(KeyboardInterrupt):
+    with workspace(spark), run, suppress(KeyboardInterrupt):
         watch(run, **parameters)
         run.wait()
 
 
 def _publish(args: argparse.Namespace) -> None:
-    publish(READINGS.read(build_session(), args.data), _topics(args, DEFAULT_RULES))
+    rules = _rules(args)
+    spark, topics = build_session(), _topics(args, rules)
+    if args.follow:
+        with suppress(KeyboardInterrupt):
+            publish_stream(READINGS.stream(spark, args.data), topics, args.follow, rules, live=True)
+    else:
+        publish(READINGS.read(spark, args.data), topics, rules)
 
 
 def _run(args: argparse.Namespace) -> None:
     job = catalog.jobs()[args.job]
+    if args.out and not _takes(job, "out_dir"):
+        raise UsageError(f"{args.job} keeps no tables of its own; use --save for its result")
     given = {"rules": _rules(args), "out_dir": args.out}
     parameters = _parameters(job, args.set) | {name: value for name, value in given.items() if _takes(job, name)}
-    result = job(build_session(), args.data, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
+    spark = build_session()
+    with workspace(spark):
+        result = job(spark, args.data, **parameters)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.show, truncate=False)
 
 
 def _takes(function: Callable, parameter: str) -> bool:
@@ -81,13 +93,18 @@ def _topics(args: argparse.Namespace, rules: Rules) -> dict[str, Topic]:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(
-        temperature=replace(DEFAULT_RULES.temperature, threshold=args.max_temperature),
-        humidity=replace(DEFAULT_RULES.humidity, threshold=args.max_humidity),
-        tolerance=args.tolerance,
-        lateness=args.lateness,
-        busy_sensors=tuple(args.busy),
-    )
+    """The rules of the ``--rules`` file, or else the default ones, with the changes that other options make."""
+    options = {
+        "temperature": None if args.max_temperature is None else {"threshold": args.max_temperature},
+        "humidity": None if args.max_humidity is None else {"threshold": args.max_humidity},
+        "tolerance": args.tolerance,
+        "lateness": args.lateness,
+    }
+    try:
+        rules = load_rules(args.rules) if args.rules else DEFAULT_RULES
+        return with_changes(rules, {name: value for name, value in options.items() if value is not None})
+    except (OSError, TypeError, ValueError) as error:
+        raise UsageError(f"bad rules: {error}") from error
 
 
 def _seconds(text: str) -> timedelta:
@@ -101,11 +118,8 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _busy_sensor(text: str) -> BusySensor:
-    warehouse_id, metric, lanes = text.rsplit(":", 2)
-    if metric not in DEFAULT_RULES.metrics:
-        raise ValueError(f"unknown metric {metric}")
-    return BusySensor(warehouse_id, metric, int(lanes))
+def _numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -120,6 +134,7 @@ _PARSERS = {
     timedelta: _seconds,
     date: date.fromisoformat,
     datetime: _moment,
+    Sequence[int]: _numbers,
 }
 
 
@@ -128,7 +143,7 @@ def _parameters(function: Callable, assignments: Sequence[tuple[str, str]]) -> d
     parsers = {
         name: _PARSERS[kind]
         for name, parameter in inspect.signature(function).parameters.items()
-        for kind in get_args(parameter.annotation) or [parameter.annotation]
+        for kind in _alternatives(parameter.annotation)
         if kind in _PARSERS
     }
     values = {}
@@ -142,18 +157,24 @@ def _parameters(function: Callable, assignments: Sequence[tuple[str, str]]) -> d
     return values
 
 
+def _alternatives(annotation: object) -> tuple:
+    return get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
+
+
 def _parser() -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": []}
     assignments = {"type": _assignment, "metavar": "NAME=VALUE", **repeated}
 
-    settings = argparse.ArgumentParser(add_help=False)
-    add = settings.add_argument
-    add("--max-temperature", type=int, default=DEFAULT_RULES.temperature.threshold, help="highest value without alert")
-    add("--max-humidity", type=int, default=DEFAULT_RULES.humidity.threshold, help="highest value without alert")
-    add("--tolerance", type=_seconds, default=DEFAULT_RULES.tolerance, help="seconds within which readings pair")
-    add("--lateness", type=_seconds, default=DEFAULT_RULES.lateness, help="seconds that a live reading may lag")
-    add("--busy", type=_busy_sensor, metavar="ID:METRIC:LANES", help="spread a sensor's live pairing", **repeated)
-    add("--set", help="a parameter of the job; durations in seconds, times in ISO form", **assignments)
+    rules = argparse.ArgumentParser(add_help=False)
+    add = rules.add_argument
+    add("--rules", metavar="FILE", help="a TOML file with topics, limits, wording and other settings")
+    add("--max-temperature", type=int, help="highest value without alert")
+    add("--max-humidity", type=int, help="highest value without alert")
+    add("--tolerance", type=_seconds, help="seconds within which readings pair")
+    add("--lateness", type=_seconds, help="seconds that a live reading may lag")
+
+    parameters = argparse.ArgumentParser(add_help=False)
+    parameters.add_argument("--set", help="a job's parameter; durations in seconds, times in ISO form", **assignments)
 
     topics = argparse.ArgumentParser(add_help=False)
     place = topics.add_mutually_exclusive_group(required=True)
@@ -171,17 +192,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list, "name the jobs and say what each is for")
 
-    add = command("watch", _watch, "run a job on the live topics until interrupted", topics, settings)
+    add = command("watch", _watch, "run a job on the live topics until interrupted", topics, rules, parameters)
     add("job", choices=catalog.watches(), metavar="JOB", nargs="?", default="monitor", help="default: monitor")
     add("--out", required=True, metavar="DIR", help="where outputs and progress go; use it again to resume")
     add("--data", metavar="DIR", help="the stored tables, for jobs that need the history or the registry")
     add("--from-start", action="store_true", help="on a first start, read the backlog too")
     add("--once", action="store_true", help="handle the messages present, then stop")
 
-    add = command("publish", _publish, "send the stored readings to the topics", topics)
+    add = command("publish", _publish, "send the stored readings to the topics", topics, rules)
     add("--data", required=True, metavar="DIR", help="the stored tables")
+    add("--follow", metavar="DIR", help="go on sending the files added to the history, and keep progress here")
 
-    add = command("run", _run, "run a job on stored tables and recorded topics", settings)
+    add = command("run", _run, "run a job on stored tables and recorded topics", rules, parameters)
     add("job", choices=catalog.jobs(), metavar="JOB")
     add("--data", required=True, metavar="DIR", help="the stored tables")
     add("--out", metavar="DIR", help="where a job that maintains tables of its own keeps them")

@@ -1,7 +1,12 @@
 """What the monitor watches and how it words its output. Every job takes these as ``rules``."""
 
-from dataclasses import dataclass
+import tomllib
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import timedelta
+from typing import Any, TypeVar
+
+_Settings = TypeVar("_Settings")
 
 
 @dataclass(frozen=True)
@@ -128,3 +133,28 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+
+def load_rules(path: str) -> Rules:
+    """The default rules, changed by a TOML file whose keys and tables are named like the fields of ``Rules``."""
+    with open(path, "rb") as file:
+        return with_changes(DEFAULT_RULES, tomllib.load(file))
+
+
+def with_changes(settings: _Settings, changes: Mapping[str, Any]) -> _Settings:
+    """A copy of ``settings`` with ``changes``, which may be nested. Durations are given in seconds."""
+    known, values = {field.name: field.type for field in fields(settings)}, {}
+    for name, value in changes.items():
+        if name not in known:
+            raise ValueError(f"unknown setting {name}")
+        if is_dataclass(known[name]) and isinstance(value, Mapping):
+            values[name] = with_changes(getattr(settings, name), value)
+        elif name == "busy_sensors":
+            values[name] = tuple(BusySensor(**sensor) for sensor in value)
+        elif known[name] is timedelta and isinstance(value, int | float):
+            values[name] = timedelta(seconds=value)
+        elif isinstance(value, known[name]):
+            values[name] = value
+        else:
+            raise ValueError(f"{name} cannot be {value!r}")
+    return replace(settings, **values)

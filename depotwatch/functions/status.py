@@ -31,6 +31,11 @@ def is_high(rules: Rules, margin: int = 0) -> Column:
     return is_high_for(rules.temperature, margin) | is_high_for(rules.humidity, margin)
 
 
+def alarm_demand(rules: Rules, margin: int) -> Column:
+    """True if the row's reading turns an alarm on, false if it turns it off, and null within the ``margin``."""
+    return F.when(is_high(rules), True).when(~is_high(rules, margin), False)
+
+
 def state_of(rules: Rules) -> Column:
     """The state of the row's ``temperature`` and ``humidity``: critical, hot, humid, safe or unknown."""
     return _by_state(rules, lambda state: state)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.models import DEFAULT_CUTOFF
 from depotwatch.models.cycles import fit_usual_days, hour_number, hour_start, hourly_means, usual_at
-from depotwatch.scratch import Scratch
+from depotwatch.scratch import Scratch, materialize
 from depotwatch.sources.tables import READINGS
 
 # The share of a departure from the usual day that is left an hour later.
@@ -24,13 +24,18 @@ def forecast_temperature(
 
     It is the warehouse's usual day plus its last departure from that, which fades within hours.
     """
-    first, hour = hour_number(cutoff), F.col("hour")
-    models = fit_usual_days(hourly_means(readings.where(F.col("event_time") < cutoff), rules.temperature))
+    past = hourly_means(readings.where(F.col("event_time") < cutoff), rules.temperature)
+    return _forecast(past, hour_number(cutoff), hours_ahead, min_hours).select("warehouse_id", hour_start(), "forecast")
+
+
+def _forecast(past: DataFrame, first: int, hours_ahead: int, min_hours: int) -> DataFrame:
+    hour = F.col("hour")
     departure = (F.col("last_mean") - usual_at(F.col("last_hour"))) * F.pow(_PERSISTENCE, hour - F.col("last_hour"))
     return (
-        models.where(F.col("hours") >= min_hours)
+        fit_usual_days(past)
+        .where(F.col("hours") >= min_hours)
         .withColumn("hour", F.explode(F.sequence(F.lit(first), F.lit(first + hours_ahead - 1))))
-        .select("warehouse_id", hour_start(), (usual_at(hour) + departure).alias("forecast"))
+        .select("warehouse_id", hour, (usual_at(hour) + departure).alias("forecast"))
     )
 
 
@@ -41,6 +46,37 @@ def temperature_forecast(
     return forecast_temperature(READINGS.read(spark, data_dir), cutoff, rules=rules)
 
 
+def score_forecast(
+    readings: DataFrame, cutoff: datetime, hours_ahead: int = 72, min_hours: int = 48, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per hour ahead, the mean ``error`` and ``bias`` of the forecast from ``cutoff`` against what was then measured.
+
+    ``naive_error`` is that of predicting each warehouse's earlier average, which any useful forecast must beat.
+    """
+    first, hours = hour_number(cutoff), materialize(hourly_means(readings, rules.temperature))
+    is_past, miss = F.col("hour") < first, F.col("forecast") - F.col("mean")
+    averages = hours.where(is_past).groupBy("warehouse_id").agg(F.avg("mean").alias("average"))
+    return (
+        _forecast(hours.where(is_past), first, hours_ahead, min_hours)
+        .join(averages, "warehouse_id")
+        .join(hours.where(~is_past), ["warehouse_id", "hour"])
+        .groupBy((F.col("hour") - first + 1).alias("hours_ahead"))
+        .agg(
+            F.count("*").alias("warehouses"),
+            F.avg(F.abs(miss)).alias("error"),
+            F.avg(miss).alias("bias"),
+            F.avg(F.abs(F.col("average") - F.col("mean"))).alias("naive_error"),
+        )
+    )
+
+
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Hold the temperature forecast against what happened, to see how far ahead it can be trusted."""
+    return score_forecast(READINGS.read(spark, data_dir), cutoff, rules=rules)
+
+
 def estimate_humidity(
     readings: DataFrame, cutoff: datetime, min_hours: int = 48, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -17,18 +17,24 @@ from depotwatch.scratch import materialize
 
 
 def aggregate_spans(
-    spans: DataFrame, events: DataFrame, key: str, span_id: str, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    spans: DataFrame,
+    events: DataFrame,
+    key: str,
+    span_id: str,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    minima: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``span_id``, the ``sums`` and ``maxima`` of the events that have the span's key and lie within it.
+    """Per ``span_id``, the ``sums``, ``maxima`` and ``minima`` of the events with the span's key that lie within it.
 
     A span runs from ``span_start`` up to but excluding ``span_end``, or for ever if that is null. Spans that
     lack a key or a start, or don't end after it, get no row. Spans without events get nulls.
     """
-    measures = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)]
-    spans = spans.withColumn("span_end", F.coalesce("span_end", instant_at(END_OF_TIME)))
-    spans = spans.where(F.col(key).isNotNull() & (F.col("span_start") < F.col("span_end")))
-    events = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
-    segments = materialize(_segments(spans, events.select(key, "event_time", *sums, *maxima), key, measures))
+    kinds = (F.sum, sums), (F.max, maxima), (F.min, minima)
+    measures = [aggregate(name).alias(name) for aggregate, names in kinds for name in names]
+    spans = _proper(spans, key)
+    events = events.select(key, "event_time", *sums, *maxima, *minima).dropna(subset=[key, "event_time"])
+    segments = materialize(_segments(spans, events, key, measures))
 
     for edge, number in (("span_start", "first"), ("span_end", "stop")):
         numbers = segments.select(key, F.col("starts_at").alias(edge), F.col("segment").alias(number))
@@ -46,6 +52,34 @@ def aggregate_spans(
     return parts.select(span_id, key, "level", "run").join(runs, [key, "level", "run"]).groupBy(span_id).agg(*measures)
 
 
+def count_overlapping(periods: DataFrame, spans: DataFrame, key: str, first: str, last: str, name: str) -> DataFrame:
+    """Add ``name``, the number of the key's spans that reach into the period from ``first`` to ``last`` inclusive.
+
+    These are the spans begun by the period's end less those over by its start, so none is joined to a period.
+    ``periods`` is read more than once and has no null key or time.
+    """
+    ends = F.posexplode(F.array("span_start", "span_end")).alias("is_end", "event_time")
+    asked = periods.select(key, F.explode(F.array(first, last)).alias("event_time"))
+    marks = _proper(spans, key).select(key, ends).unionByName(asked, allowMissingColumns=True)
+
+    def count_so_far(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = rows.groupBy(key, "event_time").agg(
+            F.count_if(F.col("is_end") == 0).alias("begun"), F.count_if(F.col("is_end") == 1).alias("ended")
+        )
+        earlier = timeline.scan(instants, begun_before=sum_before("begun"), ended_before=sum_before("ended"))
+        return earlier.selectExpr(key, "event_time", "begun_before + begun AS begun", "ended_before + ended AS ended")
+
+    so_far, counted = materialize(along_series(marks, [key], count_so_far)), periods
+    for time, count in ((last, "begun"), (first, "ended")):
+        counted = counted.join(so_far.select(key, F.col("event_time").alias(time), count), [key, time])
+    return counted.select(*periods.columns, (F.col("begun") - F.col("ended")).alias(name))
+
+
+def _proper(spans: DataFrame, key: str) -> DataFrame:
+    spans = spans.withColumn("span_end", F.coalesce("span_end", instant_at(END_OF_TIME)))
+    return spans.where(F.col(key).isNotNull() & (F.col("span_start") < F.col("span_end")))
+
+
 def _segments(spans: DataFrame, events: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
     """The measures between each span end and the next, numbered from 1 within the key."""
 

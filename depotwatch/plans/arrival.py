@@ -1,4 +1,4 @@
-"""How messages arrive: when a topic stalls, how long they take, and who floods the feed."""
+"""How messages arrive: how many at once, when a topic stalls, how long they take, and who floods the feed."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import MINUTE, bucket, elapsed, utc_date
+from depotwatch.operators.lateness import arrival_slot
 from depotwatch.sources.tables import READINGS
 from depotwatch.sources.topics import recorded_messages, recorded_readings, with_metric
 
@@ -52,6 +53,34 @@ def feed_stalls(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
     return find_stalls(with_metric(recorded_messages(spark, data_dir, rules)), rules=rules)
 
 
+def measure_load(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per topic and day, its messages and bytes, the most of each in one report interval, and its fullest partition."""
+    day, count, size = ["metric", "arrival_date"], F.col("messages"), F.col("bytes")
+    totals = F.sum(count).alias("messages"), F.sum(size).alias("bytes")
+    is_batch = F.col("slot").isNotNull()
+    return (
+        messages.withColumns({"ingest_time": F.col("msg_timestamp"), "arrival_date": utc_date("msg_timestamp")})
+        .groupBy(*day, arrival_slot(rules), "msg_partition")
+        .agg(F.count("*").alias("messages"), F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("bytes"))
+        .groupingSets([[*day, "slot"], [*day, "msg_partition"]], *day, "slot", "msg_partition")
+        .agg(*totals)
+        .groupBy(*day)
+        .agg(
+            F.sum(F.when(is_batch, count)).alias("messages"),
+            F.sum(F.when(is_batch, size)).alias("bytes"),
+            F.max(F.when(is_batch, count)).alias("peak_batch_messages"),
+            F.max(F.when(is_batch, size)).alias("peak_batch_bytes"),
+            F.count_if(~is_batch).alias("partitions"),
+            (F.max(F.when(~is_batch, count)) / F.sum(F.when(is_batch, count))).alias("fullest_partition_share"),
+        )
+    )
+
+
+def topic_load_profile(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show each topic's daily volume, bursts and balance, to size its partitions and the monitor's batches."""
+    return measure_load(with_metric(recorded_messages(spark, data_dir, rules)), rules)
+
+
 def estimate_delays(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Quantiles of the microseconds from event to arrival, per metric and day and, with a null day, overall."""
     delays = readings.where(F.col("event_time").isNotNull()).select(

@@ -22,7 +22,8 @@ from depotwatch.functions.messages import batch_banner, no_data_notice
 from depotwatch.functions.status import is_from, is_high
 from depotwatch.operators.lateness import arrival_slot, slot_frontiers, slot_timeline
 from depotwatch.operators.pair_counts import pairs_per_slot
-from depotwatch.operators.readings import located
+from depotwatch.operators.pairing import STATUS_COLUMNS, pair_table, with_status
+from depotwatch.operators.readings import SERIES, located
 from depotwatch.operators.timeline import Timeline, sum_before
 from depotwatch.scratch import materialize
 from depotwatch.sources.topics import recorded_readings
@@ -33,7 +34,8 @@ def _against_frontier(readings: DataFrame, rules: Rules, *columns: str) -> DataF
     high = F.coalesce(is_high(rules), F.lit(False)).alias("is_high")
     # Saved because it is read twice, and decoding costs far more than scanning these few columns.
     arrived = materialize(located(readings).select("metric", *columns, "event_time", high, arrival_slot(rules)))
-    return arrived.join(slot_frontiers(arrived, rules), "slot")
+    # Saved so that Spark knows the size, and spares the readings a shuffle unless they span many weeks.
+    return arrived.join(materialize(slot_frontiers(arrived, rules)), "slot")
 
 
 def find_late_readings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,9 +54,22 @@ def late_reading_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
     return find_late_readings(recorded_readings(spark, data_dir, rules), rules)
 
 
-def compare_allowances(
-    readings: DataFrame, seconds: Sequence[int] = (0, 5, 20, 60, 300, 3600), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def find_missed_pairs(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pairs that a live report never showed, with their status and which of their readings came too late."""
+    is_late = F.coalesce(elapsed("event_time", "frontier") >= micros(rules.lateness), F.lit(False))
+    judged = _against_frontier(readings, rules, "warehouse_id", "reading")
+    judged = materialize(judged.select(*SERIES, "reading", "event_time", is_late.alias("late")))
+    marks = "temperature_late", "humidity_late"
+    missed = pair_table(judged, rules, carry={"late": "late"}).where(F.greatest(*marks))
+    return with_status(missed, rules).select(*STATUS_COLUMNS, *marks)
+
+
+def late_pair_backfill(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Supply the entries that the live status report lacks because it dropped a reading as late."""
+    return find_missed_pairs(recorded_readings(spark, data_dir, rules), rules)
+
+
+def compare_allowances(readings: DataFrame, seconds: Sequence[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per metric and allowed lateness, how many readings, and how many high ones, would be dropped."""
     behind = elapsed("event_time", "frontier")
     outcomes = []
@@ -73,9 +88,11 @@ def compare_allowances(
     return _against_frontier(readings, rules).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def lateness_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lateness_what_if(
+    spark: SparkSession, data_dir: str, seconds: Sequence[int] = (0, 5, 20, 60, 300, 3600), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Show what each lateness allowance would drop, to choose the watermark delay."""
-    return compare_allowances(recorded_readings(spark, data_dir, rules), rules=rules)
+    return compare_allowances(recorded_readings(spark, data_dir, rules), seconds, rules)
 
 
 def measure_waiting(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.status import is_from, is_high_for, reading_of
+from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of
+from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
 from depotwatch.operators.readings import complete, plausible
-from depotwatch.operators.spans import aggregate_spans
+from depotwatch.operators.spans import aggregate_spans, count_overlapping
+from depotwatch.plans.excursions import find_alert_episodes
+from depotwatch.scratch import materialize
 from depotwatch.sources.tables import LOTS, READINGS
 
 _ZERO_CELSIUS = 273.15
 
 
 def stays(lots: DataFrame) -> DataFrame:
-    """The lots as spans for ``aggregate_spans``."""
+    """The lots as time spans."""
     return lots.selectExpr("lot_id", "warehouse_id", "stored_from AS span_start", "stored_until AS span_end")
 
 
@@ -58,3 +61,33 @@ def measure_kinetic_temperature(
 def lot_kinetic_temperature(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each lot the mean kinetic temperature of its stay, the usual figure for judging its shelf life."""
     return measure_kinetic_temperature(LOTS.read(spark, data_dir), READINGS.read(spark, data_dir), rules=rules)
+
+
+def find_recalls(lots: DataFrame, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The lots whose warehouse had a critical pair during their stay, with the number and times of these pairs."""
+    near, times = pairing_vicinity(rules), ["first_critical_at", "last_critical_at"]
+    high = tally_instants(readings.where(is_high(rules)), hot=is_from(rules.temperature), damp=is_from(rules.humidity))
+    critical = near.annotate(high, critical_pairs=pairs_ending_here(near, "hot", "damp")).where("critical_pairs > 0")
+    events = materialize(critical.drop("hot", "damp")).withColumns(dict.fromkeys(times, F.col("event_time")))
+    met = aggregate_spans(
+        stays(lots), events, "warehouse_id", "lot_id", sums=["critical_pairs"], minima=times[:1], maxima=times[1:]
+    )
+    recalled = lots.join(met.where("critical_pairs > 0"), "lot_id")
+    return recalled.select("lot_id", "warehouse_id", "goods_type", "critical_pairs", *times)
+
+
+def lot_recall_list(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Name the lots that were in store when the status report declared their warehouse's goods at risk."""
+    return find_recalls(LOTS.read(spark, data_dir), READINGS.read(spark, data_dir), rules)
+
+
+def count_stock_at_risk(episodes: DataFrame, lots: DataFrame) -> DataFrame:
+    """The excursions that found goods in store, each with the number of ``lots`` there at some time during it."""
+    periods = materialize(episodes.select("warehouse_id", "metric", "started_at", "last_high_at", "peak"))
+    counted = count_overlapping(periods, stays(lots), "warehouse_id", "started_at", "last_high_at", "lots")
+    return counted.where("lots > 0")
+
+
+def stock_at_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Weigh each excursion by the lots that it touched, so that those in full warehouses are followed up first."""
+    return count_stock_at_risk(find_alert_episodes(READINGS.read(spark, data_dir), rules), LOTS.read(spark, data_dir))

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.status import threshold_of
+from depotwatch.functions.status import alarm_demand, is_high, threshold_of
+from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.medians import percentiles
 from depotwatch.operators.own_limits import above_own_limits, effective_changes
-from depotwatch.operators.readings import SERIES
-from depotwatch.operators.timeline import Timeline, along_series, following
-from depotwatch.scratch import Scratch, fresh_path
+from depotwatch.operators.readings import SERIES, complete, points
+from depotwatch.operators.timeline import Timeline, along_series, following, last_known
+from depotwatch.scratch import Scratch, fresh_path, materialize
 from depotwatch.sinks.merge_table import MergeTable, shard_of
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
 
 _PERIOD_SHARDS = 8
 
 
-def compare_thresholds(readings: DataFrame, spread: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def compare_thresholds(readings: DataFrame, spread: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alerts, alerting warehouses and alert share for each threshold within ``spread`` of the present one."""
     reading, present = F.col("reading"), threshold_of(rules)
     # Values beyond the candidates all count alike, which leaves a few rows per sensor to weigh against each.
@@ -45,9 +46,36 @@ def compare_thresholds(readings: DataFrame, spread: int = 10, rules: Rules = DEF
     )
 
 
-def threshold_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def threshold_what_if(spark: SparkSession, data_dir: str, spread: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show how many alerts and alerting warehouses other thresholds would have given."""
-    return compare_thresholds(READINGS.read(spark, data_dir), rules=rules)
+    return compare_thresholds(READINGS.read(spark, data_dir), spread, rules)
+
+
+def compare_margins(readings: DataFrame, margins: Sequence[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per metric and margin, the high points and the alarms that they raise if one clears only that far below."""
+    was_on = {f"was_on_{place}": last_known(alarm_demand(rules, margin)) for place, margin in enumerate(margins)}
+    outcomes = [
+        F.struct(
+            F.lit(margin).alias("margin"),
+            F.count("*").alias("high_points"),
+            (F.count("*") - F.count_if(name)).alias("alarms"),
+        )
+        for margin, name in zip(margins, was_on, strict=True)
+    ]
+    return (
+        along_series(readings, SERIES, lambda rows, timeline: timeline.scan(points(rows), **was_on))
+        .where(is_high(rules))
+        .groupBy("metric")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("metric", F.inline("outcomes"))
+    )
+
+
+def alarm_margin_what_if(
+    spark: SparkSession, data_dir: str, margins: Sequence[int] = (0, 1, 2, 3, 5, 8), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Show how many alarms each clearing margin would have raised, to choose one that stops the flapping."""
+    return compare_margins(READINGS.read(spark, data_dir), margins, rules)
 
 
 def measure_reading_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -107,3 +135,26 @@ def custom_limit_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     """Raise alerts against the limit that each warehouse had when the reading was taken."""
     readings = READINGS.read(spark, data_dir).drop("ingest_time")
     return above_own_limits(readings, LIMIT_CHANGES.read(spark, data_dir), Scratch(spark), rules)
+
+
+def weigh_limits(readings: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per limit that took effect, its readings and alerts, and those ``muted`` or ``added`` against the threshold."""
+    versions = materialize(effective_changes(changes).drop("entered_at"))
+    is_above = F.col("reading") > F.col("max_allowed")
+    counts = {
+        "readings": F.count("*"),
+        "alerts": F.count_if(is_above),
+        "muted": F.count_if(is_high(rules) & ~is_above),
+        "added": F.count_if(is_above & ~is_high(rules)),
+    }
+    effects = (
+        as_of_join(complete(readings), versions, SERIES)
+        .groupBy("change_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return versions.dropna(subset="max_allowed").join(effects, "change_id", "left").fillna(0, list(counts))
+
+
+def limit_change_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show what each warehouse's own limits did, to find those that hide trouble and those that only make noise."""
+    return weigh_limits(READINGS.read(spark, data_dir), LIMIT_CHANGES.read(spark, data_dir), rules)

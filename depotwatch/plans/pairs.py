@@ -39,9 +39,7 @@ def masked_alert_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
     return find_masked_pairs(READINGS.read(spark, data_dir), rules)
 
 
-def compare_tolerances(
-    readings: DataFrame, seconds: Sequence[int] = (0, 1, 2, 5, 10, 30, 60), rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def compare_tolerances(readings: DataFrame, seconds: Sequence[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per tolerance, the number of pairs and of each metric's readings that have a partner. One pass serves all."""
     near = Vicinity(["warehouse_id"], max(seconds) * SECOND)
     instants = tally_instants(readings, temperatures=is_from(rules.temperature), humidities=is_from(rules.humidity))
@@ -59,9 +57,11 @@ def compare_tolerances(
     return near.annotate(instants, **nearby).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
-def tolerance_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tolerance_what_if(
+    spark: SparkSession, data_dir: str, seconds: Sequence[int] = (0, 1, 2, 5, 10, 30, 60), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Show how the pairing tolerance changes the number of pairs and of readings that find a partner."""
-    return compare_tolerances(READINGS.read(spark, data_dir), rules=rules)
+    return compare_tolerances(READINGS.read(spark, data_dir), seconds, rules)
 
 
 def count_daily_statuses(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Faults of the sensors themselves: values that stick, readings that come twice and clocks that drift."""
+"""Faults of the sensors themselves: values that stick or wander, outages, resends and clocks that drift."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import DAY, SECOND, bucket, elapsed, micros, shift
+from depotwatch.functions.clock import DAY, MINUTE, SECOND, bucket, elapsed, micros, shift
 from depotwatch.functions.moments import exact_slope
 from depotwatch.functions.status import threshold_of
 from depotwatch.operators.medians import middle_values
-from depotwatch.operators.readings import SERIES, located, points, union_all
+from depotwatch.operators.readings import SERIES, located, plausible, points, union_all
 from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
 from depotwatch.plans.pairs import measure_coverage
 from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS
+from depotwatch.sources.topics import recorded_readings
+
+# A reading that claims to be further than this from its arrival comes from a clock that has lost its time.
+_MAX_CREDIBLE_DELAY = 30 * DAY
 
 
 def find_stuck_runs(readings: DataFrame, min_points: int = 8, min_length: timedelta = timedelta(hours=8)) -> DataFrame:
@@ -44,6 +48,65 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stuck_runs(READINGS.read(spark, data_dir))
 
 
+def find_outages(readings: DataFrame, missed_polls: int = 4, min_minutes: int = 30) -> DataFrame:
+    """The pauses of ``min_minutes`` or more that are over ``missed_polls`` times their sensor's ``usual_minutes``.
+
+    Pauses are counted between the clock minutes in which a sensor spoke, so a poll that it answers several times
+    counts about once, and its window holds one row per minute however much it sends.
+    """
+    sensor, time, minutes = Window.partitionBy(*SERIES), F.col("event_time"), F.col("minutes")
+    by_minute = sensor.orderBy("minute")
+    return (
+        located(readings)
+        .where(F.abs(elapsed(time, "ingest_time")) <= _MAX_CREDIBLE_DELAY)
+        .groupBy(*SERIES, bucket(time, MINUTE).alias("minute"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last_seen"))
+        .withColumn("resumed_at", F.lead("first").over(by_minute))
+        .withColumn("minutes", F.lead("minute").over(by_minute) - F.col("minute"))
+        .withColumn("usual_minutes", F.median(minutes).over(sensor))
+        .where((minutes >= min_minutes) & (minutes > missed_polls * F.col("usual_minutes")))
+        .select(*SERIES, "last_seen", "resumed_at", minutes, "usual_minutes")
+    )
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the gaps in each sensor's record, judged by how often that sensor is polled."""
+    return find_outages(READINGS.read(spark, data_dir))
+
+
+def compare_distributions(stored: DataFrame, live: DataFrame, min_readings: int = 30) -> DataFrame:
+    """Per sensor with ``min_readings`` plausible readings on both sides, how far the ``live`` values have moved.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic: 0 for the same distribution and 1 for no overlap. It is worked
+    out from a count per value.
+    """
+    sides, sensor = {"stored": stored, "live": live}, Window.partitionBy(*SERIES)
+    both = union_all(
+        plausible(rows).select(*SERIES, "reading", F.lit(side).alias("side")) for side, rows in sides.items()
+    )
+    stored_share, live_share = (
+        F.try_divide(F.sum(side).over(sensor.orderBy("reading")), F.sum(side).over(sensor)) for side in sides
+    )
+    stored_mean, live_mean = (F.try_divide(F.sum(F.col(side) * F.col("reading")), F.sum(side)) for side in sides)
+    return (
+        both.groupBy(*SERIES, "reading")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        .withColumn("gap", F.abs(live_share - stored_share))
+        .groupBy(*SERIES)
+        .agg(
+            *(F.sum(side).alias(f"{side}_readings") for side in sides),
+            (live_mean - stored_mean).alias("mean_shift"),
+            F.max("gap").alias("distance"),
+        )
+        .where(F.least("stored_readings", "live_readings") >= min_readings)
+    )
+
+
+def live_distribution_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show whose live values no longer look like their history, so that baselines and models need refreshing."""
+    return compare_distributions(READINGS.read(spark, data_dir), recorded_readings(spark, data_dir, rules))
+
+
 def count_repeats(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per sensor, its ``measurements``, one per instant, and how they came to be stored more than once.
 

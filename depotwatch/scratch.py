@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from depotwatch.files import OwnFolder
 from depotwatch.session import is_local
 
+_WORKSPACE_SETTING = "spark.depotwatch.workspace"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines share. Only a local session may fall back on a temporary one."""
@@ -27,7 +29,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str = "output") -> str:
     """An unused path in the shared folder; jobs write there when they are given no ``out_dir``."""
-    return f"{shared_root(spark)}/depotwatch/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_WORKSPACE_SETTING, None) or f"{shared_root(spark)}/depotwatch"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Give the block a folder of its own for all that goes to a ``fresh_path``, and remove it at the end.
+
+    The results of jobs read such tables lazily, so write or collect them within the block.
+    """
+    outer, folder = spark.conf.get(_WORKSPACE_SETTING, ""), OwnFolder(spark, fresh_path(spark, "workspace"))
+    spark.conf.set(_WORKSPACE_SETTING, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(_WORKSPACE_SETTING, outer)
+        folder.remove()
 
 
 class Scratch:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Recording each expression's Python call site takes longer than running a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

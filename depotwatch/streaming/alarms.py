@@ -1,4 +1,4 @@
-"""Live notifications that depend on what a sensor did before: alarms, rate limits and silences."""
+"""Live notifications that depend on what a sensor did before: alarms, jumps, rate limits and silences."""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import elapsed, micros
-from depotwatch.functions.status import is_high
-from depotwatch.operators.readings import SERIES, complete, located, points
+from depotwatch.functions.status import alarm_demand, is_high
+from depotwatch.operators.readings import SERIES, complete, located, plausible, points
 from depotwatch.operators.sessions import pauses
 from depotwatch.operators.throttle import throttle
 from depotwatch.operators.timeline import Timeline, along_series, previous
@@ -28,6 +28,13 @@ def _unsettled_time(step: Step) -> Column:
     return F.when(_is_unsettled(step), F.col("event_time")).alias("unsettled_time")
 
 
+def _from_last_settled(series: DataFrame, step: Step) -> DataFrame:
+    """Of each sensor's points, the last settled one and all after it."""
+    return series.groupBy(*SERIES, _unsettled_time(step)).agg(
+        F.max("event_time").alias("event_time"), F.max_by("reading", "event_time").alias("reading")
+    )
+
+
 @dataclass(frozen=True)
 class _Hysteresis(OrderedJob):
     margin: int
@@ -42,25 +49,47 @@ class _Hysteresis(OrderedJob):
         """A point outside the margin sets the alarm whatever its state, so only the previous such point matters."""
 
         def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
-            decisive = points(part).withColumn("transition", self._demand(step.rules)).dropna(subset="transition")
-            return timeline.scan(decisive, standing=previous("transition"))
+            decisive = points(part).withColumn("is_on", alarm_demand(step.rules, self.margin)).dropna(subset="is_on")
+            return timeline.scan(decisive, was_on=previous("is_on"))
 
         return (
             along_series(rows, SERIES, look_back)
-            .where(F.col("transition") != F.coalesce("standing", F.lit("cleared")))
+            .where(F.col("is_on") != F.coalesce("was_on", F.lit(False)))
             .where(F.col("event_time") > step.old_horizon)
+            .withColumn("transition", F.when(F.col("is_on"), "raised").otherwise("cleared"))
             .withColumn("final", ~_is_unsettled(step))
         )
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
         """The unsettled points, and the last settled one that set the alarm."""
-        needed = points(rows).where(_is_unsettled(step) | self._demand(step.rules).isNotNull())
-        return needed.groupBy(*SERIES, _unsettled_time(step)).agg(
-            F.max("event_time").alias("event_time"), F.max_by("reading", "event_time").alias("reading")
+        is_decisive = alarm_demand(step.rules, self.margin).isNotNull()
+        return _from_last_settled(points(rows).where(_is_unsettled(step) | is_decisive), step)
+
+
+@dataclass(frozen=True)
+class _Rise(OrderedJob):
+    min_rise: int
+    within: int
+
+    name = "rises"
+    findings_schema = "warehouse_id STRING, metric STRING, event_time TIMESTAMP, reading INT, rise INT, since TIMESTAMP"
+
+    def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
+        return plausible(readings).select(*_POINT)
+
+    def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
+        def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
+            return timeline.scan(points(part), before=previous("reading"), since=previous("event_time"))
+
+        return (
+            along_series(rows, SERIES, look_back)
+            .withColumns({"rise": F.col("reading") - F.col("before"), "final": ~_is_unsettled(step)})
+            .where((F.col("rise") >= self.min_rise) & (elapsed("since", "event_time") <= self.within))
+            .where(F.col("event_time") > step.old_horizon)
         )
 
-    def _demand(self, rules: Rules) -> Column:
-        return F.when(is_high(rules), "raised").when(~is_high(rules, self.margin), "cleared")
+    def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
+        return _from_last_settled(points(rows), step)
 
 
 @dataclass(frozen=True)
@@ -112,6 +141,11 @@ def watch_alarms(run: StreamRun, margin: int = 3) -> Reader:
     return _Hysteresis(margin).watch(run)
 
 
+def watch_rises(run: StreamRun, min_rise: int = 4, within: timedelta = timedelta(seconds=60)) -> Reader:
+    """Report a reading that is ``min_rise`` above the one before, taken ``within`` that time. Glitches don't count."""
+    return _Rise(min_rise, micros(within)).watch(run)
+
+
 def watch_notifications(run: StreamRun, wait: timedelta = timedelta(seconds=60)) -> Reader:
     """Notify of a sensor's high readings at most once per ``wait``, counting those held back."""
     return _Cooldown(micros(wait)).watch(run)
@@ -132,6 +166,13 @@ def hysteresis_alarm_stream(
     return run_recorded(watch_alarms, spark, data_dir, out_dir, rules)
 
 
+def rapid_rise_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Warn of sudden jumps, as from a fire or a burst pipe, even before they reach the threshold."""
+    return run_recorded(watch_rises, spark, data_dir, out_dir, rules)
+
+
 def alert_cooldown_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

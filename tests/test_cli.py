@@ -1,11 +1,32 @@
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 
 from depotwatch import catalog
 from depotwatch.cli import main
+from depotwatch.config import TEMPERATURE, BusySensor, Rules, Wording, load_rules, with_changes
 from tests.support import at, history, rows_of, text_in, write_tables
 
+RULES = """
+tolerance = 15
+bulk_pairing = true
+busy_sensors = [{ warehouse_id = "G1", metric = "humidity", lanes = 2 }]
+
+[temperature]
+topic = "cold-room"
+threshold = 90
+
+[wording]
+critical_header = "[CRITICAL]"
+"""
+
+
+@pytest.fixture
+def rules_file(tmp_path):
+    (tmp_path / "rules.toml").write_text(RULES)
+    return str(tmp_path / "rules.toml")
+
 
 @pytest.fixture
 def data_dir(tmp_path):
@@ -29,6 +50,37 @@ def test_publish_then_monitor_with_other_rules(spark, data_dir, tmp_path):
     assert "[PERINGATAN KRITIS]\nGudang G1:" in text_in(f"{out}/status_report/text/batch_id=0")
 
 
+def test_a_rules_file_changes_only_what_it_names(rules_file):
+    assert load_rules(rules_file) == Rules(
+        temperature=replace(TEMPERATURE, topic="cold-room", threshold=90),
+        tolerance=timedelta(seconds=15),
+        wording=Wording(critical_header="[CRITICAL]"),
+        busy_sensors=(BusySensor("G1", "humidity", 2),),
+        bulk_pairing=True,
+    )
+
+
+@pytest.mark.parametrize("changes", [{"tolerence": 5}, {"tolerance": "5"}, {"humidity": {"threshold": 7.5}}])
+def test_wrong_settings_are_refused(changes):
+    with pytest.raises(ValueError):
+        with_changes(Rules(), changes)
+
+
+def test_options_win_over_the_rules_file(spark, data_dir, rules_file, tmp_path):
+    topics, out = str(tmp_path / "topics"), str(tmp_path / "out")
+    main(["publish", "--data", data_dir, "--topics", topics, "--rules", rules_file])
+    assert (tmp_path / "topics/cold-room").is_dir()
+    rules = ["--rules", rules_file, "--max-temperature", "74"]
+    main(["watch", "status", "--topics", topics, "--out", out, "--from-start", "--once", *rules])
+    assert "[CRITICAL]\nGudang G1:" in text_in(f"{out}/status_report/text/batch_id=0")
+
+
+def test_run_takes_a_list_of_numbers(spark, data_dir, tmp_path):
+    saved = str(tmp_path / "saved")
+    main(["run", "tolerance_what_if", "--data", data_dir, "--set", "seconds=14,15", "--save", saved])
+    assert rows_of(spark.read.parquet(saved), "tolerance_seconds", "pairs") == [(14, 0), (15, 1)]
+
+
 def test_run_passes_typed_parameters(spark, data_dir, tmp_path):
     saved = str(tmp_path / "saved")
     main(["run", "alert_backfill", "--data", data_dir, "--set", "day=2025-03-04", "--save", saved])
@@ -41,6 +93,8 @@ def test_run_passes_typed_parameters(spark, data_dir, tmp_path):
         ("run alert_backfill --data x --set colour=red", "this job takes day"),
         ("run alert_backfill --data x --set day=soon", "bad value for day"),
         ("run combined_status --data x --tolerance -1", "--tolerance"),
+        ("run combined_status --data x --rules missing.toml", "bad rules"),
+        ("run combined_status --data x --out y", "use --save"),
         ("watch regions --topics x --out y", "regions needs --data"),
     ],
 )

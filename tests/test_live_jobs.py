@@ -1,18 +1,20 @@
 """The live jobs across batches, restarts and retries."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from depotwatch.config import TEMPERATURE, Rules
 from depotwatch.sources.tables import READINGS, WAREHOUSES
-from depotwatch.streaming import alarms, coverage, ingest, overview, windows
+from depotwatch.streaming import alarms, coverage, ingest, overview, own_limits, windows
 from tests.support import Feed, assert_matches_definition, at, history, rows_of, write_table
 
 JOBS = {
     alarms.hysteresis_alarm_stream: alarms.watch_alarms,
     alarms.alert_cooldown_stream: alarms.watch_notifications,
+    alarms.rapid_rise_stream: alarms.watch_rises,
     alarms.silent_sensor_stream: alarms.watch_silences,
     ingest.ingest_with_quarantine: ingest.watch_ingest,
     ingest.dedup_stream: ingest.watch_distinct_readings,
@@ -66,7 +68,7 @@ def test_a_silence_is_reported_before_the_sensor_speaks_again(spark, tmp_path):
     assert rows_of(feed.run(alarms.watch_silences)) == [("G1", "temperature", at(0), at(90))]
 
 
-def test_alarms_ignore_late_readings_but_not_those_behind_a_clock_that_runs_ahead(spark, tmp_path):
+def test_alarms_ignore_late_readings_but_not_those_behind_a_clock_that_runs_ahead(spark, tmp_path, caplog):
     feed = Feed(spark, tmp_path)
     feed.send([("G1", 81, 0), *(("G1", 79, time) for time in range(1, 101)), ("ahead", 50, 86_400, 100)])
     feed.run(alarms.watch_alarms)
@@ -74,6 +76,18 @@ def test_alarms_ignore_late_readings_but_not_those_behind_a_clock_that_runs_ahea
     feed.send([("G1", 60, 80, 101), ("G1", 82, 102), ("G1", 78, 103), ("G1", 77, 104)])
     transitions = rows_of(feed.run(alarms.watch_alarms), "event_time", "transition")
     assert sorted(transitions) == [(at(0), "raised"), (at(104), "cleared")]
+    assert "alarms drops 1 late readings in batch 1" in caplog.messages
+
+
+def test_a_new_limit_applies_from_the_next_batch_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Rules(report_interval=timedelta(0)))
+    with feed.subscribe(live=True) as run:
+        read = own_limits.watch_own_limits(run, feed.data_dir)
+        for value, changes in ((75, []), (76, [(1, "G1", "temperature", 70, at(0), at(0))])):
+            write_table(feed.data_dir, "limit_changes", changes)
+            feed.send([("G1", value, 5), ("G2", value + 5, 5)])
+            run.catch_up()
+    assert sorted(rows_of(read(), "warehouse_id", "reading", "applied_limit")) == [("G1", 76, 70), ("G2", 81, 80)]
 
 
 def test_an_unpaired_reading_is_final_once_no_partner_can_come(spark, tmp_path):

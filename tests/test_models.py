@@ -60,6 +60,18 @@ def test_temperature_forecast(spark, medium_dir):
     assert_same_predictions(result, forecast.forecast_temperature(other_future, DEFAULT_CUTOFF))
 
 
+def test_the_backtest_measures_the_forecast_that_is_delivered(spark, medium_dir):
+    errors = f"""{HOURS}
+        SELECT date_diff('hour', TIMESTAMPTZ '{DEFAULT_CUTOFF}', hour_start) + 1, count(*),
+            avg(abs(forecast - mean)), avg(forecast - mean), avg(abs(average - mean))
+        FROM result JOIN hours USING (warehouse_id, hour_start) JOIN averages USING (warehouse_id, metric)
+        WHERE metric = 'temperature' GROUP BY ALL ORDER BY ALL"""
+    expected = query(medium_dir, errors, result=forecast.temperature_forecast(spark, medium_dir))
+    found = sorted(rows_of(forecast.forecast_backtest(spark, medium_dir)))
+    assert len(found) == 72
+    assert np.array(found) == pytest.approx(expected.to_pandas().to_numpy())
+
+
 def test_humidity_estimate(spark, medium_dir):
     result = forecast.humidity_estimate(spark, medium_dir)
     wanted = """

@@ -1,5 +1,6 @@
 """The general operators against the obvious loops that they stand in for."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -15,11 +16,11 @@ from depotwatch.functions.moments import WIDE, Moments
 from depotwatch.operators import timeline
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.components import connected_components
-from depotwatch.operators.medians import medians, with_peer_median
+from depotwatch.operators.medians import medians, percentiles, with_peer_median
 from depotwatch.operators.numbering import number_rows
 from depotwatch.operators.overlap import similar_sets
 from depotwatch.operators.skew import find_crowded
-from depotwatch.operators.spans import aggregate_spans
+from depotwatch.operators.spans import aggregate_spans, count_overlapping
 from depotwatch.operators.throttle import throttle
 from depotwatch.scratch import Scratch
 from tests.support import at, bag_of, rows_of
@@ -77,6 +78,17 @@ def test_medians(spark, either_grouping, draw):
     assert sorted(rows_of(result)) == [(key, key, statistics.median(values)) for key, values in groups.items()]
 
 
+def test_percentiles(spark, either_grouping, draw):
+    extremes = [-(2**31), 2**31 - 1]
+    groups = {size: sorted(draw.choices([*extremes, *range(40)], k=size)) for size in (1, 2, 20, 100, 101)}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    result = percentiles(spark.createDataFrame(rows, "key INT, value INT"), ["key"], "value", [1, 50, 95, 100])
+    assert sorted(rows_of(result)) == [
+        (size, size, *(values[math.ceil(Fraction(size * percent, 100)) - 1] for percent in (1, 50, 95, 100)))
+        for size, values in groups.items()
+    ]
+
+
 def test_peer_medians(spark, either_grouping, draw):
     rows = [(size, member, draw.randint(0, 9) / 2) for size in range(1, 12) for member in range(size)]
     expected = []
@@ -120,6 +132,27 @@ def test_every_possible_span(spark, either_grouping, draw):
     assert sorted(rows_of(result)) == expected
 
 
+def test_overlap_counts_of_every_possible_period(spark, either_grouping, draw):
+    spans = [(draw.randrange(12) * 40, draw.choice([None, *range(0, 480, 40)])) for _ in range(60)]
+    periods = [(first * 40, last * 40) for first in range(-1, 13) for last in range(first, 13)]
+    result = count_overlapping(
+        spark.createDataFrame([("k", *map(at, period)) for period in periods], "key STRING, a TIMESTAMP, b TIMESTAMP"),
+        spark.createDataFrame(
+            [("k", at(start), None if end is None else at(end)) for start, end in spans],
+            "key STRING, span_start TIMESTAMP, span_end TIMESTAMP",
+        ),
+        "key",
+        "a",
+        "b",
+        "spans",
+    )
+    covered = [set(range(start, 1000 if end is None else end)) for start, end in spans]
+    assert sorted(rows_of(result)) == [
+        ("k", at(first), at(last), sum(not span.isdisjoint(range(first, last + 1)) for span in covered))
+        for first, last in periods
+    ]
+
+
 def test_throttle(spark, either_grouping, scratch, draw):
     series = {
         "dense": sorted(draw.sample(range(1500), 700)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.files import OwnFolder
 from depotwatch.plans import backfill, fleet, limits, upkeep
-from depotwatch.scratch import Scratch, fresh_path
+from depotwatch.scratch import Scratch, fresh_path, materialize, workspace
 from depotwatch.sinks.merge_table import MergeTable
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
 from tests.support import assert_matches_definition, at, bag_of, history, rows_of, text_in, write_tables
@@ -135,6 +135,16 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path)
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_workspace_takes_only_its_own_tables_with_it(spark):
+    earlier = materialize(spark.range(3))
+    with workspace(spark):
+        folder = Path(fresh_path(spark)).parent
+        assert materialize(earlier).count() == 3
+        assert list(folder.rglob("*.parquet"))
+    assert not folder.exists() and not Path(fresh_path(spark)).is_relative_to(folder)
+    assert earlier.count() == 3
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
