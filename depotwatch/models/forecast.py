@@ -87,13 +87,10 @@ def estimate_humidity(
     """
     hour, scratch = F.col("hour"), Scratch(readings.sparkSession)
     is_past = hour < hour_number(cutoff)
-    temperatures = hourly_means(readings, rules.temperature)
-    warmth = scratch.save(
-        temperatures.join(fit_usual_days(temperatures.where(is_past)), "warehouse_id", "left").select(
-            "warehouse_id", hour, F.coalesce(F.col("mean") - usual_at(hour), F.lit(0.0)).alias("warmer")
-        )
-    )
-    humidities = hourly_means(readings.where(F.col("event_time") < cutoff), rules.humidity)
+    temperatures = scratch.save(hourly_means(readings, rules.temperature))
+    warmth = temperatures.join(scratch.save(fit_usual_days(temperatures.where(is_past))), "warehouse_id", "left")
+    warmth = warmth.select("warehouse_id", hour, F.coalesce(F.col("mean") - usual_at(hour), F.lit(0.0)).alias("warmer"))
+    humidities = scratch.save(hourly_means(readings.where(F.col("event_time") < cutoff), rules.humidity))
     models = scratch.save(fit_usual_days(humidities).where(F.col("hours") >= min_hours).select("warehouse_id", "usual"))
     warmer, damper = F.col("warmer"), F.col("mean") - usual_at(hour)
     slopes = (

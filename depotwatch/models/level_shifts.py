@@ -1,9 +1,10 @@
 """Find lasting steps in a sensor's level, the mark of lost calibration.
 
-What else moves a sensor is taken out first. Daily medians remove the daily cycle and short failures. Subtracting
-the fleet's common movement removes the weather that all share. A running median over three days removes failures
-that last a whole day. What remains is split at its best step, again and again, while that step is large, clear
-and lasting. All windows run over one row per sensor and day.
+What else moves a sensor is taken out first. Each hour is measured against the sensor's usual value for that time of
+day, which removes the daily cycle. Failures only push values up, so a day's level is read from its lowest hours.
+Subtracting the fleet's common movement removes the weather that all share, and a running median over three days removes
+failures that last a whole day. What remains is split at its best step, again and again, while that step is large, clear
+and lasting. No window sees more than one row per sensor and hour.
 """
 
 from operator import sub
@@ -18,8 +19,10 @@ from depotwatch.operators.readings import SERIES, plausible, union_all
 from depotwatch.scratch import Scratch, materialize
 from depotwatch.sources.tables import READINGS
 
-# A day with fewer hours shows only part of the daily cycle.
-_MIN_DAY_HOURS = 12
+# A day with fewer hours may show nothing but a failure.
+_MIN_DAY_HOURS = 8
+# The quantile that is taken as undisturbed: low enough to pass under most failures, but no single stray hour.
+_CALM = 0.15
 # Fewer sensors cannot tell their common movement from the shift of one.
 _MIN_FLEET = 5
 # The fleet's movement is measured in tenths of a degree or percent.
@@ -31,18 +34,21 @@ _VIEW = 3
 def daily_levels(readings: DataFrame) -> DataFrame:
     """Per sensor and well-covered ``day``, its ``median`` and its ``level`` without weather and failures."""
     sensor = Window.partitionBy(*SERIES)
+    usual = F.percentile("mean", _CALM).over(Window.partitionBy(*SERIES, F.pmod("hour", F.lit(24))))
     days = materialize(
         plausible(readings)
         .groupBy(*SERIES, bucket("event_time", HOUR).alias("hour"))
         .agg(F.avg("reading").alias("mean"))
+        .repartition(*SERIES)
+        .withColumn("above", F.col("mean") - usual)
         .groupBy(*SERIES, floor_div(F.col("hour"), 24).alias("day"))
-        .agg(F.median("mean").alias("median"), F.count("*").alias("hours"))
+        .agg(F.median("mean").alias("median"), F.percentile("above", _CALM).alias("calm"), F.count("*").alias("hours"))
         .where(F.col("hours") >= _MIN_DAY_HOURS)
-        .withColumn("departure", F.rint(_TENTHS * (F.col("median") - F.median("median").over(sensor))))
+        .withColumn("departure", F.rint(_TENTHS * (F.col("calm") - F.median("calm").over(sensor))).cast("int"))
     )
     movement = F.when(F.col("size") >= _MIN_FLEET, F.col("median") / _TENTHS).otherwise(0.0)
     weather = medians(days, ["metric", "day"], "departure").select("metric", "day", movement.alias("weather"))
-    own, by_day = F.col("median") - F.col("weather"), sensor.orderBy("day")
+    own, by_day = F.col("calm") - F.col("weather"), sensor.orderBy("day")
     # The first and last day borrow the two days on their one side.
     before = F.coalesce(F.lag(own).over(by_day), F.lead(own, 2).over(by_day), own)
     after = F.coalesce(F.lead(own).over(by_day), F.lag(own, 2).over(by_day), own)
@@ -50,7 +56,7 @@ def daily_levels(readings: DataFrame) -> DataFrame:
     return days.join(weather, ["metric", "day"]).select(*SERIES, "day", "median", level.alias("level"))
 
 
-def split_at_shifts(days: DataFrame, min_shift: float = 3.0, min_days: int = 4, min_clarity: float = 2.5) -> DataFrame:
+def split_at_shifts(days: DataFrame, min_shift: float = 2.5, min_days: int = 4, min_clarity: float = 2.0) -> DataFrame:
     """One row per stretch of steady level, with its ``level`` as measured and its ``shift`` from the one before.
 
     A step counts if it is at least ``min_shift``, at least ``min_clarity`` times the scatter that remains, and

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import MINUTE, bucket
@@ -13,10 +13,11 @@ _MAX_VERSIONS_COMPARED = 64
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its key's version with the latest ``valid_from`` up to its ``event_time``.
+    """Give each row the columns of its key's version that was valid at its ``event_time``, or else nulls.
 
-    ``versions`` has one row per key and ``valid_from``, none of them null. Rows without a version get nulls.
-    A row is compared with each version of its key only if these are few; other keys are merged in time order.
+    Each of ``versions`` is ``valid_from`` its own start and ``valid_until`` the next one, if any. Pass them as a saved
+    table, so that Spark can broadcast them if they are few and split a busy key's rows if they are not. A row is
+    compared with each version of its key only if these are few; other keys are merged in time order.
     """
     many = find_crowded(versions, keys, min(_MAX_VERSIONS_COMPARED, max_group_rows(rows)))
     if many is None:
@@ -26,14 +27,12 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _compare(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    until = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
     renamed = {key: f"_version_{key}" for key in keys}
-    time = F.col("event_time")
-    applies = (time >= F.col("valid_from")) & (F.col("_until").isNull() | (time < F.col("_until")))
+    time, until = F.col("event_time"), F.col("valid_until")
+    applies = (time >= F.col("valid_from")) & (until.isNull() | (time < until))
     for key, version_key in renamed.items():
         applies &= F.col(key) == F.col(version_key)
-    periods = versions.withColumn("_until", until).withColumnsRenamed(renamed)
-    return rows.join(periods, applies, "left").drop("_until", *renamed.values())
+    return rows.join(versions.withColumnsRenamed(renamed), applies, "left").drop(*renamed.values())
 
 
 def _merge(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,60 +1,83 @@
-"""Find the sets that overlap enough, without comparing all sets with each other.
+"""Link the sets that overlap enough, without a row for each candidate or link.
 
-This is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-2008). With each set's items ordered rarest first, two sets can only qualify if enough items remain in both
-from the first one that they share. The most common items therefore never bring two sets together.
+Sets drawn from a few hundred items nearly all share some, so a join on the items would prune next to nothing, and
+where many sets are alike the links themselves are quadratic. Instead a scope's sets are cut into tiles of bounded size.
+One matrix product gives all overlaps between two tiles, and only one row per set leaves the task.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwatch.operators.components import connected_components
 from depotwatch.operators.skew import max_group_rows
 from depotwatch.scratch import Scratch
 
+# Together these bound a task's matrices to about a hundred megabytes.
 _MAX_TILE_SETS = 1_000
+_ITEMS_AT_ONCE = 4_096
 
 
-def similar_sets(sets: DataFrame, min_shared: int, min_share: Fraction, scratch: Scratch) -> DataFrame:
-    """The pairs ``left < right`` of set ids in one ``scope`` whose ``items`` overlap enough.
+def group_similar_sets(sets: DataFrame, min_shared: int, min_share: Fraction, scratch: Scratch) -> DataFrame:
+    """Add each set's ``component``, the least id that chains of links lead to, and the summed weight of its ``links``.
 
-    They must share ``min_shared`` items, and these must be ``min_share`` of the items in either. ``sets`` has a
-    unique ``id`` and an array of distinct ``items``. Pass equal sets once, as all of them match each other.
+    Two sets of one ``scope`` are linked if they share ``min_shared`` items, and these are ``min_share`` of the items in
+    either. ``sets`` is read more than once. It has a unique ``id``, a ``weight`` and an array of distinct ``items``.
     """
-
-    def is_enough(shared: Column) -> Column:
-        either = F.col("left_size") + F.col("right_size") - shared
-        return (shared >= min_shared) & (shared * min_share.denominator >= either * min_share.numerator)
-
-    def named(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        return rows.withColumnsRenamed({"id": side, **{name: f"{side}_{name}" for name in columns}})
-
-    prefixes = scratch.save(_prefixes(sets, min_shared, min_share))
-    # An item that many sets hold is compared in tiles: each left set in one of them, each right set in all.
-    in_one = prefixes.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles"))).drop("tiles")
-    in_all = prefixes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
-    candidates = (
-        named(in_one, "left", "size", "rest")
-        .join(named(in_all, "right", "size", "rest"), ["scope", "item", "tile"])
-        .where((F.col("left") < F.col("right")) & is_enough(F.least("left_rest", "right_rest")))
-        .select("left", "right", "left_size", "right_size")
-        .distinct()
+    tile, other = F.col("tile"), F.col("other")
+    tiles = F.ceil(F.count("*") / min(_MAX_TILE_SETS, max_group_rows(sets))).alias("tiles")
+    schema = sets.select("id", F.col("id").alias("reaches"), F.col("weight").cast("long").alias("links")).schema
+    found = scratch.save(
+        sets.join(sets.groupBy("scope").agg(tiles), "scope")
+        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("scope", F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
+        .applyInArrow(_tile_comparison(min_shared, min_share), schema)
     )
-    for side in ("left", "right"):
-        candidates = candidates.join(named(sets.select("id", "items"), side, "items"), side)
-    return candidates.where(is_enough(F.size(F.array_intersect("left_items", "right_items")))).select("left", "right")
-
-
-def _prefixes(sets: DataFrame, min_shared: int, min_share: Fraction) -> DataFrame:
-    """The items at which a set may first meet another. ``rest`` counts its items from that one on."""
-    members = sets.select("scope", "id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    holders = members.groupBy("scope", "item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "item")
-    rest, tile_sets = F.col("rest"), min(_MAX_TILE_SETS, max_group_rows(sets))
+    components = connected_components(found.select("id", "reaches").toDF("left", "right"), scratch)
     return (
-        members.join(holders, ["scope", "item"])
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .where((rest >= min_shared) & (rest * min_share.denominator >= F.col("size") * min_share.numerator))
-        .select("scope", "item", "id", "size", "rest", F.ceil(F.col("holders") / tile_sets).alias("tiles"))
+        sets.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
     )
+
+
+def _tile_comparison(min_shared: int, min_share: Fraction) -> Callable[[pa.Table], pa.Table]:
+    """The work on one tile or two. Its functions are nested so that executors need not have this package."""
+
+    def overlaps(items: pa.ListArray) -> np.ndarray:
+        rows = items.value_parent_indices().to_numpy()
+        distinct, columns = np.unique(items.flatten().to_numpy(), return_inverse=True)
+        shared = np.zeros((len(items), len(items)), np.int64)
+        for start in range(0, len(distinct), _ITEMS_AT_ONCE):
+            holds = np.zeros((len(items), min(_ITEMS_AT_ONCE, len(distinct) - start)), np.float32)
+            here = (columns >= start) & (columns < start + _ITEMS_AT_ONCE)
+            holds[rows[here], columns[here] - start] = 1
+            shared += (holds @ holds.T).astype(np.int64)
+        return shared
+
+    def first_connected(linked: np.ndarray) -> np.ndarray:
+        first = np.full(len(linked), -1)
+        for start in range(len(linked)):
+            reached = [start] if first[start] < 0 else []
+            while len(reached):
+                first[reached] = start
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+        return first
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        shared = overlaps(block["items"].combine_chunks())
+        either = shared.diagonal()[:, None] + shared.diagonal() - shared
+        linked = (shared >= min_shared) & (shared * min_share.denominator >= either * min_share.numerator)
+        # Each link counts in just one block: that in which a set visits its partner's tile.
+        linked &= block["other"].to_numpy()[:, None] == block["tile"].to_numpy()
+        np.fill_diagonal(linked, False)
+        links = linked @ block["weight"].to_numpy().astype(np.int64)
+        return pa.table({"id": block["id"], "reaches": block["id"].take(first_connected(linked)), "links": links})
+
+    return compare

@@ -7,6 +7,7 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.status import is_from, threshold_of
 from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.readings import SERIES
+from depotwatch.operators.timeline import Timeline, along_series, following
 from depotwatch.scratch import Scratch
 
 
@@ -20,6 +21,15 @@ def effective_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def limit_periods(changes: DataFrame) -> DataFrame:
+    """The effective changes, each ``valid_until`` the next one starts."""
+
+    def close(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.scan(effective_changes(rows), valid_until=following("valid_from"))
+
+    return along_series(changes, SERIES, close, time="valid_from")
+
+
 def above_own_limits(
     readings: DataFrame, changes: DataFrame, scratch: Scratch, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -27,8 +37,7 @@ def above_own_limits(
 
     Back-dated changes count. Where there is no change, or one that lifts the limit, the threshold applies.
     """
-    # Saved so that Spark knows the size, and spares the readings a shuffle whenever the limits are few.
-    versions = scratch.save(effective_changes(changes).drop("entered_at"))
+    versions = scratch.save(limit_periods(changes).drop("entered_at"))
     return (
         as_of_join(readings.where(_exceeds_strictest_limit(versions, rules)), versions, SERIES)
         .select(*readings.columns, "change_id", F.coalesce("max_allowed", threshold_of(rules)).alias("applied_limit"))

@@ -11,9 +11,9 @@ from depotwatch.functions.status import alarm_demand, is_high, threshold_of
 from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.medians import percentiles
-from depotwatch.operators.own_limits import above_own_limits, effective_changes
+from depotwatch.operators.own_limits import above_own_limits, limit_periods
 from depotwatch.operators.readings import SERIES, complete, points
-from depotwatch.operators.timeline import Timeline, along_series, following, last_known
+from depotwatch.operators.timeline import along_series, last_known
 from depotwatch.scratch import Scratch, fresh_path, materialize
 from depotwatch.sinks.merge_table import MergeTable, shard_of
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
@@ -102,15 +102,6 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_normal_levels(READINGS.read(spark, data_dir))
 
 
-def limit_periods(changes: DataFrame) -> DataFrame:
-    """The effective changes, each ``valid_until`` the next one starts."""
-
-    def close(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.scan(effective_changes(rows), valid_until=following("valid_from"))
-
-    return along_series(changes, SERIES, close, time="valid_from")
-
-
 def period_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored periods. They keep their change's columns, so merging is to work them out again with the new."""
     schema = f"{LIMIT_CHANGES.schema}, valid_until TIMESTAMP"
@@ -139,7 +130,7 @@ def custom_limit_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 
 def weigh_limits(readings: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per limit that took effect, its readings and alerts, and those ``muted`` or ``added`` against the threshold."""
-    versions = materialize(effective_changes(changes).drop("entered_at"))
+    versions = materialize(limit_periods(changes).drop("entered_at"))
     is_above = F.col("reading") > F.col("max_allowed")
     counts = {
         "readings": F.count("*"),
@@ -152,7 +143,8 @@ def weigh_limits(readings: DataFrame, changes: DataFrame, rules: Rules = DEFAULT
         .groupBy("change_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    return versions.dropna(subset="max_allowed").join(effects, "change_id", "left").fillna(0, list(counts))
+    limits = versions.dropna(subset="max_allowed").drop("valid_until")
+    return limits.join(effects, "change_id", "left").fillna(0, list(counts))
 
 
 def limit_change_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

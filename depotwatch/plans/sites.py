@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import HOUR, bucket, shift, truncate, utc_date
 from depotwatch.functions.status import is_high, is_high_for
-from depotwatch.operators.components import connected_components
 from depotwatch.operators.medians import medians, with_peer_median
-from depotwatch.operators.overlap import similar_sets
+from depotwatch.operators.overlap import group_similar_sets
 from depotwatch.operators.readings import SERIES, complete, plausible
 from depotwatch.operators.registry import on_known_sites
 from depotwatch.operators.sessions import sessionize
@@ -89,19 +88,14 @@ def group_by_shared_heat(
     )
     members = scratch.save(on_known_sites(hot_hours, warehouses).withColumnRenamed("site_id", "scope"))
     patterns = scratch.save(
-        members.groupBy("scope", "items").agg(F.min("warehouse_id").alias("id"), F.count("*").alias("twins"))
+        members.groupBy("scope", "items").agg(F.min("warehouse_id").alias("id"), F.count("*").alias("weight"))
     )
-    edges = scratch.save(similar_sets(patterns, min_hours, min_share, scratch))
-
-    neighbours = edges.union(edges.select("right", "left")).toDF("owner", "id").join(patterns, "id")
-    outside = neighbours.groupBy(F.col("owner").alias("id")).agg(F.sum("twins").alias("outside"))
     grouped = (
-        patterns.join(outside, "id", "left")
-        .join(connected_components(edges, scratch).withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("group_id", F.coalesce("component", "id"))
-        .withColumn("links", F.col("twins") - 1 + F.coalesce("outside", F.lit(0)))
+        group_similar_sets(patterns, min_hours, min_share, scratch)
+        .withColumnRenamed("component", "group_id")
+        .withColumn("links", F.col("links") + F.col("weight") - 1)
     )
-    sizes = grouped.groupBy("group_id").agg(F.sum("twins").alias("group_size"))
+    sizes = grouped.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
     linked = members.join(grouped.join(sizes, "group_id"), ["scope", "items"])
     return (
         warehouses.select("warehouse_id")

@@ -168,6 +168,7 @@ def test_level_shifts_are_told_from_weather_and_failures(spark):
         "down and back": lambda day: -6 * (10 <= day < 24),
         "day-long failure": lambda day: 15 * (20 <= day < 21),
         "nightly failures": lambda day: 12 * (day >= 15 and 0.2 <= day % 1 < 0.3),
+        "failures for most of each day": lambda day: 10 * (day >= 20 and 0.1 <= day % 1 < 0.7),
         "glitches": lambda day: 32_000 * (day >= 18 and draw.random() < 0.2),
         **{f"healthy {number}": lambda day: 0 for number in range(4)},
     }

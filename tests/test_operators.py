@@ -18,7 +18,7 @@ from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.components import connected_components
 from depotwatch.operators.medians import medians, percentiles, with_peer_median
 from depotwatch.operators.numbering import number_rows
-from depotwatch.operators.overlap import similar_sets
+from depotwatch.operators.overlap import group_similar_sets
 from depotwatch.operators.skew import find_crowded
 from depotwatch.operators.spans import aggregate_spans, count_overlapping
 from depotwatch.operators.throttle import throttle
@@ -213,15 +213,19 @@ def test_sigma_clipping_goes_on_until_nothing_is_removed(spark, either_grouping)
         assert found[key] == pytest.approx(expected)
 
 
-def test_similar_sets(spark, either_grouping, scratch, draw):
-    sets = [(draw.choice("xy"), number, draw.sample(range(40), draw.randint(1, 16))) for number in range(90)]
-    expected = [
-        (left, right)
-        for (scope, left, one), (other_scope, right, other) in combinations(sets, 2)
-        if scope == other_scope and (shared := len({*one} & {*other})) >= 3 and 5 * shared >= len({*one, *other})
-    ]
-    table = spark.createDataFrame(sets, "scope STRING, id INT, items ARRAY<INT>")
-    assert sorted(rows_of(similar_sets(table, 3, Fraction(1, 5), scratch))) == expected
+def test_groups_of_similar_sets(spark, either_grouping, scratch, draw):
+    sets = [(draw.choice("xy"), number, 1 + number % 3, draw.sample(range(70), number % 17)) for number in range(90)]
+    sets += [("long", 90 + number, 1, list(range(3000 * number, 3000 * number + 4499 + number))) for number in range(4)]
+    links, component = Counter(), {number: {number} for _, number, _, _ in sets}
+    for (scope, left, left_weight, one), (other_scope, right, right_weight, other) in combinations(sets, 2):
+        if scope == other_scope and (shared := len({*one} & {*other})) >= 3 and 5 * shared >= len({*one, *other}):
+            links.update({left: right_weight, right: left_weight})
+            joined = component[left] | component[right]
+            component |= dict.fromkeys(joined, joined)
+    table = spark.createDataFrame(sets, "scope STRING, id INT, weight INT, items ARRAY<INT>")
+    result = group_similar_sets(table, 3, Fraction(1, 5), scratch)
+    expected = [(number, min(members), links[number]) for number, members in component.items()]
+    assert sorted(rows_of(result, "id", "component", "links")) == expected
 
 
 def test_components_of_long_chains_cliques_and_loops(spark, scratch, draw):
