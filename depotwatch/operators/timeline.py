@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import MINUTE, bucket
+from depotwatch.functions.clock import MINUTE, bucket, shift
 from depotwatch.operators.skew import split_by_size
 
 _SLICE = "_slice"
@@ -100,10 +100,6 @@ class Timeline:
         """The same order, starting afresh for each value of further keys."""
         return replace(self, keys=[*self.keys, *keys])
 
-    def refined(self, order: str) -> "Timeline":
-        """The same slices, sorted by a column that also settles the ties of the present order."""
-        return replace(self, order=order)
-
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold."""
         if self.slice is None:
@@ -119,6 +115,31 @@ class Timeline:
         merged = [fold.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, fold in folds.items()]
         return self._scan_within(sliced, slice_keys, folds).join(far, slice_keys).select(*rows.columns, *merged)
 
+    def trailing_sums(self, rows: DataFrame, span: int, **values: Column) -> DataFrame:
+        """Add each value's sum over the earlier rows at most ``span`` microseconds back. The order must be a time.
+
+        Both methods use running sums of whole numbers, since Spark adds up a sliding frame anew for every row.
+        """
+        instant = F.unix_micros(self.order)
+        if self.slice is None:
+            window = Window.partitionBy(*self.keys).orderBy(instant)
+
+            def up_to(value: Column, offset: int) -> Column:
+                return F.coalesce(F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+            return rows.withColumns({name: up_to(one, -1) - up_to(one, -span - 1) for name, one in values.items()})
+
+        # The span reaches over many slices, so each row enters the sums at its own time and leaves them a span later.
+        leaves = F.col("_leaves")
+        moves = (
+            rows.withColumn("_leaves", F.explode(F.lit([0, 1])))
+            .withColumn(self.order, shift(self.order, leaves * F.lit(span).cast("long")))
+            # Within an instant leaving comes last, so a row exactly one span old still counts.
+            .withColumn("_turn", 2 * instant + leaves)
+        )
+        sums = {name: sum_before((1 - 2 * leaves) * value) for name, value in values.items()}
+        return replace(self, order="_turn").scan(moves, **sums).where(leaves == 0).drop("_leaves", "_turn")
+
     def _scan_within(self, rows: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(self.order)
         return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})

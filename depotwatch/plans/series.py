@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import DAY, HOUR, SECOND, bucket, bucket_start, elapsed, micros, shift
+from depotwatch.functions.clock import DAY, HOUR, SECOND, bucket, bucket_start, elapsed, micros
 from depotwatch.functions.integers import buckets_between, floor_div
 from depotwatch.functions.moments import Moments, wide
 from depotwatch.functions.status import reading_of
@@ -58,34 +58,22 @@ def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_anomalies(
     readings: DataFrame, context: timedelta = timedelta(hours=24), min_points: int = 12, sigmas: int = 3
 ) -> DataFrame:
-    """The points more than ``sigmas`` deviations from the mean of their sensor's preceding ``context``.
-
-    Each point enters running sums at its own time and leaves them a context later. A sliding window would add
-    up the whole context anew for every point.
-    """
-    leaves, reading = F.col("leaves"), F.col("reading").cast("long")
-    sign, square = F.when(leaves, -1).otherwise(1), reading * reading
+    """The points more than ``sigmas`` deviations from the mean of their sensor's preceding ``context``."""
+    reading = F.col("reading").cast("long")
 
     def sum_contexts(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        moves = (
-            points(rows)
-            .withColumn("leaves", F.explode(F.lit([False, True])))
-            .withColumn("event_time", shift("event_time", F.when(leaves, micros(context)).otherwise(0)))
-            # Within an instant leaving comes last, so a point exactly one context old still counts.
-            .withColumn("turn", 2 * F.unix_micros("event_time") + leaves.cast("int"))
-        )
-        return timeline.refined("turn").scan(
-            moves,
-            context_points=sum_before(sign),
-            total=sum_before(sign * reading),
-            upper_squares=sum_before(sign * F.shiftright(square, _HALF_BITS)),
-            lower_squares=sum_before(sign * (square % 2**_HALF_BITS)),
+        return timeline.trailing_sums(
+            points(rows),
+            micros(context),
+            context_points=F.lit(1),
+            total=reading,
+            upper_squares=F.shiftright(reading * reading, _HALF_BITS),
+            lower_squares=reading * reading % 2**_HALF_BITS,
         )
 
-    upper, lower = F.col("upper_squares"), F.col("lower_squares")
-    squares, rough_squares = (half * 2**_HALF_BITS + lower for half in (wide(upper), upper.cast("double")))
-    moments = Moments(F.col("context_points"), F.col("total"), squares, rough_squares)
-    is_anomaly = F.when(~leaves & (moments.count >= min_points), moments.is_outlier(reading, sigmas))
+    squares = wide(F.col("upper_squares")) * 2**_HALF_BITS + F.col("lower_squares")
+    moments = Moments(F.col("context_points"), F.col("total"), squares)
+    is_anomaly = F.when(moments.count >= min_points, moments.is_outlier(reading, sigmas))
     return (
         along_series(readings, SERIES, sum_contexts)
         .where(F.when(is_anomaly, moments.deviation() > 0))

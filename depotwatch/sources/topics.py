@@ -104,7 +104,9 @@ class FolderTopic:
         return _numbered(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return _numbered(stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.read_options))
+        """Files that have expired before they are read are passed over, like lost offsets on Kafka."""
+        options = {"ignoreMissingFiles": "true", **self.read_options}
+        return _numbered(stream_parquet(spark, self.path, MESSAGE_SCHEMA, **options))
 
     def stream_from_end(self, spark: SparkSession, bookmark: str) -> DataFrame:
         """Skip the files of the backlog by their metadata, without opening them.

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,18 +14,30 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny queries, for which the JVM's optimising compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the whole hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="class")
+def side_by_side(request):
+    """Starts a function on the parameters of all the class's selected tests, as one small job leaves most cores idle.
+
+    It returns each test's future by the test's name.
+    """
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    yield lambda function: {test.name: pool.submit(function, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def split_groups(spark):
     """Treat all but the smallest groups as too large for one task."""

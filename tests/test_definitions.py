@@ -4,26 +4,49 @@ import pytest
 
 from depotwatch import catalog
 from depotwatch.definitions import sql_definition
+from depotwatch.operators.skew import GROUP_ROWS_SETTING
 from tests.support import assert_matches_definition
 
 JOBS = catalog.jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_sample_tables(spark, small_dir, name):
-    assert_matches_definition(JOBS[name], JOBS[name](spark, small_dir), small_dir)
+def checked_rows(spark, name, data_dir):
+    """The job's number of rows, after comparing them with its definition if it has one."""
+    result = JOBS[name](spark, data_dir)
+    return assert_matches_definition(JOBS[name], result, data_dir) if name in DEFINED else len(result.collect())
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_matches_on_awkward_tables_with_groups_split(spark, awkward_dir, split_groups, name):
-    assert assert_matches_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir) > 0
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, small_dir, side_by_side):
+        return side_by_side(lambda name: checked_rows(spark, name, small_dir))
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches(self, runs, request, name):
+        runs[request.node.name].result()
 
-@pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_definition(JOBS[name], result, empty_dir)
-    else:
-        assert result.collect() == []
+
+class TestAwkwardTablesWithGroupsSplit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, awkward_dir, side_by_side):
+        session = spark.newSession()
+        session.conf.set(GROUP_ROWS_SETTING, "3")
+        return side_by_side(lambda name: checked_rows(session, name, awkward_dir))
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches(self, runs, request, name):
+        assert runs[request.node.name].result() > 0
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, empty_dir, side_by_side):
+        return side_by_side(lambda name: checked_rows(spark, name, empty_dir))
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_matches_or_is_empty(self, runs, request, name):
+        assert runs[request.node.name].result() == 0 or name in DEFINED

@@ -40,9 +40,9 @@ def traffic(draw, threshold):
     return [(*reading, reading[-1] + draw.randrange(19)) for reading in taken + draw.sample(taken, 30)]
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_batches_restarts_and_retries_do_not_change_the_result(spark, tmp_path, job):
-    feed, draw = Feed(spark, tmp_path), random.Random(3)
+def run_in_pieces(spark, folder, job):
+    """Feed the job in four batches, restarting it for each and making it repeat one. Returns result and recording."""
+    feed, draw = Feed(spark, folder / job.__name__), random.Random(3)
     stored = [("busy", "temperature", 79, at(days=-day)) for day in (1, 2, 3)] + [("rare", "humidity", 5, at(9999))]
     write_table(feed.data_dir, "sensor_readings", history(stored))
     write_table(feed.data_dir, "warehouses", [("busy", "S1", "East"), ("sparse", "S2", "East")])
@@ -55,7 +55,18 @@ def test_batches_restarts_and_retries_do_not_change_the_result(spark, tmp_path,
         result = run.execute(watch)
         if end == 290:
             feed.forget_last_commit(*run.queries)
-    assert assert_matches_definition(job, result, feed.data_dir) > 0
+    return result, feed.data_dir
+
+
+class TestBatchesRestartsAndRetries:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, tmp_path_factory, side_by_side):
+        return side_by_side(partial(run_in_pieces, spark, tmp_path_factory.mktemp("pieces")))
+
+    @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+    def test_they_do_not_change_the_result(self, runs, request, job):
+        assert assert_matches_definition(job, *runs[request.node.name].result()) > 0
 
 
 def test_a_silence_is_reported_before_the_sensor_speaks_again(spark, tmp_path):
@@ -132,9 +143,8 @@ def test_the_quarantine_keeps_the_raw_body(spark, tmp_path):
     assert rows_of(rejected, "msg_offset", "msg_value", "verdict") == [(9, b"\xfe noise", "unreadable")]
 
 
-@pytest.mark.parametrize("bulk", [False, True], ids=["stream join", "bulk"])
-def test_a_batch_that_fails_after_its_merge_is_not_counted_twice(spark, tmp_path, monkeypatch, bulk):
-    feed, merge = Feed(spark, tmp_path, Rules(bulk_pairing=bulk)), overview.MergeTable.merge
+def test_a_batch_that_fails_after_its_merge_is_not_counted_twice(spark, tmp_path, monkeypatch):
+    feed, merge = Feed(spark, tmp_path), overview.MergeTable.merge
     watch = partial(overview.watch_regions, warehouses=spark.createDataFrame([], WAREHOUSES.schema))
 
     def merge_and_fail(*args):

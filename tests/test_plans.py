@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.operators.alerts import threshold_alerts
-from depotwatch.plans import backfill, batches, excursions, fleet, messages, pairs, sensor_health, series
+from depotwatch.plans import backfill, batches, excursions, fleet, messages, pairs, sensor_health, series, sites
 from depotwatch.sources.tables import READINGS
 from tests.support import rows_of
 
@@ -76,3 +76,13 @@ def test_a_dense_warehouse_costs_no_more_than_its_readings(spark):
     assert pairs.match_nearest_humidity(readings).where("humidity_id = temperature_id - 1").count() == side - 1
     assert rows_of(batches.rebuild_batch_log(readings), F.sum("pairs")) == [(side**2,)]
     assert series.find_anomalies(readings).isEmpty()
+
+
+def test_a_huge_site_whose_warehouses_all_link_gives_no_row_per_link(spark):
+    size = 5_000
+    registry = spark.range(size).selectExpr("string(id) AS warehouse_id", "'site' AS site_id", "id")
+    readings = registry.selectExpr("*", "explode(array(0, 1, 2, 3 + id % 100, 200 + id div 100)) AS hour").selectExpr(
+        "warehouse_id", "'temperature' AS metric", "90 AS reading", "timestamp(3600 * hour) AS event_time"
+    )
+    groups = sites.group_by_shared_heat(readings, registry)
+    assert rows_of(groups.groupBy("group_id", "group_size", "links").count()) == [("0", size, size - 1, size)]

@@ -4,6 +4,7 @@ from pathlib import Path
 from depotwatch.config import TEMPERATURE
 from depotwatch.operators.codec import decode, encode
 from depotwatch.sources.topics import from_kafka, kafka_topics, to_kafka
+from depotwatch.streaming.ingest import watch_ingest
 from depotwatch.streaming.monitor import watch_alerts
 from tests.support import Feed, at, body, readings_frame, rows_of
 
@@ -58,3 +59,14 @@ def test_subscribing_to_the_end_of_empty_topics_misses_nothing(spark, tmp_path):
     run = feed.subscribe(from_end=True)
     feed.send([("G1", 81, 0)])
     assert rows_of(run.execute(watch_alerts), "reading") == [(81,)]
+
+
+def test_messages_that_expire_during_a_stop_do_not_block_the_restart(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.send([("G1", 81, 0)])
+    feed.run(watch_ingest)
+    feed.forget_last_commit("ingest")
+    for path in Path(feed.data_dir).glob("*/*.parquet"):
+        path.unlink()
+    feed.send([("G1", 82, 5)])
+    assert rows_of(feed.run(watch_ingest), "reading") == [(82,)]
