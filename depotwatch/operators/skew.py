@@ -19,15 +19,24 @@ def max_group_rows(rows: DataFrame) -> int:
 def find_crowded(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A condition that holds for every group with more than ``limit`` rows, or None if there is no such group.
 
+    Unless the caller or the session sets a limit, it grows with the table to half of an average shuffle partition.
+    A smaller group holds no task up, and splitting it would only cost shuffles.
+
     The groups are counted now, from the key columns alone. Callers choose between two exact methods by the
     condition, so it may hold for small groups too. It does for all of them when too many are crowded to list.
     """
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    crowded = sizes.where(F.col("count") > (max_group_rows(rows) if limit is None else limit)).take(_MAX_LISTED + 1)
+    sizes = rows.groupBy(group.alias("group")).count().rollup("group").agg(F.sum("count").alias("size"))
+    # The grand total comes first, then the groups from the largest down.
+    largest = sizes.orderBy(F.desc("size"), "group").take(1 + _MAX_LISTED + 1)
+    if limit is None:
+        limit = max_group_rows(rows)
+        if largest and rows.sparkSession.conf.get(GROUP_ROWS_SETTING, None) is None:
+            limit = max(limit, largest[0].size // (2 * _shuffle_partitions(rows)))
+    crowded = [row.group for row in largest[1:] if row.size > limit]
     if len(crowded) > _MAX_LISTED:
         return F.lit(True)
-    return group.isin([row.group for row in crowded]) if crowded else None
+    return group.isin(crowded) if crowded else None
 
 
 def split_by_size(
@@ -53,5 +62,8 @@ def balanced_for_writing(rows: DataFrame, column: str) -> DataFrame:
 
     Starting from many partitions keeps large parts from hashing to the same one. Spark merges the small ones.
     """
-    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_PARTITIONS)
-    return rows.hint("rebalance", partitions, column)
+    return rows.hint("rebalance", max(_shuffle_partitions(rows), _MIN_WRITE_PARTITIONS), column)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

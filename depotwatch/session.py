@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Recording each expression's Python call site takes longer than running a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a live job runs the same dozens of stages, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _SQL_DEFAULTS = {

@@ -71,6 +71,13 @@ def test_only_large_groups_are_crowded_unless_there_are_too_many_to_list(spark):
     assert doubled.where(~find_crowded(doubled, ["key"], limit=1)).isEmpty()
 
 
+def test_a_large_group_is_crowded_only_if_it_would_hold_its_task_up(spark):
+    even = spark.range(2_000_000).selectExpr("id % 10 AS key")
+    assert find_crowded(even, ["key"]) is None
+    skewed = even.selectExpr("greatest(key, 2) AS key")
+    assert rows_of(skewed.where(find_crowded(skewed, ["key"])).distinct()) == [(2,)]
+
+
 def test_medians(spark, either_grouping, draw):
     groups = {size: [draw.randint(-4, 4) * MINUTE // 3 for _ in range(size)] for size in (1, 2, 3, 4, 5, 30, 31)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
