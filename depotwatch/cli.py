@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
+from threading import Event
 from types import UnionType
 from typing import get_args
 
@@ -53,17 +55,19 @@ def _watch(args: argparse.Namespace) -> None:
     parameters |= {name: table.read(spark, args.data) for name, table in tables.items()}
     topics = _topics(args, rules)
     run = StreamRun.subscribe(spark, topics, args.out, rules, live=not args.once, from_end=not args.from_start)
-    with workspace(spark), run, suppress(KeyboardInterrupt):
+    with _stop_request() as stop, workspace(spark), run:
         watch(run, **parameters)
-        run.wait()
+        run.wait(stop)
+    if args.once and stop.is_set():
+        raise SystemExit("stopped before all messages were handled; start again to resume")
 
 
 def _publish(args: argparse.Namespace) -> None:
     rules = _rules(args)
     spark, topics = build_session(), _topics(args, rules)
     if args.follow:
-        with suppress(KeyboardInterrupt):
-            publish_stream(READINGS.stream(spark, args.data), topics, args.follow, rules, live=True)
+        with _stop_request() as stop:
+            publish_stream(READINGS.stream(spark, args.data), topics, args.follow, rules, follow_until=stop)
     else:
         publish(READINGS.read(spark, args.data), topics, rules)
 
@@ -83,6 +87,18 @@ def _run(args: argparse.Namespace) -> None:
             result.show(args.show, truncate=False)
 
 
+@contextmanager
+def _stop_request() -> Iterator[Event]:
+    """An event that Ctrl+C and SIGTERM set. PySpark's own handler would break into the JVM call that is under way."""
+    stop = Event()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 

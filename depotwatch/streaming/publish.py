@@ -1,6 +1,7 @@
 """Publish a stream of readings to the topics that the monitor reads."""
 
 from collections.abc import Mapping
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +12,17 @@ from depotwatch.streaming.run import StreamRun
 
 
 def publish_stream(
-    readings: DataFrame, topics: Mapping[str, Topic], out_dir: str, rules: Rules = DEFAULT_RULES, live: bool = False
+    readings: DataFrame,
+    topics: Mapping[str, Topic],
+    out_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    follow_until: Event | None = None,
 ) -> None:
-    """Send each reading to its metric's topic until all are sent or, if ``live``, until stopped.
+    """Send each reading to its metric's topic until all are sent, or go on until ``follow_until`` is set.
 
     Progress is kept in ``out_dir``, so a later call sends only what is new.
     """
-    with StreamRun(readings.sparkSession, {}, out_dir, rules, live) as run:
+    with StreamRun(readings.sparkSession, {}, out_dir, rules, live=follow_until is not None) as run:
         for sensor in rules.sensors:
             run.start(f"publish_{sensor.metric}", topics[sensor.metric].stream_writer(encode(readings, sensor)))
-        run.wait()
+        run.wait(follow_until)

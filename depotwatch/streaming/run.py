@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,7 +47,8 @@ class StreamRun:
 
     Progress is kept in ``out_dir`` too, so a new run on the same folder resumes where the last one stopped. A
     ``live`` run goes on at the pace set in ``rules``; any other handles the messages present and ends. As a
-    context manager the run stops its queries at the end of the block.
+    context manager the run stops its queries at the end of the block. ``backlog`` names the topics whose present
+    messages a first start will read, for jobs that size themselves by them.
     """
 
     def __init__(
@@ -56,11 +58,11 @@ class StreamRun:
         out_dir: str,
         rules: Rules = DEFAULT_RULES,
         live: bool = False,
+        backlog: Mapping[str, Topic] | None = None,
     ):
         self.spark, self.messages, self.out_dir, self.rules, self.live = spark, messages, out_dir, rules, live
+        self.backlog = backlog
         self.queries: dict[str, StreamingQuery] = {}
-        # The topics whose present messages a first start will read, for jobs that size themselves by them.
-        self.backlog: Mapping[str, Topic] = {}
 
     @classmethod
     def subscribe(
@@ -77,9 +79,7 @@ class StreamRun:
         for metric, topic in topics.items():
             bookmark = f"{out_dir}/progress/{metric}.json"
             messages[metric] = topic.stream_from_end(spark, bookmark) if from_end else topic.stream(spark)
-        run = cls(spark, messages, out_dir, rules, live)
-        run.backlog = {} if from_end else topics
-        return run
+        return cls(spark, messages, out_dir, rules, live, backlog=None if from_end else topics)
 
     def readings(self, keep: Sequence[str] = ()) -> DataFrame:
         return decode_all(self.messages, self.rules, keep)
@@ -128,11 +128,16 @@ class StreamRun:
             self.wait()
         return read()
 
-    def wait(self) -> None:
-        """Wait until all queries have caught up or, if live, until one ends. Raises the first failure."""
-        running = list(self.queries.values())
-        while running and not (self.live and len(running) < len(self.queries)):
+    def wait(self, stop: Event | None = None) -> None:
+        """Wait until all queries have caught up or, if live, until one ends, or else until ``stop`` is set.
+
+        Raises the first failure.
+        """
+        running, stop = list(self.queries.values()), stop or Event()
+        while running and not stop.is_set():
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if self.live and len(running) < len(self.queries):
+                break
 
     def catch_up(self) -> None:
         """Wait until a live run has handled all messages present and applied the resulting watermark."""

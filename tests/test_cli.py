@@ -1,7 +1,9 @@
+import signal
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from depotwatch import catalog
 from depotwatch.cli import main
@@ -75,6 +77,22 @@ def test_options_win_over_the_rules_file(spark, data_dir, rules_file, tmp_path):
     assert "[CRITICAL]\nGudang G1:" in text_in(f"{out}/status_report/text/batch_id=0")
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM], ids=lambda number: number.name)
+def test_a_signal_ends_the_live_commands_in_good_order(spark, data_dir, tmp_path, monkeypatch, number):
+    def signal_after_first_batch(query, timeout):
+        query.processAllAvailable()
+        signal.raise_signal(number)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", signal_after_first_batch)
+    topics, out, handler = str(tmp_path / "topics"), str(tmp_path / "out"), signal.getsignal(number)
+    (tmp_path / "fast.toml").write_text("report_interval = 0")
+    common = ["--topics", topics, "--rules", str(tmp_path / "fast.toml")]
+    main(["publish", "--data", data_dir, "--follow", str(tmp_path / "sent"), *common])
+    main(["watch", "ingest", "--out", out, "--from-start", *common])
+    assert spark.read.parquet(f"{out}/readings").count() == 3
+    assert not spark.streams.active and signal.getsignal(number) == handler
+
+
 def test_run_takes_a_list_of_numbers(spark, data_dir, tmp_path):
     saved = str(tmp_path / "saved")
     main(["run", "tolerance_what_if", "--data", data_dir, "--set", "seconds=14,15", "--save", saved])
