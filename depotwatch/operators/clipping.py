@@ -55,15 +55,11 @@ def _measure(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _clip_in_row(counts: DataFrame, keys: list[str], sigmas: int) -> DataFrame:
+    terms = _terms(F.col("value"), F.col("copies"))
+
     def measured(bins: Column, bins_before: Column) -> Column:
         zero = F.struct(*(term.alias(name) for name, term in _terms(F.lit(0), F.lit(0).cast("long")).items()))
-        sums = F.aggregate(
-            bins,
-            zero,
-            lambda so_far, one: F.struct(
-                *((so_far[name] + term).alias(name) for name, term in _terms(one["value"], one["copies"]).items())
-            ),
-        )
+        sums = F.aggregate(bins, zero, lambda so_far, one: F.struct(*((so_far[n] + one[n]).alias(n) for n in terms)))
         return F.struct(bins.alias("bins"), sums.alias("sums"), (F.size(bins) == bins_before).alias("done"))
 
     def step(state: Column, _: Column) -> Column:
@@ -73,5 +69,6 @@ def _clip_in_row(counts: DataFrame, keys: list[str], sigmas: int) -> DataFrame:
 
     # Every step but the last removes a value, so one step per value is always enough.
     clipped = F.aggregate("bins", measured(F.col("bins"), F.lit(0)), step)
-    histograms = counts.groupBy(*keys).agg(F.collect_list(F.struct("value", "copies")).alias("bins"))
+    one_bin = F.struct("value", *(term.alias(name) for name, term in terms.items()))
+    histograms = counts.groupBy(*keys).agg(F.collect_list(one_bin).alias("bins"))
     return histograms.select(*keys, F.inline(F.array(clipped["sums"])))

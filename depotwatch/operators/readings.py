@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotwatch.operators.timeline import Timeline
+
 # The columns that name one sensor. Ids compare exactly: case, padding and Unicode form all matter.
 SERIES = ["warehouse_id", "metric"]
 # Values that a working sensor can give; others, such as -127 and 32767, are glitches.
@@ -38,3 +40,8 @@ def plausible(readings: DataFrame) -> DataFrame:
 def points(readings: DataFrame) -> DataFrame:
     """One row per sensor and instant. Of several values the highest counts, so a resend never hides an alert."""
     return complete(readings).groupBy(*SERIES, "event_time").agg(F.max("reading").alias("reading"))
+
+
+def points_along(timeline: Timeline, readings: DataFrame) -> DataFrame:
+    """The ``points``, found in the way that suits the scan along ``timeline`` that follows."""
+    return timeline.greatest(complete(readings), "reading")

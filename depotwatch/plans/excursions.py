@@ -9,7 +9,7 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import DAY, HOUR, SECOND, date_of_day, elapsed, micros
 from depotwatch.functions.integers import buckets_between, floor_div
 from depotwatch.functions.status import is_high, reading_of, state_of
-from depotwatch.operators.readings import SERIES, complete, points
+from depotwatch.operators.readings import SERIES, complete, points_along
 from depotwatch.operators.registry import with_location
 from depotwatch.operators.timeline import Timeline, along_series, following, last_known, previous
 from depotwatch.sources.tables import READINGS, WAREHOUSES
@@ -54,8 +54,9 @@ def find_alert_episodes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     high, time = is_high(rules), F.col("event_time")
 
     def episodes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        series = points_along(timeline, rows)
         return (
-            timeline.scan(points(rows), was_high=previous(high), last_normal=last_known(F.when(~high, time)))
+            timeline.scan(series, was_high=previous(high), last_normal=last_known(F.when(~high, time)))
             .where(high | F.col("was_high"))
             .groupBy(*SERIES, "last_normal")
             .agg(
@@ -115,7 +116,7 @@ def measure_time_above(
 
     def weigh(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return (
-            timeline.scan(points(rows), end=following(start))
+            timeline.scan(points_along(timeline, rows), end=following(start))
             .where(end.isNotNull())
             .withColumn("end", F.least(end, start + micros(max_hold)))
             .withColumn("day", F.explode(buckets_between(start, end - 1, DAY)))

@@ -12,7 +12,7 @@ from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.medians import percentiles
 from depotwatch.operators.own_limits import above_own_limits, limit_periods
-from depotwatch.operators.readings import SERIES, complete, points
+from depotwatch.operators.readings import SERIES, complete, points_along
 from depotwatch.operators.timeline import along_series, last_known
 from depotwatch.scratch import Scratch, fresh_path, materialize
 from depotwatch.sinks.merge_table import MergeTable, shard_of
@@ -63,7 +63,7 @@ def compare_margins(readings: DataFrame, margins: Sequence[int], rules: Rules =
         for margin, name in zip(margins, was_on, strict=True)
     ]
     return (
-        along_series(readings, SERIES, lambda rows, timeline: timeline.scan(points(rows), **was_on))
+        along_series(readings, SERIES, lambda rows, timeline: timeline.scan(points_along(timeline, rows), **was_on))
         .where(is_high(rules))
         .groupBy("metric")
         .agg(F.array(*outcomes).alias("outcomes"))

@@ -10,7 +10,7 @@ from depotwatch.functions.clock import DAY, MINUTE, SECOND, bucket, elapsed, mic
 from depotwatch.functions.moments import exact_slope
 from depotwatch.functions.status import threshold_of
 from depotwatch.operators.medians import middle_values
-from depotwatch.operators.readings import SERIES, located, plausible, points, union_all
+from depotwatch.operators.readings import SERIES, located, plausible, points_along, union_all
 from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
 from depotwatch.plans.pairs import measure_coverage
 from depotwatch.scratch import materialize
@@ -30,9 +30,8 @@ def find_stuck_runs(readings: DataFrame, min_points: int = 8, min_length: timede
     opens, closes = ~reading.eqNullSafe(F.col("before")), ~reading.eqNullSafe(F.col("after"))
 
     def runs(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        ends = timeline.scan(
-            points(rows), before=previous(reading), after=following(reading), number=sum_before(F.lit(1))
-        ).where(opens != closes)
+        around = {"before": previous(reading), "after": following(reading), "number": sum_before(F.lit(1))}
+        ends = timeline.scan(points_along(timeline, rows), **around).where(opens != closes)
         return timeline.scan(ends, started_at=previous("event_time"), first_number=previous("number")).where(closes)
 
     size = F.col("number") - F.col("first_number") + 1

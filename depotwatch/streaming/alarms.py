@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import elapsed, micros
 from depotwatch.functions.status import alarm_demand, is_high
-from depotwatch.operators.readings import SERIES, complete, located, plausible, points
+from depotwatch.operators.readings import SERIES, complete, located, plausible, points, points_along
 from depotwatch.operators.sessions import pauses
 from depotwatch.operators.throttle import throttle
 from depotwatch.operators.timeline import Timeline, along_series, previous
@@ -49,8 +49,8 @@ class _Hysteresis(OrderedJob):
         """A point outside the margin sets the alarm whatever its state, so only the previous such point matters."""
 
         def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
-            decisive = points(part).withColumn("is_on", alarm_demand(step.rules, self.margin)).dropna(subset="is_on")
-            return timeline.scan(decisive, was_on=previous("is_on"))
+            demands = points_along(timeline, part).withColumn("is_on", alarm_demand(step.rules, self.margin))
+            return timeline.scan(demands.dropna(subset="is_on"), was_on=previous("is_on"))
 
         return (
             along_series(rows, SERIES, look_back)
@@ -79,7 +79,7 @@ class _Rise(OrderedJob):
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
-            return timeline.scan(points(part), before=previous("reading"), since=previous("event_time"))
+            return timeline.scan(points_along(timeline, part), before=previous("reading"), since=previous("event_time"))
 
         return (
             along_series(rows, SERIES, look_back)

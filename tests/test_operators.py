@@ -10,7 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from depotwatch.functions.clock import MINUTE, SECOND
+from depotwatch.functions.clock import MINUTE, SECOND, bucket
 from depotwatch.functions.integers import floor_div
 from depotwatch.functions.moments import WIDE, Moments
 from depotwatch.operators import timeline
@@ -63,6 +63,20 @@ def test_timeline_folds(spark, draw, width):
     assert bag_of(line.scan(table, **folds)) == Counter(expected)
 
 
+@pytest.mark.parametrize("width", [None, MINUTE], ids=["whole", "sliced"])
+def test_trailing_sums_of_the_greatest_values(spark, draw, width):
+    rows = [(key, draw.randrange(-40, 40) * 10, draw.randint(-9, 9)) for key in ["long"] * 150 + ["short"]]
+    greatest = {(key, time): value for key, time, value in sorted(rows)}
+    expected = [
+        (key, at(time), value, sum(greatest.get((key, earlier), 0) for earlier in range(time - 150, time)))
+        for (key, time), value in greatest.items()
+    ]
+    table = spark.createDataFrame([(k, at(time), v) for k, time, v in rows], "key STRING, time TIMESTAMP, value INT")
+    line = timeline.Timeline(["key"], "time", bucket("time", width) if width else None)
+    result = line.trailing_sums(line.greatest(table, "value"), 150 * SECOND, total=F.col("value"))
+    assert sorted(rows_of(result)) == expected
+
+
 def test_only_large_groups_are_crowded_unless_there_are_too_many_to_list(spark):
     rows = spark.range(5000).select(F.greatest("id", F.lit(100)).alias("key"))
     assert bag_of(rows.where(find_crowded(rows, ["key"], limit=100))) == {(100,): 101}

@@ -23,7 +23,7 @@ def plan(capsys):
 def test_each_body_is_parsed_once_and_the_join_is_binned(spark, small_dir, plan):
     text = plan(backfill.combined_status(spark, small_dir))
     assert text.count("from_json(") == 2
-    assert re.search(r"Left keys \[2\]: \[_left_key#\d+, _left_bin#", text)
+    assert re.search(r"Left keys \[2\]: \[_left_bin#\d+L, _left_key#", text)
 
 
 def test_thresholds_reach_the_scan(spark, small_dir, plan):
