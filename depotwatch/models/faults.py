@@ -33,8 +33,9 @@ _MIN_DAY_HOURS, _MIN_PEERS = 12, 2
 
 
 def measure_symptoms(readings: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per sensor of a registered warehouse, one figure for each fault; null where there is too little to tell.
+    """Per sensor, one figure for each fault; null where there is too little to tell.
 
+    A sender that is not ``registered`` counts as a sensor once it has covered a day, which a stray typo never does.
     Flat and silent hours are shares of the period in which the table's readings arrived. A sensor that never sent
     is silent throughout. The clock error is that of its worse days, so that a drift shows in full.
     """
@@ -43,6 +44,7 @@ def measure_symptoms(readings: DataFrame, warehouses: DataFrame, rules: Rules =
     period, is_covered = last - first + 1, F.col("hours") >= _MIN_DAY_HOURS
     days = materialize(_sensor_days(_sensor_hours(readings, first, last), first, last))
     own = days.groupBy(*SERIES).agg(
+        F.bool_or(is_covered).alias("is_steady"),
         F.sum("readings").alias("readings"),
         (F.sum("glitches") / F.sum("readings")).alias("glitch_share"),
         (F.sum("flat_hours") / period).alias("flat_share"),
@@ -58,9 +60,12 @@ def measure_symptoms(readings: DataFrame, warehouses: DataFrame, rules: Rules =
     )
     return (
         warehouses.select("warehouse_id", F.explode(F.lit(rules.metrics)).alias("metric"))
-        .join(own, SERIES, "left")
+        .withColumn("registered", F.lit(True))
+        .join(own.dropna(subset="warehouse_id"), SERIES, "full")
+        .where(F.col("registered") | F.col("is_steady"))
+        .drop("is_steady")
         .join(against_site, SERIES, "left")
-        .fillna({"readings": 0, "flat_share": 0.0, "dropout_share": 1.0})
+        .fillna({"registered": False, "readings": 0, "flat_share": 0.0, "dropout_share": 1.0})
     )
 
 

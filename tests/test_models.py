@@ -204,3 +204,10 @@ def test_planted_faults_top_the_ranking_under_their_own_names(spark):
     found = rows_of(ranking.where("metric = 'temperature'"), "warehouse_id", "main_fault")
     assert dict(found[:6]) == {"dead": "dropouts", **{name: name for name in planted}}
     assert {fault for _, fault in found[6:]} == {None}
+
+
+def test_an_unregistered_sensor_is_examined_but_a_typo_is_not(spark):
+    rows = [(name, "temperature", 70, at(hours=hour)) for name in ("unlisted", None) for hour in range(24)]
+    readings = readings_frame(spark, [*rows, ("typo", "temperature", 70, at())])
+    symptoms = faults.measure_symptoms(readings, frame(spark, "warehouses", []))
+    assert rows_of(symptoms, "warehouse_id", "registered", "flat_share") == [("unlisted", False, 1.0)]
