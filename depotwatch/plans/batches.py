@@ -1,4 +1,4 @@
-"""The live report's batches, worked out afterwards from arrival times: what each dropped, held and paired."""
+"""The live report's batches, worked out afterwards from arrival times: what each dropped and paired."""
 
 from collections.abc import Sequence
 
@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    START_OF_TIME,
-    bucket_start,
-    elapsed,
-    micros,
-    shift,
-    truncate,
-)
-from depotwatch.functions.integers import floor_div
+from depotwatch.functions.clock import SECOND, bucket_start, elapsed, micros, shift
 from depotwatch.functions.messages import batch_banner, no_data_notice
 from depotwatch.functions.status import is_from, is_high
 from depotwatch.operators.lateness import arrival_slot, slot_frontiers, slot_timeline
 from depotwatch.operators.pair_counts import pairs_per_slot
 from depotwatch.operators.pairing import STATUS_COLUMNS, pair_table, with_status
 from depotwatch.operators.readings import SERIES, located
-from depotwatch.operators.timeline import Timeline, sum_before
+from depotwatch.operators.timeline import sum_before
 from depotwatch.scratch import materialize
 from depotwatch.sources.topics import recorded_readings
 
@@ -95,43 +84,6 @@ def lateness_what_if(
     return compare_allowances(recorded_readings(spark, data_dir, rules), seconds, rules)
 
 
-def measure_waiting(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per hour of arrival, its batches and how many readings the live pairing holds after each.
-
-    A reading waits from its batch until the watermark is more than the tolerance past it. So a batch holds all
-    readings admitted so far, less all that expired before its watermark: two running counts, in different orders.
-    """
-    watermark = F.unix_micros("frontier") - micros(rules.lateness)
-    arrived = _against_frontier(readings, rules).select(
-        "slot",
-        F.coalesce(watermark, F.lit(START_OF_TIME - 1)).alias("watermark"),
-        F.unix_micros("event_time").alias("instant"),
-    )
-    is_admitted = F.col("instant") > F.col("watermark")
-    # In the order of these marks, a watermark comes before the readings that expire at the same instant.
-    batches = arrived.groupBy("slot", (2 * F.col("watermark")).alias("mark")).agg(F.count_if(is_admitted).alias("new"))
-    batches = materialize(batches)
-    expiry = 2 * (F.col("instant") + micros(rules.tolerance)) + 1
-    expiries = arrived.where(is_admitted).select(expiry.alias("mark"), F.lit(1).alias("expiring"))
-    marks = expiries.unionByName(batches.select("mark"), allowMissingColumns=True)
-    expired = Timeline([], "mark", floor_div(F.col("mark"), 2 * MINUTE)).scan(
-        marks.groupBy("mark").agg(F.count("expiring").alias("expiring")), expired=sum_before("expiring")
-    )
-    waiting = F.col("earlier") + F.col("new") - F.col("expired")
-    return (
-        slot_timeline()
-        .scan(batches, earlier=sum_before("new"))
-        .join(expired.where(F.col("expiring") == 0), "mark")
-        .groupBy(truncate(bucket_start(F.col("slot"), micros(rules.report_interval)), HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("batches"), F.max(waiting).alias("peak_waiting"), F.avg(waiting).alias("mean_waiting"))
-    )
-
-
-def pairing_state_size(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show how many readings the live pairing has to hold, to size its state store."""
-    return measure_waiting(recorded_readings(spark, data_dir, rules), rules)
-
-
 def rebuild_batch_log(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per report interval in which any message arrived, its batch id, new pairs, banner and notice."""
     arrived = materialize(readings.select("warehouse_id", "metric", "event_time", arrival_slot(rules)))
