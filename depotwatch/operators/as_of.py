@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import MINUTE, bucket
-from depotwatch.operators.skew import find_crowded, max_group_rows
+from depotwatch.operators.skew import find_crowded, in_lanes, max_group_rows
 from depotwatch.operators.timeline import Timeline, last_known
 
 _MAX_VERSIONS_COMPARED = 64
@@ -16,8 +16,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
     """Give each row the columns of its key's version that was valid at its ``event_time``, or else nulls.
 
     Each of ``versions`` is ``valid_from`` its own start and ``valid_until`` the next one, if any. Pass them as a saved
-    table, so that Spark can broadcast them if they are few and split a busy key's rows if they are not. A row is
-    compared with each version of its key only if these are few; other keys are merged in time order.
+    table, so that Spark can broadcast them if they are few. In case they are not, a busy key's rows are salted. A row
+    is compared with each version of its key only if these are few; other keys are merged in time order.
     """
     many = find_crowded(versions, keys, min(_MAX_VERSIONS_COMPARED, max_group_rows(rows)))
     if many is None:
@@ -27,12 +27,13 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _compare(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = {key: f"_version_{key}" for key in keys}
+    rows, versions, lane = in_lanes(rows, versions, find_crowded(rows, keys))
+    renamed = {key: f"_version_{key}" for key in (*keys, *lane)}
     time, until = F.col("event_time"), F.col("valid_until")
     applies = (time >= F.col("valid_from")) & (until.isNull() | (time < until))
     for key, version_key in renamed.items():
         applies &= F.col(key) == F.col(version_key)
-    return rows.join(versions.withColumnsRenamed(renamed), applies, "left").drop(*renamed.values())
+    return rows.join(versions.withColumnsRenamed(renamed), applies, "left").drop(*renamed.values(), *lane)
 
 
 def _merge(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,4 +51,5 @@ def _merge(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFra
         .scan(instants, started=last_known("starts"))
         .select(*instant, F.coalesce("starts", "started").alias("valid_from"))
     )
-    return rows.join(in_force.join(versions, [*keys, "valid_from"]), instant, "left")
+    rows, in_force, lane = in_lanes(rows, in_force.join(versions, [*keys, "valid_from"]), find_crowded(rows, instant))
+    return rows.join(in_force, [*instant, *lane], "left").drop(*lane)

@@ -2,7 +2,8 @@
 
 Sets drawn from a few hundred items nearly all share some, so a join on the items would prune next to nothing, and
 where many sets are alike the links themselves are quadratic. Instead a scope's sets are cut into tiles of bounded size.
-One matrix product gives all overlaps between two tiles, and only one row per set leaves the task.
+One matrix product gives all overlaps between two tiles, and only one row per set leaves the task. A tile holds
+sets of like size and place, and two tiles whose sizes or items rule out any link are never compared.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotwatch.functions.integers import bit_length, floor_div
 from depotwatch.operators.components import connected_components
-from depotwatch.operators.skew import max_group_rows
+from depotwatch.operators.numbering import number_rows
+from depotwatch.operators.skew import find_crowded, max_group_rows
 from depotwatch.scratch import Scratch
 
 # Together these bound a task's matrices to about a hundred megabytes.
@@ -29,12 +32,9 @@ def group_similar_sets(sets: DataFrame, min_shared: int, min_share: Fraction, sc
     either. ``sets`` is read more than once. It has a unique ``id``, a ``weight`` and an array of distinct ``items``.
     """
     tile, other = F.col("tile"), F.col("other")
-    tiles = F.ceil(F.count("*") / min(_MAX_TILE_SETS, max_group_rows(sets))).alias("tiles")
     schema = sets.select("id", F.col("id").alias("reaches"), F.col("weight").cast("long").alias("links")).schema
     found = scratch.save(
-        sets.join(sets.groupBy("scope").agg(tiles), "scope")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        visits(sets, min_shared, min_share)
         .groupBy("scope", F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
         .applyInArrow(_tile_comparison(min_shared, min_share), schema)
     )
@@ -46,6 +46,31 @@ def group_similar_sets(sets: DataFrame, min_shared: int, min_share: Fraction, sc
     )
 
 
+def visits(sets: DataFrame, min_shared: int, min_share: Fraction) -> DataFrame:
+    """Each set with its ``tile``, once for every tile of its scope that it must be compared with (``other``)."""
+    tile_sets = min(_MAX_TILE_SETS, max_group_rows(sets))
+    in_one_tile = {"tile": F.lit(0).cast("long"), "other": F.lit(0).cast("long")}
+    is_large = find_crowded(sets, ["scope"], tile_sets)
+    if is_large is None:
+        return sets.withColumns(in_one_tile)
+
+    size = F.size("items")
+    in_order = number_rows(sets.where(is_large), ["scope", bit_length(size), F.array_min("items"), "id"], "tile")
+    tiled = in_order.withColumn("tile", floor_div(F.col("tile") - 1, tile_sets))
+    outlines = (
+        tiled.select("scope", "tile", size.alias("size"), F.explode_outer("items").alias("item"))
+        .groupBy("scope", "tile")
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.collect_set("item").alias("all_items"))
+    )
+    others = outlines.toDF("scope", "other", "other_least", "other_most", "other_items")
+    shared = F.least(F.size(F.array_intersect("all_items", "other_items")), "most", "other_most")
+    either = F.greatest("least", "other_least")
+    can_link = (shared >= min_shared) & (shared * min_share.denominator >= either * min_share.numerator)
+    meetings = outlines.join(others, "scope").where(can_link | (F.col("tile") == F.col("other")))
+    large = tiled.join(meetings.select("scope", "tile", "other"), ["scope", "tile"])
+    return sets.where(~is_large).withColumns(in_one_tile).unionByName(large)
+
+
 def _tile_comparison(min_shared: int, min_share: Fraction) -> Callable[[pa.Table], pa.Table]:
     """The work on one tile or two. Its functions are nested so that executors need not have this package."""
 

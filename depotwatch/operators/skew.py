@@ -9,6 +9,7 @@ GROUP_ROWS_SETTING = "spark.depotwatch.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 _MAX_LISTED = 1_000
 _MIN_WRITE_PARTITIONS = 512
+_LANE, _MAX_LANES = "_lane", 1_024
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -57,6 +58,19 @@ def split_by_size(
     return ordinary(rows.where(~is_crowded).repartition(*keys)).unionByName(crowded(rows.where(is_crowded)))
 
 
+def in_lanes(rows: DataFrame, partners: DataFrame, is_crowded: Column | None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt a join: deal the ``rows`` of crowded keys out among lanes, and copy those keys' ``partners`` to every lane.
+
+    Returns both sides and the further columns to join them on, which are none if no key is crowded. Equal rows take
+    different lanes if they come from different partitions.
+    """
+    if is_crowded is None:
+        return rows, partners, []
+    lanes = F.when(is_crowded, min(_shuffle_partitions(rows), _MAX_LANES)).otherwise(1)
+    dealt = rows.withColumn(_LANE, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
+    return dealt, partners.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1))), [_LANE]
+
+
 def balanced_for_writing(rows: DataFrame, column: str) -> DataFrame:
     """Arrange ``rows`` for a table divided by ``column``: a small part gets one file, and a large one many tasks.
 

@@ -10,21 +10,32 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import SECOND, elapsed, micros, utc_date
 from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of, state_of
 from depotwatch.operators.busy_sensors import sized_for_readings
+from depotwatch.operators.interval_join import own_bin, partner_bins
 from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
 from depotwatch.operators.pairing import by_sensor, pair_readings
 from depotwatch.operators.readings import SERIES, complete, located
 from depotwatch.operators.sessions import sessionize
 from depotwatch.operators.skew import split_by_size
 from depotwatch.operators.vicinity import Vicinity
+from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS
 
 
 def find_masked_pairs(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The pairs that lack a value, and whether the other value is high. Complete pairs are never formed."""
-    temperatures, humidities = by_sensor(readings, rules)
-    is_missing, rules = F.col("reading").isNull(), sized_for_readings(readings, rules)
-    pairs = pair_readings(temperatures.where(is_missing), humidities, rules).unionByName(
-        pair_readings(temperatures.where(~is_missing), humidities.where(is_missing), rules)
+    """The pairs that lack a value, and whether the other value is high.
+
+    Only the readings in the time bins around a missing value are paired, and complete pairs are never formed.
+    """
+    is_missing, readings = F.col("reading").isNull(), located(readings).select(*SERIES, "event_time", "reading")
+    around = F.explode(partner_bins("event_time", rules.tolerance)).alias("bin")
+    # Saved so that Spark knows the size, and spares the readings a shuffle whenever few values are missing.
+    bins = materialize(readings.where(is_missing).select("warehouse_id", around).distinct())
+    binned = readings.withColumn("bin", own_bin("event_time", rules.tolerance))
+    near = materialize(binned.join(bins, ["warehouse_id", "bin"], "left_semi").drop("bin"))
+
+    (temperatures, humidities), rules = by_sensor(near, rules), sized_for_readings(near, rules)
+    pairs = pair_readings(temperatures.where(is_missing).hint("merge"), humidities, rules).unionByName(
+        pair_readings(temperatures.where(~is_missing).hint("merge"), humidities.where(is_missing), rules)
     )
     finding = (
         F.when(F.col("temperature") > rules.temperature.threshold, "hidden_heat")

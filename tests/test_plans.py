@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.operators.alerts import threshold_alerts
+from depotwatch.operators.as_of import as_of_join
+from depotwatch.operators.overlap import visits
+from depotwatch.operators.skew import GROUP_ROWS_SETTING
 from depotwatch.plans import backfill, batches, excursions, fleet, messages, pairs, sensor_health, series, sites
 from depotwatch.sources.tables import READINGS
 from tests.support import rows_of
@@ -86,3 +90,30 @@ def test_a_huge_site_whose_warehouses_all_link_gives_no_row_per_link(spark):
     )
     groups = sites.group_by_shared_heat(readings, registry)
     assert rows_of(groups.groupBy("group_id", "group_size", "links").count()) == [("0", size, size - 1, size)]
+
+
+def test_tiles_whose_sizes_or_items_rule_out_a_link_are_not_compared(spark, split_groups):
+    shapes = [range(4), range(100, 104), range(40), range(100, 140), range(100, 150)]
+    rows = [("site", number, 1, list(shapes[number // 3])) for number in range(15)]
+    sets = spark.createDataFrame(rows, "scope STRING, id INT, weight INT, items ARRAY<INT>")
+    meetings = set(rows_of(visits(sets, 3, Fraction(1, 5)), "tile", "other"))
+    assert meetings == {(tile, tile) for tile in range(5)} | {(3, 4), (4, 3)}
+
+
+def test_masked_pairs_join_only_readings_near_a_missing_value(spark, medium_dir, plan):
+    result = pairs.masked_alert_pairs(spark, medium_dir)
+    assert "Broadcast" not in plan(result)
+    assert spark.read.parquet(*result.inputFiles()).count() < READINGS.read(spark, medium_dir).count() / 10
+
+
+def test_the_limit_look_up_spreads_a_busy_sensor_without_help_from_spark(spark):
+    session = spark.newSession()
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "16"}
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    session.conf.set(GROUP_ROWS_SETTING, "100")
+    rows = session.range(8_000).selectExpr("'busy' AS key", "timestamp(id) AS event_time")
+    versions = session.sql("SELECT 'busy' AS key, timestamp(0) AS valid_from, timestamp(NULL) AS valid_until")
+    per_task = as_of_join(rows, versions, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("valid_from"))
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 3
