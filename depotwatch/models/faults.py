@@ -1,6 +1,7 @@
 """Rank sensors for maintenance by how unlike healthy ones they behave.
 
-One pass reduces the readings to a row per sensor and hour. All five symptoms are measured on those rows.
+One pass reduces the readings to a row per sensor and hour of arrival, which no wrong clock can distort. All five
+symptoms are measured on those rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,56 +27,59 @@ _SYMPTOMS = {
 }
 # The distance from a normal distribution's median to its quartiles, in standard deviations.
 _QUARTILE = 0.6745
-# Healthy sensors keep one value, or skip a poll, for fewer hours than these.
-_MIN_FLAT_HOURS, _MIN_OUTAGE_HOURS = 8, 3
-# A day's level and clock error count if it has this many hours, and a site's level if it has this many others.
-_MIN_DAY_HOURS, _MIN_PEERS = 12, 2
+# Healthy sensors keep one value for fewer hours, and skip fewer polls in a row, than these.
+_MIN_FLAT_HOURS, _MIN_MISSED_POLLS = 8, 3
+# With fewer others, a site cannot tell which of its sensors is the odd one.
+_MIN_PEERS = 2
+# The symptoms of a sender heard in this many hours count by half.
+_HOURS_FOR_HALF = 24
 
 
 def measure_symptoms(readings: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per sensor, one figure for each fault; null where there is too little to tell.
+    """Per sensor, ``registered`` or not, one figure for each fault; null where nothing tells.
 
-    A sender that is not ``registered`` counts as a sensor once it has covered a day, which a stray typo never does.
+    ``evidence`` grows from 0 to 1 with the ``hours`` in which it was heard, and is next to none for a stray typo.
     Flat and silent hours are shares of the period in which the table's readings arrived. A sensor that never sent
-    is silent throughout. The clock error is that of its worse days, so that a drift shows in full.
+    is silent throughout. The clock error is that of its worse days, so that a drift shows in full. Days weigh by
+    their hours.
     """
-    arrival = bucket("ingest_time", HOUR)
+    arrival, hours = bucket("ingest_time", HOUR), F.col("hours")
     first, last = readings.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    period, is_covered = last - first + 1, F.col("hours") >= _MIN_DAY_HOURS
-    days = materialize(_sensor_days(_sensor_hours(readings, first, last), first, last))
+    period = last - first + 1
+    days = materialize(_sensor_days(_sensor_hours(readings.dropna(subset="warehouse_id")), first, last))
     own = days.groupBy(*SERIES).agg(
-        F.bool_or(is_covered).alias("is_steady"),
         F.sum("readings").alias("readings"),
+        F.sum(hours).alias("hours"),
         (F.sum("glitches") / F.sum("readings")).alias("glitch_share"),
         (F.sum("flat_hours") / period).alias("flat_share"),
         (F.sum("silent_hours") / period).alias("dropout_share"),
-        (F.percentile(F.when(is_covered, F.col("clock_error")), 0.9) / SECOND).alias("clock_error_seconds"),
+        (F.percentile("clock_error", 0.9, hours) / SECOND).alias("clock_error_seconds"),
     )
-    levels = on_known_sites(days.where(is_covered & F.col("level").isNotNull()), warehouses)
+    levels = on_known_sites(days.dropna(subset="level"), warehouses)
     against_site = (
         with_peer_median(levels, ["site_id", "metric", "day"], "level")
         .where(F.col("peers") >= _MIN_PEERS)
         .groupBy(*SERIES)
-        .agg(F.avg(F.abs(F.col("level") - F.col("peer_median"))).alias("site_gap"))
+        .agg((F.sum(hours * F.abs(F.col("level") - F.col("peer_median"))) / F.sum(hours)).alias("site_gap"))
     )
+    support = F.pow(hours / _HOURS_FOR_HALF, 2)
     return (
         warehouses.select("warehouse_id", F.explode(F.lit(rules.metrics)).alias("metric"))
         .withColumn("registered", F.lit(True))
-        .join(own.dropna(subset="warehouse_id"), SERIES, "full")
-        .where(F.col("registered") | F.col("is_steady"))
-        .drop("is_steady")
+        .join(own, SERIES, "full")
         .join(against_site, SERIES, "left")
-        .fillna({"registered": False, "readings": 0, "flat_share": 0.0, "dropout_share": 1.0})
+        .fillna({"registered": False, "readings": 0, "hours": 0, "flat_share": 0.0, "dropout_share": 1.0})
+        .withColumn("evidence", support / (1 + support))
     )
 
 
-def _sensor_hours(readings: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per sensor and ``hour``, which is null for readings without a time between ``first`` and ``last``.
+def _sensor_hours(readings: DataFrame) -> DataFrame:
+    """One row per sensor and ``hour`` of arrival.
 
     The promptest reading of an hour shows the clock's error best, as the others may have been held up.
     """
-    hour, value = bucket("event_time", HOUR), F.when(is_plausible(), F.col("reading"))
-    return readings.groupBy(*SERIES, F.when(hour.between(first, last), hour).alias("hour")).agg(
+    value = F.when(is_plausible(), F.col("reading"))
+    return readings.groupBy(*SERIES, bucket("ingest_time", HOUR).alias("hour")).agg(
         F.count("*").alias("readings"),
         F.count_if(value.isNull()).alias("glitches"),
         F.avg(value).alias("mean"),
@@ -85,21 +89,27 @@ def _sensor_hours(readings: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _sensor_days(hours: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per sensor and ``day``. An outage is booked on the day that ends it, or else on the sensor's last."""
-    hour, by_hour = F.col("hour"), Window.partitionBy(*SERIES).orderBy("hour")
+    """One row per sensor and ``day``. An outage is booked on the day that ends it, or else on the sensor's last.
+
+    A sensor's ``poll`` is the number of hours that it usually leaves from one sign of life to the next.
+    """
+    hour, poll, sensor = F.col("hour"), F.col("poll"), Window.partitionBy(*SERIES)
+    by_hour = sensor.orderBy("hour")
     before = hour - F.coalesce(F.lag(hour).over(by_hour) + 1, F.lit(first))
     after = F.when(F.lead(hour).over(by_hour).isNull(), last - hour)
-    silent = sum(F.when(gap >= _MIN_OUTAGE_HOURS, gap).otherwise(0) for gap in (before, after))
+    silent = sum(F.when(gap >= _MIN_MISSED_POLLS * poll, gap).otherwise(0) for gap in (before, after))
     repeats = F.coalesce(F.col("only_value") == F.lag("only_value").over(by_hour), F.lit(False))
     return (
-        hours.withColumns({"silent_hours": F.when(hour.isNotNull(), silent), "repeats": repeats})
+        hours.withColumn("interval", hour - F.lag(hour).over(by_hour))
+        .withColumn("poll", F.coalesce(F.median("interval").over(sensor), F.lit(1)))
+        .withColumns({"silent_hours": silent, "repeats": repeats})
         .withColumn("stretch", F.count_if(~F.col("repeats")).over(by_hour))
         .withColumn("is_flat", F.count(hour).over(Window.partitionBy(*SERIES, "stretch")) >= _MIN_FLAT_HOURS)
         .groupBy(*SERIES, floor_div(hour, 24).alias("day"))
         .agg(
             *(F.sum(name).alias(name) for name in ("readings", "glitches", "silent_hours")),
             F.count(hour).alias("hours"),
-            F.count_if("is_flat").alias("flat_hours"),
+            F.sum(F.when(F.col("is_flat"), poll).otherwise(0)).alias("flat_hours"),
             F.median("clock_error").alias("clock_error"),
             (F.rint(2 * F.median("mean")) / 2).alias("level"),
         )
@@ -111,17 +121,20 @@ def rank_faults(symptoms: DataFrame, suspicious: float = 3.0) -> DataFrame:
 
     Each figure is measured in deviations above the median sensor of its metric. The spread comes from the better
     half of the sensors, so the faulty cannot set the standard. The score adds logarithms, so that several faults
-    outweigh one that is merely extreme.
+    outweigh one that is merely extreme. Figures count by their evidence, but a registered sensor's silence in full.
     """
     symptoms = materialize(symptoms)
-    quartiles = symptoms.groupBy("metric").agg(
+    # Each sensor gets up to ten votes on what is normal, so that a crowd of stray typos cannot outvote the fleet.
+    votes = symptoms.withColumn("vote", F.explode(F.sequence(F.lit(0), F.floor(10 * F.col("evidence")))))
+    quartiles = votes.groupBy("metric").agg(
         *(F.percentile_approx(column, [0.25, 0.5]).alias(fault) for fault, (column, _) in _SYMPTOMS.items())
     )
     excesses = {}
     for fault, (column, least_spread) in _SYMPTOMS.items():
         lower, median = F.col(fault)[0], F.col(fault)[1]
         spread = F.greatest((median - lower) / _QUARTILE, F.lit(least_spread))
-        excesses[fault] = F.greatest((F.col(column) - median) / spread, F.lit(0.0))
+        weight = F.when(F.col("registered") & F.lit(fault == "dropouts"), 1.0).otherwise(F.col("evidence"))
+        excesses[fault] = weight * F.greatest((F.col(column) - median) / spread, F.lit(0.0))
 
     worst = F.greatest(*(F.struct(F.col(fault).alias("excess"), F.lit(fault).alias("fault")) for fault in _SYMPTOMS))
     scored = (

@@ -19,12 +19,10 @@ from depotwatch.operators.readings import SERIES, plausible, union_all
 from depotwatch.scratch import Scratch, materialize
 from depotwatch.sources.tables import READINGS
 
-# A day with fewer hours may show nothing but a failure.
-_MIN_DAY_HOURS = 8
 # The quantile that is taken as undisturbed: low enough to pass under most failures, but no single stray hour.
 _CALM = 0.15
-# Fewer sensors cannot tell their common movement from the shift of one.
-_MIN_FLEET = 5
+# Few sensors can hardly tell their common movement from the shift of one. With this many others it counts by half.
+_OTHERS_FOR_HALF = 2
 # The fleet's movement is measured in tenths of a degree or percent.
 _TENTHS = 10
 # The longer view of a step spans this many times its least number of days, on each side.
@@ -32,7 +30,7 @@ _VIEW = 3
 
 
 def daily_levels(readings: DataFrame) -> DataFrame:
-    """Per sensor and well-covered ``day``, its ``median`` and its ``level`` without weather and failures."""
+    """Per sensor and ``day``, its ``hours`` with readings, ``median`` and ``level`` without weather and failures."""
     sensor = Window.partitionBy(*SERIES)
     usual = F.percentile("mean", _CALM).over(Window.partitionBy(*SERIES, F.pmod("hour", F.lit(24))))
     days = materialize(
@@ -43,17 +41,17 @@ def daily_levels(readings: DataFrame) -> DataFrame:
         .withColumn("above", F.col("mean") - usual)
         .groupBy(*SERIES, floor_div(F.col("hour"), 24).alias("day"))
         .agg(F.median("mean").alias("median"), F.percentile("above", _CALM).alias("calm"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= _MIN_DAY_HOURS)
         .withColumn("departure", F.rint(_TENTHS * (F.col("calm") - F.median("calm").over(sensor))).cast("int"))
     )
-    movement = F.when(F.col("size") >= _MIN_FLEET, F.col("median") / _TENTHS).otherwise(0.0)
+    support = F.pow((F.col("size") - 1) / _OTHERS_FOR_HALF, 2)
+    movement = F.col("median") / _TENTHS * support / (1 + support)
     weather = medians(days, ["metric", "day"], "departure").select("metric", "day", movement.alias("weather"))
     own, by_day = F.col("calm") - F.col("weather"), sensor.orderBy("day")
     # The first and last day borrow the two days on their one side.
     before = F.coalesce(F.lag(own).over(by_day), F.lead(own, 2).over(by_day), own)
     after = F.coalesce(F.lead(own).over(by_day), F.lag(own, 2).over(by_day), own)
     level = F.sort_array(F.array(before, own, after))[1]
-    return days.join(weather, ["metric", "day"]).select(*SERIES, "day", "median", level.alias("level"))
+    return days.join(weather, ["metric", "day"]).select(*SERIES, "day", "hours", "median", level.alias("level"))
 
 
 def split_at_shifts(days: DataFrame, min_shift: float = 2.5, min_days: int = 4, min_clarity: float = 2.0) -> DataFrame:
@@ -61,6 +59,7 @@ def split_at_shifts(days: DataFrame, min_shift: float = 2.5, min_days: int = 4,
 
     A step counts if it is at least ``min_shift``, at least ``min_clarity`` times the scatter that remains, and
     has ``min_days`` on both sides. The shift leaves out the weather, and is null for a sensor's first stretch.
+    A day weighs by its hours, since a thin one may show nothing but a failure.
     """
     scratch, settled = Scratch(days.sparkSession), []
     days = days.withColumn("since", F.min("day").over(Window.partitionBy(*SERIES)))
@@ -81,7 +80,7 @@ def split_at_shifts(days: DataFrame, min_shift: float = 2.5, min_days: int = 4,
             F.max("day").alias("until"),
             F.count("*").alias("days"),
             F.median("median").alias("median"),
-            F.avg("level").alias("steady"),
+            (F.sum(F.col("hours") * F.col("level")) / F.sum("hours")).alias("steady"),
         )
         .select(
             *SERIES,
@@ -107,9 +106,14 @@ def _with_best_step(days: DataFrame, min_shift: float, min_days: int, min_clarit
         by_day = stretch.orderBy("day")
         return measure.over(by_day.rowsBetween(-span, -1)), measure.over(by_day.rowsBetween(0, span - 1))
 
-    view = _VIEW * min_days
-    sudden, lasting = (F.abs(sub(*on_both_sides(F.avg("level"), span))) for span in (min_days, view))
-    scatter = F.sqrt(sum(on_both_sides(F.var_pop("level"), view)) / 2)
+    def means(value: Column, span: int) -> list[Column]:
+        totals, hours = (on_both_sides(F.sum(F.col("hours") * factor), span) for factor in (value, 1))
+        return [total / weight for total, weight in zip(totals, hours, strict=True)]
+
+    view, level = _VIEW * min_days, F.col("level")
+    sudden, lasting = (F.abs(sub(*means(level, span))) for span in (min_days, view))
+    variances = sum(means(level * level, view)) - sum(mean * mean for mean in means(level, view))
+    scatter = F.sqrt(F.abs(variances) / 2)
     is_step = (
         (F.least(*on_both_sides(F.count("*"), view)) >= min_days)
         & (F.least(sudden, lasting) >= min_shift)

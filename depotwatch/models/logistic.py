@@ -1,7 +1,10 @@
 """Logistic regression whose result is a column expression."""
 
 from collections.abc import Sequence
+from math import log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,19 +12,52 @@ from pyspark.sql import functions as F
 
 from depotwatch.scratch import cached
 
+_GROUP_STEPS = 200
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Learn the chance of ``outcome`` from ``features``, which must not be null, and return it as a column.
+
+def chance_of(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_log_odds(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+    """Learn the log-odds of ``outcome`` from ``features``, which must not be null, and return them as a column.
 
     Newton's method needs few passes over the examples and converges tightly, so reruns agree. A small penalty on
-    the weights keeps the fit finite on few examples. With only one outcome, or no examples, the chance is constant.
+    the weights keeps the fit finite on few examples. With only one outcome, or no examples, the odds are constant.
     """
     features = [feature.cast("double") for feature in features]
     vector = array_to_vector(F.array(*features))
     with cached(examples.select(vector.alias("features"), outcome.cast("double").alias("label"))) as training:
         size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, size):
-            return F.lit((positives + 1) / (size + 2))
+            return F.lit(log((positives + 1) / (size - positives + 1)))
         model = GeneralizedLinearRegression(family="binomial", regParam=1 / size, tol=1e-5, maxIter=50).fit(training)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return sum(terms, F.lit(model.intercept))
+
+
+def fit_per_group(
+    examples: DataFrame, group: str, log_odds: Column, features: Sequence[Column], outcome: Column
+) -> DataFrame:
+    """For every ``group``, the ``weights`` of the ``features`` whose sum best corrects the shared ``log_odds``.
+
+    A penalty pulls the weights to 0, so a group of few examples departs little. The examples are first counted on a
+    grid of tenths, which suits features on a log scale and bounds what a task gets of even the largest group.
+    """
+
+    def fit(cells: pa.Table) -> pa.Table:
+        values = cells["values"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+        shared, own = values[:, 0], values[:, 1:]
+        sizes, positives = cells["size"].to_numpy(), cells["positives"].to_numpy()
+        weights = np.zeros(own.shape[1])
+        # Steps by a bound on the curvature never overshoot, as those of Newton's method can on a few examples.
+        step = np.linalg.inv(own.T @ (own * sizes[:, None]) / 4 + np.eye(len(weights)))
+        for _ in range(_GROUP_STEPS):
+            expected = sizes * (1 + np.tanh((shared + own @ weights) / 2)) / 2
+            weights += step @ (own.T @ (positives - expected) - weights)
+        return pa.table({group: cells[group][:1], "weights": [weights]})
+
+    values = F.array(*(F.rint(10 * value) / 10 for value in (log_odds, *features))).alias("values")
+    cells = examples.groupBy(group, values).agg(F.count("*").alias("size"), F.sum(outcome).alias("positives"))
+    schema = examples.select(group, F.lit(None).cast("array<double>").alias("weights")).schema
+    return cells.groupBy(group).applyInArrow(fit, schema)

@@ -10,8 +10,9 @@ from depotwatch.functions.clock import HOUR, elapsed
 from depotwatch.functions.status import is_from, is_high_for, reading_of
 from depotwatch.models import DEFAULT_CUTOFF
 from depotwatch.models.cycles import fit_usual_days, hour_number, hour_start, hourly_means, usual_at
-from depotwatch.models.logistic import fit_logistic
+from depotwatch.models.logistic import chance_of, fit_log_odds, fit_per_group
 from depotwatch.operators.readings import plausible
+from depotwatch.operators.skew import find_crowded, in_lanes
 from depotwatch.operators.spans import aggregate_spans
 from depotwatch.plans.goods import stays
 from depotwatch.scratch import Scratch, materialize
@@ -21,8 +22,6 @@ from depotwatch.sources.tables import LOTS, READINGS
 _MAX_DEGREES = 15.0
 # Within this many degrees the daily cycle alone can cross the threshold, so the odds may climb at another rate.
 _CLOSE_DEGREES = 4.0
-# The commonest kinds of goods get weights of their own; any others are scored by the weights that all share.
-_MAX_GOODS_TYPES = 16
 
 
 def warn_of_breaches(
@@ -56,8 +55,8 @@ def warn_of_breaches(
         .select("warehouse_id", hour, "breaches", *features)
     )
     closeness = F.greatest(F.col("mean_margin") + F.col("usual_rise") + _CLOSE_DEGREES, F.lit(0.0))
-    risk = fit_logistic(cases.where(hour + hours_ahead < first), [*map(F.col, features), closeness], F.col("breaches"))
-    return cases.where(hour >= first).select("warehouse_id", hour_start(), risk.alias("risk"))
+    odds = fit_log_odds(cases.where(hour + hours_ahead < first), [*map(F.col, features), closeness], F.col("breaches"))
+    return cases.where(hour >= first).select("warehouse_id", hour_start(), chance_of(odds).alias("risk"))
 
 
 def _degrees(difference: Column) -> Column:
@@ -74,19 +73,21 @@ def breach_early_warning(
 def score_lots(lots: DataFrame, readings: DataFrame, cutoff: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The risk of damage for each lot still stored at ``cutoff`` or later, learnt from those inspected before.
 
-    Each kind of goods has its own base risk and its own sensitivity to heat and to damp.
+    Every kind of goods, however rare, corrects a shared model by its own base risk and sensitivity to heat and damp.
     """
     described = materialize(_with_doses(lots, readings, rules))
     is_past = F.coalesce(F.col("stored_until") < cutoff, F.lit(False))
     inspected = described.where(is_past & F.col("damaged").isin(0, 1))
-    kinds = inspected.dropna(subset="goods_type").groupBy("goods_type").count().orderBy(F.desc("count"), "goods_type")
-
     features = [F.col(name) for name in described.columns if name not in lots.columns]
-    for kind in kinds.take(_MAX_GOODS_TYPES):
-        is_kind = F.col("goods_type").eqNullSafe(kind.goods_type).cast("double")
-        features += [is_kind, is_kind * F.col("heat_dose"), is_kind * F.col("damp_dose")]
-    risk = fit_logistic(inspected, features, F.col("damaged"))
-    return described.where(~is_past).select("lot_id", risk.alias("risk"))
+    shared = fit_log_odds(inspected, features, F.col("damaged"))
+
+    own = [F.lit(1.0), F.col("heat_dose"), F.col("damp_dose"), shared]
+    kinds = materialize(fit_per_group(inspected, "goods_type", shared, own, F.col("damaged")))
+    correction = sum(F.col("weights")[place] * feature for place, feature in enumerate(own))
+    stored = described.where(~is_past)
+    stored, kinds, lane = in_lanes(stored, kinds, find_crowded(stored, ["goods_type"]))
+    risk = chance_of(shared + F.coalesce(correction, F.lit(0.0)))
+    return stored.join(kinds, ["goods_type", *lane], "left").select("lot_id", risk.alias("risk"))
 
 
 def _with_doses(lots: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from depotwatch.functions.moments import exact_slope
 from depotwatch.functions.status import threshold_of
 from depotwatch.operators.medians import middle_values
 from depotwatch.operators.readings import SERIES, located, plausible, points_along, union_all
+from depotwatch.operators.skew import find_crowded, in_lanes
 from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
 from depotwatch.plans.pairs import measure_coverage
 from depotwatch.scratch import materialize
@@ -18,7 +19,7 @@ from depotwatch.sources.tables import READINGS
 from depotwatch.sources.topics import recorded_readings
 
 # A reading that claims to be further than this from its arrival comes from a clock that has lost its time.
-_MAX_CREDIBLE_DELAY = 30 * DAY
+_RESET_CLOCK_ERROR = 365 * DAY
 
 
 def find_stuck_runs(readings: DataFrame, min_points: int = 8, min_length: timedelta = timedelta(hours=8)) -> DataFrame:
@@ -51,20 +52,28 @@ def find_outages(readings: DataFrame, missed_polls: int = 4, min_minutes: int =
     """The pauses of ``min_minutes`` or more that are over ``missed_polls`` times their sensor's ``usual_minutes``.
 
     Pauses are counted between the clock minutes in which a sensor spoke, so a poll that it answers several times
-    counts about once, and its window holds one row per minute however much it sends.
+    counts about once, and its window holds one row per minute however much it sends. Every reading counts, however
+    late. ``clock_reset`` marks a pause in or at whose ends a reading from a reset clock is dated or arrived: the
+    sensor may have been working, and only have lost its time.
     """
     sensor, time, minutes = Window.partitionBy(*SERIES), F.col("event_time"), F.col("minutes")
-    by_minute = sensor.orderBy("minute")
+    by_minute, is_reset = sensor.orderBy("minute"), F.abs(elapsed(time, "ingest_time")) > _RESET_CLOCK_ERROR
+    # A reading from a reset clock also leaves a mark in the minute of its arrival.
+    marks = F.posexplode(F.when(is_reset, F.array(time, "ingest_time")).otherwise(F.array(time)))
+    dated = F.when(F.col("mark") == 0, time)
     return (
         located(readings)
-        .where(F.abs(elapsed(time, "ingest_time")) <= _MAX_CREDIBLE_DELAY)
-        .groupBy(*SERIES, bucket(time, MINUTE).alias("minute"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last_seen"))
+        .select("*", marks.alias("mark", "marked_at"))
+        .groupBy(*SERIES, bucket("marked_at", MINUTE).alias("minute"))
+        .agg(F.min(dated).alias("first"), F.max(dated).alias("last_seen"), F.count_if(is_reset).alias("resets"))
+        .withColumn("resets_so_far", F.sum("resets").over(by_minute))
+        .dropna(subset="first")
         .withColumn("resumed_at", F.lead("first").over(by_minute))
         .withColumn("minutes", F.lead("minute").over(by_minute) - F.col("minute"))
+        .withColumn("clock_reset", F.lead("resets_so_far").over(by_minute) > F.col("resets_so_far") - F.col("resets"))
         .withColumn("usual_minutes", F.median(minutes).over(sensor))
         .where((minutes >= min_minutes) & (minutes > missed_polls * F.col("usual_minutes")))
-        .select(*SERIES, "last_seen", "resumed_at", minutes, "usual_minutes")
+        .select(*SERIES, "last_seen", "resumed_at", minutes, "usual_minutes", "clock_reset")
     )
 
 
@@ -176,7 +185,9 @@ def correct_clocks(readings: DataFrame, min_daily_rows: int = 10) -> DataFrame:
     sensor_day = [*SERIES, "day"]
     # Saved so that Spark knows the size, and spares the readings a shuffle whenever the corrections are few.
     corrections = materialize(_daily_delays(readings, min_daily_rows).select(*sensor_day, "lower"))
-    joined = _with_arrival_day(readings).join(corrections, sensor_day, "left")
+    dated = _with_arrival_day(readings)
+    dated, corrections, lane = in_lanes(dated, corrections, find_crowded(dated, sensor_day))
+    joined = dated.join(corrections, [*sensor_day, *lane], "left")
     return joined.withColumn("event_time", shift("event_time", F.coalesce("lower", F.lit(0)))).select(*readings.columns)
 
 

@@ -114,6 +114,16 @@ def test_lot_risk(spark, medium_dir):
     assert_same_predictions(result, risk.score_lots(unlabelled, READINGS.read(spark, medium_dir), DEFAULT_CUTOFF))
 
 
+def test_the_rarest_of_twenty_kinds_of_goods_gets_a_risk_of_its_own(spark):
+    inspected = [(f"kind {kind}", lot < 3) for kind in range(19) for lot in range(30)] + [("rarest", True)] * 12
+    rows = [(kind, at(days=-30), at(days=-29), int(damaged)) for kind, damaged in inspected]
+    rows += [(kind, at(), at(days=1), None) for kind in ("kind 7", "rarest", "never seen")]
+    lots = frame(spark, "stored_lots", [(number, "G1", *row) for number, row in enumerate(rows)])
+    scored = risk.score_lots(lots, readings_frame(spark, []), DEFAULT_CUTOFF).orderBy("lot_id")
+    common, rarest, unseen = (chance for (chance,) in rows_of(scored, "risk"))
+    assert (common, unseen) == pytest.approx((0.1, 69 / 582), abs=0.01) and rarest > 0.9
+
+
 @pytest.mark.parametrize(
     "job",
     [forecast.temperature_forecast, forecast.humidity_estimate, risk.breach_early_warning, risk.lot_damage_risk],
@@ -186,6 +196,18 @@ def test_level_shifts_are_told_from_weather_and_failures(spark):
     assert dict(rows_of(result.groupBy("warehouse_id").sum("days"))) == dict.fromkeys(disturbances, 36)
 
 
+def test_a_step_in_a_four_hourly_series_is_found_and_one_reading_is_a_segment(spark):
+    hours = range(0, 28 * 24, 4)
+    rows = [("sparse", "temperature", 70 + 10 * (hour >= 14 * 24), at(hours=hour)) for hour in hours]
+    readings = readings_frame(spark, [*rows, ("once", "temperature", 65, at())])
+    segments = level_shifts.split_at_shifts(level_shifts.daily_levels(readings))
+    assert sorted(rows_of(segments, "warehouse_id", "first_date", "days", "level")) == [
+        ("once", at().date(), 1, 65),
+        ("sparse", at().date(), 14, 70),
+        ("sparse", at(days=14).date(), 14, 80),
+    ]
+
+
 def test_planted_faults_top_the_ranking_under_their_own_names(spark):
     draw, planted = random.Random(6), ["glitches", "flat", "dropouts", "clock", "site_disagreement"]
     names, rows = planted + [f"healthy {number}" for number in range(12)], []
@@ -200,14 +222,26 @@ def test_planted_faults_top_the_ranking_under_their_own_names(spark):
     registry = frame(spark, "warehouses", [(name, "site", None) for name in [*names, "dead"]])
     ranking = faults.rank_faults(faults.measure_symptoms(frame(spark, "sensor_readings", rows), registry))
 
-    assert rows_of(ranking, "place") == [(place + 1,) for place in range(2 * (len(names) + 1))]
+    assert rows_of(ranking, "place") == [(place + 1,) for place in range(2 * (len(names) + 1) + 1)]
     found = rows_of(ranking.where("metric = 'temperature'"), "warehouse_id", "main_fault")
     assert dict(found[:6]) == {"dead": "dropouts", **{name: name for name in planted}}
     assert {fault for _, fault in found[6:]} == {None}
 
 
-def test_an_unregistered_sensor_is_examined_but_a_typo_is_not(spark):
-    rows = [(name, "temperature", 70, at(hours=hour)) for name in ("unlisted", None) for hour in range(24)]
-    readings = readings_frame(spark, [*rows, ("typo", "temperature", 70, at())])
-    symptoms = faults.measure_symptoms(readings, frame(spark, "warehouses", []))
-    assert rows_of(symptoms, "warehouse_id", "registered", "flat_share") == [("unlisted", False, 1.0)]
+def test_every_sender_is_ranked_by_its_evidence_and_a_reset_clock_is_no_dropout(spark):
+    draw, rows = random.Random(7), []
+    polls = {"reset": 1, "unlisted reset": 1, "sparse reset": 4, "sparse": 4, "typo": 999} | dict.fromkeys("abcd", 1)
+    for name, poll in polls.items():
+        for hour in range(0, 10 * 24, poll):
+            arrival = at(hours=hour)
+            time = arrival.replace(year=2000) if name.endswith("reset") else arrival
+            rows.append((len(rows), name, "temperature", int(climate(draw, hour)), time, arrival))
+    registry = frame(spark, "warehouses", [(name, None, None) for name in polls.keys() - {"unlisted reset", "typo"}])
+    ranking = faults.rank_faults(faults.measure_symptoms(frame(spark, "sensor_readings", rows), registry))
+    found = {row.warehouse_id: row for row in ranking.where("metric = 'temperature'").collect()}
+
+    assert {name: row.main_fault for name, row in found.items()} == {
+        name: "clock" if name.endswith("reset") else None for name in polls
+    }
+    assert {row.dropout_share for name, row in found.items() if name != "typo"} == {0}
+    assert found["typo"].evidence < 0.01 and found["unlisted reset"].evidence > 0.99
