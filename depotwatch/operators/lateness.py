@@ -24,6 +24,17 @@ def with_lateness(rows: DataFrame, time: str, lateness: timedelta, clock: str =
     return rows.withColumn(clock, after_epoch).withWatermark(clock, f"{micros(lateness)} microseconds")
 
 
+def with_credible_lateness(rows: DataFrame, time: Column, arrival: Column, lateness: timedelta) -> DataFrame:
+    """Like ``with_lateness``, but a row moves the watermark no further than its ``arrival`` would.
+
+    So a clock that runs ahead makes nobody late. Spark knows a watermarked column by its metadata, which is passed on
+    from the capped time that drives the watermark to the true one that it applies to.
+    """
+    driven = with_lateness(rows.withColumn("credible", F.least(time, arrival)), "credible", lateness, "credible")
+    clock = F.greatest(time, instant_at(1)).alias("clock", metadata=driven.schema["credible"].metadata)
+    return driven.select(*rows.columns, clock)
+
+
 def arrival_slot(rules: Rules) -> Column:
     """The batch that a reading falls in if one runs every ``report_interval``, counted from the Unix epoch."""
     return bucket("ingest_time", micros(rules.report_interval)).alias("slot")

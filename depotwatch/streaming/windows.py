@@ -1,4 +1,7 @@
-"""Live summaries over windows of event time. Windows that are still open are part of what the readers give."""
+"""Live summaries over windows of event time. Windows that are still open are part of what the readers give.
+
+Their watermark never passes the broker's clock, so a sensor whose own runs ahead closes nobody's windows.
+"""
 
 from datetime import timedelta
 from fractions import Fraction
@@ -10,10 +13,13 @@ from depotwatch.config import DEFAULT_RULES, Rules
 from depotwatch.functions.clock import DAY, START_OF_TIME, bucket_start, micros, shift
 from depotwatch.functions.integers import buckets_between
 from depotwatch.functions.status import is_from, is_high, reading_of
-from depotwatch.operators.lateness import with_lateness
+from depotwatch.operators.lateness import with_credible_lateness
 from depotwatch.operators.readings import SERIES, complete
 from depotwatch.streaming.run import Reader, StreamRun, run_recorded
 
+# The saved state names its fields after the aggregate functions, so a session may use each of them only once.
+_SESSION_FIELDS = {"min": "started_at", "max": "last_alert_at", "count": "temperature_alerts", "sum": "humidity_alerts"}
+
 
 def _windowed(run: StreamRun, start: str, length: timedelta, slide: timedelta, **measures: Column) -> DataFrame:
     """Per sensor and window, its ``readings``, ``alerts`` and ``measures``. Windows are aligned to the epoch."""
@@ -27,7 +33,7 @@ def _windowed(run: StreamRun, start: str, length: timedelta, slide: timedelta, *
     )
     measures = {"readings": F.count("*"), "alerts": F.count_if(is_high(run.rules)), **measures}
     return (
-        with_lateness(in_windows, start, length + run.rules.lateness)
+        with_credible_lateness(in_windows, F.col(start), F.col("ingest_time"), length + run.rules.lateness)
         .groupBy(*SERIES, start, "clock")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .drop("clock")
@@ -69,15 +75,13 @@ def watch_alert_sessions(run: StreamRun, quiet: timedelta = timedelta(seconds=60
     """Group each warehouse's alerts into incidents, and append an incident once it has been ``quiet``."""
     name, rules = "alert_sessions", run.rules
     # Sessions are cut on the watermarked column itself, so all times are moved past the epoch, keeping distances.
-    moved = shift("event_time", DAY - START_OF_TIME)
-    alerts = complete(run.readings()).where(is_high(rules)).withColumn("moved", moved)
+    time, arrival = (shift(column, DAY - START_OF_TIME) for column in ("event_time", "ingest_time"))
     sessions = (
-        with_lateness(alerts, "moved", rules.lateness)
+        with_credible_lateness(complete(run.readings()).where(is_high(rules)), time, arrival, rules.lateness)
         .groupBy("warehouse_id", F.session_window("clock", f"{micros(quiet)} microseconds"))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("last_alert_at"),
-            # The saved state names its fields after the aggregate functions, so no two may be the same.
             F.count(reading_of(rules.temperature)).alias("temperature_alerts"),
             F.sum(is_from(rules.humidity).cast("int")).alias("humidity_alerts"),
         )
@@ -89,7 +93,10 @@ def watch_alert_sessions(run: StreamRun, quiet: timedelta = timedelta(seconds=60
         state = run.saved_state(name)
         if state is None:
             return closed()
-        return closed().union(state.select("value.*").select("warehouse_id", "min", "max", "count", "sum"))
+        still_open = state.select("value.*").withColumnsRenamed(_SESSION_FIELDS)
+        if not set(sessions.dtypes) <= set(still_open.dtypes):
+            raise RuntimeError(f"this Spark saves open sessions in an unknown form: {state.schema.simpleString()}")
+        return closed().unionByName(still_open.select(*sessions.columns))
 
     return read
 
