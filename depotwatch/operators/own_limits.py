@@ -30,19 +30,24 @@ def limit_periods(changes: DataFrame) -> DataFrame:
     return along_series(changes, SERIES, close, time="valid_from")
 
 
-def above_own_limits(
-    readings: DataFrame, changes: DataFrame, scratch: Scratch, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The readings above the ``applied_limit`` at their event time, with the ``change_id`` that set it.
-
-    Back-dated changes count. Where there is no change, or one that lifts the limit, the threshold applies.
-    """
-    versions = scratch.save(limit_periods(changes).drop("entered_at"))
-    return (
-        as_of_join(readings.where(_exceeds_strictest_limit(versions, rules)), versions, SERIES)
-        .select(*readings.columns, "change_id", F.coalesce("max_allowed", threshold_of(rules)).alias("applied_limit"))
-        .where(F.col("reading") > F.col("applied_limit"))
-    )
+class OwnLimits:
+    """The periods of a feed of limit changes, worked out once and kept in ``scratch``."""
+
+    def __init__(self, changes: DataFrame, scratch: Scratch, rules: Rules = DEFAULT_RULES):
+        self._versions = scratch.save(limit_periods(changes).drop("entered_at"))
+        self._could_alert = _exceeds_strictest_limit(self._versions, rules)
+        self._limit = F.coalesce("max_allowed", threshold_of(rules))
+
+    def exceeded_by(self, readings: DataFrame) -> DataFrame:
+        """The readings above the ``applied_limit`` at their event time, with the ``change_id`` that set it.
+
+        Back-dated changes count. Where there is no change, or one that lifts the limit, the threshold applies.
+        """
+        return (
+            as_of_join(readings.where(self._could_alert), self._versions, SERIES)
+            .select(*readings.columns, "change_id", self._limit.alias("applied_limit"))
+            .where(F.col("reading") > F.col("applied_limit"))
+        )
 
 
 def _exceeds_strictest_limit(versions: DataFrame, rules: Rules) -> Column:

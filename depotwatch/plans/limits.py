@@ -11,15 +11,13 @@ from depotwatch.functions.status import alarm_demand, is_high, threshold_of
 from depotwatch.operators.as_of import as_of_join
 from depotwatch.operators.clipping import sigma_clip
 from depotwatch.operators.medians import percentiles
-from depotwatch.operators.own_limits import above_own_limits, limit_periods
+from depotwatch.operators.own_limits import OwnLimits, limit_periods
 from depotwatch.operators.readings import SERIES, complete, points_along
 from depotwatch.operators.timeline import along_series, last_known
 from depotwatch.scratch import Scratch, fresh_path, materialize
-from depotwatch.sinks.merge_table import MergeTable, shard_of
+from depotwatch.sinks.merge_table import MergeTable
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
 
-_PERIOD_SHARDS = 8
-
 
 def compare_thresholds(readings: DataFrame, spread: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alerts, alerting warehouses and alert share for each threshold within ``spread`` of the present one."""
@@ -103,9 +101,22 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_table(spark: SparkSession, path: str) -> MergeTable:
-    """The stored periods. They keep their change's columns, so merging is to work them out again with the new."""
-    schema = f"{LIMIT_CHANGES.schema}, valid_until TIMESTAMP"
-    return MergeTable(spark, path, schema, shard_of("warehouse_id", _PERIOD_SHARDS), limit_periods)
+    """The stored periods. Of a period's versions the winning change counts, and the earliest end, as none grows."""
+
+    def current(periods: DataFrame) -> DataFrame:
+        winner = F.max(F.struct("entered_at", "change_id", "max_allowed")).alias("winner")
+        merged = periods.groupBy(*SERIES, "valid_from").agg(winner, F.min("valid_until").alias("valid_until"))
+        return merged.select("*", "winner.*")
+
+    return MergeTable(spark, path, f"{LIMIT_CHANGES.schema}, valid_until TIMESTAMP", current)
+
+
+def merge_changes(table: MergeTable, changes: DataFrame) -> None:
+    """Merge a load of changes into a ``period_table``, writing only the periods that it opens, ends or corrects."""
+    with Scratch(changes.sparkSession) as scratch:
+        known = scratch.save(table.stored().join(changes, SERIES, "left_semi"))
+        periods = limit_periods(known.drop("valid_until").unionByName(changes))
+        table.merge(periods.select(*known.columns).subtract(known))
 
 
 def limit_periods_merge(
@@ -118,14 +129,14 @@ def limit_periods_merge(
     changes, is_first = LIMIT_CHANGES.read(spark, data_dir), F.col("entered_at") < second_load_from
     table = period_table(spark, f"{out_dir or fresh_path(spark)}/limit_periods")
     for load in (changes.where(is_first), changes.where(~is_first)):
-        table.merge(load)
+        merge_changes(table, load)
     return table.read().select(*SERIES, "valid_from", "valid_until", "max_allowed", "change_id")
 
 
 def custom_limit_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raise alerts against the limit that each warehouse had when the reading was taken."""
     readings = READINGS.read(spark, data_dir).drop("ingest_time")
-    return above_own_limits(readings, LIMIT_CHANGES.read(spark, data_dir), Scratch(spark), rules)
+    return OwnLimits(LIMIT_CHANGES.read(spark, data_dir), Scratch(spark), rules).exceeded_by(readings)
 
 
 def weigh_limits(readings: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,23 +1,21 @@
 """Upkeep of the reading history and its hourly summary."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import DAY, HOUR, START_OF_TIME, bucket, instant_at, truncate, utc_date, utc_week
+from depotwatch.functions.clock import END_OF_TIME, HOUR, instant_at, truncate, utc_date, utc_week
 from depotwatch.functions.status import is_high
-from depotwatch.operators.readings import SERIES, complete
-from depotwatch.scratch import fresh_path
+from depotwatch.operators.readings import SERIES
+from depotwatch.scratch import Scratch, fresh_path
 from depotwatch.sinks.day_table import replace_all
 from depotwatch.sinks.merge_table import MergeTable
 from depotwatch.sources.tables import READINGS
 
 _HOUR_KEY = [*SERIES, "hour_start"]
 _HOURLY_SCHEMA = (
-    "warehouse_id STRING, metric STRING, hour_start TIMESTAMP, "
-    "readings BIGINT, alerts BIGINT, lowest INT, highest INT, total BIGINT"
+    "week DATE, warehouse_id STRING, metric STRING, hour_start TIMESTAMP, "
+    "rows BIGINT, readings BIGINT, alerts BIGINT, lowest INT, highest INT, total BIGINT"
 )
 
 
@@ -43,40 +41,63 @@ def history_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_all(kept, f"{out_dir or fresh_path(spark)}/compacted_readings").drop("event_date")
 
 
-def as_hourly_rows(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What each reading of a load adds to its hour. Reloaded rows are identical, so they share a load."""
-    reading, hour_start = F.col("reading"), truncate("event_time", HOUR).alias("hour_start")
-    distinct = complete(readings).select("reading_id", *SERIES, hour_start, reading).distinct()
-    return distinct.select(
-        *_HOUR_KEY,
-        F.lit(1).alias("readings"),
-        is_high(rules).cast("int").alias("alerts"),
-        *(reading.alias(name) for name in ("lowest", "highest", "total")),
+def weekly_shares(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each ``week`` of arrivals adds to each sensor's hour. Reloaded rows are identical, so they share a week.
+
+    ``rows`` counts every row, so incomplete readings are kept too, under a null ``hour_start``.
+    """
+    reading, week = F.col("reading"), utc_week("ingest_time").alias("week")
+    hour_start = F.when(F.col("warehouse_id").isNotNull() & reading.isNotNull(), truncate("event_time", HOUR))
+    distinct = readings.groupBy(week, *SERIES, hour_start.alias("hour_start"), "reading_id", reading).count()
+    return distinct.groupBy("week", *_HOUR_KEY).agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("readings"),
+        F.count_if(is_high(rules)).alias("alerts"),
+        F.min(reading).alias("lowest"),
+        F.max(reading).alias("highest"),
+        F.sum(reading).alias("total"),
     )
 
 
 def hourly_table(spark: SparkSession, path: str) -> MergeTable:
-    """The hourly summary. It is divided by day, so a load rewrites only the days that its readings fall on."""
-    sums = [F.sum(name).alias(name) for name in ("readings", "alerts", "total")]
-    merged = *sums, F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    day = bucket("hour_start", DAY)
-    return MergeTable(spark, path, _HOURLY_SCHEMA, day, lambda rows: rows.groupBy(*_HOUR_KEY).agg(*merged))
+    """The stored ``weekly_shares``. A week that is loaded again, as it was or with more rows, replaces its shares."""
+
+    def fullest(shares: DataFrame) -> DataFrame:
+        share = F.max(F.struct("rows", "readings", "alerts", "lowest", "highest", "total")).alias("share")
+        return shares.groupBy(*_HOUR_KEY, "week").agg(share).select("*", "share.*")
+
+    return MergeTable(spark, path, _HOURLY_SCHEMA, fullest)
 
 
 def hourly_rollup_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge the arrivals that the table ``hourly_summary`` lacks, a week at a time, and return the table.
+    """Merge the arrivals that the table ``hourly_summary`` lacks, a week at a time, and return its hours.
 
-    Each load is named after its last arrival, so a later run goes on from there. Late readings update their own
-    hour, however old it is.
+    One scan summarises all weeks that are due. A later run first counts each week's arrivals, and merges only the weeks
+    that have grown. Late readings update their own hour, however old it is.
     """
-    readings, arrival = READINGS.read(spark, data_dir), F.col("ingest_time")
+    readings, week = READINGS.read(spark, data_dir), utc_week("ingest_time")
     table = hourly_table(spark, f"{out_dir or fresh_path(spark)}/hourly_summary")
-    merged_until = max(map(int, table.loads), default=START_OF_TIME - 1)
-    weeks = readings.where(arrival > instant_at(merged_until)).groupBy(utc_week(arrival))
-    ends = sorted(end for _, end in weeks.agg(F.unix_micros(F.max(arrival))).collect())
-    for start, end in pairwise([merged_until, *ends]):
-        load = readings.where((arrival > instant_at(start)) & (arrival <= instant_at(end)))
-        table.merge(as_hourly_rows(load, rules), str(end))
-    return table.read().withColumn("mean_reading", F.col("total") / F.col("readings")).drop("total")
+    if table.last_load >= 0:
+        merged = dict(table.read().groupBy("week").sum("rows").collect())
+        arrived = readings.groupBy(week).agg(F.count("*"), F.unix_micros(F.min("ingest_time"))).collect()
+        due = {monday: first for monday, rows, first in arrived if rows > merged.get(monday, 0)}
+        # The first condition adds nothing, but lets the scan skip files.
+        since = instant_at(min(due.values(), default=END_OF_TIME))
+        readings = readings.where((F.col("ingest_time") >= since) & week.isin(list(due)))
+    with Scratch(spark) as scratch:
+        shares = scratch.save(weekly_shares(readings, rules), by="week")
+        for (monday,) in sorted(shares.select("week").distinct().collect()):
+            table.merge(shares.where(F.col("week") == monday))
+    return (
+        table.read()
+        .dropna(subset="hour_start")
+        .groupBy(*_HOUR_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("readings", "alerts")),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            (F.sum("total") / F.sum("readings")).alias("mean_reading"),
+        )
+    )

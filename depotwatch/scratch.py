@@ -60,10 +60,13 @@ class Scratch:
         self._folder = OwnFolder(spark, fresh_path(spark, "scratch"))
         self._numbers = itertools.count()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them without lineage and with a size that the planner knows."""
+    def save(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them without lineage and with a size that the planner knows.
+
+        With ``by``, each value of that column gets files of its own, and the column comes last.
+        """
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

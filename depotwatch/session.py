@@ -36,6 +36,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """Into how many partitions streams divide their state. Unless it is set, a local session has one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session leaves unset, for the length of the block."""

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotwatch import files
 
@@ -31,6 +32,11 @@ class Table:
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return stream_parquet(spark, self.path(data_dir), self.schema)
 
+    def version(self, spark: SparkSession, data_dir: str) -> int:
+        """A number that changes whenever the table's files do. They are listed but not opened."""
+        listing = spark.read.format("binaryFile").load(self.path(data_dir))
+        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
 
 READINGS = Table(
     "sensor_readings",

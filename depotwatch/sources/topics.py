@@ -1,6 +1,7 @@
 """Message topics. Kafka and Parquet folders yield the same rows, so no job knows which one it reads."""
 
 import json
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,19 +12,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from depotwatch import files
 from depotwatch.config import DEFAULT_RULES, Rules
+from depotwatch.functions.clock import MILLISECOND, MINUTE, SECOND, instant_at
 from depotwatch.operators.codec import decode_all
 from depotwatch.operators.readings import union_all
 from depotwatch.sources.tables import stream_parquet
 
 MESSAGE_SCHEMA = "msg_partition BIGINT, msg_offset BIGINT, msg_timestamp TIMESTAMP, msg_key BINARY, msg_value BINARY"
 
+_RECENT = 10 * MINUTE
+# The source options by which Spark cuts the messages present into several batches.
+_PACING_OPTIONS = {"maxoffsetspertrigger", "maxfilespertrigger", "maxbytespertrigger"}
+
 
 class Topic(Protocol):
     """A log of messages. It is read as ``MESSAGE_SCHEMA`` and written from ``msg_key`` and ``msg_value``."""
 
+    read_options: Mapping[str, str]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages present now."""
 
+    def read_recent(self, spark: SparkSession) -> DataFrame:
+        """The last few minutes of the messages present."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the first on."""
 
@@ -37,6 +48,11 @@ class Topic(Protocol):
         """A writer, not yet started, that appends a stream of messages."""
 
 
+def is_paced(topic: Topic) -> bool:
+    """Whether a stream takes the topic's backlog in several batches."""
+    return any(option.lower() in _PACING_OPTIONS for option in topic.read_options)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package.
@@ -56,12 +72,21 @@ class KafkaTopic:
         position = {"subscribe": self.name, "startingOffsets": start, "failOnDataLoss": "false"}
         return {**self._connection(), **position, **self.read_options}
 
+    def recent_options(self, unix_seconds: float) -> dict[str, str]:
+        """A start by time takes precedence over one by offset. A partition without newer messages gives none."""
+        since = str(int(unix_seconds * SECOND - _RECENT) // MILLISECOND)
+        by_time = {"startingTimestamp": since, "startingOffsetsByTimestampStrategy": "latest"}
+        return {**self.source_options("earliest"), **by_time}
+
     def sink_options(self) -> dict[str, str]:
         return {**self._connection(), "topic": self.name}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.source_options("earliest")).load())
 
+    def read_recent(self, spark: SparkSession) -> DataFrame:
+        return from_kafka(spark.read.format("kafka").options(**self.recent_options(time.time())).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.source_options("earliest")).load())
 
@@ -103,6 +128,11 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return _numbered(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
+    def read_recent(self, spark: SparkSession) -> DataFrame:
+        messages = self.read(spark)
+        (newest,) = messages.agg(F.unix_micros(F.max("msg_timestamp"))).first()
+        return messages.where(F.col("msg_timestamp") > instant_at((newest or 0) - _RECENT))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """Files that have expired before they are read are passed over, like lost offsets on Kafka."""
         options = {"ignoreMissingFiles": "true", **self.read_options}

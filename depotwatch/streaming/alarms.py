@@ -13,37 +13,27 @@ from depotwatch.operators.readings import SERIES, complete, located, plausible,
 from depotwatch.operators.sessions import pauses
 from depotwatch.operators.throttle import throttle
 from depotwatch.operators.timeline import Timeline, along_series, previous
-from depotwatch.streaming.carry_over import OrderedJob, Step
+from depotwatch.streaming.carry_over import SensorJob, Step
 from depotwatch.streaming.run import Reader, StreamRun, run_recorded
 
-_POINT = [*SERIES, "event_time", "reading"]
 
-
-def _is_unsettled(step: Step) -> Column:
-    return F.col("event_time") > step.horizon
-
-
-def _unsettled_time(step: Step) -> Column:
-    """A grouping key that keeps the instants past the horizon apart and merges all earlier ones."""
-    return F.when(_is_unsettled(step), F.col("event_time")).alias("unsettled_time")
-
-
-def _from_last_settled(series: DataFrame, step: Step) -> DataFrame:
-    """Of each sensor's points, the last settled one and all after it."""
-    return series.groupBy(*SERIES, _unsettled_time(step)).agg(
+def _from_last_settled(series: DataFrame, step: Step, *kinds: Column) -> DataFrame:
+    """Of each sensor's points, those past the horizon and the last one up to it, or the last of each of ``kinds``."""
+    unsettled_time = F.when(F.col("event_time") > step.after.horizon(step.rules), F.col("event_time"))
+    return series.groupBy(*SERIES, unsettled_time, *kinds).agg(
         F.max("event_time").alias("event_time"), F.max_by("reading", "event_time").alias("reading")
     )
 
 
 @dataclass(frozen=True)
-class _Hysteresis(OrderedJob):
+class _Hysteresis(SensorJob):
     margin: int
 
     name = "alarms"
     findings_schema = "warehouse_id STRING, metric STRING, event_time TIMESTAMP, reading INT, transition STRING"
 
     def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return complete(readings).select(*_POINT)
+        return complete(readings)
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         """A point outside the margin sets the alarm whatever its state, so only the previous such point matters."""
@@ -53,21 +43,18 @@ class _Hysteresis(OrderedJob):
             return timeline.scan(demands.dropna(subset="is_on"), was_on=previous("is_on"))
 
         return (
-            along_series(rows, SERIES, look_back)
+            along_series(rows, self.keys, look_back)
             .where(F.col("is_on") != F.coalesce("was_on", F.lit(False)))
-            .where(F.col("event_time") > step.old_horizon)
             .withColumn("transition", F.when(F.col("is_on"), "raised").otherwise("cleared"))
-            .withColumn("final", ~_is_unsettled(step))
         )
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
-        """The unsettled points, and the last settled one that set the alarm."""
-        is_decisive = alarm_demand(step.rules, self.margin).isNotNull()
-        return _from_last_settled(points(rows).where(_is_unsettled(step) | is_decisive), step)
+        """The unsettled points, and the last settled ones within and outside the margin."""
+        return _from_last_settled(points(rows), step, alarm_demand(step.rules, self.margin).isNull())
 
 
 @dataclass(frozen=True)
-class _Rise(OrderedJob):
+class _Rise(SensorJob):
     min_rise: int
     within: int
 
@@ -75,17 +62,16 @@ class _Rise(OrderedJob):
     findings_schema = "warehouse_id STRING, metric STRING, event_time TIMESTAMP, reading INT, rise INT, since TIMESTAMP"
 
     def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return plausible(readings).select(*_POINT)
+        return plausible(readings)
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
         def look_back(part: DataFrame, timeline: Timeline) -> DataFrame:
             return timeline.scan(points_along(timeline, part), before=previous("reading"), since=previous("event_time"))
 
         return (
-            along_series(rows, SERIES, look_back)
-            .withColumns({"rise": F.col("reading") - F.col("before"), "final": ~_is_unsettled(step)})
+            along_series(rows, self.keys, look_back)
+            .withColumn("rise", F.col("reading") - F.col("before"))
             .where((F.col("rise") >= self.min_rise) & (elapsed("since", "event_time") <= self.within))
-            .where(F.col("event_time") > step.old_horizon)
         )
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
@@ -93,47 +79,47 @@ class _Rise(OrderedJob):
 
 
 @dataclass(frozen=True)
-class _Cooldown(OrderedJob):
+class _Cooldown(SensorJob):
     wait: int
 
     name = "notifications"
     findings_schema = "warehouse_id STRING, metric STRING, notified_at TIMESTAMP, reading INT, suppressed BIGINT"
 
     def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return complete(readings).where(is_high(rules)).select(*_POINT)
+        return complete(readings).where(is_high(rules))
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
-        notifications = throttle(points(rows), SERIES, self.wait, step.scratch)
-        is_over = elapsed("event_time", step.horizon) >= self.wait
-        return notifications.withColumn("final", is_over).withColumnRenamed("event_time", "notified_at")
+        highest = rows.groupBy(*self.keys, "event_time").agg(F.max("reading").alias("reading"))
+        return throttle(highest, self.keys, self.wait, step.scratch).withColumnRenamed("event_time", "notified_at")
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
-        """The points from each sensor's first unfinished waiting period on."""
-        unfinished = findings.where(~F.col("final")).groupBy(*SERIES).agg(F.min("notified_at").alias("since"))
-        recent = rows.where(elapsed("event_time", step.horizon) < self.wait)
-        return points(recent).join(unfinished, SERIES).where(F.col("event_time") >= F.col("since"))
+        """The points from each sensor's last settled notification on."""
+        settled = findings.where(F.col("notified_at") <= step.after.horizon(step.rules))
+        last = settled.groupBy(*SERIES).agg(F.max("notified_at").alias("since"))
+        return points(rows).join(last, SERIES, "left").where("since IS NULL OR event_time >= since")
 
 
 @dataclass(frozen=True)
-class _Silence(OrderedJob):
+class _Silence(SensorJob):
     patience: int
 
     name = "silences"
     findings_schema = "warehouse_id STRING, metric STRING, last_seen TIMESTAMP, resumed_at TIMESTAMP"
 
     def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return located(readings).select(*SERIES, "event_time")
+        return located(readings)
+
+    def is_due(self, step: Step) -> Column:
+        before, after = (elapsed("event_time", progress.now()) for progress in (step.before, step.after))
+        return (before <= self.patience) & (after > self.patience)
 
     def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
-        return (
-            pauses(rows, SERIES, self.patience)
-            .where(elapsed("last_seen", F.coalesce("resumed_at", step.now)) > self.patience)
-            .withColumn("final", F.coalesce(F.col("resumed_at") <= step.horizon, F.lit(False)))
-        )
+        now = F.when(F.col("change") == 1, step.after.now()).otherwise(step.before.now())
+        length = elapsed("last_seen", F.coalesce("resumed_at", now))
+        return pauses(rows, self.keys, self.patience).where(length > self.patience)
 
     def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
-        """The unsettled signs of life, and the last settled one."""
-        return rows.groupBy(*SERIES, _unsettled_time(step)).agg(F.max("event_time").alias("event_time"))
+        return _from_last_settled(rows, step)
 
 
 def watch_alarms(run: StreamRun, margin: int = 3) -> Reader:

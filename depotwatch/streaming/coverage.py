@@ -4,54 +4,53 @@ Spark's outer stream join would hide a lonely reading until the watermark has pa
 the other topic is silent, and it cannot spread a busy sensor over lanes. So this job carries its readings over.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.functions.clock import micros, shift
-from depotwatch.functions.status import state_of
+from depotwatch.functions.status import is_from, state_of
 from depotwatch.operators.pair_counts import unpaired_readings
 from depotwatch.operators.pairing import on_own_side
-from depotwatch.streaming.carry_over import OrderedJob, Progress, Step
-from depotwatch.streaming.pairs import as_new, new_pairs, still_waiting
+from depotwatch.sinks.batch_log import BatchLog
+from depotwatch.streaming.carry_over import Progress, Step, progress_after
+from depotwatch.streaming.pairs import new_pairs, past_watermark, start_bulk_pairing
 from depotwatch.streaming.run import Reader, StreamRun, run_recorded
 
+_SCHEMA = (
+    "warehouse_id STRING, temperature INT, temperature_time TIMESTAMP, humidity INT, humidity_time TIMESTAMP, "
+    "state STRING"
+)
 
-class _OuterStatus(OrderedJob):
-    name = "outer_status"
-    findings_schema = (
-        "warehouse_id STRING, temperature INT, temperature_time TIMESTAMP, "
-        "humidity INT, humidity_time TIMESTAMP, state STRING"
-    )
 
-    def horizon(self, progress: Progress, rules: Rules) -> Column:
-        """As in the status report, the slower topic decides what is late."""
-        return progress.watermark(rules)
+def watch_outer_status(run: StreamRun) -> Reader:
+    """Log every pair at once, and every reading without one when no partner can arrive any more.
 
-    def select(self, readings: DataFrame, rules: Rules) -> DataFrame:
-        return as_new(readings, rules)
+    The reader also gives the readings that have no partner yet.
+    """
+    name, rules, schema = "outer_status", run.rules, StructType.fromDDL(_SCHEMA)
+    log = BatchLog(run.spark, run.path(name), schema)
 
-    def evaluate(self, rows: DataFrame, step: Step) -> DataFrame:
-        rules = step.rules
-        pairs = new_pairs(rows, rules).withColumn("final", F.lit(True))
-        last_chance = shift("event_time", micros(rules.tolerance))
-        lonely = unpaired_readings(rows, rules).where(last_chance > step.old_horizon)
-        lonely = on_own_side(lonely, rules).withColumn("final", last_chance <= step.horizon)
-        state = (
-            F.when(F.col("humidity_time").isNull(), "no_humidity")
-            .when(F.col("temperature_time").isNull(), "no_temperature")
-            .otherwise(state_of(rules))
-        )
-        return pairs.unionByName(lonely, allowMissingColumns=True).withColumn("state", state)
+    def write(new: DataFrame, step: Step) -> None:
+        passed = new.unionByName(step.carried()).where(~past_watermark(step.after, rules, tolerances=1))
+        given_up = _unpaired_since(passed, step.before, rules).where(~past_watermark(step.after, rules, tolerances=-1))
+        pairs = new_pairs(new, step).withColumn("state", state_of(rules))
+        log.write(pairs.unionByName(given_up, allowMissingColumns=True), step.batch_id)
 
-    def carry(self, rows: DataFrame, findings: DataFrame, step: Step) -> DataFrame:
-        """The readings that can still get a partner, and the partners that these already have."""
-        return still_waiting(rows, step, 2 * micros(step.rules.tolerance))
+    def read() -> DataFrame:
+        last = waiting.last_load
+        hopeful = _unpaired_since(waiting.stored(last), progress_after(waiting, last), rules)
+        return log.read().where(F.col("batch_id") <= last).drop("batch_id").unionByName(hopeful.select(*schema.names))
 
+    waiting = start_bulk_pairing(run, name, write)
+    return read
 
-def watch_outer_status(run: StreamRun) -> Reader:
-    """Log every pair at once, and every reading without one as final when no partner can arrive any more."""
-    return _OuterStatus().watch(run)
+
+def _unpaired_since(readings: DataFrame, progress: Progress, rules: Rules) -> DataFrame:
+    """The readings without a partner that could still have got one at ``progress``."""
+    lonely = unpaired_readings(readings.where(past_watermark(progress, rules, tolerances=-2)), rules)
+    state = F.when(is_from(rules.temperature), "no_humidity").otherwise("no_temperature")
+    return on_own_side(lonely.where(past_watermark(progress, rules, tolerances=-1)), rules).withColumn("state", state)
 
 
 def outer_status_stream(

@@ -1,12 +1,13 @@
 """Live alerts against each warehouse's own limits, which can change while the job runs."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depotwatch.config import DEFAULT_RULES, Rules
-from depotwatch.operators.own_limits import above_own_limits
+from depotwatch.operators.own_limits import OwnLimits
 from depotwatch.scratch import Scratch, cached
 from depotwatch.sinks.batch_log import BatchLog
 from depotwatch.sources.tables import LIMIT_CHANGES
@@ -21,14 +22,21 @@ _SCHEMA = (
 def watch_own_limits(run: StreamRun, data_dir: str) -> Reader:
     """Log the readings above the limit that their warehouse had at their event time.
 
-    Every batch reads the limit changes in ``data_dir`` anew, so a new limit applies without a restart.
+    Every batch checks the files of the limit changes in ``data_dir`` and, if they have changed, works the limits out
+    anew. So a new limit applies without a restart.
     """
     name = "own_limit_alerts"
     log = BatchLog(run.spark, run.path(name), StructType.fromDDL(_SCHEMA))
+    limits, known_version, saved = None, None, ExitStack()
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), Scratch(run.spark) as scratch:
-            log.write(above_own_limits(batch, LIMIT_CHANGES.read(run.spark, data_dir), scratch, run.rules), batch_id)
+        nonlocal limits, known_version
+        if (version := LIMIT_CHANGES.version(run.spark, data_dir)) != known_version:
+            saved.close()
+            scratch = saved.enter_context(Scratch(run.spark))
+            limits, known_version = OwnLimits(LIMIT_CHANGES.read(run.spark, data_dir), scratch, run.rules), version
+        with cached(batch):
+            log.write(limits.exceeded_by(batch), batch_id)
 
     run.each_batch(name, run.readings(), alert)
     return lambda: log.read().drop("batch_id")

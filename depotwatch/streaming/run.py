@@ -13,9 +13,9 @@ from depotwatch.config import DEFAULT_RULES, Rules, Sensor
 from depotwatch.functions.clock import micros
 from depotwatch.operators.codec import decode, decode_all
 from depotwatch.scratch import fresh_path
-from depotwatch.session import default_settings, is_local
+from depotwatch.session import default_settings, is_local, stream_partitions
 from depotwatch.sinks.batch_log import BatchLog
-from depotwatch.sources.topics import Topic, recorded_topics
+from depotwatch.sources.topics import Topic, is_paced, recorded_topics, with_metric
 
 Reader = Callable[[], DataFrame]
 Watch = Callable[["StreamRun"], Reader]
@@ -40,6 +40,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_ENGINE}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 _POLL_SECONDS = 0.1
+_INBOX = "inbox"
 
 
 class StreamRun:
@@ -47,8 +48,8 @@ class StreamRun:
 
     Progress is kept in ``out_dir`` too, so a new run on the same folder resumes where the last one stopped. A
     ``live`` run goes on at the pace set in ``rules``; any other handles the messages present and ends. As a
-    context manager the run stops its queries at the end of the block. ``backlog`` names the topics whose present
-    messages a first start will read, for jobs that size themselves by them.
+    context manager the run stops its queries at the end of the block. Jobs size themselves by the messages present
+    in ``topics``, which a first start reads too unless it is ``from_end``.
     """
 
     def __init__(
@@ -58,11 +59,13 @@ class StreamRun:
         out_dir: str,
         rules: Rules = DEFAULT_RULES,
         live: bool = False,
-        backlog: Mapping[str, Topic] | None = None,
+        topics: Mapping[str, Topic] | None = None,
+        from_end: bool = False,
     ):
         self.spark, self.messages, self.out_dir, self.rules, self.live = spark, messages, out_dir, rules, live
-        self.backlog = backlog
+        self.topics, self.from_end = topics, from_end
         self.queries: dict[str, StreamingQuery] = {}
+        self._fill_inbox: DataStreamWriter | None = None
 
     @classmethod
     def subscribe(
@@ -74,12 +77,32 @@ class StreamRun:
         live: bool = False,
         from_end: bool = False,
     ) -> "StreamRun":
-        """A run on ``topics``, given by metric. With ``from_end`` a first start skips the messages present."""
+        """A run on ``topics``, given by metric. With ``from_end`` a first start skips the messages present.
+
+        Topics with an option that paces them are copied to an inbox in ``out_dir``, in batches of that size, and jobs
+        read the inbox. They start once it holds all messages present, so pacing makes none of these late.
+        """
         messages = {}
         for metric, topic in topics.items():
             bookmark = f"{out_dir}/progress/{metric}.json"
             messages[metric] = topic.stream_from_end(spark, bookmark) if from_end else topic.stream(spark)
-        return cls(spark, messages, out_dir, rules, live, backlog=None if from_end else topics)
+        run = cls(spark, messages, out_dir, rules, live, topics, from_end)
+        if any(map(is_paced, topics.values())) or run._has_started(_INBOX):
+            run._read_through_inbox()
+        return run
+
+    def _read_through_inbox(self) -> None:
+        started = set(filter(self._has_started, files.names_in(self.spark, f"{self.out_dir}/progress")))
+        if started and _INBOX not in started:
+            raise ValueError(f"the job in {self.out_dir} was first started without pacing, and must go on that way")
+        arriving, path = with_metric(self.messages), self.path(_INBOX)
+        self._fill_inbox = arriving.writeStream.format("parquet").option("path", path)
+        files.make_folder(self.spark, path)
+        inbox = self.spark.readStream.schema(arriving.schema).option("ignoreMissingFiles", "true").parquet(path)
+        self.messages = {metric: inbox.where(inbox["metric"] == metric).drop("metric") for metric in self.messages}
+
+    def _has_started(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.checkpoint(name)}/offsets")
 
     def readings(self, keep: Sequence[str] = ()) -> DataFrame:
         return decode_all(self.messages, self.rules, keep)
@@ -95,8 +118,17 @@ class StreamRun:
 
     def start(self, name: str, writer: DataStreamWriter, interval: timedelta | None = None) -> None:
         """Start the query ``name``. If the run is live it fires every ``interval``, by default the report's."""
+        if self._fill_inbox is not None:
+            fill, self._fill_inbox = self._fill_inbox, None
+            self._launch(_INBOX, fill, live=False)
+            self.queries[_INBOX].awaitTermination()
+            if self.live:
+                self._launch(_INBOX, fill, live=True)
+        self._launch(name, writer, self.live, interval)
+
+    def _launch(self, name: str, writer: DataStreamWriter, live: bool, interval: timedelta | None = None) -> None:
         pace = micros(self.rules.report_interval if interval is None else interval)
-        trigger = {"processingTime": f"{pace} microseconds"} if self.live else {"availableNow": True}
+        trigger = {"processingTime": f"{pace} microseconds"} if live else {"availableNow": True}
         with default_settings(self.spark, _stream_defaults(self.spark)):
             self.queries[name] = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
 
@@ -164,7 +196,7 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
         defaults |= _ROCKSDB_DEFAULTS
     if is_local(spark):
-        defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults |= {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(stream_partitions(spark))}
     return defaults
 
 

@@ -52,14 +52,20 @@ def either_grouping(request):
         request.getfixturevalue("split_groups")
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

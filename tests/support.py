@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from depotwatch.config import DEFAULT_RULES, HUMIDITY, TEMPERATURE
 from depotwatch.definitions import sql_definition
-from depotwatch.sources.topics import recorded_topics
+from depotwatch.sources.topics import FolderTopic, recorded_topics
 from depotwatch.streaming.run import StreamRun
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -94,6 +94,13 @@ def text_in(folder):
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
 
 
+def rows_written_by(action, folder):
+    """How many rows ``action`` writes to Parquet files under ``folder``."""
+    before = set(Path(folder).rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(Path(folder).rglob("*.parquet")) - before)
+
+
 def query(data_dir, sql, **results):
     """Run DuckDB SQL over the tables in ``data_dir`` and the given Spark results."""
     with duckdb.connect() as connection:
@@ -130,10 +137,11 @@ def assert_matches_definition(job, result, data_dir):
 class Feed:
     """Two topics in folders that a test sends messages to. Its ``data_dir`` is a recording of all sent so far."""
 
-    def __init__(self, spark, folder, rules=DEFAULT_RULES):
+    def __init__(self, spark, folder, rules=DEFAULT_RULES, **read_options):
         self.spark, self.data_dir, self.out_dir = spark, f"{folder}/topics", f"{folder}/out"
-        self.topics, self.rules = recorded_topics(self.data_dir), rules
-        self._sent = 0
+        recordings = recorded_topics(self.data_dir).items()
+        self.topics = {metric: FolderTopic(topic.path, read_options) for metric, topic in recordings}
+        self.rules, self._sent = rules, 0
         for topic in self.topics.values():
             Path(topic.path).mkdir(parents=True)
 

@@ -3,15 +3,19 @@
 import random
 from datetime import timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from depotwatch.config import TEMPERATURE, Rules
 from depotwatch.sources.tables import READINGS, WAREHOUSES
-from depotwatch.streaming import alarms, coverage, ingest, overview, own_limits, windows
-from tests.support import Feed, assert_matches_definition, at, history, rows_of, write_table
+from depotwatch.sources.topics import recorded_topics
+from depotwatch.streaming import alarms, coverage, ingest, monitor, overview, own_limits, windows
+from tests.support import Feed, assert_matches_definition, at, history, rows_of, rows_written_by, write_table
 
+DAY = 86_400
 JOBS = {
+    monitor.combined_status_stream: monitor.watch_status,
     alarms.hysteresis_alarm_stream: alarms.watch_alarms,
     alarms.alert_cooldown_stream: alarms.watch_notifications,
     alarms.rapid_rise_stream: alarms.watch_rises,
@@ -40,14 +44,18 @@ def traffic(draw, threshold):
     return [(*reading, reading[-1] + draw.randrange(19)) for reading in taken + draw.sample(taken, 30)]
 
 
-def run_in_pieces(spark, folder, job):
-    """Feed the job in four batches, restarting it for each and making it repeat one. Returns result and recording."""
-    feed, draw = Feed(spark, folder / job.__name__), random.Random(3)
+def watch_with_tables(feed, job):
     stored = [("busy", "temperature", 79, at(days=-day)) for day in (1, 2, 3)] + [("rare", "humidity", 5, at(9999))]
     write_table(feed.data_dir, "sensor_readings", history(stored))
     write_table(feed.data_dir, "warehouses", [("busy", "S1", "East"), ("sparse", "S2", "East")])
-    tables = {name: table.read(spark, feed.data_dir) for name, table in TABLES.get(JOBS[job], {}).items()}
-    watch, sides = partial(JOBS[job], **tables), (traffic(draw, 80), traffic(draw, 70))
+    tables = {name: table.read(feed.spark, feed.data_dir) for name, table in TABLES.get(JOBS[job], {}).items()}
+    return partial(JOBS[job], **tables)
+
+
+def run_in_pieces(spark, folder, job):
+    """Feed the job in four batches, restarting it for each and making it repeat one. Returns result and recording."""
+    feed, draw = Feed(spark, folder / job.__name__), random.Random(3)
+    watch, sides = watch_with_tables(feed, job), (traffic(draw, 80), traffic(draw, 70))
 
     for start, end in ((0, 130), (130, 145), (145, 290), (290, 440)):
         feed.send(*([reading for reading in side if start <= reading[-1] < end] for side in sides))
@@ -69,43 +77,160 @@ class TestBatchesRestartsAndRetries:
         assert assert_matches_definition(job, *runs[request.node.name].result()) > 0
 
 
+def run_paced(spark, folder, job, rules):
+    """Let the job read a backlog file by file, of which each reaches days further back."""
+    feed, draw = Feed(spark, folder.mktemp("paced"), rules, maxFilesPerTrigger="1"), random.Random(4)
+    watch, sides = watch_with_tables(feed, job), (traffic(draw, 80), traffic(draw, 70))
+    for part in range(3):
+        newest = ("busy", 99, (3 + part) * DAY)
+        feed.send(*([newest, *((*reading[:3], newest[2]) for reading in side[part::3])] for side in sides))
+    run = feed.subscribe()
+    result = run.execute(watch)
+    assert len(run.queries["inbox"].recentProgress) == 3
+    return assert_matches_definition(job, result, feed.data_dir)
+
+
+class TestPacing:
+    PACED = [job for job in JOBS if job.__module__ in (alarms.__name__, windows.__name__, monitor.__name__)]
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, tmp_path_factory, side_by_side):
+        return side_by_side(partial(run_paced, spark, tmp_path_factory))
+
+    @pytest.mark.parametrize(
+        ("job", "rules"),
+        [
+            *(pytest.param(job, Rules(), id=job.__name__) for job in PACED),
+            pytest.param(monitor.combined_status_stream, Rules(bulk_pairing=False), id="stream join"),
+        ],
+    )
+    def test_it_makes_nothing_in_the_backlog_late(self, runs, request, job, rules):
+        assert runs[request.node.name].result() > 0
+
+
+def test_a_paced_job_goes_on_live_and_may_later_drop_its_pacing(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Rules(report_interval=timedelta(0)), maxFilesPerTrigger="1")
+    for value in (81, 82):
+        feed.send([("G1", value, 0)])
+    with feed.subscribe(live=True) as run:
+        read = ingest.watch_ingest(run)
+        feed.send([("G1", 83, 0)])
+        run.catch_up()
+    assert read().count() == 3
+    feed.send([("G1", 84, 0)])
+    feed.topics = recorded_topics(feed.data_dir)
+    assert sorted(rows_of(feed.run(ingest.watch_ingest), "reading")) == [(81,), (82,), (83,), (84,)]
+
+
+def test_pacing_cannot_be_added_to_a_job_that_has_run_without(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.run(monitor.watch_alerts)
+    feed.topics["humidity"].read_options["maxBytesPerTrigger"] = "1000"
+    with pytest.raises(ValueError, match="first started without pacing"):
+        feed.subscribe()
+
+
+def write_small_batch(spark, folder, job):
+    """After 20,000 sensors have gone idle and the humidities have stalled, the rows that 40 readings cost."""
+    feed = Feed(spark, folder.mktemp("idle"))
+    watch = watch_with_tables(feed, job)
+    feed.send([*((f"G{number}", 90, 0) for number in range(20_000)), ("G0", 90, 500)], [("G1", 75, 0)])
+    feed.run(watch)
+    feed.send([(f"G{number}", 70, 600) for number in range(40)])
+    written = rows_written_by(lambda: feed.run(watch), feed.out_dir)
+    assert_matches_definition(job, feed.run(watch), feed.data_dir)
+    return written
+
+
+class TestSmallBatches:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, spark, tmp_path_factory, side_by_side):
+        return side_by_side(partial(write_small_batch, spark, tmp_path_factory))
+
+    @pytest.mark.parametrize(
+        "job",
+        [job for job in JOBS if job.__module__ not in (ingest.__name__, windows.__name__)],
+        ids=lambda job: job.__name__,
+    )
+    def test_they_write_a_few_rows_per_reading(self, runs, request, job):
+        assert runs[request.node.name].result() <= 4 * 40
+
+
+@pytest.mark.parametrize(
+    "job", [alarms.hysteresis_alarm_stream, coverage.outer_status_stream], ids=lambda job: job.__name__
+)
+def test_carried_rows_survive_being_folded(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("depotwatch.sinks.merge_table._FOLD", 2)
+    assert assert_matches_definition(job, *run_in_pieces(spark, tmp_path, job)) > 0
+
+
+@pytest.mark.parametrize(
+    ("watch", "column", "expected"),
+    [
+        (windows.watch_minute_stats, "readings", [10]),
+        (windows.watch_sustained_alerts, "alerts", [10, 10, 10]),
+        (windows.watch_alert_sessions, "temperature_alerts", [10]),
+    ],
+    ids=["minutes", "sustained", "sessions"],
+)
+def test_a_clock_hours_ahead_closes_no_window_but_time_still_does(spark, tmp_path, watch, column, expected):
+    feed = Feed(spark, tmp_path)
+    feed.send([("ahead", 95, 5 * 3600, 0)])
+    feed.run(watch)
+    on_time, late = ([(name, 95, start + time, 9) for time in range(10)] for name, start in (("G1", 0), ("late", -900)))
+    feed.send([*on_time, *late])
+    result = feed.run(watch).where("warehouse_id != 'ahead'")
+    assert rows_of(result, "warehouse_id", column) == [("G1", count) for count in expected]
+
+
 def test_a_silence_is_reported_before_the_sensor_speaks_again(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.send([("G1", None, 0)], [("G2", 50, 60)])
     assert rows_of(feed.run(alarms.watch_silences)) == []
     feed.send([], [("G2", 50, 61)])
     assert rows_of(feed.run(alarms.watch_silences)) == [("G1", "temperature", at(0), None)]
+    feed.send([], [("G2", 50, 70)])
+    feed.run(alarms.watch_silences)
     feed.send([("G1", 70, 90)])
     assert rows_of(feed.run(alarms.watch_silences)) == [("G1", "temperature", at(0), at(90))]
+    log = spark.read.parquet(f"{feed.out_dir}/silences").orderBy("batch_id", "change")
+    assert rows_of(log, "batch_id", "resumed_at", "change") == [(1, None, 1), (3, None, -1), (3, at(90), 1)]
 
 
 def test_alarms_ignore_late_readings_but_not_those_behind_a_clock_that_runs_ahead(spark, tmp_path, caplog):
     feed = Feed(spark, tmp_path)
     feed.send([("G1", 81, 0), *(("G1", 79, time) for time in range(1, 101)), ("ahead", 50, 86_400, 100)])
     feed.run(alarms.watch_alarms)
-    assert spark.read.parquet(f"{feed.out_dir}/progress/alarms_carried/0").count() == 1 + 20 + 1
+    # G1's last settled points outside and within the margin, its unsettled ones, and the one that is ahead.
+    assert spark.read.parquet(f"{feed.out_dir}/progress/alarms_carried/*").count() == 2 + 20 + 1
     feed.send([("G1", 60, 80, 101), ("G1", 82, 102), ("G1", 78, 103), ("G1", 77, 104)])
     transitions = rows_of(feed.run(alarms.watch_alarms), "event_time", "transition")
     assert sorted(transitions) == [(at(0), "raised"), (at(104), "cleared")]
     assert "alarms drops 1 late readings in batch 1" in caplog.messages
 
 
-def test_a_new_limit_applies_from_the_next_batch_on(spark, tmp_path):
-    feed = Feed(spark, tmp_path, Rules(report_interval=timedelta(0)))
+def test_a_new_limit_applies_from_the_next_batch_on_and_is_worked_out_once(spark, tmp_path, monkeypatch):
+    feed, build = Feed(spark, tmp_path, Rules(report_interval=timedelta(0))), Mock(wraps=own_limits.OwnLimits)
+    monkeypatch.setattr(own_limits, "OwnLimits", build)
     with feed.subscribe(live=True) as run:
         read = own_limits.watch_own_limits(run, feed.data_dir)
-        for value, changes in ((75, []), (76, [(1, "G1", "temperature", 70, at(0), at(0))])):
-            write_table(feed.data_dir, "limit_changes", changes)
+        for value, changes in ((75, []), (76, [(1, "G1", "temperature", 70, at(0), at(0))]), (71, None)):
+            if changes is not None:
+                write_table(feed.data_dir, "limit_changes", changes)
             feed.send([("G1", value, 5), ("G2", value + 5, 5)])
             run.catch_up()
-    assert sorted(rows_of(read(), "warehouse_id", "reading", "applied_limit")) == [("G1", 76, 70), ("G2", 81, 80)]
+    alerts = sorted(rows_of(read(), "warehouse_id", "reading", "applied_limit"))
+    assert alerts == [("G1", 71, 70), ("G1", 76, 70), ("G2", 81, 80)]
+    assert build.call_count == 2
 
 
-def test_an_unpaired_reading_is_final_once_no_partner_can_come(spark, tmp_path):
+def test_an_unpaired_reading_is_logged_once_no_partner_can_come(spark, tmp_path):
     feed = Feed(spark, tmp_path)
 
     def written():
-        return rows_of(spark.read.parquet(f"{feed.out_dir}/outer_status").where("final"), "warehouse_id", "state")
+        return rows_of(spark.read.parquet(f"{feed.out_dir}/outer_status"), "warehouse_id", "state")
 
     feed.send([("G1", 99, 0), ("G2", 70, 5)], [("G2", 60, 5)])
     assert feed.run(coverage.watch_outer_status).count() == 2
@@ -123,13 +248,12 @@ def test_normal_readings_take_a_sustained_alert_back(spark, tmp_path):
     assert feed.run(windows.watch_sustained_alerts).count() == 0
 
 
-@pytest.mark.parametrize("memory", [{}, {"remember_for": None}], ids=["bounded", "for ever"])
-def test_deduplication_passes_an_ancient_new_reading_and_stops_a_late_resend(spark, tmp_path, memory):
-    feed, watch, week = Feed(spark, tmp_path), partial(ingest.watch_distinct_readings, **memory), 7 * 86_400
-    feed.send([("G1", 70, 0)] * 25_000 + [("G1", 71, week)])
-    feed.run(watch)
-    feed.send([("G1", 70, 0, week), ("G1", 72, -1000 * week, week)])
-    assert sorted(rows_of(feed.run(watch), "reading")) == [(70,), (71,), (72,)]
+def test_deduplication_stops_a_resend_after_months_and_passes_any_new_reading(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.send([("G1", 70, 0)] * 25_000 + [("G1", 71, 61 * DAY)])
+    feed.run(ingest.watch_distinct_readings)
+    feed.send([("G1", 70, 0, 61 * DAY), ("G1", 72, -7000 * DAY, 61 * DAY), ("G1", 73, 5, 5)])
+    assert sorted(rows_of(feed.run(ingest.watch_distinct_readings), "reading")) == [(70,), (71,), (72,), (73,)]
 
 
 def test_the_quarantine_keeps_the_raw_body(spark, tmp_path):

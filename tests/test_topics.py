@@ -3,7 +3,7 @@ from pathlib import Path
 
 from depotwatch.config import TEMPERATURE
 from depotwatch.operators.codec import decode, encode
-from depotwatch.sources.topics import from_kafka, kafka_topics, to_kafka
+from depotwatch.sources.topics import from_kafka, is_paced, kafka_topics, to_kafka
 from depotwatch.streaming.ingest import watch_ingest
 from depotwatch.streaming.monitor import watch_alerts
 from tests.support import Feed, at, body, readings_frame, rows_of
@@ -21,6 +21,8 @@ def test_kafka_options():
         "failOnDataLoss": "false",
         "minPartitions": "64",
     }
+    assert topic.recent_options(1_700_000_600.5)["startingTimestamp"] == "1700000000500"
+    assert not is_paced(topic) and is_paced(kafka_topics("broker:9092", maxOffsetsPerTrigger="9")["humidity"])
 
 
 def test_kafka_records_decode_and_encode(spark):
