@@ -1,9 +1,10 @@
 """What the stored lots of goods went through during their stays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotwatch.config import DEFAULT_RULES, Rules
+from depotwatch.functions.clock import HOUR, bucket, bucket_start
 from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of
 from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
 from depotwatch.operators.readings import complete, plausible
@@ -13,6 +14,8 @@ from depotwatch.scratch import materialize
 from depotwatch.sources.tables import LOTS, READINGS
 
 _ZERO_CELSIUS = 273.15
+# The constants of the Magnus formula for vapour over water; the second is in °C.
+_MAGNUS_SLOPE, _MAGNUS_DEGREES = 17.62, 243.12
 
 
 def stays(lots: DataFrame) -> DataFrame:
@@ -91,3 +94,36 @@ def count_stock_at_risk(episodes: DataFrame, lots: DataFrame) -> DataFrame:
 def stock_at_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weigh each excursion by the lots that it touched, so that those in full warehouses are followed up first."""
     return count_stock_at_risk(find_alert_episodes(READINGS.read(spark, data_dir), rules), LOTS.read(spark, data_dir))
+
+
+def find_condensation(readings: DataFrame, lag_hours: int = 24, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per warehouse and hour with both metrics, the air's ``dew_point`` and whether it is above the goods' temperature.
+
+    Goods warm slowly, so theirs is taken to be the mean of the hourly temperatures in the ``lag_hours`` before.
+    """
+    temperature, humidity = F.col("temperature"), reading_of(rules.humidity)
+    before = Window.partitionBy("warehouse_id").orderBy("hour").rangeBetween(-lag_hours, -1)
+    saturation = F.log(F.col("humidity") / 100) + _MAGNUS_SLOPE * temperature / (_MAGNUS_DEGREES + temperature)
+    dew_point = _MAGNUS_DEGREES * saturation / (_MAGNUS_SLOPE - saturation)
+    return (
+        plausible(readings)
+        .groupBy("warehouse_id", bucket("event_time", HOUR).alias("hour"))
+        .agg(
+            F.avg(reading_of(rules.temperature)).alias("temperature"),
+            F.avg(F.when(humidity.between(1, 100), humidity)).alias("humidity"),
+        )
+        .withColumn("goods_temperature", F.avg(temperature).over(before))
+        .dropna(subset=["temperature", "humidity"])
+        .select(
+            "warehouse_id",
+            bucket_start(F.col("hour"), HOUR).alias("hour_start"),
+            dew_point.alias("dew_point"),
+            "goods_temperature",
+            F.coalesce(dew_point > F.col("goods_temperature"), F.lit(False)).alias("at_risk"),
+        )
+    )
+
+
+def condensation_risk(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find the hours in which water can condense on goods that are cooler than the air."""
+    return find_condensation(READINGS.read(spark, data_dir), rules=rules)

@@ -1,4 +1,4 @@
-"""A Parquet table divided by ``event_date``."""
+"""A Parquet table divided ``by`` a date column."""
 
 from datetime import date
 
@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame
 from depotwatch.operators.skew import balanced_for_writing
 
 
-def replace_days(rows: DataFrame, path: str) -> DataFrame:
+def replace_days(rows: DataFrame, path: str, by: str = "event_date") -> DataFrame:
     """Replace the days that occur in ``rows`` and leave the others. Returns the whole table."""
-    return _write(rows, path, "dynamic")
+    return _write(rows, path, by, "dynamic")
 
 
-def replace_all(rows: DataFrame, path: str) -> DataFrame:
+def replace_all(rows: DataFrame, path: str, by: str = "event_date") -> DataFrame:
     """Replace the table. Returns it."""
-    return _write(rows, path, "static")
+    return _write(rows, path, by, "static")
 
 
-def replace_day(rows: DataFrame, path: str, day: date) -> DataFrame:
+def replace_day(rows: DataFrame, path: str, day: date, by: str = "event_date") -> DataFrame:
     """Replace one day by its ``rows``, even if there are none. Returns the whole table."""
-    of_day = rows.where(rows["event_date"] == day).drop("event_date")
-    of_day.hint("rebalance").write.mode("overwrite").parquet(f"{path}/event_date={day.isoformat()}")
+    of_day = rows.where(rows[by] == day).drop(by)
+    of_day.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{by}={day.isoformat()}")
     return _read(rows, path)
 
 
-def _write(rows: DataFrame, path: str, overwrite: str) -> DataFrame:
-    writer = balanced_for_writing(rows, "event_date").write.partitionBy("event_date")
+def _write(rows: DataFrame, path: str, by: str, overwrite: str) -> DataFrame:
+    writer = balanced_for_writing(rows, by).write.partitionBy(by)
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
     return _read(rows, path)
 

@@ -7,11 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotwatch.files import OwnFolder
-from depotwatch.plans import backfill, fleet, limits, upkeep
+from depotwatch.plans import backfill, fleet, limits, retention, upkeep
 from depotwatch.scratch import Scratch, fresh_path, materialize, workspace
 from depotwatch.sinks.merge_table import MergeTable
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
-from tests.support import assert_matches_definition, at, bag_of, history, rows_of, text_in, write_tables
+from tests.support import (
+    assert_matches_definition,
+    at,
+    bag_of,
+    frame,
+    history,
+    rows_of,
+    rows_written_by,
+    text_in,
+    write_tables,
+)
 
 DAY = 86_400
 
@@ -71,10 +81,69 @@ def test_the_hourly_summary_resumes_in_the_middle_of_a_week(spark, awkward_dir,
     assert_matches_definition(upkeep.hourly_rollup_merge, resumed, awkward_dir)
 
 
+def test_the_hourly_summary_takes_in_rows_that_tie_with_or_precede_merged_ones(spark, tmp_path):
+    def rerun(name, *rows):
+        return upkeep.hourly_rollup_merge(spark, tables(tmp_path / name, *rows), str(tmp_path / "out"))
+
+    first = [("G1", "temperature", 70, at(weeks=week)) for week in range(3)]
+    later = [*first, ("G1", "temperature", 90, at(weeks=2)), ("G1", "temperature", 60, at())]
+    rerun("first", *first)
+    assert rows_written_by(lambda: rerun("later", *later), tmp_path / "out") == 2
+    assert rows_written_by(lambda: rerun("later", *later), tmp_path / "out") == 0
+    hours = rows_of(rerun("later", *later).orderBy("hour_start"), "readings", "alerts", "mean_reading")
+    assert hours == [(2, 0, 65.0), (1, 0, 70.0), (2, 1, 80.0)]
+
+
+def test_the_hourly_summary_scans_the_history_once(spark, tmp_path, monkeypatch):
+    data_dir = tables(tmp_path, *(("G1", "temperature", 70, at(weeks=week)) for week in range(3)))
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    readings = READINGS.read(spark, data_dir).mapInArrow(counted, READINGS.schema)
+    monkeypatch.setattr(type(READINGS), "read", lambda *_: readings)
+    assert upkeep.hourly_rollup_merge(spark, data_dir).count() == scanned.value == 3
+
+
+def test_limit_changes_write_only_the_periods_that_they_open_or_end(spark, tmp_path):
+    def changes(warehouses, day):
+        rows = [(day * 10**6 + n, f"G{n}", "humidity", 60, at(days=day), at(days=day)) for n in range(warehouses)]
+        return frame(spark, "limit_changes", rows)
+
+    table = limits.period_table(spark, str(tmp_path))
+    limits.merge_changes(table, changes(10_000, 0).union(changes(10_000, 1)))
+    assert rows_written_by(lambda: limits.merge_changes(table, changes(40, 2)), tmp_path) == 2 * 40
+    assert rows_written_by(lambda: limits.merge_changes(table, changes(40, 2)), tmp_path) == 0
+    assert bag_of(table.read(), "valid_until") == {(at(days=1),): 10_000, (at(days=2),): 40, (None,): 10_000}
+
+
+@pytest.mark.parametrize("step", ["BatchLog.write", "replace_days", "replace_day"])
+def test_an_interrupted_expiry_loses_no_row_and_a_rerun_writes_none(spark, tmp_path, monkeypatch, step):
+    def fail(*_):
+        raise OSError("lost the connection")
+
+    def expire():
+        return retention.history_retention(spark, data_dir, str(tmp_path / "out"), cutoff=at(days=2, hours=1))
+
+    times = at(), at(days=1), at(days=1, hours=1), at(days=2), at(days=2, hours=1)
+    readings = history([("G1", "humidity", 60, time) for time in times])
+    damaged_lot = 1, "G1", None, at(days=1), at(days=1, hours=1), 1
+    data_dir = write_tables(tmp_path / "data", sensor_readings=readings + readings[:2], stored_lots=[damaged_lot])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the connection"):
+        patch.setattr(f"depotwatch.plans.retention.{step}", fail)
+        expire()
+    expected = {(0, "archived"): 2, (1, "held"): 2, (2, "archived"): 1, (3, "archived"): 1, (4, "recent"): 1}
+    assert bag_of(expire(), "reading_id", "tier") == expected
+    assert rows_written_by(expire, tmp_path / "out") == 0
+
+
 def test_limit_periods_do_not_depend_on_how_the_loads_are_cut(spark, awkward_dir, tmp_path):
     changes, table = LIMIT_CHANGES.read(spark, awkward_dir), limits.period_table(spark, str(tmp_path))
     for load in (2, 0, 1, 0):
-        table.merge(changes.where(F.col("change_id") % 3 == load))
+        limits.merge_changes(table, changes.where(F.col("change_id") % 3 == load))
     at_once = limits.limit_periods(changes)
     assert bag_of(table.read(), *at_once.columns) == bag_of(at_once)
 
@@ -95,33 +164,35 @@ class TestMergeTable:
         def add_up(rows):
             return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-        return MergeTable(self.spark, str(self.path), "key BIGINT, total BIGINT", F.col("key"), add_up, **options)
+        return MergeTable(self.spark, str(self.path), "key BIGINT, total BIGINT", add_up, **options)
 
     def ones(self, *keys):
         return self.spark.range(*keys).select(F.col("id").alias("key"), F.lit(1).alias("total"))
 
-    def test_a_load_applies_once_and_rewrites_only_what_it_touches(self):
-        assert self.open().merge(self.ones(0, 2), "first")
-        assert self.open().merge(self.ones(1, 3), "second")
-        assert not self.open().merge(self.ones(0, 2), "first")
-        assert sorted(rows_of(self.open().read())) == [(0, 1), (1, 2), (2, 1)]
-        assert sorted(part.name for part in self.path.glob("*-second/part=*")) == ["part=1", "part=2"]
+    def test_a_load_applies_once_and_writes_only_its_own_rows(self):
+        assert self.open().merge(self.ones(0, 3), 0)
+        assert rows_written_by(lambda: self.open().merge(self.ones(2, 4), 1), self.path) == 2
+        assert not self.open().merge(self.ones(0, 3), 0)
+        assert sorted(rows_of(self.open().read())) == [(0, 1), (1, 1), (2, 2), (3, 1)]
+        with pytest.raises(ValueError, match="lacks the loads"):
+            self.open().merge(self.ones(1), 3)
 
     def test_a_failed_load_leaves_the_table_as_it_was(self):
-        self.open().merge(self.ones(2), "first")
+        self.open().merge(self.ones(2), 0)
         with pytest.raises(Exception, match="broken row"):
-            self.open().merge(self.ones(2).withColumn("total", F.raise_error("broken row").cast("int")), "second")
+            self.open().merge(self.ones(2).withColumn("total", F.raise_error("broken row").cast("int")), 1)
         assert sorted(rows_of(self.open().read())) == [(0, 1), (1, 1)]
-        assert self.open().merge(self.ones(2), "second")
+        assert self.open().merge(self.ones(2), 1)
         assert sorted(rows_of(self.open().read())) == [(0, 2), (1, 2)]
 
-    def test_only_its_own_superseded_versions_expire(self):
-        self.open().merge(self.ones(1), "earlier")
-        table = self.open(keep_last=1)
-        for load, rows in (("wide", self.ones(2)), ("superseded", self.ones(1)), ("last", self.ones(1))):
-            table.merge(rows, load)
-        assert [version.name.split("-")[1] for version in sorted(self.path.iterdir())] == ["earlier", "wide", "last"]
-        assert sorted(rows_of(self.open().read())) == [(0, 4), (1, 1)]
+    def test_loads_are_folded_and_only_its_own_folded_ones_expire(self):
+        self.open().merge(self.ones(1))
+        table = self.open(keep_for=1)
+        for _ in range(17):
+            table.merge(self.ones(1))
+        assert [int(folder.name.split("-")[0]) for folder in sorted(self.path.iterdir())] == [0, 7, 15, 16, 17]
+        assert sorted(rows_of(self.open().stored(), "total")) == [(1,), (1,), (8,), (8,)]
+        assert rows_of(self.open().read()) == [(0, 18)]
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path):
