@@ -5,16 +5,17 @@ and a task counts one bucket at a time. Two independent hashes stand for a windo
 the other are compared there. Buckets keep their size as the corpus grows, so the chance of mistaking a window for
 another stays near one in 10**13.
 
-Repeats that meet before a shuffle are settled at once, so a passage that many documents share crowds no bucket. Where
-there are so many buckets that blocks would dwindle to a few windows, they reach theirs in several hops, each of which
-sets one digit of the bucket's number.
+Repeats that meet before a shuffle are settled at once, so a passage that many documents share crowds no bucket. After
+the count, the repeats travel the same way to their document's bucket, where they merge into spans. If there are so many
+buckets that blocks would dwindle to a few windows, each journey takes several hops, and each hop sets one digit of the
+bucket's number.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count, groupby
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from depotwatch.llm.batches import WHITE_SPACE, binaries_of, find_words, folding, ranges, run_starts, runs, slices
 from depotwatch.llm.columns import SPACE, WORD, all_matches, let, or_empty, unused_name
-from depotwatch.llm.spans import covered, gaps_between, merge_spans
+from depotwatch.llm.spans import covered, gaps_between
 from depotwatch.scratch import materialize
 from depotwatch.session import default_settings
 
@@ -33,10 +34,18 @@ _UNCHANGED = folding(WHITE_SPACE, lower=False)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _LAST_KEY = 2**63 - 1
 # ``route`` holds the digits of the bucket's number that are still to be set.
-_WINDOW = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("route", "<u4")])
-_BLOCKS = "bucket INT, settled BOOLEAN, windows BINARY"
+_WINDOW = np.dtype(
+    [("hash", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("route", "<u4"), ("is_repeat", "?")]
+)
+_BLOCKS = "bucket INT, windows BINARY"
+_SPANS = "doc BIGINT, version INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_Batches = Iterable[pa.RecordBatch]
+# Windows, and the bucket in which they are.
+_Buckets = Iterator[tuple[int, np.ndarray]]
+_Reader = Callable[[_Batches], _Buckets]
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -67,21 +76,13 @@ def remove_repeated_passages(
     # A hash tells the texts of one key apart. Where keys are unique it is left 0, which costs no space.
     owner = F.struct(doc.alias("doc"), (F.hash(text) if keys_repeat else F.lit(0)).alias("version"))
     texts = docs.select(owner.alias("owner"), or_empty(text).alias("text")).select("owner.*", "text")
-
-    repeats = _repeated_windows(texts, window_words, ceil((n_bytes or 0) / bucket_bytes), bucket_bytes, max_fan_out)
-    owner_name, spans_name = unused_name(docs, "owner"), unused_name(docs, "spans")
-    starts = F.col("starts")
-    spans = (
-        repeats.groupBy("doc", "version")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-        .select(
-            F.struct("doc", "version").alias(owner_name),
-            merge_spans(starts, F.transform(starts, lambda start: start + window_words)).alias(spans_name),
-        )
-    )
+    router = _Router.for_buckets(docs, ceil((n_bytes or 0) / bucket_bytes), max_fan_out)
     with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        spans = _repeated_spans(texts.distinct() if keys_repeat else texts, window_words, bucket_bytes, router)
         spans = materialize(spans)
 
+    owner_name, spans_name = unused_name(docs, "owner"), unused_name(docs, "spans")
+    spans = spans.select(F.struct("doc", "version").alias(owner_name), F.col("spans").alias(spans_name))
     found = F.col(spans_name)
     removed = F.coalesce(found, F.array())
     results = {
@@ -101,27 +102,61 @@ def _without(text: Column, spans: Column) -> Column:
     return F.concat_ws("", F.regexp_extract(text, f"^{SPACE}*", 0), let(all_matches(text, f"{WORD}{SPACE}*"), rest))
 
 
-def _repeated_windows(
-    texts: DataFrame, window_words: int, n_buckets: int, bucket_bytes: int, max_fan_out: int
-) -> DataFrame:
-    """The ``starts`` of the windows that an earlier document holds, in any number of rows per document."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_buckets, partitions)
-    hops = next(hops for hops in count(1) if max_fan_out**hops >= n_buckets)
-    fan_out = ceil(n_buckets ** (1 / hops))
+@dataclass(frozen=True)
+class _Router:
+    """Takes windows to the buckets that their ``route`` names."""
+
+    partitions: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def for_buckets(cls, rows: DataFrame, n_buckets: int, max_fan_out: int) -> "_Router":
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(n_buckets, partitions)
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= n_buckets)
+        return cls(partitions, ceil(n_buckets ** (1 / hops)), hops)
+
+    @property
+    def n_buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def send(self, rows: DataFrame, first: _Reader, on: _Reader) -> DataFrame:
+        """The windows that ``first`` reads from ``rows``, as blocks by bucket. ``on`` reads them between hops."""
+        for digit in range(self.hops):
+            blocks = rows.mapInArrow(partial(self._hop, self.fan_out**digit, on if digit else first), _BLOCKS)
+            rows = blocks.repartitionById(self.partitions, "bucket").sortWithinPartitions("bucket")
+        return rows
+
+    def _hop(self, place: int, read: _Reader, batches: _Batches) -> _Batches:
+        for bucket, windows in read(batches):
+            windows["route"], digits = np.divmod(windows["route"], self.fan_out)
+            order = np.argsort(digits.astype(np.min_scalar_type(self.fan_out)), kind="stable")
+            targets = bucket + (digits[order].astype(np.int32) - bucket // place % self.fan_out) * place
+            blocks = pa.array([_pack(windows.take(order[run])) for run in runs(targets)], pa.binary())
+            yield pa.record_batch({"bucket": targets[run_starts(targets)], "windows": blocks})
 
-    def first_hop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _repeated_spans(texts: DataFrame, window_words: int, bucket_bytes: int, router: _Router) -> DataFrame:
+    """A row for each document that has windows of an earlier one, with the maximal ``spans`` that they cover."""
+    n_buckets = router.n_buckets
+
+    def hashed(batches: _Batches) -> _Buckets:
         for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], bucket_bytes)):
-            anywhere = xxhash.xxh64_intdigest(docs["doc"].to_numpy().tobytes()) % fan_out**hops
-            yield _hop(_hash_windows(docs, window_words, fan_out**hops), anywhere, 1, fan_out)
+            anywhere = xxhash.xxh64_intdigest(docs["doc"].to_numpy().tobytes()) % n_buckets
+            yield anywhere, _settle(_hash_windows(docs, window_words, n_buckets), n_buckets)
+
+    def settled(batches: _Batches) -> _Buckets:
+        return ((bucket, _settle(windows, n_buckets)) for bucket, windows in _unpack(batches))
 
-    def by_bucket(blocks: DataFrame) -> DataFrame:
-        return blocks.repartitionById(partitions, "bucket").sortWithinPartitions("bucket", "settled")
+    def repeats(batches: _Batches) -> _Buckets:
+        return ((bucket, windows[windows["is_repeat"]]) for bucket, windows in settled(batches))
 
-    blocks = texts.mapInArrow(first_hop, _BLOCKS)
-    for digit in range(1, hops):
-        blocks = by_bucket(blocks).mapInArrow(partial(_next_hop, fan_out**digit, fan_out), _BLOCKS)
-    return by_bucket(blocks).mapInArrow(_list_repeats, "doc BIGINT, version INT, starts ARRAY<INT>")
+    def merged(batches: _Batches) -> _Batches:
+        return (_merge_windows(windows, window_words) for _, windows in _unpack(batches))
+
+    by_hash = router.send(texts, hashed, on=settled)
+    return router.send(by_hash, repeats, on=_unpack).mapInArrow(merged, _SPANS)
 
 
 def _hash_windows(docs: pa.RecordBatch, window_words: int, n_buckets: int) -> np.ndarray:
@@ -135,7 +170,7 @@ def _hash_windows(docs: pa.RecordBatch, window_words: int, n_buckets: int) -> np
         _rolling_hashes(values[coded.indices.to_numpy()], base, window_words)[firsts]
         for values, base in zip(word_values, _BASES, strict=True)
     )
-    windows = np.empty(len(firsts), _WINDOW)
+    windows = np.zeros(len(firsts), _WINDOW)
     windows["hash"], windows["route"] = compared, (routing >> 16) % n_buckets
     windows["start"] = firsts - np.repeat(words.firsts[:-1], n_windows)
     for name in ("doc", "version"):
@@ -154,47 +189,33 @@ def _rolling_hashes(values: np.ndarray, base: int, width: int) -> np.ndarray:
     return shifted * powers(pow(base, -1, 2**64))[: len(shifted)]
 
 
-def _are_repeats(windows: np.ndarray) -> np.ndarray:
-    """Which windows share their hash with one of a smaller document."""
+def _settle(windows: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Mark the windows that share their hash with one of a smaller document, and route them by their document.
+
+    Their hash has done its work, and is cleared so that it takes no space.
+    """
     order = np.argsort(windows["hash"])
     docs, groups = windows["doc"][order], run_starts(windows["hash"][order])
-    repeats = np.empty(len(windows), bool)
-    repeats[order] = docs > np.repeat(np.minimum.reduceat(docs, groups), np.diff(groups, append=len(docs)))
-    return repeats
-
-
-def _hop(windows: np.ndarray, bucket: int, place: int, fan_out: int) -> pa.RecordBatch:
-    """Send windows on from ``bucket`` by setting its digit at ``place``. Those settled as repeats stay in it."""
-    windows["route"], digits = np.divmod(windows["route"], fan_out)
-    digits[_are_repeats(windows)] = fan_out
-    order = np.argsort(digits.astype(np.min_scalar_type(fan_out)), kind="stable")
-    digits, other_digits = digits[order], bucket - bucket // place % fan_out * place
-    blocks = []
-    for run in runs(digits):
-        digit = int(digits[run.start])
-        settled = digit == fan_out
-        target = bucket if settled else other_digits + digit * place
-        blocks.append({"bucket": target, "settled": settled, "windows": _pack(windows.take(order[run]))})
-    schema = pa.schema({"bucket": pa.int32(), "settled": pa.bool_(), "windows": pa.binary()})
-    return pa.RecordBatch.from_pylist(blocks, schema)
-
-
-def _next_hop(place: int, fan_out: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, settled, windows in _unpack_buckets(batches):
-        if settled:
-            yield pa.record_batch(
-                {"bucket": pa.array([bucket], pa.int32()), "settled": [True], "windows": [_pack(windows)]}
-            )
-        else:
-            yield _hop(windows, bucket, place, fan_out)
-
-
-def _list_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, settled, windows in _unpack_buckets(batches):
-        repeats = windows if settled else windows[_are_repeats(windows)]
-        firsts = run_starts(repeats["doc"], repeats["version"])
-        starts = pa.ListArray.from_arrays(np.append(firsts, len(repeats)).astype(np.int32), repeats["start"].copy())
-        yield pa.record_batch({"doc": repeats["doc"][firsts], "version": repeats["version"][firsts], "starts": starts})
+    earliest = np.repeat(np.minimum.reduceat(docs, groups), np.diff(groups, append=len(docs)))
+    windows["is_repeat"][order[docs > earliest]] = True
+    repeats = np.flatnonzero(windows["is_repeat"])
+    windows["hash"][repeats] = 0
+    owners = (windows["doc"][repeats] ^ windows["version"][repeats]).view(np.uint64)
+    windows["route"][repeats] = (owners * np.uint64(_BASES[0]) >> 32) % n_buckets
+    return windows
+
+
+def _merge_windows(repeats: np.ndarray, window_words: int) -> pa.RecordBatch:
+    """Join each document's windows that overlap or touch."""
+    order = np.lexsort((repeats["start"], repeats["version"], repeats["doc"]))
+    docs, versions, starts = (repeats[name][order] for name in ("doc", "version", "start"))
+    owners = run_starts(docs, versions)
+    opening = np.union1d(owners, np.flatnonzero(np.diff(starts) > window_words) + 1)
+    ends = np.maximum.reduceat(starts, opening) + window_words
+    spans = pa.StructArray.from_arrays([starts[opening], ends], ["start", "end"])
+    offsets = np.append(np.searchsorted(opening, owners), len(opening)).astype(np.int32)
+    by_owner = pa.ListArray.from_arrays(offsets, spans)
+    return pa.record_batch({"doc": docs[owners], "version": versions[owners], "spans": by_owner})
 
 
 def _pack(windows: np.ndarray) -> bytes:
@@ -202,17 +223,8 @@ def _pack(windows: np.ndarray) -> bytes:
     return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
 
 
-def _unpack(blocks: Iterable[bytes]) -> np.ndarray:
-    planes = (np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1) for block in blocks)
-    return np.concatenate([plane.T.ravel() for plane in planes]).view(_WINDOW)
-
-
-def _unpack_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """The open windows of each bucket all together, and the settled ones block by block."""
-    rows = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns, strict=True))
-    for (bucket, settled), group in groupby(rows, itemgetter(0, 1)):
-        blocks = map(itemgetter(2), group)
-        if settled:
-            yield from ((bucket, True, _unpack([block])) for block in blocks)
-        else:
-            yield bucket, False, _unpack(blocks)
+def _unpack(batches: _Batches) -> _Buckets:
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["windows"], strict=True))
+    for bucket, blocks in groupby(rows, lambda row: row[0]):
+        planes = (np.frombuffer(block.as_buffer(), np.uint8).reshape(_WINDOW.itemsize, -1) for _, block in blocks)
+        yield bucket, np.concatenate([plane.T.ravel() for plane in planes]).view(_WINDOW)
