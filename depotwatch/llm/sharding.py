@@ -72,8 +72,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: str =
     n_rows, n_unique = copies.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count_if(is_unique)).first()
     permutation = FeistelPermutation(n_rows, seed)
 
-    # Only the keys are sorted and stored; the rows join them afterwards.
-    numbers = number_rows(copies.where(is_unique).select("key"), ["key"], "number")
+    # Only the keys are sorted and stored. They grow with the table, so they are never broadcast to the rows.
+    numbers = number_rows(copies.where(is_unique).select("key"), ["key"], "number").hint("merge")
     positions = numbers.select("key", _position(permutation, F.col("number") - 1))
     placed = keyed.join(positions, "key").select("row", "position")
     if n_unique < n_rows:
