@@ -24,6 +24,15 @@ def words_of(text: Column | str) -> Column:
     return all_matches(or_empty(text), WORD)
 
 
+def windows_of(words: Column, width: int) -> Column:
+    """Every ``width`` consecutive words, joined by spaces; or all of them as one window, if they are fewer.
+
+    The words are picked one by one, since ``slice`` within a lambda copies the whole array each time.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+    return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only, which keeps every offset and depends on no locale."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.llm.columns import WORD, all_matches, let, or_empty, with_fields
+from depotwatch.llm.columns import WORD, all_matches, let, or_empty, windows_of, with_fields
 from depotwatch.llm.spans import covered, merge_spans
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
@@ -138,7 +138,6 @@ def _trails_off(line: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Sorting brings equal windows side by side. Most texts have none and are spared the sort."""
-    starts = F.sequence(F.lit(1), F.size(words) - (_REPEAT_WINDOW - 1))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -147,12 +146,12 @@ def _repeated_words(words: Column) -> Column:
         return F.filter(ordered, has_twin)["start"]
 
     def count(windows: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(windows))
         ordered = F.sort_array(F.arrays_zip(windows.alias("words"), starts.alias("start")))
         in_repeats = let(let(ordered, repeated_starts), _covered_by_windows)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(windows_of(words, _REPEAT_WINDOW), count)
 
 
 def _covered_by_windows(starts: Column) -> Column:
