@@ -21,6 +21,7 @@ from depotwatch.llm.columns import or_empty
 from depotwatch.llm.vocabularies import ID_TYPE, Encoder, vocabulary_path
 
 _ID_BYTES = ID_TYPE.itemsize
+_SLICE_BYTES = 8 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -104,7 +105,7 @@ def _class_of(length: int, capacity: int, classes: int) -> int:
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end: bytes, capacity: int, classes: int
 ) -> Iterator[_Piece]:
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
         for doc_id, encoded in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"]), strict=True):
             ids, start = encoded + end, 0
             tokens = len(ids) // _ID_BYTES

@@ -2,7 +2,6 @@
 
 import base64
 import os
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from depotwatch.llm.batches import binaries_of, bytes_of, offsets_of
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
 
 ID_TYPE = np.dtype("<u4")
@@ -62,7 +61,7 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as ``ID_TYPE`` numbers."""
@@ -80,33 +79,35 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+        is_cut = _opens_word(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries_of(data, cuts).dictionary_encode()
-        ids, word_offsets = bytes_of(self._look_up(words.dictionary.to_pylist()).take(words.indices))
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return binaries_of(ids, word_offsets[np.searchsorted(cuts, offsets)]).to_pylist()
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        learnt = self._encode_words([word for word, ids in zip(words, found, strict=True) if ids is None])
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(learnt)
-        return pa.array([ids or learnt[word] for word, ids in zip(words, found, strict=True)], pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are numbered on from the known, and the earliest are remembered."""
+        n_known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
+        self._known_words, self._known_ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(numbered.indices[n_known:])
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that open with their space are encoded many to a call, and told apart again by their lengths."""
-        chained, learnt = [], {}
-        for word in words:
-            if len(word) > 1 and word[0] == ord(" ") and not _MAY_BE_SPACE[word[1]]:
-                chained.append(word)
-            else:
-                learnt[word] = self._encode_whole(word.decode())
-        chains = (chained[at : at + _WORDS_PER_CALL] for at in range(0, len(chained), _WORDS_PER_CALL))
-        ids = b"".join(self._encode_whole(b"".join(chain).decode()) for chain in chains)
+        data, offsets = bytes_of(words)
+        can_follow = _opens_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        can_follow[::_WORDS_PER_CALL] = False
+        chains = binaries_of(data, offsets[np.append(~can_follow, True)]).cast(pa.large_string())
+        ids = b"".join(map(self._encode_whole, chains.to_pylist()))
         token_offsets = offsets_of(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        bounds = np.searchsorted(token_offsets, offsets_of(np.fromiter(map(len, chained), np.int64)))
-        pieces = (ids[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist()))
-        return learnt | dict(zip(chained, pieces, strict=True))
+        return binaries_of(ids, np.searchsorted(token_offsets, offsets) * ID_TYPE.itemsize)
+
+
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether it has a space that is surely followed by no more white space."""
+    opens = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    opens[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+    return opens
