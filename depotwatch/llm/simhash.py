@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depotwatch.llm.batches import WHITE_SPACE, find_words, folding, map_texts, offsets_of, ranges
 from depotwatch.llm.columns import unused_name
 from depotwatch.operators.components import connected_components
-from depotwatch.operators.skew import find_crowded, max_group_rows
+from depotwatch.operators.skew import max_group_rows
 from depotwatch.scratch import Scratch
 
 _LOWER_CASE = folding(WHITE_SPACE, lower=True)
@@ -28,7 +28,8 @@ _AXES = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 _CHANCE_OF_EQUAL_COUNTS = 3 / 8
 _MAX_DISTANCE = 8
-_CROWDED_CELL = 2_000
+# A cell with more points than this is dealt out among lanes, each of which meets the whole cell.
+_LANE_POINTS = 500
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
@@ -55,7 +56,10 @@ def near_duplicate_groups(
     give none, and other columns are ignored.
     """
     members, leaders = _members_and_leaders(docs, shingle_words, max_distance, key, text)
-    grouped = _salted_join(members, leaders, "fingerprint", F.col("identity"))
+    # Copies are dealt out among lanes, and a leader goes only to the lanes in which its fingerprint occurs.
+    lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members, place = members.withColumn("lane", F.pmod(F.hash("identity"), F.lit(lanes))), ["fingerprint", "lane"]
+    grouped = members.join(members.select(*place).distinct().join(leaders, "fingerprint"), place)
     return grouped.select(F.col("identity.key").alias(key), "fingerprint", F.col("leader.key").alias("component_id"))
 
 
@@ -73,22 +77,27 @@ def drop_near_duplicates(
     return distinct.join(kept, identity, "left_semi").drop(identity)
 
 
-def close_pairs(points: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of rows whose distinct ``fingerprint`` values differ in at most ``max_distance`` bits.
+def close_pairs(points: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """Each pair, ``left`` and ``right``, of ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
-    The rows come as the structs ``left`` and ``right``. ``points`` is read several times, so it should be stored.
+    ``points`` holds each value once. It is read several times, so it should be stored.
     """
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {_MAX_DISTANCE}")
+    left, right, lanes = F.col("left"), F.col("right"), F.col("lanes")
     grids = F.lit(grid_masks(points.count(), max_distance)).cast("array<bigint>")
-    placed = points.select(F.struct("*").alias("left"), F.explode(grids).alias("grid")).select(
-        "left", F.xxhash64("grid", _bit_counts(F.col("left.fingerprint")).bitwiseAND(F.col("grid"))).alias("cell")
+    placed = points.select(F.col("fingerprint").alias("left"), F.explode(grids).alias("grid")).select(
+        left, F.xxhash64("grid", _bit_counts(left).bitwiseAND(F.col("grid"))).alias("cell")
     )
-    crowded_from = min(_CROWDED_CELL, max_group_rows(points))
-    neighbours = _salted_join(placed, placed.withColumnRenamed("left", "right"), "cell", F.col("left"), crowded_from)
-    left, right = F.col("left.fingerprint"), F.col("right.fingerprint")
-    in_range = neighbours.where((left < right) & (manhattan_distance(left, right) <= max_distance))
-    return in_range.where(F.bit_count(left.bitwiseXOR(right)) <= max_distance).select("left", "right").distinct()
+    # Most points are alone in their cell, and go no further.
+    shared = placed.groupBy("cell").count().where(F.col("count") > 1)
+    sized = shared.select("cell", F.ceil(F.col("count") / min(_LANE_POINTS, max_group_rows(points))).alias("lanes"))
+    mates = scratch.save(placed.join(sized, "cell"))
+    dealt = mates.select("cell", left, F.pmod(F.xxhash64(left), lanes).alias("lane"))
+    visiting = mates.select("cell", left.alias("right"), F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    neighbours = dealt.hint("merge").join(visiting, ["cell", "lane"]).where(left < right)
+    in_range = neighbours.where(manhattan_distance(left, right) <= max_distance)
+    return in_range.where(F.bit_count(left.bitwiseXOR(right)) <= max_distance).select(left, right).distinct()
 
 
 def manhattan_distance(left: Column, right: Column) -> Column:
@@ -145,9 +154,13 @@ def _members_and_leaders(
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(_identity(key, text).alias("identity"), F.col(text).alias("text"))
     members = scratch.save(with_fingerprints(texts, shingle_words).drop("text"))
-    firsts = members.groupBy("fingerprint").agg(F.min("identity").alias("identity"))
-    points = scratch.save(firsts.select("identity", "fingerprint"))
-    components = connected_components(scratch.save(close_pairs(points, max_distance)), scratch)
+    points = scratch.save(members.groupBy("fingerprint").agg(F.min("identity").alias("identity")))
+    # A node's identity comes first, so that the least node of a component is its leader.
+    links = close_pairs(points, max_distance, scratch)
+    for end in ("left", "right"):
+        nodes = points.select(F.col("fingerprint").alias(end), F.struct("identity", "fingerprint").alias("node"))
+        links = links.join(nodes, end).drop(end).withColumnRenamed("node", end)
+    components = connected_components(scratch.save(links), scratch)
     led = components.select("node.fingerprint", F.col("component.identity").alias("leader"))
     leaders = points.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "identity").alias("leader"), F.col("leader").isNull().alias("leads")
@@ -155,16 +168,6 @@ def _members_and_leaders(
     return members, leaders
 
 
-def _salted_join(rows: DataFrame, partners: DataFrame, on: str, salt: Column, limit: int | None = None) -> DataFrame:
-    """An inner join that deals the ``rows`` of a crowded key out among lanes, and copies its partners to each."""
-    is_crowded = find_crowded(rows, [on], limit)
-    if is_crowded is None:
-        return rows.join(partners, on)
-    lanes = F.when(is_crowded, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    copies = partners.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return rows.withColumn("lane", F.pmod(F.hash(salt), lanes)).join(copies, [on, "lane"]).drop("lane")
-
-
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = find_words(texts, _LOWER_CASE)
     n_words = np.diff(words.firsts)
