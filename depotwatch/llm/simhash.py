@@ -70,11 +70,14 @@ def drop_near_duplicates(
 
     It is the row with the least key. A hash of the text breaks ties, and any one of rows equal in both stays.
     """
-    _, leaders = _members_and_leaders(docs, shingle_words, max_distance, key, text)
+    members, leaders = _members_and_leaders(docs, shingle_words, max_distance, key, text)
     identity = unused_name(docs, "identity")
-    kept = leaders.where("leads").select(F.col("leader").alias(identity))
-    distinct = docs.withColumn(identity, _identity(key, text)).dropDuplicates([identity])
-    return distinct.join(kept, identity, "left_semi").drop(identity)
+    named = docs.withColumn(identity, _identity(key, text))
+    if not members.groupBy("identity").count().where(F.col("count") > 1).isEmpty():
+        named = named.dropDuplicates([identity])
+    # The leaders grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    kept = leaders.where("leads").select(F.col("leader").alias(identity)).hint("shuffle_hash")
+    return named.join(kept, identity, "left_semi").drop(identity)
 
 
 def close_pairs(points: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
