@@ -12,6 +12,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to read the longest ones.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's kinds of element: those whose content is no markup, those without content, and those within a line of text.
@@ -32,20 +34,27 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe label menu nav noscript object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer form masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    """
+    ad ads advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    """.split()
 )
+# Tags and names of an element whose header is the article's and not the page's.
+_ARTICLE_WORDS = frozenset("article entry main post story".split())
+# Where these have no name, only their position tells the parts of a page apart.
+_CONTAINERS = frozenset("article div section td".split())
 # Class names that start like this tell of a page's layout or topics, not of what the element is.
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
 
 class Path(NamedTuple):
-    """The last step of a tag path: a block's tag and its class names, under the path with the number ``parent``."""
+    """The last step of a tag path, under the path numbered ``parent``: a block's tag, and its names or position."""
 
     parent: int
     tag: str
-    names: tuple[str, ...]
+    label: tuple[str, ...] | int
 
 
 class Block(NamedTuple):
@@ -102,7 +111,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
             if self._stack[-1].in_link:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
 
@@ -122,17 +131,18 @@ class _Reader:
         parent, depth = self._stack[-1], len(self._stack)
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
         names = _names(attributes)
-        path = self._paths.setdefault(Path(parent.path, tag, names), len(self._paths)) if is_block else parent.path
+        label = len(self._elements) if tag in _CONTAINERS and not names else names
+        path = self._paths.setdefault(Path(parent.path, tag, label), len(self._paths)) if is_block else parent.path
         element = _Element(tag, path, depth, depth if is_block else parent.block_depth, parent)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.in_article = parent.in_article or tag in ("article", "main")
+        element.in_article = parent.in_article or (tag != "body" and not _ARTICLE_WORDS.isdisjoint((tag, *names)))
         element.has_landmark = tag in ("h1", "main")
-        if tag not in ("html", "body", "main"):
-            is_page_header = "header" in (tag, *names) and not element.in_article
-            element.named_as_furniture = is_page_header or not _FURNITURE_WORDS.isdisjoint((tag, *names))
+        is_part = tag not in ("html", "body", "main")
+        element.named_as_furniture = is_part and not _FURNITURE_WORDS.isdisjoint((tag, *names))
         element.hidden = (
             parent.hidden
             or tag in _FURNITURE_TAGS
+            or (is_part and "header" in (tag, *names[-1:]) and not element.in_article)
             or _is_invisible(attributes)
             or (element.named_as_furniture and not is_block and not self._open["pre"])
         )
@@ -154,12 +164,13 @@ class _Reader:
             self._open[self._stack.pop().tag].pop()
 
     def finish(self) -> tuple[list[Path], list[Block]]:
-        """An element with the headline and most of the text wraps the whole page, whatever it is called."""
+        """An element with the headline and most of the remaining text wraps the article, whatever it is called."""
         self._end_block()
         page, *elements = self._elements
         for element in reversed(elements):
-            element.parent.chars += element.chars
-            element.parent.has_landmark |= element.has_landmark
+            if not element.hidden and (element.has_landmark or not element.named_as_furniture):
+                element.parent.chars += element.chars
+                element.parent.has_landmark |= element.has_landmark
         for element in elements:
             wraps_page = element.has_landmark and 2 * element.chars > page.chars
             element.hidden |= element.parent.hidden or (element.named_as_furniture and not wraps_page)

@@ -19,7 +19,7 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 _PROSE_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 # The part of a path's ratio that reaches the paths beside it, for each level that it has to climb.
 _DECAY = 0.4
-# How much more a path counts inside <article> or <main>, and how much less a headline needs to pass.
+# How much more a path counts inside <article> or <main>, and again inside the element that the headline opens.
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 4
 _MAX_LINK_SHARE = 0.7
@@ -80,28 +80,54 @@ def _path_scores(paths: list[Path], blocks: list[Block]) -> dict[int, float]:
     }
     text = {path: (total.chars - total.link_chars) / sqrt(total.blocks) for path, total in prose.items()}
     punctuation = {path: (1 + total.punctuation) / sqrt(total.blocks) for path, total in prose.items()}
-    text, punctuation = _smooth(paths, text), _smooth(paths, punctuation)
+    weights, reaches = _weights(paths, text), _reaches(paths, totals)
+    text, punctuation = (_smooth(paths, ratios, weights, reaches) for ratios in (text, punctuation))
     most_text, most_marks = max(text), max(punctuation)
     return {path: min(text[path] / most_text, punctuation[path] / most_marks) for path in prose if text[path] > 0}
 
 
-def _smooth(paths: list[Path], ratios: dict[int, float]) -> list[float]:
-    """Spread the ratios over the tree of paths, so that headings, lists and tables profit from the prose around them.
+def _weights(paths: list[Path], text: dict[int, float]) -> list[int]:
+    """What the markup says for each path. A headline counts only if it is in an article or beside much text."""
+    best = [text.get(number, 0) for number in range(len(paths))]
+    for number in range(len(paths) - 1, 0, -1):
+        best[paths[number].parent] = max(best[paths[number].parent], best[number])
+    weights, articles = [1] * len(paths), [0] * len(paths)
+    for number, path in enumerate(paths):
+        articles[number] = number if path.tag in ("article", "main") else articles[path.parent]
+    headed = {articles[path] or paths[path].parent for path in text if paths[path].tag == "h1"}
+    for number, path in enumerate(paths):
+        is_headed = number in headed and (articles[number] or _HEADLINE_WEIGHT * best[number] >= best[0])
+        weights[number] = _HEADLINE_WEIGHT if is_headed else weights[path.parent]
+    return [weight * (_ARTICLE_WEIGHT if article else 1) for weight, article in zip(weights, articles, strict=True)]
+
+
+def _reaches(paths: list[Path], totals: dict[int, _Totals]) -> list[float]:
+    """The part of each path's pool that reaches its parent's.
 
-    Ratios are pooled towards the root: within an <article> they add up, and elsewhere the largest fades at each level.
-    Each path then takes the largest pool above it. That of the whole page reaches only prose outside of containers.
+    That is all of it within an <article> or a mere wrapper of one block, and none beyond an <article> or <main>.
     """
-    in_article, weights = [False] * len(paths), [1] * len(paths)
+    blocks = [totals[number].blocks if number in totals else 0 for number in range(len(paths))]
+    for number in range(len(paths) - 1, 0, -1):
+        blocks[paths[number].parent] += blocks[number]
+    in_article, reaches = [False] * len(paths), []
     for number, path in enumerate(paths):
         in_article[number] = path.tag == "article" or in_article[path.parent]
-        weights[number] = _ARTICLE_WEIGHT if path.tag in ("article", "main") else weights[path.parent]
+        if path.tag in ("article", "main"):
+            reaches.append(0)
+        else:
+            reaches.append(1 if in_article[number] or blocks[path.parent] == 1 else _DECAY)
+    return reaches
+
+
+def _smooth(paths: list[Path], ratios: dict[int, float], weights: list[int], reaches: list[float]) -> list[float]:
+    """Spread the ratios over the tree of paths, so that headings, lists and tables profit from the prose around them.
+
+    The largest ratio is pooled towards the root, fading on the way, and each path then takes the largest pool above
+    it. That of the whole page reaches only prose outside of containers.
+    """
     pools = [weight * ratios.get(number, 0) for number, weight in enumerate(weights)]
     for number in range(len(paths) - 1, 0, -1):
-        parent = paths[number].parent
-        if in_article[parent]:
-            pools[parent] += pools[number]
-        elif paths[number].tag not in ("article", "main"):
-            pools[parent] = max(pools[parent], _DECAY * pools[number])
+        pools[paths[number].parent] = max(pools[paths[number].parent], reaches[number] * pools[number])
     for number, path in enumerate(paths):
         if path.tag in _PROSE_TAGS or paths[path.parent].tag not in ("html", "body"):
             pools[number] = max(pools[number], pools[path.parent])
