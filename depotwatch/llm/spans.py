@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotwatch.llm.columns import let, total
+from depotwatch.llm.columns import all_matches, let, total
+
+_CHUNK = 1024
 
 
 def merge_spans(starts: Column, ends: Column) -> Column:
@@ -32,10 +34,21 @@ def covered(merged: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, placeholder: str) -> Column:
-    """Replace each stretch of code points that ``spans`` cover by ``placeholder``. A null text stays null."""
-    gaps = let(merge_spans(spans["start"], spans["end"]), lambda merged: gaps_between(merged, F.length(text)))
-    kept = F.transform(gaps, lambda gap: F.substring(text, gap["start"] + 1, gap["end"] - gap["start"]))
-    return F.when(F.size(spans) > 0, F.array_join(kept, placeholder)).otherwise(text)
+    """Replace each stretch of code points that ``spans`` cover by ``placeholder``. A null text stays null.
+
+    Spark finds a code point by counting from the start of its string, so the text is first cut into short chunks.
+    """
+
+    def rest(chunks: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            numbers = F.sequence(*((gap[edge] / _CHUNK).cast("int") for edge in ("start", "end")))
+            around = F.concat_ws("", F.transform(numbers, lambda number: F.get(chunks, number)))
+            return F.substring(around, gap["start"] % _CHUNK + 1, gap["end"] - gap["start"])
+
+        gaps = let(merge_spans(spans["start"], spans["end"]), lambda merged: gaps_between(merged, F.length(text)))
+        return F.array_join(F.transform(gaps, kept), placeholder)
+
+    return F.when(F.size(spans) > 0, let(all_matches(text, f"(?s).{{1,{_CHUNK}}}+"), rest)).otherwise(text)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -81,3 +81,9 @@ def test_redaction_leaves_nothing_to_find(spark):
     redacted = redact_secrets(docs_frame(spark, texts))
     expected = ['é😀 [REDACTED]" and [REDACTED] end', "[REDACTED]", "plain", "", None]
     assert [(row["text"], row["secrets"]) for row in in_order(find_secrets(redacted))] == [(t, []) for t in expected]
+
+
+def test_redaction_of_a_long_text_full_of_secrets(spark):
+    gaps = ["😀é\n" * (number % 700 if number < 1400 else 1) for number in range(60_000)]
+    (row,) = redact_secrets(docs_frame(spark, ["secret=abcdef".join(gaps)])).collect()
+    assert row.text == "[REDACTED]".join(gaps).replace("[REDACTED]" * 2, "[REDACTED]")
