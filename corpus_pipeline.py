@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns that they were given, whatever these are called, and give no rows for none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from depotwatch.llm.queries import piece_report, read_table
 from depotwatch.llm.secret_scan import redact_secrets
 from depotwatch.llm.simhash import drop_near_duplicates
 from depotwatch.scratch import Scratch, workspace
+from depotwatch.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,16 +62,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the ``documents`` in ``sf_dir``.
+def clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``documents`` in ``sf_dir`` after all ``STAGES`` but the last.
 
     Each stage's result is written as Parquet to the shared folder and read back, so a lost executor costs no finished
-    stage. Only the last result outlasts the run.
+    stage.
     """
-    *cleaning, (_, last) = STAGES
-    result = Scratch(spark)
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    for _, stage in STAGES[:-1]:
+        docs = scratch.save(stage(spark, docs, sf_dir))
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all ``STAGES`` to the ``documents`` in ``sf_dir``. Only the last one's stored result outlasts the run."""
+    (_, last), result = STAGES[-1], Scratch(spark)
     with workspace(spark):
-        docs, between = read_table(spark, sf_dir, "documents"), Scratch(spark)
-        for _, stage in cleaning:
-            docs = between.save(stage(spark, docs, sf_dir))
-        return result.save(last(spark, docs, sf_dir))
+        return result.save(last(spark, clean(spark, sf_dir), sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new Parquet folder for the packed sequences")
+    args, spark = parser.parse_args(), build_session()
+    with workspace(spark):
+        pack_sequences(clean(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
