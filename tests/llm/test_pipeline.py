@@ -1,11 +1,13 @@
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from depotwatch.llm.packing import sequence_pieces
 from depotwatch.llm.vocabularies import vocabulary_path
 from depotwatch.scratch import fresh_path, workspace
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, docs_frame, prose, write_corpus
@@ -52,6 +54,14 @@ def test_a_run_packs_the_cleaned_texts_and_leaves_only_its_result(spark, data_di
     assert packed == {doc_id: len(tokenizer.encode(text).ids) + 1 for doc_id, text in cleaned.items()}
 
 
+def test_the_command_writes_sequences_that_decode_to_the_cleaned_texts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{tmp_path}/sequences"])
+    corpus_pipeline.main()
+    pieces = sequence_pieces(spark.read.parquet(f"{tmp_path}/sequences")).where("doc_id = 4").orderBy("start")
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces.collect()), "<u4").tolist()
+    assert Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")).decode(ids[:-1]) == REDACTED
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
