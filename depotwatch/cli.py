@@ -53,11 +53,11 @@ def _watch(args: argparse.Namespace) -> None:
         raise UsageError(f"{args.job} needs --data")
     spark = build_session()
     parameters |= {name: table.read(spark, args.data) for name, table in tables.items()}
-    topics = _topics(args, rules)
-    run = StreamRun.subscribe(spark, topics, args.out, rules, live=not args.once, from_end=not args.from_start)
-    with _stop_request() as stop, workspace(spark), run:
-        watch(run, **parameters)
-        run.wait(stop)
+    topics, mode = _topics(args, rules), {"live": not args.once, "from_end": not args.from_start}
+    with _stop_request() as stop, workspace(spark):
+        with StreamRun.subscribe(spark, topics, args.out, rules, until=stop, **mode) as run:
+            watch(run, **parameters)
+            run.wait()
     if args.once and stop.is_set():
         raise SystemExit("stopped before all messages were handled; start again to resume")
 

@@ -22,7 +22,7 @@ def publish_stream(
 
     Progress is kept in ``out_dir``, so a later call sends only what is new.
     """
-    with StreamRun(readings.sparkSession, {}, out_dir, rules, live=follow_until is not None) as run:
+    with StreamRun(readings.sparkSession, {}, out_dir, rules, live=follow_until is not None, until=follow_until) as run:
         for sensor in rules.sensors:
             run.start(f"publish_{sensor.metric}", topics[sensor.metric].stream_writer(encode(readings, sensor)))
-        run.wait(follow_until)
+        run.wait()

@@ -49,7 +49,7 @@ class StreamRun:
     Progress is kept in ``out_dir`` too, so a new run on the same folder resumes where the last one stopped. A
     ``live`` run goes on at the pace set in ``rules``; any other handles the messages present and ends. As a
     context manager the run stops its queries at the end of the block. Jobs size themselves by the messages present
-    in ``topics``, which a first start reads too unless it is ``from_end``.
+    in ``topics``, which a first start reads too unless it is ``from_end``. Setting ``until`` ends any waiting.
     """
 
     def __init__(
@@ -61,9 +61,10 @@ class StreamRun:
         live: bool = False,
         topics: Mapping[str, Topic] | None = None,
         from_end: bool = False,
+        until: Event | None = None,
     ):
         self.spark, self.messages, self.out_dir, self.rules, self.live = spark, messages, out_dir, rules, live
-        self.topics, self.from_end = topics, from_end
+        self.topics, self.from_end, self._until = topics, from_end, until or Event()
         self.queries: dict[str, StreamingQuery] = {}
         self._fill_inbox: DataStreamWriter | None = None
 
@@ -76,6 +77,7 @@ class StreamRun:
         rules: Rules = DEFAULT_RULES,
         live: bool = False,
         from_end: bool = False,
+        until: Event | None = None,
     ) -> "StreamRun":
         """A run on ``topics``, given by metric. With ``from_end`` a first start skips the messages present.
 
@@ -86,7 +88,7 @@ class StreamRun:
         for metric, topic in topics.items():
             bookmark = f"{out_dir}/progress/{metric}.json"
             messages[metric] = topic.stream_from_end(spark, bookmark) if from_end else topic.stream(spark)
-        run = cls(spark, messages, out_dir, rules, live, topics, from_end)
+        run = cls(spark, messages, out_dir, rules, live, topics, from_end, until)
         if any(map(is_paced, topics.values())) or run._has_started(_INBOX):
             run._read_through_inbox()
         return run
@@ -119,11 +121,15 @@ class StreamRun:
     def start(self, name: str, writer: DataStreamWriter, interval: timedelta | None = None) -> None:
         """Start the query ``name``. If the run is live it fires every ``interval``, by default the report's."""
         if self._fill_inbox is not None:
-            fill, self._fill_inbox = self._fill_inbox, None
-            self._launch(_INBOX, fill, live=False)
-            self.queries[_INBOX].awaitTermination()
+            if not self._until.is_set():
+                self._launch(_INBOX, self._fill_inbox, live=False)
+                self.wait()
+            if self._until.is_set():
+                # The inbox may lack part of the backlog, so no job must start on it.
+                return
             if self.live:
-                self._launch(_INBOX, fill, live=True)
+                self._launch(_INBOX, self._fill_inbox, live=True)
+            self._fill_inbox = None
         self._launch(name, writer, self.live, interval)
 
     def _launch(self, name: str, writer: DataStreamWriter, live: bool, interval: timedelta | None = None) -> None:
@@ -160,13 +166,13 @@ class StreamRun:
             self.wait()
         return read()
 
-    def wait(self, stop: Event | None = None) -> None:
-        """Wait until all queries have caught up or, if live, until one ends, or else until ``stop`` is set.
+    def wait(self) -> None:
+        """Wait until all queries have caught up or, if live, until one ends, or else until told to stop.
 
         Raises the first failure.
         """
-        running, stop = list(self.queries.values()), stop or Event()
-        while running and not stop.is_set():
+        running = list(self.queries.values())
+        while running and not self._until.is_set():
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             if self.live and len(running) < len(self.queries):
                 break

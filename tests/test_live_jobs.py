@@ -3,9 +3,11 @@
 import random
 from datetime import timedelta
 from functools import partial
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from depotwatch.config import TEMPERATURE, Rules
 from depotwatch.sources.tables import READINGS, WAREHOUSES
@@ -79,7 +81,8 @@ class TestBatchesRestartsAndRetries:
 
 def run_paced(spark, folder, job, rules):
     """Let the job read a backlog file by file, of which each reaches days further back."""
-    feed, draw = Feed(spark, folder.mktemp("paced"), rules, maxFilesPerTrigger="1"), random.Random(4)
+    feed = Feed(spark, folder / f"{job.__name__}-{rules.bulk_pairing}", rules, maxFilesPerTrigger="1")
+    draw = random.Random(4)
     watch, sides = watch_with_tables(feed, job), (traffic(draw, 80), traffic(draw, 70))
     for part in range(3):
         newest = ("busy", 99, (3 + part) * DAY)
@@ -96,7 +99,7 @@ class TestPacing:
     @pytest.fixture(scope="class")
     @classmethod
     def runs(cls, spark, tmp_path_factory, side_by_side):
-        return side_by_side(partial(run_paced, spark, tmp_path_factory))
+        return side_by_side(partial(run_paced, spark, tmp_path_factory.mktemp("paced")))
 
     @pytest.mark.parametrize(
         ("job", "rules"),
@@ -123,6 +126,17 @@ def test_a_paced_job_goes_on_live_and_may_later_drop_its_pacing(spark, tmp_path)
     assert sorted(rows_of(feed.run(ingest.watch_ingest), "reading")) == [(81,), (82,), (83,), (84,)]
 
 
+def test_a_stop_during_a_paced_catch_up_starts_no_job_on_half_a_backlog(spark, tmp_path, monkeypatch):
+    feed, stop = Feed(spark, tmp_path, maxFilesPerTrigger="1"), Event()
+    for time in (DAY, 0):
+        feed.send([("G1", 81, time)], [("G1", 60, time)])
+    with monkeypatch.context() as patch, feed.subscribe(until=stop) as run:
+        patch.setattr(StreamingQuery, "awaitTermination", lambda *_: stop.set())
+        monitor.watch_monitor(run)
+        assert list(run.queries) == ["inbox"]
+    assert feed.run(monitor.watch_status).count() == 2
+
+
 def test_pacing_cannot_be_added_to_a_job_that_has_run_without(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.run(monitor.watch_alerts)
@@ -133,7 +147,7 @@ def test_pacing_cannot_be_added_to_a_job_that_has_run_without(spark, tmp_path):
 
 def write_small_batch(spark, folder, job):
     """After 20,000 sensors have gone idle and the humidities have stalled, the rows that 40 readings cost."""
-    feed = Feed(spark, folder.mktemp("idle"))
+    feed = Feed(spark, folder / job.__name__)
     watch = watch_with_tables(feed, job)
     feed.send([*((f"G{number}", 90, 0) for number in range(20_000)), ("G0", 90, 500)], [("G1", 75, 0)])
     feed.run(watch)
@@ -147,7 +161,7 @@ class TestSmallBatches:
     @pytest.fixture(scope="class")
     @classmethod
     def runs(cls, spark, tmp_path_factory, side_by_side):
-        return side_by_side(partial(write_small_batch, spark, tmp_path_factory))
+        return side_by_side(partial(write_small_batch, spark, tmp_path_factory.mktemp("idle")))
 
     @pytest.mark.parametrize(
         "job",
