@@ -43,14 +43,18 @@ class TieredHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._schema = spark, StructType.fromDDL(f"{READINGS.schema}, {_DAY} DATE")
-        self._history, self._progress = f"{folder}/history", f"{folder}/progress"
+        self._history, self._progress = f"{folder}/history", f"{folder}/progress/retention"
         self._archive = BatchLog(spark, f"{folder}/archive", self._schema)
 
     def start_from(self, readings: DataFrame) -> None:
-        """Write the history, unless that has been done."""
-        if not files.exists(self._spark, f"{self._progress}/started"):
-            replace_all(readings.withColumn(_DAY, utc_date("ingest_time")), self._history, _DAY)
-            files.write_text(self._spark, f"{self._progress}/started", "")
+        """Write the history, unless that has been done. A folder of that name that is not this job's is refused."""
+        if files.exists(self._spark, f"{self._progress}/started"):
+            return
+        if files.exists(self._spark, self._history) and not files.exists(self._spark, self._progress):
+            raise FileExistsError(self._history)
+        files.make_folder(self._spark, self._progress)
+        replace_all(readings.withColumn(_DAY, utc_date("ingest_time")), self._history, _DAY)
+        files.write_text(self._spark, f"{self._progress}/started", "")
 
     def history(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._history)

@@ -140,6 +140,12 @@ def test_an_interrupted_expiry_loses_no_row_and_a_rerun_writes_none(spark, tmp_p
     assert rows_written_by(expire, tmp_path / "out") == 0
 
 
+def test_retention_does_not_take_over_a_foreign_history(spark, empty_dir, tmp_path):
+    (tmp_path / "history").mkdir()
+    with pytest.raises(FileExistsError):
+        retention.history_retention(spark, empty_dir, str(tmp_path))
+
+
 def test_limit_periods_do_not_depend_on_how_the_loads_are_cut(spark, awkward_dir, tmp_path):
     changes, table = LIMIT_CHANGES.read(spark, awkward_dir), limits.period_table(spark, str(tmp_path))
     for load in (2, 0, 1, 0):
