@@ -7,7 +7,6 @@ random string. That exposes keys of formats that no pattern knows.
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import accumulate
 
 import pyarrow as pa
@@ -29,6 +28,8 @@ _FORMS = {
     "hex": re.compile("[0-9a-f]{24,}"),
 }
 _SHORTEST_VALUE = 6
+# Longer strings are tokenized in pieces, since merging takes more than linear time.
+_PIECE_CHARS = 1024
 PATTERN_KINDS = tuple(_FORMS)
 RANDOM = "random"
 
@@ -91,12 +92,10 @@ class _Scanner:
         self._ranks_file = ranks_file or vocabulary_path("byte_bpe_50k.tiktoken")
         self._candidate = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
         self._max_chars_per_token = max_chars_per_token
-
-    @cached_property
-    def _vocabulary(self):
-        return load_ranks(self._ranks_file)
+        self._vocabulary = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        self._vocabulary = self._vocabulary or load_ranks(self._ranks_file)
         # Arrow's automaton rules out most texts far faster than a search for the positions could.
         may_match = pc.match_substring_regex(texts, "|".join(form.pattern for form in _FORMS.values()))
         found = []
@@ -109,9 +108,12 @@ class _Scanner:
         reach = list(accumulate((end for _, _, end in known), max, initial=0))
         for match in self._candidate.finditer(text):
             is_known = reach[bisect_right(known, match.start(), key=_start)] >= match.end()
-            if not is_known and not _HARMLESS.fullmatch(match[0]):
-                if len(match[0]) <= self._max_chars_per_token * len(self._vocabulary.encode_ordinary(match[0])):
-                    yield RANDOM, *match.span()
+            if not is_known and not _HARMLESS.fullmatch(match[0]) and self._tokenizes_badly(match[0]):
+                yield RANDOM, *match.span()
+
+    def _tokenizes_badly(self, string: str) -> bool:
+        pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))
+        return len(string) <= self._max_chars_per_token * sum(map(len, map(self._vocabulary.encode_ordinary, pieces)))
 
 
 def _usual_forms(text: str) -> Iterator[tuple[str, int, int]]:
