@@ -24,13 +24,14 @@ def words_of(text: Column | str) -> Column:
     return all_matches(or_empty(text), WORD)
 
 
-def windows_of(words: Column, width: int) -> Column:
-    """Every ``width`` consecutive words, joined by spaces; or all of them as one window, if they are fewer.
+def window_at(values: Column, start: Column, width: int) -> list[Column]:
+    """The ``width`` elements from index ``start`` on, with nulls past the end. In a lambda, ``slice`` is far slower."""
+    return [F.get(values, start + step) for step in range(width)]
 
-    The words are picked one by one, since ``slice`` within a lambda copies the whole array each time.
-    """
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))))
+
+def window_starts(values: Column, width: int) -> Column:
+    """The index of each window. An array that is shorter than ``width`` counts as one."""
+    return F.sequence(F.lit(0), F.greatest(F.size(values) - width, F.lit(0)))
 
 
 def ascii_lower(text: Column | str) -> Column:

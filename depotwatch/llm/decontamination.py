@@ -6,7 +6,6 @@ words. The automaton holds every window of every item, so a text is scanned once
 
 import string
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import pairwise
 from math import ceil
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.llm.batches import Words, bytes_of, find_words, folding, map_texts
-from depotwatch.llm.columns import all_matches, ascii_lower, let, or_empty, unused_name
+from depotwatch.llm.columns import all_matches, ascii_lower, let, or_empty, unused_name, window_at, window_starts
 from depotwatch.llm.spans import covered, merge_spans
 from depotwatch.scratch import materialize
 
@@ -95,8 +94,8 @@ def _scan(
 
 def _windows(items: DataFrame, window_words: int, item_texts: Sequence[str]) -> DataFrame:
     def windows(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, window_words), " "))
+        starts = window_starts(words, window_words)
+        return F.transform(starts, lambda start: F.concat_ws(" ", *window_at(words, start, window_words)))
 
     texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*item_texts)).alias("text"))
     words = all_matches(ascii_lower(or_empty("text")), _WORD)
@@ -119,10 +118,9 @@ class _Scanner:
     """Scans UTF-8 bytes, each read as one character. Spaces around a window make it match whole words only."""
 
     def __init__(self, windows: pa.Table):
-        self._windows = windows
+        self._windows, self._automaton = windows, None
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
+    def _build(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for window in self._windows.group_by("words").aggregate([("item_id", "list")]).to_pylist():
             pattern = f" {window['words']} ".encode().decode("latin-1")
@@ -131,6 +129,8 @@ class _Scanner:
         return automaton
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        if self._automaton is None:
+            self._automaton = self._build()
         words = find_words(texts, _NORMAL_FORM)
         normalised = " " + words.spaced.decode("latin-1")
         hits = []

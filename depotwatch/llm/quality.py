@@ -3,13 +3,13 @@
 The measures follow Rae et al., "Scaling Language Models: Methods, Analysis & Insights from Training Gopher", 2021.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotwatch.llm.columns import WORD, all_matches, let, or_empty, windows_of, with_fields
+from depotwatch.llm.columns import WORD, all_matches, let, or_empty, window_at, window_starts, with_fields
 from depotwatch.llm.spans import covered, merge_spans
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
@@ -22,6 +22,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 _REPEAT_WINDOW = 5
+_LOWER_HALF = 2**32 - 1
 
 # What a rule can measure: a count of the text, and the count that divides it.
 MEASURES = {
@@ -137,22 +138,34 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows side by side. Most texts have none and are spared the sort."""
+    """Sorting hashes of the windows shows which may repeat. Only those are then compared by their words."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+    def tagged(hashes: Column) -> Column:
+        """One number per window, with its hash in the upper half and its start in the lower."""
 
-        return F.filter(ordered, has_twin)["start"]
+        def tag(start: Column) -> Column:
+            return F.shiftleft(F.xxhash64(*window_at(hashes, start, _REPEAT_WINDOW)), 32).bitwiseOR(start)
 
-    def count(windows: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(windows))
-        ordered = F.sort_array(F.arrays_zip(windows.alias("words"), starts.alias("start")))
-        in_repeats = let(let(ordered, repeated_starts), _covered_by_windows)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
+        return F.transform(window_starts(hashes, _REPEAT_WINDOW), tag)
 
-    return let(windows_of(words, _REPEAT_WINDOW), count)
+    def spelt_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(_LOWER_HALF).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
+    def count(starts: Column) -> Column:
+        return covered(merge_spans(starts, F.transform(starts, lambda start: start + _REPEAT_WINDOW)))
 
-def _covered_by_windows(starts: Column) -> Column:
-    return covered(merge_spans(starts, F.transform(starts, lambda start: start + _REPEAT_WINDOW)))
+    suspects = _twins(let(F.transform(words, lambda word: F.xxhash64(word)), tagged), lambda tag: F.shiftright(tag, 32))
+    return let(_twins(F.transform(suspects, spelt_out), lambda window: window["words"])["start"], count)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Sorting them must bring equal keys together."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), next_to_twin)

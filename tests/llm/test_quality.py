@@ -71,3 +71,10 @@ def test_verdicts_agree_with_the_sample_labels(spark, medium_dir):
     judged = quality_rules(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
     kept = dict(judged.where(~F.col("base_failed")).groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_a_text_of_half_a_million_words_is_counted_whole(spark):
+    """Any step that is quadratic in a text's length would take hours here."""
+    text = " ".join(map(str, [*range(500_000), *range(7)]))
+    (row,) = in_order(judge_quality(docs_frame(spark, [text])).drop("text"))
+    assert (row["n_words"], row["n_repeat_words"]) == (500_007, 14)
