@@ -42,7 +42,7 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 # Tags and names of an element whose header is the article's and not the page's.
-_ARTICLE_WORDS = frozenset("article entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Where these have no name, only their position tells the parts of a page apart.
 _CONTAINERS = frozenset("article div section td".split())
 # Class names that start like this tell of a page's layout or topics, not of what the element is.
@@ -135,14 +135,14 @@ class _Reader:
         path = self._paths.setdefault(Path(parent.path, tag, label), len(self._paths)) if is_block else parent.path
         element = _Element(tag, path, depth, depth if is_block else parent.block_depth, parent)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.in_article = parent.in_article or (tag != "body" and not _ARTICLE_WORDS.isdisjoint((tag, *names)))
         element.has_landmark = tag in ("h1", "main")
-        is_part = tag not in ("html", "body", "main")
-        element.named_as_furniture = is_part and not _FURNITURE_WORDS.isdisjoint((tag, *names))
+        words = () if tag in ("html", "body", "main") else (tag, *names)
+        element.in_article = parent.in_article or tag == "main" or not _ARTICLE_WORDS.isdisjoint(words)
+        element.named_as_furniture = not _FURNITURE_WORDS.isdisjoint(words)
         element.hidden = (
             parent.hidden
             or tag in _FURNITURE_TAGS
-            or (is_part and "header" in (tag, *names[-1:]) and not element.in_article)
+            or ("header" in words[:1] + words[-1:] and not element.in_article)
             or _is_invisible(attributes)
             or (element.named_as_furniture and not is_block and not self._open["pre"])
         )
