@@ -39,7 +39,11 @@ _WINDOW = np.dtype(
 )
 _BLOCKS = "bucket INT, windows BINARY"
 _SPANS = "doc BIGINT, version INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Free the windows' shuffle files before the texts are joined, and keep little in flight beside a task's bucket.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 _Batches = Iterable[pa.RecordBatch]
 # Windows, and the bucket in which they are.
@@ -77,7 +81,7 @@ def remove_repeated_passages(
     owner = F.struct(doc.alias("doc"), (F.hash(text) if keys_repeat else F.lit(0)).alias("version"))
     texts = docs.select(owner.alias("owner"), or_empty(text).alias("text")).select("owner.*", "text")
     router = _Router.for_buckets(docs, ceil((n_bytes or 0) / bucket_bytes), max_fan_out)
-    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(docs.sparkSession, _SETTINGS):
         spans = _repeated_spans(texts.distinct() if keys_repeat else texts, window_words, bucket_bytes, router)
         spans = materialize(spans)
 
@@ -90,14 +94,16 @@ def remove_repeated_passages(
         "removed": removed,
         "n_removed": covered(removed),
     }
-    joined = docs.withColumn(owner_name, owner).join(spans, owner_name, "left")
+    # The spans grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    joined = docs.withColumn(owner_name, owner).join(spans.hint("shuffle_hash"), owner_name, "left")
     return joined.withColumns(results).drop(owner_name, spans_name)
 
 
 def _without(text: Column, spans: Column) -> Column:
     def rest(words: Column) -> Column:
-        gaps = gaps_between(spans, F.size(words))
-        return F.flatten(F.transform(gaps, lambda gap: F.slice(words, gap["start"] + 1, gap["end"] - gap["start"])))
+        gaps = F.filter(gaps_between(spans, F.size(words)), lambda gap: gap["start"] < gap["end"])
+        places = F.flatten(F.transform(gaps, lambda gap: F.sequence(gap["start"], gap["end"] - 1)))
+        return F.transform(places, lambda place: words[place])
 
     return F.concat_ws("", F.regexp_extract(text, f"^{SPACE}*", 0), let(all_matches(text, f"{WORD}{SPACE}*"), rest))
 
@@ -113,7 +119,7 @@ class _Router:
     @classmethod
     def for_buckets(cls, rows: DataFrame, n_buckets: int, max_fan_out: int) -> "_Router":
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = max(n_buckets, partitions)
+        n_buckets = partitions * max(ceil(n_buckets / partitions), 1)
         hops = next(hops for hops in count(1) if max_fan_out**hops >= n_buckets)
         return cls(partitions, ceil(n_buckets ** (1 / hops)), hops)
 
@@ -155,7 +161,8 @@ def _repeated_spans(texts: DataFrame, window_words: int, bucket_bytes: int, rout
     def merged(batches: _Batches) -> _Batches:
         return (_merge_windows(windows, window_words) for _, windows in _unpack(batches))
 
-    by_hash = router.send(texts, hashed, on=settled)
+    # Which repeats are settled early depends on the order of the texts, so a repeated task must find the same.
+    by_hash = router.send(texts.sortWithinPartitions("doc", "version"), hashed, on=settled)
     return router.send(by_hash, repeats, on=_unpack).mapInArrow(merged, _SPANS)
 
 
