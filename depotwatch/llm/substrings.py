@@ -83,7 +83,7 @@ def remove_repeated_passages(
     router = _Router.for_buckets(docs, ceil((n_bytes or 0) / bucket_bytes), max_fan_out)
     with default_settings(docs.sparkSession, _SETTINGS):
         spans = _repeated_spans(texts.distinct() if keys_repeat else texts, window_words, bucket_bytes, router)
-        spans = materialize(spans)
+        spans = materialize(spans.hint("rebalance"))
 
     owner_name, spans_name = unused_name(docs, "owner"), unused_name(docs, "spans")
     spans = spans.select(F.struct("doc", "version").alias(owner_name), F.col("spans").alias(spans_name))
