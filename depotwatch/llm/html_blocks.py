@@ -44,7 +44,7 @@ _FURNITURE_WORDS = frozenset(
 # Tags and names of an element whose header is the article's and not the page's.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Where these have no name, only their position tells the parts of a page apart.
-_CONTAINERS = frozenset("article div section td".split())
+_CONTAINERS = frozenset("article div td".split())
 # Class names that start like this tell of a page's layout or topics, not of what the element is.
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 

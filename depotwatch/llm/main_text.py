@@ -6,6 +6,7 @@ than the paths of menus and teasers. See Wu et al., "Web News Extraction via Pat
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 from math import sqrt
 
 import pyarrow as pa
@@ -16,7 +17,8 @@ from depotwatch.llm.html_blocks import Block, Path, split_page
 
 # Marks that end a sentence or clause in Latin, CJK, Arabic and Devanagari script.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
-_PROSE_TAGS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _SUBHEADINGS.union("blockquote dl figure h1 ol p pre table ul".split())
 # The part of a path's ratio that reaches the paths beside it, for each level that it has to climb.
 _DECAY = 0.4
 # How much more a path counts inside <article> or <main>, and again inside the element that the headline opens.
@@ -54,9 +56,12 @@ def _main_text(html: str, threshold: float) -> str:
     paths, blocks = split_page(html)
     scores = _path_scores(paths, blocks)
     least = threshold * max(scores.values(), default=0)
-    content = {
-        path for path, score in scores.items() if score * (_HEADLINE_WEIGHT if paths[path].tag == "h1" else 1) >= least
-    }
+    content = {path for path, score in scores.items() if score >= least}
+    # A headline is short and often set apart, so it needs a lower score, or none if content follows it directly.
+    for block, following in pairwise(blocks):
+        if paths[block.path].tag == "h1":
+            if following.path in content or _HEADLINE_WEIGHT * scores.get(block.path, -1) >= least:
+                content.add(block.path)
     return "\n\n".join(block.text for block in blocks if block.path in content)
 
 
@@ -104,8 +109,11 @@ def _weights(paths: list[Path], text: dict[int, float]) -> list[int]:
 def _reaches(paths: list[Path], totals: dict[int, _Totals]) -> list[float]:
     """The part of each path's pool that reaches its parent's.
 
-    That is all of it within an <article> or a mere wrapper of one block, and none beyond an <article> or <main>.
+    That is all of it within an <article>, through a mere wrapper of one block, and from a section with a subheading
+    to the element with the headline. It is none beyond an <article> or <main>.
     """
+    headed = {path.parent for path in paths if path.tag == "h1"}
+    sections = {path.parent for path in paths if path.tag in _SUBHEADINGS and paths[path.parent].parent in headed}
     blocks = [totals[number].blocks if number in totals else 0 for number in range(len(paths))]
     for number in range(len(paths) - 1, 0, -1):
         blocks[paths[number].parent] += blocks[number]
@@ -115,7 +123,7 @@ def _reaches(paths: list[Path], totals: dict[int, _Totals]) -> list[float]:
         if path.tag in ("article", "main"):
             reaches.append(0)
         else:
-            reaches.append(1 if in_article[number] or blocks[path.parent] == 1 else _DECAY)
+            reaches.append(1 if in_article[number] or number in sections or blocks[path.parent] == 1 else _DECAY)
     return reaches
 
 
