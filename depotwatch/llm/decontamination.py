@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from depotwatch.llm.batches import Words, bytes_of, find_words, folding, map_texts
 from depotwatch.llm.columns import all_matches, ascii_lower, let, or_empty, unused_name, window_at, window_starts
 from depotwatch.llm.spans import covered, merge_spans
+from depotwatch.operators.readings import union_all
 from depotwatch.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -35,6 +36,7 @@ def find_contamination(
     items: DataFrame,
     window_words: int = 10,
     item_texts: Sequence[str] = ("text",),
+    key: str = "doc_id",
     text: str = "text",
     automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
@@ -49,9 +51,9 @@ def find_contamination(
     listed, and no items hit nothing. Input columns pass through, except that the added ones replace their namesakes.
 
     Tasks are sent at most ``automaton_bytes`` of windows, which take some 50 times that memory. A larger benchmark is
-    divided, and the corpus is scanned and stored once per part, with the same result.
+    divided, with the same result: the corpus is scanned once per part, and the hits join it by ``key`` and text.
     """
-    scanned, name = _scan(docs, items, window_words, item_texts, text, automaton_bytes)
+    scanned, name = _scan(docs, _parts(_windows(items, window_words, item_texts), automaton_bytes), key, text)
     hits = F.col(name)["hits"]
     results = {
         "n_words": F.col(name)["n_words"],
@@ -68,31 +70,35 @@ def drop_contaminated(
     items: DataFrame,
     window_words: int = 10,
     item_texts: Sequence[str] = ("text",),
+    key: str = "doc_id",
     text: str = "text",
     automaton_bytes: int = _AUTOMATON_BYTES,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
-    scanned, name = _scan(docs, items, window_words, item_texts, text, automaton_bytes)
+    scanned, name = _scan(docs, _parts(_windows(items, window_words, item_texts), automaton_bytes), key, text)
     return scanned.where(F.size(F.col(name)["hits"]) == 0).drop(name)
 
 
-def _scan(
-    docs: DataFrame, items: DataFrame, window_words: int, item_texts: Sequence[str], text: str, automaton_bytes: int
-) -> tuple[DataFrame, str]:
+def _scan(docs: DataFrame, parts: Sequence[DataFrame], key: str, text: str) -> tuple[DataFrame, str]:
     """``docs`` with one more column, of the type ``_SCAN``, and its name."""
-    if window_words < 1 or automaton_bytes < 1:
-        raise ValueError("window_words and automaton_bytes must be at least 1")
-    first, *others = _parts(_windows(items, window_words, item_texts), automaton_bytes)
-    name, next_name = unused_name(docs, "scan"), unused_name(docs, "next_scan")
-    scanned = map_texts(docs, text, _Scanner(first.toArrow()), name, _SCAN)
-    for part in others:
-        scanned = map_texts(materialize(scanned), text, _Scanner(part.toArrow()), next_name, _SCAN)
-        all_hits = F.concat(F.col(name)["hits"], F.col(next_name)["hits"])
-        scanned = scanned.withColumn(name, F.col(name).withField("hits", all_hits)).drop(next_name)
-    return scanned, name
+    name, owner, more = (unused_name(docs, wanted) for wanted in ("scan", "owner", "more_hits"))
+
+    def scan(rows: DataFrame, part: DataFrame) -> DataFrame:
+        return map_texts(rows, text, _Scanner(part.toArrow()), name, _SCAN)
+
+    if len(parts) == 1:
+        return scan(docs, parts[0]), name
+    named, hits = docs.withColumn(owner, F.struct(key, F.xxhash64(text))), F.col(name)["hits"]
+    found = (materialize(scan(named, part).select(owner, F.explode(hits).alias(more)).distinct()) for part in parts[1:])
+    joined = named.join(union_all(found).groupBy(owner).agg(F.collect_list(more).alias(more)), owner, "left")
+    complete = F.col(name).withField("hits", F.concat(hits, F.coalesce(more, F.array())))
+    return scan(joined, parts[0]).withColumn(name, complete).drop(owner, more), name
 
 
 def _windows(items: DataFrame, window_words: int, item_texts: Sequence[str]) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("window_words must be at least 1")
+
     def windows(words: Column) -> Column:
         starts = window_starts(words, window_words)
         return F.transform(starts, lambda start: F.concat_ws(" ", *window_at(words, start, window_words)))
@@ -104,6 +110,8 @@ def _windows(items: DataFrame, window_words: int, item_texts: Sequence[str]) ->
 
 def _parts(windows: DataFrame, max_bytes: int) -> list[DataFrame]:
     """Divide the windows until each part is measured to have at most ``max_bytes``, or a single window."""
+    if max_bytes < 1:
+        raise ValueError("automaton_bytes must be at least 1")
     n_parts = 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_parts))

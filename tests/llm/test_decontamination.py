@@ -1,9 +1,10 @@
 import re
+from collections import Counter
 
 import pytest
 
 from depotwatch.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import ODD_TEXTS, babble, docs_frame, in_order, items, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, babble, docs_frame, in_order, items, prose
 
 
 def normal_words(text):
@@ -48,3 +49,11 @@ def test_leaks_are_spans_of_the_original_text(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     (row,) = in_order(find_contamination(docs_frame(spark, ["some words"]), spark.createDataFrame(items([]))))
     assert (row["n_words"], row["n_hit"], row["item_ids"], row["leaks"], row["contaminated"]) == (2, 0, [], [], False)
+
+
+def test_several_automata_keep_rows_with_null_or_repeated_keys_apart(spark):
+    benchmark = spark.createDataFrame(items(enumerate(["alpha", "beta", "gamma", "delta"])))
+    rows = [(1, "alpha beta"), (1, "alpha beta"), (1, "clean"), (None, "gamma delta"), (None, "clean"), (None, None)]
+    kept = drop_contaminated(docs_frame(spark, rows), benchmark, automaton_bytes=10)
+    assert kept.columns == DOCUMENTS.names
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([rows[2], *rows[4:]])
