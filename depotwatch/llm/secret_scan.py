@@ -6,7 +6,7 @@ random string. That exposes keys of formats that no pattern knows.
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -33,14 +33,24 @@ _PIECE_CHARS = 1024
 PATTERN_KINDS = tuple(_FORMS)
 RANDOM = "random"
 
-# Strings that may tokenize badly but are no secrets.
+# A whole segment of a path or name, with the separators around it.
+_SEGMENT = "[/_-]?(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])[/_-]?"
+_WORD = re.compile(_SEGMENT.format("[A-Z]?[a-z]{4,}+|[A-Z]{4,}+"))
+# Segments, and then whole strings, that may tokenize badly but are no secrets.
+_IDENTIFIER = re.compile(
+    _SEGMENT.format(
+        r"""
+          (?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})  # MD5 and SHA
+        | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})  # UUIDs
+        | [0-7][0-9A-HJKMNP-TV-Z]{25}                       # ULIDs
+        | Qm[1-9A-HJ-NP-Za-km-z]{44}                        # IPFS content ids
+        """
+    ),
+    re.VERBOSE,
+)
 _HARMLESS = re.compile(
     r"""
-      (?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})  # MD5 and SHA digests
-    | (?:md5|sha1|sha256|sha384|sha512)-.+                  # integrity attributes
-    | (?i:.*[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})    # UUIDs
-    | [0-7][0-9A-HJKMNP-TV-Z]{25}                           # ULIDs
-    | Qm[1-9A-HJ-NP-Za-km-z]{44}                            # IPFS content ids
+      (?:md5|sha1|sha256|sha384|sha512)-.+                  # integrity attributes
     | (?:iVBORw0KGgo|/9j/|R0lGOD|UklGR).*                   # inline PNG, JPEG, GIF and WebP images
     | [0-9TZ+/_-]+                                          # numbers, dates and times
     | (?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[+/_=-]++|$))++  # words, and names or paths made of words
@@ -63,6 +73,7 @@ def find_secrets(
     The kinds ``assign`` (name and value), ``access`` and ``hex`` are the leftmost matches of the usual forms, and may
     overlap each other. ``random`` is any other string of ``min_length`` or more Base64 characters with at most
     ``max_chars_per_token``, unless it has the form of a digest, an identifier or a word. Ties come in that order.
+    Digests and identifiers within a path or name are left out of the test, and the words around a key do not hide it.
 
     Each text is scanned whole and on its own, without a shuffle, so repeated rows get the same result and no rows give
     none. Null and empty texts have no secrets. Input columns pass through, except that ``secrets`` is replaced.
@@ -106,10 +117,21 @@ class _Scanner:
 
     def _random_strings(self, text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
         reach = list(accumulate((end for _, _, end in known), max, initial=0))
+        for start, end in self._random_parts(text, (_IDENTIFIER, _WORD), judge_whole=False):
+            if reach[bisect_right(known, start, key=_start)] < end:
+                yield RANDOM, start, end
+
+    def _random_parts(self, text: str, cuts: Sequence[re.Pattern], judge_whole: bool) -> Iterator[tuple[int, int]]:
+        """The spans of random candidates. In any other, look again between the matches of the first of ``cuts``."""
         for match in self._candidate.finditer(text):
-            is_known = reach[bisect_right(known, match.start(), key=_start)] >= match.end()
-            if not is_known and not _HARMLESS.fullmatch(match[0]) and self._tokenizes_badly(match[0]):
-                yield RANDOM, *match.span()
+            if _HARMLESS.fullmatch(match[0]):
+                continue
+            if judge_whole and self._tokenizes_badly(match[0]):
+                yield match.span()
+            elif cuts:
+                rest = cuts[0].sub(lambda cut: " " * len(cut[0]), match[0])
+                for start, end in self._random_parts(rest, cuts[1:], judge_whole=True):
+                    yield match.start() + start, match.start() + end
 
     def _tokenizes_badly(self, string: str) -> bool:
         pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))

@@ -62,12 +62,27 @@ def test_random_keys_of_unknown_formats_are_found(spark):
     assert sum(strings == [key] for strings, key in zip(found, keys, strict=True)) >= 0.98 * len(keys)
 
 
+def test_the_words_and_identifiers_around_a_key_do_not_hide_it(spark):
+    draw = random.Random(9)
+    settings = [
+        "https://hooks.example.com/services/notifications/incoming/{}",
+        "é production_payment_service_credential_{}_rotated_yesterday",
+        f"https://example.org/{{}}/{uuid.UUID(int=draw.getrandbits(128))}",
+    ]
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=24)) for _ in range(300)]
+    found = random_strings(spark, [settings[number % 3].format(key) for number, key in enumerate(keys)])
+    assert sum(len(own) == 1 and key in own[0] for own, key in zip(found, keys, strict=True)) >= 0.98 * len(keys)
+
+
 def test_digests_identifiers_and_prose_are_left_alone(spark, small_dir):
     harmless = [
         hashlib.sha1(b"x").hexdigest().upper(),
         "sha384-" + base64.b64encode(hashlib.sha384(b"x").digest()).decode(),
         f"https://example.org/items/{uuid.UUID(int=random.Random(0).getrandbits(128))}",
-        "01ARZ3NDEKTSV4RRFFQ69G5FAV",
+        f"https://example.org/{uuid.UUID(int=random.Random(1).getrandbits(128))}/edit",
+        f"img_{uuid.UUID(int=random.Random(2).getrandbits(128))}_v2",
+        f"https://example.org/a/commit/{hashlib.sha1(b'y').hexdigest().upper()}/files",
+        "01ARZ3NDEKTSV4RRFFQ69G5FAV order_01ARZ3NDEKTSV4RRFFQ69G5FAV",
         "2025-03-03T070005Z 9807915762804490",
         "AbstractSingletonProxyFactoryBean getElementsByTagNameNS2",
         "MAX_RETRY_COUNT_PER_HOST /usr/lib/x86_64-linux-gnu/libz",
