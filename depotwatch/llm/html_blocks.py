@@ -7,7 +7,11 @@ from html import unescape
 from typing import NamedTuple
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>? | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    r"""
+      <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <[!?][^>]*+>?
+    | <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    """,
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -21,17 +25,23 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     """
-    a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i iframe ins kbd label mark nobr
-    noscript object picture q rp rt ruby s samp select small span strike strong sub sup svg time tt u var video
+    a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i iframe ins kbd label mark math
+    nobr noscript object picture q rp rt ruby s samp select small span strike strong sub sup svg time tt u var video
     """.split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE_TAGS = ("", "html", "body")
 # The open elements that a start tag closes, from the innermost outwards. Every block also closes a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _CLOSES |= {"tr": ("td", "th", "tr"), "body": ("head",)}
 
-# Tags that never hold an article, and words by which class names, ids and roles mark the parts around one.
+# Tags that never hold an article, and words by which class names, ids and roles mark the parts around one: in
+# English, and then a line each in German, French and Spanish.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noscript object select svg template video".split()
+    """
+    aside audio button canvas datalist dialog footer iframe label menu nav noembed noframes noscript object select svg
+    template video
+    """.split()
 )
 _FURNITURE_WORDS = frozenset(
     """
@@ -39,14 +49,34 @@ _FURNITURE_WORDS = frozenset(
     complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr masthead menu
     modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share side
     sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    anzeige kommentar kommentare seitenleiste werbung
+    commentaire commentaires publicite
+    comentario comentarios publicidad
     """.split()
 )
+# Headings, in English, German, French and Spanish, that give away a part without such a name.
+_FURNITURE_TITLE = re.compile(
+    r"""
+    [\W\d]*+
+    (?: (?:readers?'?\ |user\ )?comments? | (?<=\d\ )(?:repl(?:y|ies)|responses?) | leave\ a\ (?:comment|reply)
+      | related\ (?:articles|posts|stories) | share\ this | advertisement | newsletter
+      | (?:leser)?kommentare? | anzeige | werbung | commentaires? | publicité | comentarios? | publicidad
+    )
+    [\W\d]*+
+    """,
+    re.IGNORECASE | re.VERBOSE,
+)
+# With one of these words, a name like "content-sidebar" may be that of a frame around the article, if it has this much
+# text of its own.
+_FRAME_WORDS = frozenset("content layout main page".split())
+_FRAME_CHARS = 400
 # Tags and names of an element whose header is the article's and not the page's.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-# Where these have no name, only their position tells the parts of a page apart.
+# Where these have no name, only their position tells the parts of a page apart. At its top level, it always does.
 _CONTAINERS = frozenset("article div td".split())
-# Class names that start like this tell of a page's layout or topics, not of what the element is.
-_DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+_TOP_CONTAINERS = _CONTAINERS | {"section"}
+# Class names like these tell of a page's layout, state or topics, not of what the element is.
+_DESCRIPTIVE = re.compile("(?:has|with|no|tag|category)-.*|(?:ads?|comments|sidebar)-(?:open|closed|free|enabled)")
 
 
 class Path(NamedTuple):
@@ -58,7 +88,10 @@ class Path(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A run of text. ``holder`` numbers the element around the one that has it, such as a paragraph's container."""
+
     path: int
+    holder: int
     text: str
     link_chars: int
 
@@ -71,11 +104,18 @@ class _Element:
     # The depth of the nearest block: this element or one around it.
     block_depth: int
     parent: "_Element | None" = None
+    number: int = 0
+    blocks_before: int = 0
+    # The words of an id that is the element's only name.
+    anchor: tuple[str, ...] = ()
     in_link: bool = False
     in_article: bool = False
     hidden: bool = False
     named_as_furniture: bool = False
+    may_be_frame: bool = False
+    is_outer_header: bool = False
     has_landmark: bool = False
+    has_paragraphs: bool = False
     chars: int = 0
 
 
@@ -122,30 +162,29 @@ class _Reader:
             self._end_block()
 
     def open(self, tag: str, source: str) -> None:
-        is_block = tag not in _INLINE and not self._in_hidden_inline()
-        if is_block:
+        is_block = self._is_block(tag)
+        if tag == "a":
+            self.close(tag)
+        elif is_block:
             self._end_block()
             for implied in ("p", *_CLOSES.get(tag, ())):
-                if self._stack[self._stack[-1].block_depth].tag == implied:
+                if self._block().tag == implied:
                     self.close(implied)
-        parent, depth = self._stack[-1], len(self._stack)
+        parent, depth, number = self._stack[-1], len(self._stack), len(self._elements)
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-        names = _names(attributes)
-        label = len(self._elements) if tag in _CONTAINERS and not names else names
-        path = self._paths.setdefault(Path(parent.path, tag, label), len(self._paths)) if is_block else parent.path
-        element = _Element(tag, path, depth, depth if is_block else parent.block_depth, parent)
-        element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.has_landmark = tag in ("h1", "main")
-        words = () if tag in ("html", "body", "main") else (tag, *names)
-        element.in_article = parent.in_article or tag == "main" or not _ARTICLE_WORDS.isdisjoint(words)
-        element.named_as_furniture = not _FURNITURE_WORDS.isdisjoint(words)
-        element.hidden = (
-            parent.hidden
-            or tag in _FURNITURE_TAGS
-            or ("header" in words[:1] + words[-1:] and not element.in_article)
-            or _is_invisible(attributes)
-            or (element.named_as_furniture and not is_block and not self._open["pre"])
-        )
+        if (tag if is_block else self._block().tag) in HEADINGS:
+            # A heading's id repeats its words, and its link within the page leads to itself.
+            attributes.pop("id", None)
+            if attributes.get("href", "").startswith("#"):
+                del attributes["href"]
+        kind = attributes["role"] if attributes.get("role") in ("article", "main") else tag
+        element = _Element(tag, parent.path, depth, parent.block_depth, parent, number, len(self._blocks))
+        labels = _labels(attributes)
+        if is_block:
+            by_position = tag in _TOP_CONTAINERS if parent.tag in _PAGE_TAGS else tag in _CONTAINERS and not labels
+            path = Path(parent.path, kind, number if by_position else labels)
+            element.path, element.block_depth = self._paths.setdefault(path, len(self._paths)), depth
+        self._classify(element, kind, _words(*labels), attributes)
         self._stack.append(element)
         self._elements.append(element)
         self._open[tag].append(element)
@@ -164,35 +203,89 @@ class _Reader:
             self._open[self._stack.pop().tag].pop()
 
     def finish(self) -> tuple[list[Path], list[Block]]:
-        """An element with the headline and most of the remaining text wraps the article, whatever it is called."""
         self._end_block()
         page, *elements = self._elements
         for element in reversed(elements):
             if not element.hidden and (element.has_landmark or not element.named_as_furniture):
                 element.parent.chars += element.chars
-                element.parent.has_landmark |= element.has_landmark
+                element.parent.has_landmark |= element.has_landmark and not element.is_outer_header
+        headlines = sum(element.tag == "h1" for element in elements)
         for element in elements:
-            wraps_page = element.has_landmark and 2 * element.chars > page.chars
-            element.hidden |= element.parent.hidden or (element.named_as_furniture and not wraps_page)
+            is_furniture = element.named_as_furniture and not _belongs_to_article(element, page.chars, headlines)
+            element.hidden |= element.parent.hidden or is_furniture
         return list(self._paths), [block for element, block in self._blocks if not element.hidden]
 
-    def _in_hidden_inline(self) -> bool:
-        """Whether the reader is in an icon, a list of choices or the like, whose parts must not end a paragraph."""
-        return bool(self._open["svg"] or self._open["select"])
+    def _block(self) -> _Element:
+        return self._stack[self._stack[-1].block_depth]
+
+    def _is_block(self, tag: str) -> bool:
+        """The parts of an icon, a formula or a list of choices end no paragraph, nor does a custom element in one."""
+        if tag in _INLINE or self._open["svg"] or self._open["math"] or self._open["select"]:
+            return False
+        return "-" not in tag or self._block().tag != "p"
+
+    def _classify(self, element: _Element, kind: str, names: tuple[str, ...], attributes: dict[str, str]) -> None:
+        """Note what an element's own markup says about it. ``kind`` is its tag, or the tag whose role it has."""
+        parent, is_inline = element.parent, element.block_depth < element.depth
+        words = () if kind in (*_PAGE_TAGS, "main") else (kind, *names)
+        element.anchor = names if attributes.keys() == {"id"} else ()
+        element.in_link = parent.in_link or (kind == "a" and "href" in attributes)
+        element.in_article = parent.in_article or kind == "main" or not _ARTICLE_WORDS.isdisjoint(words)
+        element.has_landmark = kind in ("h1", "main")
+        element.is_outer_header = "header" in words[:1] + words[-1:] and not element.in_article
+        element.named_as_furniture = element.is_outer_header or not _FURNITURE_WORDS.isdisjoint(words)
+        element.may_be_frame = not _FRAME_WORDS.isdisjoint(names) or (kind == "form" and "class" not in attributes)
+        element.hidden = (
+            parent.hidden
+            or kind in _FURNITURE_TAGS
+            or _is_invisible(attributes)
+            or (element.named_as_furniture and is_inline and not self._open["pre"])
+        )
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._stack[self._stack[-1].block_depth]
+            element = self._block()
+            holder = element.parent or element
             element.chars += len(text) - self._link_chars
-            self._blocks.append((element, Block(element.path, text, self._link_chars)))
+            holder.has_paragraphs |= element.tag == "p"
+            if element.tag in HEADINGS and element.tag != "h1" and holder.blocks_before == len(self._blocks):
+                _judge_by_title(holder, text)
+            self._blocks.append((element, Block(element.path, holder.number, text, self._link_chars)))
         self._pieces, self._link_chars = [], 0
 
 
-def _names(attributes: dict[str, str]) -> tuple[str, ...]:
-    """The words of an element's classes, id and role. Numbers are left out, so numbered siblings share a path."""
+def _judge_by_title(part: _Element, title: str) -> None:
+    """A part's opening heading can give it away, or show that an id like "side-effects" is only its anchor."""
+    if part.tag not in ("div", "section"):
+        return
+    if _FURNITURE_TITLE.fullmatch(title):
+        part.named_as_furniture = True
+    elif part.in_article and part.anchor == _words(title) and not _FURNITURE_WORDS.issuperset(part.anchor):
+        part.named_as_furniture = False
+
+
+def _belongs_to_article(element: _Element, page_chars: int, headlines: int) -> bool:
+    """Whether an element that is named as furniture is the article's after all.
+
+    A header is if it has the only headline and stands beside paragraphs. Anything else is if it has the headline and
+    most of the page's text, or if it may be a frame and the page has no text outside of furniture.
+    """
+    if element.is_outer_header:
+        beside_prose = element.parent.has_paragraphs and element.parent.tag not in _PAGE_TAGS
+        return element.has_landmark and headlines == 1 and beside_prose
+    if element.has_landmark:
+        return 2 * element.chars > page_chars
+    return element.may_be_frame and page_chars <= 0 and element.chars >= _FRAME_CHARS
+
+
+def _labels(attributes: dict[str, str]) -> tuple[str, ...]:
+    """An element's classes, id and role."""
     labels = (label for name in ("class", "id", "role") for label in attributes.get(name, "").split())
-    own = (label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES))
-    return tuple(word.lower() for label in own for word in _NAME_WORD.findall(label))
+    return tuple(label for label in labels if not _DESCRIPTIVE.fullmatch(label))
+
+
+def _words(*labels: str) -> tuple[str, ...]:
+    return tuple(word.lower() for label in labels for word in _NAME_WORD.findall(label))
 
 
 def _is_invisible(attributes: dict[str, str]) -> bool:

@@ -5,7 +5,8 @@ than the paths of menus and teasers. See Wu et al., "Web News Extraction via Pat
 """
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from itertools import pairwise
 from math import sqrt
 
@@ -13,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from depotwatch.llm.batches import map_texts
-from depotwatch.llm.html_blocks import Block, Path, split_page
+from depotwatch.llm.html_blocks import HEADINGS, Block, Path, split_page
 
 # Marks that end a sentence or clause in Latin, CJK, Arabic and Devanagari script.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _SUBHEADINGS.union("blockquote dl figure h1 ol p pre table ul".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
+_PROSE_TAGS = HEADINGS.union("blockquote dl figure ol p pre table ul".split())
 # The part of a path's ratio that reaches the paths beside it, for each level that it has to climb.
 _DECAY = 0.4
 # How much more a path counts inside <article> or <main>, and again inside the element that the headline opens.
@@ -33,6 +34,7 @@ class _Totals:
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    holders: set[int] = field(default_factory=set)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25, html: str = "html") -> DataFrame:
@@ -68,13 +70,15 @@ def _main_text(html: str, threshold: float) -> str:
 def _path_scores(paths: list[Path], blocks: list[Block]) -> dict[int, float]:
     """Fuse the smoothed text and punctuation ratios of each path that has text and is no list of links.
 
-    A ratio is the geometric mean of a path's total and of its mean per block. Each is set against the best of the
-    page, and the weaker of the two is the score.
+    A ratio is the geometric mean of a path's total and of its mean per block. Where a path is one of several fields of
+    repeated records, as in comments and teasers, the total is that of an average record. Each ratio is set against the
+    best of the page, and the weaker of the two is the score.
     """
     totals: dict[int, _Totals] = {}
     for block in blocks:
         total = totals.setdefault(block.path, _Totals())
         total.blocks += 1
+        total.holders.add(block.holder)
         total.chars += len(block.text)
         total.link_chars += block.link_chars
         total.punctuation += len(_PUNCTUATION.findall(block.text))
@@ -83,8 +87,11 @@ def _path_scores(paths: list[Path], blocks: list[Block]) -> dict[int, float]:
         for path, total in totals.items()
         if total.link_chars <= _MAX_LINK_SHARE * total.chars or paths[path].tag == "h1"
     }
-    text = {path: (total.chars - total.link_chars) / sqrt(total.blocks) for path, total in prose.items()}
-    punctuation = {path: (1 + total.punctuation) / sqrt(total.blocks) for path, total in prose.items()}
+    fields = Counter([*totals, *(paths[path].parent for path in totals)])
+    records = {path: len(total.holders) if fields[paths[path].parent] > 1 else 1 for path, total in prose.items()}
+    divisors = {path: sqrt(total.blocks * records[path]) for path, total in prose.items()}
+    text = {path: (total.chars - total.link_chars) / divisors[path] for path, total in prose.items()}
+    punctuation = {path: (1 + total.punctuation) / divisors[path] for path, total in prose.items()}
     weights, reaches = _weights(paths, text), _reaches(paths, totals)
     text, punctuation = (_smooth(paths, ratios, weights, reaches) for ratios in (text, punctuation))
     most_text, most_marks = max(text), max(punctuation)
