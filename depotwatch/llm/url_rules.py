@@ -18,13 +18,19 @@ RULE_SCHEMA = "host STRING, path STRING, verdict STRING"
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_AROUND_HOST_NAME = r"(?s)^.*@|\.?(?::[0-9]*+)?\z"
 _SAMPLES_PER_RANGE = 20
 _LONGEST_HOST = 255
 _LEAST_SALT = -(2**63)
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, key: str = "page_id", url: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    key: str = "page_id",
+    url: str = "url",
+    bare_hosts: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it, and the ``verdict``.
 
@@ -36,10 +42,15 @@ def judge_urls(
     no rule fits. A rule's null path fits every path, and a rule without a host or a valid verdict is ignored. Every
     row comes back once, repeated ones too, and no rows give none. ``key`` only spreads a busy host over many tasks.
     Input columns pass through the shuffle, so select just those that you need; the added ones replace their namesakes.
+
+    A host is all that stands between ``://`` and the path. With ``bare_hosts`` it loses its user, port and final dot,
+    by any of which a URL could get round a rule.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
+    if bare_hosts:
+        host = F.regexp_replace(host, _AROUND_HOST_NAME, "")
     points = pages.select(
         _reversed(ascii_lower(host)).alias("key"),
         F.xxhash64(key).alias("salt"),

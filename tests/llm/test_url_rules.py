@@ -38,6 +38,12 @@ def test_urls_are_split_and_judged(spark):
     assert {row["url"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in judged} == cases
 
 
+def test_bare_hosts_leave_no_way_round_a_rule(spark):
+    hosts = ["example.com:8080", "someone@example.com", "a@b@Example.com.:80", "example.com.", "example.com@b.org"]
+    judged = in_order(judge(spark, [f"http://{host}/de/" for host in hosts], URL_RULES, bare_hosts=True), "page_id")
+    assert [(row["host"], row["verdict"]) for row in judged] == [("example.com", "block")] * 4 + [("b.org", "allow")]
+
+
 def test_the_sweep_matches_trying_every_rule(spark):
     draw = random.Random(4)
 
