@@ -25,6 +25,9 @@ TITLES = """
     sr sra señor señora don doña nombre
 """.split()
 
+# Those of them after which even a single capitalised word is a name.
+HONORIFICS = "mr mrs ms mx dr prof herr herrn frau monsieur madame mme mlle sr sra señor señora".split()
+
 # Words which show that capitalised words name a thing, a place or a body.
 NOT_NAMES = """
     the of and for in on to this that license public general university company inc ltd street road avenue city
@@ -38,6 +41,18 @@ MAIL_PROVIDERS = "gmail googlemail yahoo hotmail outlook icloud aol proton proto
 # Kinds of street, with their short forms.
 STREET_WORDS = "street st road rd avenue ave lane drive boulevard blvd rue calle avenida".split()
 
+# Kinds of street that end a German street's name or open a Spanish one's. The house number follows the name.
+STREET_ENDINGS = "straße strasse str weg platz gasse allee".split()
+STREET_OPENINGS = "calle avenida plaza paseo".split()
+
+# The months.
+MONTHS = """
+    january february march april may june july august september october november december
+    januar februar märz april mai juni juli august september oktober november dezember
+    janvier février mars avril mai juin juillet août septembre octobre novembre décembre
+    enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+""".split()
+
 # Words that announce a number which identifies a thing, not a person.
 THING_CUES = """
     version release build isbn issn doi ean sku order invoice serial tracking part model section chapter example

@@ -29,7 +29,7 @@ class _Kind:
         cues: Words that announce such a span.
         is_valid: Checks a span's form, where that says anything.
         is_listed: Whether gazetteers know the span.
-        needs: A pattern that every span contains, by which most texts are passed over quickly.
+        needs: A pattern that every text with such a span contains, by which most are passed over quickly.
         certain: Whether the form alone decides.
     """
 
@@ -71,12 +71,18 @@ def _is_iban(value: Column) -> Column:
 
 
 def _is_known_name(value: Column) -> Column:
-    words = F.split(F.lower(value), " ")
+    words = F.split(F.lower(value), "[ -]")
     return words[0].isin(gazetteers.GIVEN_NAMES) & F.element_at(words, -1).isin(gazetteers.FAMILY_NAMES)
 
 
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
-_STREET = _any_word(gazetteers.STREET_WORDS)
+_NAME_WORD = rf"(?:\p{{Lu}}['’]|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})?+"
+_NEXT_NAME_WORD = rf"(?: \p{{Lu}}\.){{0,2}} (?!{_any_word(gazetteers.HONORIFICS)}){_NAME_WORD}"
+_GIVEN_NAME = _any_word(gazetteers.GIVEN_NAMES)
+_AFTER_HONORIFIC = rf"(?<=(?<!\p{{L}})(?:{'|'.join(map(str.capitalize, gazetteers.HONORIFICS))})\.? )"
+_STREET, _STREET_OPENING = _any_word(gazetteers.STREET_WORDS), _any_word(gazetteers.STREET_OPENINGS)
+_STREET_ENDING = rf"(?iu:{'|'.join(gazetteers.STREET_ENDINGS)})\.?(?= [0-9])"
+_DAY, _MONTH, _YEAR = r"[0-9]{1,2}(?:\.|st|nd|rd|th|er)?", _any_word(gazetteers.MONTHS), "(?:19|20)[0-9]{2}(?![0-9])"
 _KINDS = (
     _Kind(
         "email",
@@ -98,9 +104,11 @@ _KINDS = (
     ),
     _Kind(
         "telephone",
-        r"(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        # As written in North America, in France, and in Germany or Britain.
+        r"(?=[0-9(])(?<![0-9+(])(?<![0-9][ .-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|0[1-9](?:[ .][0-9]{2}){4}|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})(?![ .-]?[0-9])",
         gazetteers.PHONE_CUES,
-        is_valid=lambda value: _digits(value).rlike("^[2-9]..[2-9]"),
+        is_valid=lambda value: _digits(value).rlike("^(?:[2-9]..[2-9]|0[1-9])"),
     ),
     _Kind(
         "ssn",
@@ -117,22 +125,33 @@ _KINDS = (
     _Kind("account", r"(?<![0-9+.])[0-9]{8,12}(?![\x20.-]?[0-9])", gazetteers.ACCOUNT_CUES),
     _Kind(
         "birthdate",
-        r"(?<![0-9])(?:[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})(?![0-9])",
+        rf"(?=[0-9])(?<![0-9])(?:(?:[0-9]{{1,2}}[./]){{2}}{_YEAR}|(?:19|20)[0-9]{{2}}(?:-[0-9]{{2}}){{2}}(?![0-9])"
+        rf"|{_DAY} (?:de |of )?{_MONTH},? (?:de )?{_YEAR})|(?={_CAPITALISED} [0-9]){_MONTH} {_DAY},? {_YEAR}",
         gazetteers.BIRTH_CUES,
     ),
     _Kind(
         "address",
-        rf"(?<![0-9.-])[0-9]{{1,5}}+(?:(?: {_CAPITALISED}){{1,3}} {_STREET}| {_STREET}(?: {_CAPITALISED}){{1,3}})",
+        rf"(?<![0-9.-])[0-9]{{1,5}}+(?:(?: {_CAPITALISED}){{1,3}} {_STREET}| {_STREET}(?: {_CAPITALISED}){{1,3}})"
+        rf"|(?=\p{{Lu}})(?<!\p{{L}})(?=[^0-9]{{4,60}}+[0-9])(?:\p{{Lu}}\p{{Ll}}{{2,30}}[ -]?{_STREET_ENDING}"
+        rf"|{_STREET_OPENING}(?: del?| de la)?(?: {_CAPITALISED}){{1,3}},?) [0-9]{{1,4}}+[a-z]?",
         gazetteers.HOME_CUES,
-        is_listed=lambda value: value.rlike(_STREET),
+        is_listed=lambda value: value.rlike(f"{_STREET}|{_STREET_OPENING}|{_STREET_ENDING}"),
+    ),
+    _Kind(
+        "host",
+        r"(?=[23])(?<![0-9A-Za-z:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}+){2,7}+",
+        gazetteers.HOST_CUES,
+        is_valid=lambda value: value.rlike("^(?:[^:]++:){7}[^:]++$") | (F.regexp_count(value, F.lit("::")) == 1),
     ),
     _Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?=\p{{L}}++ \p{{Lu}})(?!{_any_word(gazetteers.TITLES)})"
-        rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+        # An unknown word before a given name and a family name is capitalised only because it opens the sentence.
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_AFTER_HONORIFIC}|(?={_NAME_WORD}{_NEXT_NAME_WORD})"
+        rf"(?!(?!{_GIVEN_NAME}){_NAME_WORD} {_GIVEN_NAME} \p{{Lu}}))"
+        rf"(?!{_any_word(gazetteers.TITLES)}){_NAME_WORD}(?:{_NEXT_NAME_WORD}){{0,2}}",
         gazetteers.TITLES,
         is_listed=_is_known_name,
-        needs=r" \p{Lu}(?<=\p{Ll}..)",
+        needs=rf" (?=\p{{Lu}})(?:(?<=\p{{Ll}} )|{_AFTER_HONORIFIC})",
     ),
 )
 CERTAIN_KINDS = tuple(kind.name for kind in _KINDS if kind.certain)
@@ -192,8 +211,9 @@ def find_personal_data(docs: DataFrame, model: LabelModel | None = None, text: s
     """Add ``personal_data``: each span's ``kind``, ``start`` and exclusive ``end`` in code points, and ``probability``.
 
     A span of the ``CERTAIN_KINDS`` (email, ip, card, phone) is reported exactly if its form is valid. One of another
-    kind (telephone without a country code, ssn, iban, account, birthdate, address, name) is reported if a labeler votes
-    for it and the classifier agrees. Spans come by kind in that order, then by start; different kinds may overlap.
+    kind (telephone without a country code, ssn, iban, account, birthdate, address, host for a public IPv6 address,
+    name) is reported if a labeler votes for it and the classifier agrees. Spans come by kind in that order, then by
+    start; different kinds may overlap.
 
     Without a ``model``, one is first fitted to all of ``docs``. Each text is then scanned whole and without a shuffle,
     so repeated rows get the same result and no rows give none. Null and empty texts have no spans. Input columns pass

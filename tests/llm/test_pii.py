@@ -80,6 +80,7 @@ def test_the_certain_kinds_match_a_plain_search(spark, tmp_path, small_dir):
     draw = random.Random(9)
     texts = [*ODD_TEXTS, *sample_texts(small_dir), *("".join(draw.choices(FRAGMENTS, k=200)) for _ in range(200))]
     texts += ["a@b.c_d@e.f", "1 " * 50_000, "a@" + "b." * 50_000 + "c", "é 10.0.0.1 " * 3000, "+1" + "(" * 50_000]
+    texts += ["Ab " * 10_000 + "1", "A" + "b" * 100_000 + " 1", "Dr. " * 10_000, "2001:" * 20_000]
     result = in_order(personal_data_spans(spark, write_corpus(tmp_path, texts)))
     for row, text in zip(result, texts, strict=True):
         spans = certain_spans_by_hand(text)
@@ -97,6 +98,23 @@ def test_the_classifier_is_right_on_held_out_sentences(spark):
     assert np.mean([own == wanted for own, wanted in zip(values, expected, strict=True)]) >= 0.98
 
 
+def test_names_addresses_dates_and_numbers_as_the_four_languages_write_them(spark):
+    marked = [
+        "Dr. [Miller] will see you. Prof. Dr. [Xaver Peter Quendel] will not.",
+        "Yesterday [John Smith] met [Jean-Pierre Martin] and [Mary F. Jones].",
+        "Ask Mrs. [O'Brien] or Mr. [Angus McDonald].",
+        "Sie wohnt in der [Hauptstraße 12a], er in der [Berliner Str. 5].",
+        "Vive en la [Calle de Alcalá, 14] desde mayo.",
+        "She was born on [March 12th, 1985] and he was born on [3 May 1979].",
+        "Geboren am [1. März 1990]. Née le [1er août 2001]. Nacida el [4 de julio de 1988].",
+        "Telefon: [030 12345678], téléphone : [01 23 45 67 89], phone: [020 7946 0018].",
+        "A login from [2001:db8:85a3::8a2e:370:7334] at 2025:03:03:07:00.",
+        "The Daily Times opened on March 12, 1985 at 01.02.2020 12:30. Later, Chapter 5 followed.",
+    ]
+    redacted = in_order(redact_personal_data(docs_frame(spark, [re.sub("[][]", "", text) for text in marked]), "█"))
+    assert [row["text"] for row in redacted] == [re.sub(r"\[.*?]", "█", text) for text in marked]
+
+
 def test_nothing_is_added_to_the_sample_prose(spark, medium_dir):
     spans = ",".join(row.spans for row in personal_data_spans(spark, medium_dir).collect())
     assert set(re.findall("[a-z]+", spans)) <= set(FORMS)
