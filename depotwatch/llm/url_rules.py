@@ -3,16 +3,20 @@
 With its labels reversed, a host sorts directly before all its subdomains, so a rule covers one interval of keys, and
 two such intervals are nested or apart. URLs and rules are sorted together and swept once, with the open intervals on a
 stack. The rules are never broadcast, so a list may be as long as the crawl.
+
+The rules of one host share an interval, and so are open together. Where a host has too many for that, their paths go
+into the keys. Each is then an interval of its own, and only those that a URL's path starts with are open.
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotwatch.llm.columns import ascii_lower, or_empty
+from depotwatch.operators.skew import max_group_rows
 
 RULE_SCHEMA = "host STRING, path STRING, verdict STRING"
 ALLOW, BLOCK = "allow", "block"
@@ -20,8 +24,14 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _AROUND_HOST_NAME = r"(?s)^.*@|\.?(?::[0-9]*+)?\z"
 _SAMPLES_PER_RANGE = 20
-_LONGEST_HOST = 255
+# So many characters of a key choose its range. Within a range, keys are compared whole.
+_ROUTING_CHARS = 255
 _LEAST_SALT = -(2**63)
+# Of the rules that fit a URL, the greatest in this order wins.
+_RANKED_RULE = "struct<length: int, host_length: int, name: string, verdict: string>"
+
+_RankedRule = tuple[int, int, str, str]
+_Bounds = list[tuple[str, int]]
 
 
 def judge_urls(
@@ -45,97 +55,119 @@ def judge_urls(
 
     A host is all that stands between ``://`` and the path. With ``bare_hosts`` it loses its user, port and final dot,
     by any of which a URL could get round a rule.
+
+    The URLs are shuffled once, and again for each level of domain at which a host has over ``max_group_rows`` rules.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
     if bare_hosts:
         host = F.regexp_replace(host, _AROUND_HOST_NAME, "")
-    points = pages.select(
-        _reversed(ascii_lower(host)).alias("key"),
-        F.xxhash64(key).alias("salt"),
-        path.alias("path"),
-        F.struct("*").withField("host", ascii_lower(host)).alias("row"),
-    )
-    intervals = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        _reversed(ascii_lower(or_empty("host"))).alias("key"),
-        or_empty("path").alias("path"),
-        F.concat(ascii_lower(or_empty("host")), or_empty("path")).alias("rule"),
-        "verdict",
-    )
+    row = F.struct("*").withField("host", ascii_lower(host))
+    judged = urls = pages.select(row.alias("row"), path.alias("path"), F.lit(None).cast(_RANKED_RULE).alias("best"))
+    salt = F.xxhash64(f"row.{key}")
+    for url_key, intervals in _sweeps(rules, F.col("row.host"), F.col("path")):
+        judged = _range_join(judged.withColumn("key", url_key), intervals, salt, _range_bounds(urls, url_key, salt))
+    result = F.col("row").withField("path", F.col("path")).withField("rule", F.col("best.name"))
+    result = result.withField("verdict", F.coalesce("best.verdict", F.lit(default)))
+    return judged.select(result.alias("row")).select("row.*")
+
+
+def _sweeps(rules: DataFrame, url_host: Column, url_path: Column) -> Iterator[tuple[Column, DataFrame]]:
+    """For each sweep, a URL's key and the intervals: a ``rule`` fits if its ``key`` and ``path`` open the URL's."""
+    host, path = ascii_lower(or_empty("host")), or_empty("path")
+    name, level = F.concat(host, path), F.size(_labels(host))
+    rule = F.struct(F.length(name), F.length(host), name, "verdict").cast(_RANKED_RULE).alias("rule")
+    rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+    crowded = rules.groupBy(host.alias("host")).count().where(F.col("count") > max_group_rows(rules))
+    levels = [own for (own,) in crowded.select(level).distinct().collect()]
+    for own in levels:
+        by_path = rules.where(level == own).select(_path_key(host, own, path).alias("key"), rule)
+        yield _path_key(url_host, own, url_path), by_path.withColumn("path", F.lit(""))
+    by_host = rules.where(~level.isin(levels)).select(_host_key(host).alias("key"), path.alias("path"), rule)
+    yield _host_key(url_host), by_host
+
+
+def _labels(host: Column) -> Column:
+    return F.reverse(F.split(host, r"\."))
+
+
+def _host_key(host: Column) -> Column:
+    """``www.example.org`` as ``org.example.www.``, which starts with the key of each domain above it."""
+    return F.concat(F.array_join(_labels(host), "."), F.lit("."))
 
-    # Each URL goes to one range of keys, and each rule to every range that its interval reaches.
-    bounds = _range_bounds(points)
-    range_of = _range_finder(bounds)
-    past_subdomains = F.regexp_replace("key", r"\.\z", "/")
-    reach = F.sequence(range_of("key", F.lit(_LEAST_SALT)), range_of(past_subdomains, F.lit(_LEAST_SALT)))
-    ordered = (
-        points.withColumn("range", range_of("key", "salt"))
-        .unionByName(intervals.withColumn("range", F.explode(reach)), allowMissingColumns=True)
-        .repartitionById(len(bounds) + 1, "range")
-        .sortWithinPartitions("key", F.col("rule").isNull())
-        .select("key", "path", "rule", "verdict", "row")
-    )
-    judged = F.col("row").withField("path", F.col("path")).withField("rule", F.col("rule"))
-    judged = judged.withField("verdict", F.coalesce("verdict", F.lit(default)))
-    return ordered.mapInArrow(_sweep, ordered.schema).select(judged.alias("row")).select("row.*")
 
+def _path_key(host: Column, level: int, path: Column) -> Column:
+    """``www.example.org/en/`` at level 2 as ``org.example#/en/``. No URL has a ``#`` in its host or path."""
+    return F.concat(F.array_join(F.slice(_labels(host), 1, level), "."), F.lit("#"), path)
 
-def _reversed(host: Column) -> Column:
-    """``www.example.org`` as ``org.example.www.``, which starts with the key of each domain above it."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
+def _range_join(urls: DataFrame, intervals: DataFrame, salt: Column, bounds: _Bounds) -> DataFrame:
+    """Raise each URL's ``best`` rule to the greatest of the ``intervals`` that fits it.
 
-def _range_bounds(points: DataFrame) -> list[tuple[str, int]]:
-    """Keys and salts that cut the URLs into even ranges. They come from a sample, and any give the same verdicts."""
-    wanted = _SAMPLES_PER_RANGE * int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    positions = points.select(F.left("key", F.lit(_LONGEST_HOST)), "salt")
-    sample = positions.sample(wanted / max(wanted, points.count()), seed=0).take(2 * wanted)
-    return sorted(map(tuple, sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-
+    Each URL goes to one range of keys, and each rule to every range that its interval reaches.
+    """
 
-def _range_finder(bounds: list[tuple[str, int]]) -> Callable[..., Column]:
     @F.arrow_udf("int")
     def range_of(keys: pa.Array, salts: pa.Array) -> pa.Array:
         positions = zip(keys.to_pylist(), salts.to_pylist(), strict=True)
         return pa.array([bisect_right(bounds, position) for position in positions], pa.int32())
 
-    return range_of
+    @F.arrow_udf("int")
+    def last_range_of(keys: pa.Array) -> pa.Array:
+        lasts = [bisect_right(bounds, key, key=lambda bound: bound[0][: len(key)]) for key in keys.to_pylist()]
+        return pa.array(lasts, pa.int32())
+
+    routing = F.left("key", F.lit(_ROUTING_CHARS))
+    reach = F.sequence(range_of(routing, F.lit(_LEAST_SALT)), last_range_of(routing))
+    ordered = (
+        urls.withColumn("range", range_of(routing, salt))
+        .unionByName(intervals.withColumn("range", F.explode(reach)), allowMissingColumns=True)
+        .repartitionById(len(bounds) + 1, "range")
+        .sortWithinPartitions("key", F.col("rule").isNull())
+        .select("rule", *urls.columns)
+    )
+    swept = ordered.mapInArrow(_sweep, ordered.schema)
+    return swept.withColumn("best", F.greatest("best", "rule")).drop("key", "rule")
+
+
+def _range_bounds(urls: DataFrame, key: Column, salt: Column) -> _Bounds:
+    """Keys and salts that cut the URLs into even ranges. They come from a sample, and any give the same verdicts."""
+    wanted = _SAMPLES_PER_RANGE * int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positions = urls.select(F.left(key, F.lit(_ROUTING_CHARS)), salt)
+    sample = positions.sample(wanted / max(wanted, urls.count()), seed=0).take(2 * wanted)
+    return sorted(map(tuple, sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-class _OpenHost:
-    """The rules of one host whose interval the sweep is in."""
+class _OpenInterval:
+    """The rules of one key, while the sweep is among the keys that start with it."""
 
     def __init__(self, key: str):
         self.key = key
-        self._by_length: dict[int, dict[str, tuple[int, int, str, str]]] = {}
+        self._by_length: dict[int, dict[str, _RankedRule]] = {}
 
-    def add(self, path: str, rule: str, verdict: str) -> None:
+    def add(self, path: str, rule: _RankedRule) -> None:
         same_length = self._by_length.setdefault(len(path), {})
-        if verdict == BLOCK or path not in same_length:
-            same_length[path] = len(rule), len(self.key), rule, verdict
+        same_length[path] = max(rule, same_length.get(path, rule))
 
-    def fitting(self, path: str) -> Iterator[tuple[int, int, str, str]]:
-        """The rank, name and verdict of each rule whose path opens ``path``."""
+    def fitting(self, path: str) -> Iterator[_RankedRule]:
+        """Each rule whose path opens ``path``."""
         return (rules[path[:length]] for length, rules in self._by_length.items() if path[:length] in rules)
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take in the rows that are rules, and pass on those that are URLs with their winning rule."""
-    stack: list[_OpenHost] = []
+    """Take in the rows that are rules, and pass on those that are URLs with their winning ``rule``."""
+    stack: list[_OpenInterval] = []
     for batch in batches:
-        winners = []
-        columns = (batch[name].to_pylist() for name in ("key", "path", "rule", "verdict"))
-        for key, path, rule, verdict in zip(*columns, strict=True):
+        winners, rules = [], batch["rule"]
+        for rule, key, path in zip(rules.to_pylist(), batch["key"].to_pylist(), batch["path"].to_pylist(), strict=True):
             while stack and not key.startswith(stack[-1].key):
                 stack.pop()
             if rule is None:
-                winners.append(max((fit for host in stack for fit in host.fitting(path)), default=(None, None))[-2:])
+                winners.append(max((fit for interval in stack for fit in interval.fitting(path)), default=None))
                 continue
             if not stack or stack[-1].key != key:
-                stack.append(_OpenHost(key))
-            stack[-1].add(path, rule, verdict)
+                stack.append(_OpenInterval(key))
+            stack[-1].add(path, tuple(rule.values()))
         if winners:
-            urls = batch.filter(batch["rule"].is_null())
-            rules, verdicts = zip(*winners, strict=True)
-            yield pa.record_batch([urls["key"], urls["path"], rules, verdicts, urls["row"]], schema=batch.schema)
+            yield batch.filter(rules.is_null()).set_column(0, batch.field("rule"), pa.array(winners, rules.type))

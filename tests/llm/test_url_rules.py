@@ -1,10 +1,13 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from depotwatch.llm import url_rules
 from depotwatch.llm.queries import URL_RULES
 from depotwatch.llm.url_rules import RULE_SCHEMA, judge_urls
+from depotwatch.operators.skew import GROUP_ROWS_SETTING
 from tests.llm.support import in_order
 
 
@@ -13,13 +16,15 @@ def judge(spark, urls, rules, **options):
     return judge_urls(pages, spark.createDataFrame(rules, RULE_SCHEMA), **options)
 
 
-def in_ranges(spark, ranges):
+def in_ranges(spark, ranges, rules_per_host=1000):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", ranges)
+    session.conf.set(GROUP_ROWS_SETTING, rules_per_host)
     return session
 
 
-def test_urls_are_split_and_judged(spark):
+@pytest.mark.parametrize("rules_per_host", [0, 1000])
+def test_urls_are_split_and_judged(spark, rules_per_host):
     cases = {
         "https://WWW.Example.NET/en/1?x=/de/#top": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "https://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
@@ -34,7 +39,7 @@ def test_urls_are_split_and_judged(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = in_order(judge(spark, list(cases), URL_RULES), "page_id")
+    judged = in_order(judge(in_ranges(spark, 2, rules_per_host), list(cases), URL_RULES), "page_id")
     assert {row["url"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in judged} == cases
 
 
@@ -44,7 +49,8 @@ def test_bare_hosts_leave_no_way_round_a_rule(spark):
     assert [(row["host"], row["verdict"]) for row in judged] == [("example.com", "block")] * 4 + [("b.org", "allow")]
 
 
-def test_the_sweep_matches_trying_every_rule(spark):
+@pytest.mark.parametrize("rules_per_host", [0, 5, 1000])
+def test_the_sweep_matches_trying_every_rule(spark, rules_per_host):
     draw = random.Random(4)
 
     def place():
@@ -60,20 +66,42 @@ def test_the_sweep_matches_trying_every_rule(spark):
             if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
         ]
         expected.append(max(fitting, default=(None, "block"))[-2:])
-    judged = judge(in_ranges(spark, 13), [f"http://{host}{path}" for host, path in places], rules, default="block")
+    urls = [f"http://{host}{path}" for host, path in places]
+    judged = judge(in_ranges(spark, 13, rules_per_host), urls, rules, default="block")
     assert [(row["rule"], row["verdict"]) for row in in_order(judged, "page_id")] == expected
 
 
-def test_odd_rules_have_a_defined_effect(spark):
+@pytest.mark.parametrize("rules_per_host", [0, 1000])
+def test_odd_rules_have_a_defined_effect(spark, rules_per_host):
+    spark = in_ranges(spark, 2, rules_per_host)
     rules = [("A.org", None, "allow"), ("a.org", "", "block"), ("a.org", "", "allow")]
-    rules += [(None, "/", "block"), ("", "", "block"), ("b.org", "/", None)]
+    rules += [(None, "/", "block"), ("", "", "block"), ("b.org", "/", None), ("b#/.org", "", "block")]
     judged = in_order(judge(spark, ["http://a.org", "http://b.org/", None], rules), "page_id")
     assert [(row["rule"], row["verdict"]) for row in judged] == [("a.org", "block"), (None, "allow"), (None, "allow")]
     assert [row.verdict for row in judge(spark, ["http://a.org"], []).collect()] == ["allow"]
 
 
-def test_a_busy_host_is_spread_over_tasks_that_all_get_its_rules(spark):
-    judged = judge(in_ranges(spark, 8), ["http://www.example.net/en/"] * 4000, URL_RULES)
+@pytest.mark.parametrize("label_length", [3, 300])
+def test_a_busy_host_is_spread_over_tasks_that_all_get_its_rules(spark, label_length):
+    judged = judge(in_ranges(spark, 8), [f"http://{'w' * label_length}.example.net/en/"] * 4000, URL_RULES)
     rows = judged.select("rule", F.spark_partition_id().alias("task")).collect()
     assert [row.rule for row in rows] == ["example.net/en/"] * 4000
     assert max(Counter(row.task for row in rows).values()) < 1200
+
+
+def test_no_task_gets_all_the_rules_of_a_crowded_host(spark, monkeypatch):
+    sweep = url_rules._sweep
+
+    def bounded_sweep(batches):
+        batches = list(batches)
+        if sum(len(batch["rule"].drop_null()) for batch in batches) > 1500:
+            raise MemoryError
+        return sweep(batches)
+
+    monkeypatch.setattr(url_rules, "_sweep", bounded_sweep)
+    rules = [("example.com", f"/user/{number}/", "block") for number in range(0, 8000, 2)]
+    rules += [("com", "/user/", "allow"), ("www.example.com", "/user/0/", "allow")]
+    urls = [f"http://www.example.com/user/{number}/page" for number in range(8000)]
+    expected = ["com/user/" if number % 2 else f"example.com/user/{number}/" for number in range(1, 8000)]
+    judged = in_order(judge(in_ranges(spark, 8), urls, rules), "page_id")
+    assert [row["rule"] for row in judged] == ["www.example.com/user/0/", *expected]
