@@ -6,7 +6,8 @@ random string. That exposes keys of formats that no pattern knows.
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,10 +33,16 @@ _SHORTEST_VALUE = 6
 _PIECE_CHARS = 1024
 PATTERN_KINDS = tuple(_FORMS)
 RANDOM = "random"
+# A longer run of letters is not taken for a word on its looks alone.
+_LONGEST_WORD = 23
+# A string of fewer different characters, such as a gene or a ruled line, is no key.
+_SMALLEST_ALPHABET = 6
+# Symbols cost a token each in any text, so a string with them must fall this much further below the limit.
+_SYMBOL_DISCOUNT = 0.75
 
 # A whole segment of a path or name, with the separators around it.
 _SEGMENT = "[/_-]?(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])[/_-]?"
-_WORD = re.compile(_SEGMENT.format("[A-Z]?[a-z]{4,}+|[A-Z]{4,}+"))
+_WORD = re.compile(_SEGMENT.format(f"[A-Z]?[a-z]{{4,{_LONGEST_WORD}}}+|[A-Z]{{4,{_LONGEST_WORD}}}+"))
 # Segments, and then whole strings, that may tokenize badly but are no secrets.
 _IDENTIFIER = re.compile(
     _SEGMENT.format(
@@ -49,14 +56,19 @@ _IDENTIFIER = re.compile(
     re.VERBOSE,
 )
 _HARMLESS = re.compile(
-    r"""
+    rf"""
       (?:md5|sha1|sha256|sha384|sha512)-.+                  # integrity attributes
     | (?:iVBORw0KGgo|/9j/|R0lGOD|UklGR).*                   # inline PNG, JPEG, GIF and WebP images
     | [0-9TZ+/_-]+                                          # numbers, dates and times
-    | (?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[+/_=-]++|$))++  # words, and names or paths made of words
+    | (?=.*(?i:abcdefgh)).*                                 # alphabets
+    | [a-z]{{3,}}+[0-9]*+(?:(?=.?.?(?i:[aeiou]))[A-Z][a-z]++[0-9]*+)++  # names in camel case
+    | (?:(?:[A-Z]?[a-z]{{1,{_LONGEST_WORD}}}+|[A-Z]{{1,{_LONGEST_WORD}}}+)?+  # words, and names or paths made of words
+         [0-9]*+(?:[+/_=-]++|$))++
     """,
     re.VERBOSE,
 )
+# What a generated password has: both cases and a symbol, but not the escapes of a URL.
+_PASSWORD = re.compile("(?=.*[!@#$%^&*])(?=.*[a-z])(?=.*[A-Z])(?!(?>.*?%[0-9A-Fa-f]{2}){2})")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
@@ -74,6 +86,7 @@ def find_secrets(
     overlap each other. ``random`` is any other string of ``min_length`` or more Base64 characters with at most
     ``max_chars_per_token``, unless it has the form of a digest, an identifier or a word. Ties come in that order.
     Digests and identifiers within a path or name are left out of the test, and the words around a key do not hide it.
+    A password with both cases and any of ``!@#$%^&*`` is ``random`` too, at three quarters of that ratio or less.
 
     Each text is scanned whole and on its own, without a shuffle, so repeated rows get the same result and no rows give
     none. Null and empty texts have no secrets. Input columns pass through, except that ``secrets`` is replaced.
@@ -102,40 +115,53 @@ class _Scanner:
             raise ValueError("min_length must be at least 1")
         self._ranks_file = ranks_file or vocabulary_path("byte_bpe_50k.tiktoken")
         self._candidate = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
+        self._symbolic_candidate = re.compile(f"[A-Za-z0-9!@#$%^&*+_-]{{{min_length},}}")
         self._max_chars_per_token = max_chars_per_token
         self._vocabulary = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         self._vocabulary = self._vocabulary or load_ranks(self._ranks_file)
         # Arrow's automaton rules out most texts far faster than a search for the positions could.
-        may_match = pc.match_substring_regex(texts, "|".join(form.pattern for form in _FORMS.values()))
-        found = []
-        for text, has_forms in zip(texts.to_pylist(), may_match.to_pylist(), strict=True):
-            known = sorted(_usual_forms(text), key=_start) if has_forms else []
-            found.append(sorted([*known, *self._random_strings(text, known)], key=_start))
-        return pa.array(found, _SPANS)
-
-    def _random_strings(self, text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-        reach = list(accumulate((end for _, _, end in known), max, initial=0))
-        for start, end in self._random_parts(text, (_IDENTIFIER, _WORD), judge_whole=False):
-            if reach[bisect_right(known, start, key=_start)] < end:
-                yield RANDOM, start, end
+        searches = (*_FORMS.values(), self._candidate, self._symbolic_candidate)
+        may_match = reduce(pc.or_, (pc.match_substring_regex(texts, search.pattern) for search in searches))
+        rows = zip(texts.to_pylist(), may_match.to_pylist(), strict=True)
+        return pa.array([self._spans(text) if is_suspect else [] for text, is_suspect in rows], _SPANS)
+
+    def _spans(self, text: str) -> list[tuple[str, int, int]]:
+        spans = _with_random(sorted(_usual_forms(text), key=_start), self._passwords(text))
+        return _with_random(spans, self._random_parts(text, (_IDENTIFIER, _WORD), judge_whole=False))
+
+    def _passwords(self, text: str) -> Iterator[tuple[int, int]]:
+        for match in self._symbolic_candidate.finditer(text):
+            string = match[0]
+            if _PASSWORD.match(string) and not _IDENTIFIER.search(string) and self._is_random(string, _SYMBOL_DISCOUNT):
+                yield match.span()
 
     def _random_parts(self, text: str, cuts: Sequence[re.Pattern], judge_whole: bool) -> Iterator[tuple[int, int]]:
         """The spans of random candidates. In any other, look again between the matches of the first of ``cuts``."""
         for match in self._candidate.finditer(text):
             if _HARMLESS.fullmatch(match[0]):
                 continue
-            if judge_whole and self._tokenizes_badly(match[0]):
+            if judge_whole and self._is_random(match[0]):
                 yield match.span()
             elif cuts:
                 rest = cuts[0].sub(lambda cut: " " * len(cut[0]), match[0])
                 for start, end in self._random_parts(rest, cuts[1:], judge_whole=True):
                     yield match.start() + start, match.start() + end
 
-    def _tokenizes_badly(self, string: str) -> bool:
+    def _is_random(self, string: str, discount: float = 1.0) -> bool:
+        if len(set(string)) < _SMALLEST_ALPHABET:
+            return False
         pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))
-        return len(string) <= self._max_chars_per_token * sum(map(len, map(self._vocabulary.encode_ordinary, pieces)))
+        tokens = sum(len(self._vocabulary.encode_ordinary(piece)) for piece in pieces)
+        return len(string) <= discount * self._max_chars_per_token * tokens
+
+
+def _with_random(known: list[tuple[str, int, int]], found: Iterable[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """Add to the ordered spans ``known`` each of those ``found`` that lies within none of them."""
+    reach = list(accumulate((end for _, _, end in known), max, initial=0))
+    new = ((RANDOM, start, end) for start, end in found if reach[bisect_right(known, start, key=_start)] < end)
+    return sorted([*known, *new], key=_start)
 
 
 def _usual_forms(text: str) -> Iterator[tuple[str, int, int]]:

@@ -5,6 +5,8 @@ import re
 import string
 import uuid
 
+import pytest
+
 from depotwatch.llm.queries import secret_spans
 from depotwatch.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.support import ODD_TEXTS, docs_frame, in_order, sample_texts, write_corpus
@@ -40,6 +42,7 @@ def test_the_usual_forms_match_a_plain_search(spark, tmp_path, small_dir):
     draw = random.Random(7)
     texts = [*ODD_TEXTS, *sample_texts(small_dir), *("".join(draw.choices(FRAGMENTS, k=150)) for _ in range(200))]
     texts += ["token: token : abcdefg", "f" * 200_000, "secret=abcdef " * 5000, "a-" * 100_000 + "aA"]
+    texts += ["aB!c1%" * 50_000, "abc" + "De1" * 100_000 + "X"]
     result = in_order(secret_spans(spark, write_corpus(tmp_path, texts)))
     for row, text in zip(result, texts, strict=True):
         spans = usual_forms_by_hand(text)
@@ -62,6 +65,18 @@ def test_random_keys_of_unknown_formats_are_found(spark):
     assert sum(strings == [key] for strings, key in zip(found, keys, strict=True)) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [(string.ascii_lowercase, 32), (string.ascii_uppercase, 32), (f"{string.ascii_letters}0123456789!@#$%^&*", 20)],
+    ids=["lower case", "upper case", "with symbols"],
+)
+def test_keys_in_one_case_and_passwords_with_symbols_are_found_whole(spark, alphabet, length):
+    draw = random.Random(10)
+    keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(400)]
+    found = random_strings(spark, [f'Log in 😀 with "{key}".' for key in keys])
+    assert sum(strings == [key] for strings, key in zip(found, keys, strict=True)) >= 0.95 * len(keys)
+
+
 def test_the_words_and_identifiers_around_a_key_do_not_hide_it(spark):
     draw = random.Random(9)
     settings = [
@@ -87,6 +102,10 @@ def test_digests_identifiers_and_prose_are_left_alone(spark, small_dir):
         "AbstractSingletonProxyFactoryBean getElementsByTagNameNS2",
         "MAX_RETRY_COUNT_PER_HOST /usr/lib/x86_64-linux-gnu/libz",
         "Donaudampfschifffahrtsgesellschaft",
+        "Rindfleischetikettierungsgesetz lentokonesuihkuturbiinimoottori antidisestablishmentarianism",
+        f"utf8ToUtf16LeBuf {string.ascii_lowercase} {string.ascii_letters}0123456789+/ GATTACAGGCTTAACGGTACCATGCGTA",
+        "Jane.Doe1984@Example-Mail.org https://example.org/wiki/K%C3%B6ln_%28Stadt%29#Lage_und_Klima",
+        "**Important**Notice!!! AT&T-Mobility-R&D $$$BUY-NOW!!!$$$#1 #*$%&#*$%&#*$%&#*$%&",
     ]
     assert not any(random_strings(spark, [*harmless, *sample_texts(small_dir)]))
 
