@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -46,14 +47,19 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_WORDS = frozenset(
     """
     ad ads advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form gdpr masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
     anzeige kommentar kommentare seitenleiste werbung
     commentaire commentaires publicite
     comentario comentarios publicidad
     """.split()
 )
+# Such words run together with one for a container, as in "commentlist".
+_FURNITURE_COMPOUND = re.compile(
+    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:area|banner|bar|block|box|buttons|container|form|links|list|notice|slot|unit|wrap|wrapper)|adsby.+"
+)
 # Headings, in English, German, French and Spanish, that give away a part without such a name.
 _FURNITURE_TITLE = re.compile(
     r"""
@@ -72,6 +78,8 @@ _FRAME_WORDS = frozenset("content layout main page".split())
 _FRAME_CHARS = 400
 # Tags and names of an element whose header is the article's and not the page's.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# An <article> within one that already has this many paragraphs is a comment on it, or a teaser.
+_OWN_PARAGRAPHS = 2
 # Where these have no name, only their position tells the parts of a page apart. At its top level, it always does.
 _CONTAINERS = frozenset("article div td".split())
 _TOP_CONTAINERS = _CONTAINERS | {"section"}
@@ -117,6 +125,8 @@ class _Element:
     has_landmark: bool = False
     has_paragraphs: bool = False
     chars: int = 0
+    # For an <article>, its paragraphs so far, without those of articles within it.
+    own_paragraphs: int = 0
 
 
 def split_page(html: str) -> tuple[list[Path], list[Block]]:
@@ -213,7 +223,17 @@ class _Reader:
         for element in elements:
             is_furniture = element.named_as_furniture and not _belongs_to_article(element, page.chars, headlines)
             element.hidden |= element.parent.hidden or is_furniture
-        return list(self._paths), [block for element, block in self._blocks if not element.hidden]
+        visible = [(element, block) for element, block in self._blocks if not element.hidden]
+        holders = {block.holder for _, block in visible}
+        blocks = [self._wrapped(element, block) if element.number in holders else block for element, block in visible]
+        return list(self._paths), blocks
+
+    def _wrapped(self, element: _Element, block: Block) -> Block:
+        """Bare text beside the blocks of a container gets a path beside theirs."""
+        if element.tag not in _CONTAINERS:
+            return block
+        path = self._paths.setdefault(Path(element.path, "#text", ()), len(self._paths))
+        return block._replace(path=path, holder=element.number)
 
     def _block(self) -> _Element:
         return self._stack[self._stack[-1].block_depth]
@@ -233,7 +253,12 @@ class _Reader:
         element.in_article = parent.in_article or kind == "main" or not _ARTICLE_WORDS.isdisjoint(words)
         element.has_landmark = kind in ("h1", "main")
         element.is_outer_header = "header" in words[:1] + words[-1:] and not element.in_article
-        element.named_as_furniture = element.is_outer_header or not _FURNITURE_WORDS.isdisjoint(words)
+        element.named_as_furniture = (
+            element.is_outer_header
+            or any(map(_is_furniture_word, words))
+            or (not is_inline and _FURNITURE_TITLE.fullmatch(attributes.get("aria-label", "")) is not None)
+            or (kind == "article" and any(own.own_paragraphs >= _OWN_PARAGRAPHS for own in self._open[kind][-1:]))
+        )
         element.may_be_frame = not _FRAME_WORDS.isdisjoint(names) or (kind == "form" and "class" not in attributes)
         element.hidden = (
             parent.hidden
@@ -248,12 +273,19 @@ class _Reader:
             holder = element.parent or element
             element.chars += len(text) - self._link_chars
             holder.has_paragraphs |= element.tag == "p"
+            if element.tag == "p" and self._open["article"] and not holder.named_as_furniture:
+                self._open["article"][-1].own_paragraphs += 1
             if element.tag in HEADINGS and element.tag != "h1" and holder.blocks_before == len(self._blocks):
                 _judge_by_title(holder, text)
             self._blocks.append((element, Block(element.path, holder.number, text, self._link_chars)))
         self._pieces, self._link_chars = [], 0
 
 
+@lru_cache(maxsize=4096)
+def _is_furniture_word(word: str) -> bool:
+    return word in _FURNITURE_WORDS or _FURNITURE_COMPOUND.fullmatch(word) is not None
+
+
 def _judge_by_title(part: _Element, title: str) -> None:
     """A part's opening heading can give it away, or show that an id like "side-effects" is only its anchor."""
     if part.tag not in ("div", "section"):
@@ -279,8 +311,8 @@ def _belongs_to_article(element: _Element, page_chars: int, headlines: int) -> b
 
 
 def _labels(attributes: dict[str, str]) -> tuple[str, ...]:
-    """An element's classes, id and role."""
-    labels = (label for name in ("class", "id", "role") for label in attributes.get(name, "").split())
+    """An element's classes, id, role and microdata property."""
+    labels = (label for name in ("class", "id", "role", "itemprop") for label in attributes.get(name, "").split())
     return tuple(label for label in labels if not _DESCRIPTIVE.fullmatch(label))
 
 

@@ -64,6 +64,9 @@ def _main_text(html: str, threshold: float) -> str:
         if paths[block.path].tag == "h1":
             if following.path in content or _HEADLINE_WEIGHT * scores.get(block.path, -1) >= least:
                 content.add(block.path)
+        elif paths[block.path].tag in _SUBHEADINGS and following.path in content and following.holder == block.holder:
+            # A subheading that is a link has no score of its own.
+            content.add(block.path)
     return "\n\n".join(block.text for block in blocks if block.path in content)
 
 
@@ -117,7 +120,7 @@ def _reaches(paths: list[Path], totals: dict[int, _Totals]) -> list[float]:
     """The part of each path's pool that reaches its parent's.
 
     That is all of it within an <article>, through a mere wrapper of one block, and from a section with a subheading
-    to the element with the headline. It is none beyond an <article> or <main>.
+    to the element with the headline. It is none beyond the outermost <article> or a <main>.
     """
     headed = {path.parent for path in paths if path.tag == "h1"}
     sections = {path.parent for path in paths if path.tag in _SUBHEADINGS and paths[path.parent].parent in headed}
@@ -127,7 +130,7 @@ def _reaches(paths: list[Path], totals: dict[int, _Totals]) -> list[float]:
     in_article, reaches = [False] * len(paths), []
     for number, path in enumerate(paths):
         in_article[number] = path.tag == "article" or in_article[path.parent]
-        if path.tag in ("article", "main"):
+        if path.tag in ("article", "main") and not in_article[path.parent]:
             reaches.append(0)
         else:
             reaches.append(1 if in_article[number] or number in sections or blocks[path.parent] == 1 else _DECAY)
