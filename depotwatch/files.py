@@ -63,6 +63,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as a job's output, which its reruns may replace, and return it.
+
+    One that holds anything before it is first claimed is somebody else's, and is refused. The mark lies beside the
+    folder, so that it outlasts a replacement that fails halfway.
+    """
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    mark = f"{parent}{slash}_{name}.claimed"
+    if not exists(spark, mark):
+        if names_in(spark, folder):
+            raise FileExistsError(f"{folder} holds files that no depotwatch job has claimed")
+        write_text(spark, mark, "")
+    return folder
+
+
 class OwnFolder:
     """A folder that this process created, and so the only kind that it may remove."""
 

@@ -52,7 +52,7 @@ class TieredHistory:
             return
         if files.exists(self._spark, self._history) and not files.exists(self._spark, self._progress):
             raise FileExistsError(self._history)
-        files.make_folder(self._spark, self._progress)
+        files.make_folder(self._spark, files.claim(self._spark, self._progress))
         replace_all(readings.withColumn(_DAY, utc_date("ingest_time")), self._history, _DAY)
         files.write_text(self._spark, f"{self._progress}/started", "")
 

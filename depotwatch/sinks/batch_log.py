@@ -15,7 +15,7 @@ class BatchLog:
     """A retried batch rewrites its own folder, so no row is ever logged twice."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path, self._schema = spark, files.claim(spark, path), schema
         files.make_folder(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:

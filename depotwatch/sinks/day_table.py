@@ -1,9 +1,10 @@
-"""A Parquet table divided ``by`` a date column."""
+"""A Parquet table divided ``by`` a date column. A folder that something else has filled is refused."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from depotwatch.files import claim
 from depotwatch.operators.skew import balanced_for_writing
 
 
@@ -19,12 +20,14 @@ def replace_all(rows: DataFrame, path: str, by: str = "event_date") -> DataFrame
 
 def replace_day(rows: DataFrame, path: str, day: date, by: str = "event_date") -> DataFrame:
     """Replace one day by its ``rows``, even if there are none. Returns the whole table."""
+    claim(rows.sparkSession, path)
     of_day = rows.where(rows[by] == day).drop(by)
     of_day.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{by}={day.isoformat()}")
     return _read(rows, path)
 
 
 def _write(rows: DataFrame, path: str, by: str, overwrite: str) -> DataFrame:
+    claim(rows.sparkSession, path)
     writer = balanced_for_writing(rows, by).write.partitionBy(by)
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
     return _read(rows, path)

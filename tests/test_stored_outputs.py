@@ -1,6 +1,7 @@
 """Tables that jobs maintain: reruns, partial reruns, merges and interrupted loads."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from depotwatch.plans import backfill, fleet, limits, retention, upkeep
 from depotwatch.scratch import Scratch, fresh_path, materialize, workspace
 from depotwatch.sinks.merge_table import MergeTable
 from depotwatch.sources.tables import LIMIT_CHANGES, READINGS
+from depotwatch.streaming import monitor
 from tests.support import (
     assert_matches_definition,
     at,
@@ -146,6 +148,26 @@ def test_retention_does_not_take_over_a_foreign_history(spark, empty_dir, tmp_pa
         retention.history_retention(spark, empty_dir, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [
+        (backfill.alert_backfill, "alerts/event_date=2025-03-03"),
+        (partial(backfill.status_backfill, day=date(2025, 3, 3)), "statuses/event_date=2025-03-03"),
+        (backfill.ordered_status_report, "ordered_report"),
+        (upkeep.history_compaction, "compacted_readings"),
+        (retention.history_retention, "archive/batch_id=0"),
+        (monitor.combined_status_stream, "status_report/text/batch_id=0"),
+    ],
+)
+def test_a_job_refuses_a_folder_that_something_else_filled(spark, empty_dir, tmp_path, job, folder):
+    foreign = tmp_path / folder / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+    with pytest.raises(FileExistsError):
+        job(spark, empty_dir, str(tmp_path))
+    assert foreign.read_text() == "mine"
+
+
 def test_limit_periods_do_not_depend_on_how_the_loads_are_cut(spark, awkward_dir, tmp_path):
     changes, table = LIMIT_CHANGES.read(spark, awkward_dir), limits.period_table(spark, str(tmp_path))
     for load in (2, 0, 1, 0):
