@@ -7,7 +7,6 @@ random string. That exposes keys of formats that no pattern knows.
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -68,7 +67,8 @@ _HARMLESS = re.compile(
     re.VERBOSE,
 )
 # What a generated password has: both cases and a symbol, but not the escapes of a URL.
-_PASSWORD = re.compile("(?=.*[!@#$%^&*])(?=.*[a-z])(?=.*[A-Z])(?!(?>.*?%[0-9A-Fa-f]{2}){2})")
+_PASSWORD_SIGN = "[!@#$%^&*]"
+_PASSWORD = re.compile(f"(?=.*{_PASSWORD_SIGN})(?=.*[a-z])(?=.*[A-Z])(?!(?>.*?%[0-9A-Fa-f]{{2}}){{2}})")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
@@ -121,15 +121,22 @@ class _Scanner:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         self._vocabulary = self._vocabulary or load_ranks(self._ranks_file)
+
         # Arrow's automaton rules out most texts far faster than a search for the positions could.
-        searches = (*_FORMS.values(), self._candidate, self._symbolic_candidate)
-        may_match = reduce(pc.or_, (pc.match_substring_regex(texts, search.pattern) for search in searches))
-        rows = zip(texts.to_pylist(), may_match.to_pylist(), strict=True)
-        return pa.array([self._spans(text) if is_suspect else [] for text, is_suspect in rows], _SPANS)
-
-    def _spans(self, text: str) -> list[tuple[str, int, int]]:
-        spans = _with_random(sorted(_usual_forms(text), key=_start), self._passwords(text))
-        return _with_random(spans, self._random_parts(text, (_IDENTIFIER, _WORD), judge_whole=False))
+        def having(pattern: str) -> list[bool]:
+            return pc.match_substring_regex(texts, pattern).to_pylist()
+
+        forms = "|".join(form.pattern for form in _FORMS.values())
+        signs = having(forms), having(_PASSWORD_SIGN), having(self._candidate.pattern)
+        return pa.array(list(map(self._spans, texts.to_pylist(), *signs)), _SPANS)
+
+    def _spans(self, text: str, has_form: bool, has_sign: bool, has_candidate: bool) -> list[tuple[str, int, int]]:
+        spans = sorted(_usual_forms(text), key=_start) if has_form else []
+        if has_sign:
+            spans = _with_random(spans, self._passwords(text))
+        if has_candidate:
+            spans = _with_random(spans, self._random_parts(text, (_IDENTIFIER, _WORD), judge_whole=False))
+        return spans
 
     def _passwords(self, text: str) -> Iterator[tuple[int, int]]:
         for match in self._symbolic_candidate.finditer(text):
