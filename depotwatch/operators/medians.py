@@ -39,13 +39,13 @@ def _order_statistics(values: DataFrame, keys: Sequence[str], **ranks: Rank) ->
         for name, rank in ranks.items()
     ]
 
-    def pick(part: DataFrame, slices: Column | None = None) -> DataFrame:
-        in_order = Timeline(keys, "value", slices)
+    def pick(part: DataFrame, slices: Column | None = None, rows: int = 0) -> DataFrame:
+        in_order = Timeline(keys, "value", slices, rows)
         placed = in_order.scan(_added_up(part, keys), below=sum_before("equal"), size=total("equal"))
         return placed.groupBy(*keys).agg(F.max(size).alias("size"), *picks)
 
     ranges = floor_div(F.col("value").cast("long"), max_group_rows(values))
-    return split_by_size(values, keys, ordinary=pick, crowded=lambda part: pick(part, ranges))
+    return split_by_size(values, keys, ordinary=pick, crowded=lambda part, rows: pick(part, ranges, rows))
 
 
 def _middle(offset: int) -> Rank:

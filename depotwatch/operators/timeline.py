@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import MINUTE, bucket, shift
-from depotwatch.operators.skew import split_by_size
+from depotwatch.operators.skew import in_tasks, split_by_size
 
 _SLICE = "_slice"
 
@@ -90,11 +90,13 @@ class Timeline:
 
     ``slice`` rises with the order and cuts the series; without it each series stays whole. Aggregate the rows
     to one per place in the order first. A slice then holds no more than its width allows, whatever the copies.
+    ``size``, the rough number of rows if it is known, decides among how many tasks the slices are divided.
     """
 
     keys: Sequence[str]
     order: str
     slice: Column | None = None
+    size: int = 0
 
     def within(self, *keys: str) -> "Timeline":
         """The same order, starting afresh for each value of further keys."""
@@ -122,7 +124,8 @@ class Timeline:
             .select(*slice_keys, *(fold.over(name, by_slice).alias(f"_far_{name}") for name, fold in folds.items()))
         )
         merged = [fold.merge(F.col(name), F.col(f"_far_{name}")).alias(name) for name, fold in folds.items()]
-        return self._scan_within(sliced, slice_keys, folds).join(far, slice_keys).select(*rows.columns, *merged)
+        near = self._scan_within(in_tasks(sliced, slice_keys, self.size), slice_keys, folds)
+        return near.join(far, slice_keys).select(*rows.columns, *merged)
 
     def trailing_sums(self, rows: DataFrame, span: int, **values: Column) -> DataFrame:
         """Add each value's sum over the earlier rows at most ``span`` microseconds back. The order must be a time.
@@ -162,5 +165,5 @@ def along_series(
         rows,
         keys,
         ordinary=lambda part: job(part, Timeline(keys, time)),
-        crowded=lambda part: job(part, Timeline(keys, time, bucket(time, MINUTE))),
+        crowded=lambda part, size: job(part, Timeline(keys, time, bucket(time, MINUTE), size)),
     )

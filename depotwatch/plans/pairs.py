@@ -11,11 +11,11 @@ from depotwatch.functions.clock import SECOND, elapsed, micros, utc_date
 from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of, state_of
 from depotwatch.operators.busy_sensors import sized_for_readings
 from depotwatch.operators.interval_join import own_bin, partner_bins
-from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
+from depotwatch.operators.pair_counts import annotate_instants, pairing_vicinity, pairs_ending_here
 from depotwatch.operators.pairing import by_sensor, pair_readings
 from depotwatch.operators.readings import SERIES, complete, located
 from depotwatch.operators.sessions import sessionize
-from depotwatch.operators.skew import split_by_size
+from depotwatch.operators.skew import GroupSizes, split_by_size
 from depotwatch.operators.vicinity import Vicinity
 from depotwatch.scratch import materialize
 from depotwatch.sources.tables import READINGS
@@ -53,7 +53,7 @@ def masked_alert_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 def compare_tolerances(readings: DataFrame, seconds: Sequence[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per tolerance, the number of pairs and of each metric's readings that have a partner. One pass serves all."""
     near = Vicinity(["warehouse_id"], max(seconds) * SECOND)
-    instants = tally_instants(readings, temperatures=is_from(rules.temperature), humidities=is_from(rules.humidity))
+    tallies = dict(temperatures=is_from(rules.temperature), humidities=is_from(rules.humidity))
     nearby, outcomes = {}, []
     for tolerance in seconds:
         for tally in ("temperatures", "humidities"):
@@ -65,7 +65,8 @@ def compare_tolerances(readings: DataFrame, seconds: Sequence[int], rules: Rules
         }
         totals = (F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counted.items())
         outcomes.append(F.struct(F.lit(tolerance).alias("tolerance_seconds"), *totals))
-    return near.annotate(instants, **nearby).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    instants = annotate_instants(readings, near, tallies, nearby)
+    return instants.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def tolerance_what_if(
@@ -78,8 +79,7 @@ def tolerance_what_if(
 def count_daily_statuses(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per warehouse and day, its pairs by state. As in the report, a pair that lacks a value counts as safe."""
     near = pairing_vicinity(rules)
-    instants = tally_instants(
-        readings,
+    tallies = dict(
         temperatures=is_from(rules.temperature),
         hot=is_high_for(rules.temperature),
         cool=reading_of(rules.temperature) <= rules.temperature.threshold,
@@ -93,8 +93,9 @@ def count_daily_statuses(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         "hot_pairs": ("hot", "dry"),
         "humid_pairs": ("cool", "damp"),
     }
+    counts = {kind: pairs_ending_here(near, *sides) for kind, sides in kinds.items()}
     return (
-        near.annotate(instants, **{kind: pairs_ending_here(near, *tallies) for kind, tallies in kinds.items()})
+        annotate_instants(readings, near, tallies, counts)
         .where(F.col("pairs") > 0)
         .groupBy("warehouse_id", utc_date("event_time").alias("event_date"))
         .agg(*(F.sum(kind).alias(kind) for kind in kinds))
@@ -163,7 +164,7 @@ def match_nearest_humidity(readings: DataFrame, rules: Rules = DEFAULT_RULES) ->
     def per_reading(rows: DataFrame) -> DataFrame:
         return _nearest_humidity(rows, [*instant, *own], rules)
 
-    def per_instant(rows: DataFrame) -> DataFrame:
+    def per_instant(rows: DataFrame, _: int) -> DataFrame:
         return rows.select(*instant, *own).dropna().distinct().join(_nearest_humidity(rows, instant, rules), instant)
 
     matched = split_by_size(complete(readings).withColumns(sides), ["warehouse_id"], per_reading, per_instant)
@@ -192,11 +193,13 @@ def nearest_humidity_status(spark: SparkSession, data_dir: str, rules: Rules = D
     return match_nearest_humidity(READINGS.read(spark, data_dir), rules)
 
 
-def measure_coverage(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per sensor and day, its readings, those without a partner, and the high ones among these."""
+def measure_coverage(readings: DataFrame, rules: Rules = DEFAULT_RULES, sizes: GroupSizes | None = None) -> DataFrame:
+    """Per sensor and day, its readings, those without a partner, and the high ones among these.
+
+    Giving the ``sizes`` of the warehouses saves a pass over the readings.
+    """
     near = pairing_vicinity(rules)
-    instants = tally_instants(
-        readings,
+    tallies = dict(
         temperatures=is_from(rules.temperature),
         high_temperatures=is_high_for(rules.temperature),
         humidities=is_from(rules.humidity),
@@ -214,7 +217,7 @@ def measure_coverage(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         for sensor, own, other in sides
     ]
     return (
-        near.annotate(instants, **nearby)
+        annotate_instants(readings, near, tallies, nearby, sizes)
         .select("warehouse_id", "event_time", F.inline(F.array(*per_metric)))
         .where(F.col("readings") > 0)
         .groupBy(*SERIES, utc_date("event_time").alias("event_date"))

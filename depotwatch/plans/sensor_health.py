@@ -11,7 +11,7 @@ from depotwatch.functions.moments import exact_slope
 from depotwatch.functions.status import threshold_of
 from depotwatch.operators.medians import middle_values
 from depotwatch.operators.readings import SERIES, located, plausible, points_along, union_all
-from depotwatch.operators.skew import find_crowded, in_lanes
+from depotwatch.operators.skew import count_groups, in_lanes, in_tasks
 from depotwatch.operators.timeline import Timeline, along_series, following, previous, sum_before
 from depotwatch.plans.pairs import measure_coverage
 from depotwatch.scratch import materialize
@@ -183,19 +183,21 @@ def correct_clocks(readings: DataFrame, min_daily_rows: int = 10) -> DataFrame:
     That puts all sensors on the receiving side's clock. Days with too few readings to tell stay as they are.
     """
     sensor_day = [*SERIES, "day"]
-    # Saved so that Spark knows the size, and spares the readings a shuffle whenever the corrections are few.
+    # Saved so that Spark knows the size, and spares the readings a sort whenever the corrections are few.
     corrections = materialize(_daily_delays(readings, min_daily_rows).select(*sensor_day, "lower"))
     dated = _with_arrival_day(readings)
-    dated, corrections, lane = in_lanes(dated, corrections, find_crowded(dated, sensor_day))
-    joined = dated.join(corrections, [*sensor_day, *lane], "left")
+    sizes = count_groups(dated, sensor_day)
+    dated, corrections, lane = in_lanes(dated, corrections, sizes.is_crowded)
+    joined = in_tasks(dated, [*sensor_day, *lane], sizes.rows).join(corrections, [*sensor_day, *lane], "left")
     return joined.withColumn("event_time", shift("event_time", F.coalesce("lower", F.lit(0)))).select(*readings.columns)
 
 
 def clock_correction_what_if(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show per warehouse how many readings lack a partner, and how many would if its clocks were set right."""
     readings = READINGS.read(spark, data_dir)
+    sizes = count_groups(located(readings), ["warehouse_id"])
     both = union_all(
-        measure_coverage(rows, rules).withColumn("is_corrected", F.lit(is_corrected))
+        measure_coverage(rows, rules, sizes).withColumn("is_corrected", F.lit(is_corrected))
         for is_corrected, rows in ((False, readings), (True, correct_clocks(readings)))
     )
     is_corrected = F.col("is_corrected")
