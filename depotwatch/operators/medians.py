@@ -39,13 +39,18 @@ def _order_statistics(values: DataFrame, keys: Sequence[str], **ranks: Rank) ->
         for name, rank in ranks.items()
     ]
 
-    def pick(part: DataFrame, slices: Column | None = None, rows: int = 0) -> DataFrame:
-        in_order = Timeline(keys, "value", slices, rows)
-        placed = in_order.scan(_added_up(part, keys), below=sum_before("equal"), size=total("equal"))
+    def pick(part: DataFrame, in_order: Timeline) -> DataFrame:
+        placed = in_order.scan(part, below=sum_before("equal"), size=total("equal"))
         return placed.groupBy(*keys).agg(F.max(size).alias("size"), *picks)
 
     ranges = floor_div(F.col("value").cast("long"), max_group_rows(values))
-    return split_by_size(values, keys, ordinary=pick, crowded=lambda part, rows: pick(part, ranges, rows))
+    return split_by_size(
+        values,
+        keys,
+        # A whole group is sorted anyway, and its equal values may come in any order, so they need no adding up.
+        ordinary=lambda part: pick(part, Timeline(keys, "value")),
+        crowded=lambda part, rows: pick(_added_up(part, keys), Timeline(keys, "value", ranges, rows)),
+    )
 
 
 def _middle(offset: int) -> Rank:

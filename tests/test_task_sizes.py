@@ -65,3 +65,7 @@ def test_the_largest_whole_group_does_not_grow_with_the_table(spark):
 )
 def test_pair_counts_are_divided(spark, history_dir, job):
     assert_divided(spark, job, history_dir)
+
+
+def test_daily_delays_are_divided(spark, history_dir):
+    assert_divided(spark, sensor_health.clock_drift_fit, history_dir)
