@@ -1,6 +1,7 @@
 """Questions about pairs in the history: how many there are, when they were critical and what they miss."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,17 +165,18 @@ def match_nearest_humidity(readings: DataFrame, rules: Rules = DEFAULT_RULES) ->
     def per_reading(rows: DataFrame) -> DataFrame:
         return _nearest_humidity(rows, [*instant, *own], rules)
 
-    def per_instant(rows: DataFrame, _: int) -> DataFrame:
-        return rows.select(*instant, *own).dropna().distinct().join(_nearest_humidity(rows, instant, rules), instant)
+    def per_instant(rows: DataFrame, size: int) -> DataFrame:
+        partners = _nearest_humidity(rows, instant, rules, size)
+        return rows.select(*instant, *own).dropna().distinct().join(partners, instant)
 
     matched = split_by_size(complete(readings).withColumns(sides), ["warehouse_id"], per_reading, per_instant)
     state = state_of(rules).alias("state")
     return matched.select("temperature_id", *instant, "temperature", "humidity_id", "humidity", state)
 
 
-def _nearest_humidity(rows: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+def _nearest_humidity(rows: DataFrame, keys: Sequence[str], rules: Rules, size: int = 0) -> DataFrame:
     """The distinct ``keys`` of the temperature rows, each with the nearest ``humidity_id`` and ``humidity``."""
-    near = pairing_vicinity(rules)
+    near = replace(pairing_vicinity(rules), size=size)
     places = rows.groupBy(*keys).agg(
         F.min("humidity_id").alias("humidity_id"),
         F.min_by("humidity", "humidity_id").alias("humidity"),

@@ -69,3 +69,7 @@ def test_pair_counts_are_divided(spark, history_dir, job):
 
 def test_daily_delays_are_divided(spark, history_dir):
     assert_divided(spark, sensor_health.clock_drift_fit, history_dir)
+
+
+def test_the_search_for_the_nearest_humidity_is_divided(spark, history_dir):
+    assert_divided(spark, pairs.nearest_humidity_status, history_dir)
