@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
-from depotwatch.plans import goods, pairs, sensor_health
+from depotwatch.plans import goods, pairs, sensor_health, series
 from tests.support import assert_matches_definition, at, write_tables
 
 ROWS, TASK_ROWS = 2_400, 200
@@ -77,3 +77,7 @@ def test_the_search_for_the_nearest_humidity_is_divided(spark, history_dir):
 
 def test_the_exposure_of_lots_is_divided(spark, history_dir):
     assert_divided(spark, goods.lot_exposure, history_dir)
+
+
+def test_smoothing_is_divided(spark, history_dir):
+    assert_divided(spark, series.smoothed_readings, history_dir)
