@@ -150,7 +150,8 @@ class Timeline:
             .withColumn("_turn", 2 * instant + leaves)
         )
         sums = {name: sum_before((1 - 2 * leaves) * value) for name, value in values.items()}
-        return replace(self, order="_turn").scan(moves, **sums).where(leaves == 0).drop("_leaves", "_turn")
+        by_turn = replace(self, order="_turn", size=2 * self.size)
+        return by_turn.scan(moves, **sums).where(leaves == 0).drop("_leaves", "_turn")
 
     def _scan_within(self, rows: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(self.order)

@@ -81,3 +81,7 @@ def test_the_exposure_of_lots_is_divided(spark, history_dir):
 
 def test_smoothing_is_divided(spark, history_dir):
     assert_divided(spark, series.smoothed_readings, history_dir)
+
+
+def test_the_contexts_of_anomalies_are_divided(spark, history_dir):
+    assert_divided(spark, series.rolling_anomalies, history_dir)
