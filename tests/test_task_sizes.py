@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
-from depotwatch.plans import goods, pairs, sensor_health, series
+from depotwatch.plans import excursions, goods, pairs, sensor_health, series
 from tests.support import assert_matches_definition, at, write_tables
 
 ROWS, TASK_ROWS = 2_400, 200
@@ -85,3 +85,7 @@ def test_smoothing_is_divided(spark, history_dir):
 
 def test_the_contexts_of_anomalies_are_divided(spark, history_dir):
     assert_divided(spark, series.rolling_anomalies, history_dir)
+
+
+def test_status_changes_are_divided(spark, history_dir):
+    assert_divided(spark, excursions.status_changes, history_dir)
