@@ -5,9 +5,10 @@ import uuid
 
 import pytest
 
+from depotwatch.models import risk
 from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
 from depotwatch.plans import excursions, goods, pairs, sensor_health, series
-from tests.support import assert_matches_definition, at, write_tables
+from tests.support import assert_matches_definition, at, rows_of, write_tables
 
 ROWS, TASK_ROWS = 2_400, 200
 
@@ -89,3 +90,15 @@ def test_the_contexts_of_anomalies_are_divided(spark, history_dir):
 
 def test_status_changes_are_divided(spark, history_dir):
     assert_divided(spark, excursions.status_changes, history_dir)
+
+
+def test_the_doses_of_lots_are_divided_and_give_the_same_risks(spark, history_dir):
+    risks = []
+
+    def score():
+        risks.append(dict(rows_of(risk.lot_damage_risk(spark, history_dir, cutoff=at(hours=45)))))
+        return risks[-1]
+
+    assert most_tasks(spark, score) >= ROWS / TASK_ROWS
+    spark.conf.unset(TASK_ROWS_SETTING)
+    assert score() == pytest.approx(risks[0], abs=1e-5)
