@@ -7,8 +7,8 @@ import pytest
 
 from depotwatch.models import risk
 from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
-from depotwatch.plans import excursions, goods, pairs, sensor_health, series
-from tests.support import assert_matches_definition, at, rows_of, write_tables
+from depotwatch.plans import backfill, excursions, goods, pairs, sensor_health, series
+from tests.support import assert_matches_definition, at, rows_of, text_in, write_tables
 
 ROWS, TASK_ROWS = 2_400, 200
 
@@ -102,3 +102,11 @@ def test_the_doses_of_lots_are_divided_and_give_the_same_risks(spark, history_di
     assert most_tasks(spark, score) >= ROWS / TASK_ROWS
     spark.conf.unset(TASK_ROWS_SETTING)
     assert score() == pytest.approx(risks[0], abs=1e-5)
+
+
+def test_the_sort_of_a_report_is_divided_and_keeps_its_order(spark, history_dir, tmp_path):
+    entries = backfill.ordered_status_report(spark, history_dir, str(tmp_path))
+    size = assert_matches_definition(backfill.ordered_status_report, entries, history_dir)
+    assert len(list(tmp_path.glob("ordered_report/part-*"))) >= size / TASK_ROWS > 2
+    in_order = sorted(rows_of(entries, "entry_no", "message"))
+    assert text_in(tmp_path / "ordered_report") == "".join(f"{message}\n" for _, message in in_order)
