@@ -8,7 +8,8 @@ import pytest
 from depotwatch.models import risk
 from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
 from depotwatch.plans import backfill, excursions, goods, pairs, sensor_health, series
-from tests.support import assert_matches_definition, at, rows_of, text_in, write_tables
+from depotwatch.sources.tables import READINGS
+from tests.support import assert_matches_definition, at, rows_of, text_in, write_table, write_tables
 
 ROWS, TASK_ROWS = 2_400, 200
 
@@ -110,3 +111,10 @@ def test_the_sort_of_a_report_is_divided_and_keeps_its_order(spark, history_dir,
     assert len(list(tmp_path.glob("ordered_report/part-*"))) >= size / TASK_ROWS > 2
     in_order = sorted(rows_of(entries, "entry_no", "message"))
     assert text_in(tmp_path / "ordered_report") == "".join(f"{message}\n" for _, message in in_order)
+
+
+def test_kinetic_temperatures_are_divided(spark, history_dir):
+    # The job reads only temperatures, so here every reading is one.
+    temperatures = rows_of(READINGS.read(spark, history_dir).replace("humidity", "temperature", "metric"))
+    write_table(history_dir, READINGS.name, temperatures)
+    assert_divided(spark, goods.lot_kinetic_temperature, history_dir)
