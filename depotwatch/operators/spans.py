@@ -7,14 +7,19 @@ span is put together from at most two runs of each length.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import END_OF_TIME, instant_at
 from depotwatch.functions.integers import bit_length, shift_right
+from depotwatch.operators.skew import aggregate_in_tasks, in_tasks, join_in_tasks
 from depotwatch.operators.timeline import Timeline, along_series, sum_before
 from depotwatch.scratch import materialize
 
+# A span adds up to two segments, and each segment about two runs.
+_SEGMENTS_PER_SPAN, _RUNS_PER_SPAN = 2, 4
+_BLOCK_BITS = 10
+
 
 def aggregate_spans(
     spans: DataFrame,
@@ -34,22 +39,21 @@ def aggregate_spans(
     measures = [aggregate(name).alias(name) for aggregate, names in kinds for name in names]
     spans = _proper(spans, key)
     events = events.select(key, "event_time", *sums, *maxima, *minima).dropna(subset=[key, "event_time"])
-    segments = materialize(_segments(spans, events, key, measures))
+    size, run = spans.count(), [key, "level", "run"]
+    segments = materialize(_segments(spans, events, key, measures, size))
 
     for edge, number in (("span_start", "first"), ("span_end", "stop")):
         numbers = segments.select(key, F.col("starts_at").alias(edge), F.col("segment").alias(number))
-        spans = spans.join(numbers, [key, edge])
-    runs = (
-        segments.withColumn("level", _levels_up_to(F.col("segment")))
-        .groupBy(key, "level", shift_right(F.col("segment"), F.col("level")).alias("run"))
-        .agg(*measures)
-    )
+        spans = join_in_tasks(spans, numbers, [key, edge], (1 + _SEGMENTS_PER_SPAN) * size)
     parts = (
         spans.withColumn("level", _levels_up_to(F.col("stop") - F.col("first")))
         .withColumn("run", F.explode(_covering_runs(F.col("first"), F.col("stop"), F.col("level"))))
         .where(F.col("run").isNotNull())
     )
-    return parts.select(span_id, key, "level", "run").join(runs, [key, "level", "run"]).groupBy(span_id).agg(*measures)
+    # A task holds its runs twice: to add them up, and to look them up.
+    held = 2 * _RUNS_PER_SPAN * size
+    found = join_in_tasks(parts.select(span_id, *run), _runs(segments, key, measures, held), run, held)
+    return in_tasks(found, [span_id], held).groupBy(span_id).agg(*measures)
 
 
 def count_overlapping(periods: DataFrame, spans: DataFrame, key: str, first: str, last: str, name: str) -> DataFrame:
@@ -63,9 +67,8 @@ def count_overlapping(periods: DataFrame, spans: DataFrame, key: str, first: str
     marks = _proper(spans, key).select(key, ends).unionByName(asked, allowMissingColumns=True)
 
     def count_so_far(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        instants = rows.groupBy(key, "event_time").agg(
-            F.count_if(F.col("is_end") == 0).alias("begun"), F.count_if(F.col("is_end") == 1).alias("ended")
-        )
+        moves = rows.selectExpr(key, "event_time", "int(is_end <=> 0) AS begun", "int(is_end <=> 1) AS ended")
+        instants = timeline.combine(moves, F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
         earlier = timeline.scan(instants, begun_before=sum_before("begun"), ended_before=sum_before("ended"))
         return earlier.selectExpr(key, "event_time", "begun_before + begun AS begun", "ended_before + ended AS ended")
 
@@ -80,22 +83,37 @@ def _proper(spans: DataFrame, key: str) -> DataFrame:
     return spans.where(F.col(key).isNotNull() & (F.col("span_start") < F.col("span_end")))
 
 
-def _segments(spans: DataFrame, events: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
-    """The measures between each span end and the next, numbered from 1 within the key."""
+def _segments(spans: DataFrame, events: DataFrame, key: str, measures: Sequence[Column], size: int) -> DataFrame:
+    """The measures between each span end and the next, numbered by how many of the key's span ends have passed."""
+    totals = [F.min("event_time").alias("event_time"), *measures]
 
     def cut(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        instants = rows.groupBy(key, "event_time").agg(F.max("cuts").alias("cuts"), *measures)
-        return (
-            timeline.scan(instants, earlier_cuts=sum_before("cuts"))
-            .groupBy(key, (F.col("earlier_cuts") + F.col("cuts")).alias("segment"))
-            .agg(F.min("event_time").alias("starts_at"), *measures)
-            .where(F.col("segment") > 0)
-        )
+        if timeline.slice is None:
+            # The frame takes in all rows of an instant, so a whole series needs no hash table of its instants.
+            pieces = rows.withColumn("segment", F.sum("cuts").over(Window.partitionBy(key).orderBy("event_time")))
+        else:
+            instants = timeline.combine(rows, F.sum("cuts").alias("cuts"), *measures)
+            earlier = timeline.scan(instants, earlier_cuts=sum_before("cuts"))
+            pieces = earlier.withColumn("segment", F.col("earlier_cuts") + F.col("cuts"))
+        most = min(timeline.size, _SEGMENTS_PER_SPAN * size)
+        segments = aggregate_in_tasks(pieces.where(F.col("segment") > 0), [key, "segment"], totals, most)
+        return segments.withColumnRenamed("event_time", "starts_at")
 
     ends = spans.select(key, F.explode(F.array("span_start", "span_end")).alias("event_time"), F.lit(1).alias("cuts"))
     return along_series(events.withColumn("cuts", F.lit(0)).unionByName(ends, allowMissingColumns=True), [key], cut)
 
 
+def _runs(segments: DataFrame, key: str, measures: Sequence[Column], size: int) -> DataFrame:
+    """The measures of every run. Blocks of segments are added up first, so that no task gets all of a long run."""
+    blocks = in_tasks(segments.withColumn("block", F.shiftright("segment", _BLOCK_BITS)), [key, "block"], size)
+    shares = (
+        blocks.withColumn("level", _levels_up_to(F.col("segment")))
+        .groupBy(key, "block", "level", shift_right(F.col("segment"), F.col("level")).alias("run"))
+        .agg(*measures)
+    )
+    return in_tasks(shares, [key, "level", "run"], size).groupBy(key, "level", "run").agg(*measures)
+
+
 def _levels_up_to(length: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), bit_length(length) - 1))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotwatch.functions.clock import MINUTE, bucket, shift
-from depotwatch.operators.skew import in_tasks, split_by_size
+from depotwatch.operators.skew import aggregate_in_tasks, in_tasks, split_by_size
 
 _SLICE = "_slice"
 
@@ -102,6 +102,10 @@ class Timeline:
         """The same order, starting afresh for each value of further keys."""
         return replace(self, keys=[*self.keys, *keys])
 
+    def combine(self, rows: DataFrame, *measures: Column) -> DataFrame:
+        """One row per place in the order. Each measure is a sum, minimum or maximum that is named after its column."""
+        return aggregate_in_tasks(rows, [*self.keys, self.order], measures, self.size)
+
     def greatest(self, rows: DataFrame, value: str) -> DataFrame:
         """One row per place in the order, with the greatest ``value`` found there."""
         if self.slice is not None:

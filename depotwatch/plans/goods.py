@@ -8,6 +8,7 @@ from depotwatch.functions.clock import HOUR, bucket, bucket_start
 from depotwatch.functions.status import is_from, is_high, is_high_for, reading_of
 from depotwatch.operators.pair_counts import pairing_vicinity, pairs_ending_here, tally_instants
 from depotwatch.operators.readings import complete, plausible
+from depotwatch.operators.skew import join_in_tasks
 from depotwatch.operators.spans import aggregate_spans, count_overlapping
 from depotwatch.plans.excursions import find_alert_episodes
 from depotwatch.scratch import materialize
@@ -33,7 +34,7 @@ def measure_exposure(lots: DataFrame, readings: DataFrame, rules: Rules = DEFAUL
     peaks = {"peak_temperature": reading_of(rules.temperature), "peak_humidity": reading_of(rules.humidity)}
     events = complete(readings).withColumns(counts | peaks)
     met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(counts), list(peaks))
-    return lots.select("lot_id").join(met, "lot_id", "left").fillna(0, list(counts))
+    return join_in_tasks(lots.select("lot_id"), met, ["lot_id"], 2 * lots.count(), "left").fillna(0, list(counts))
 
 
 def lot_exposure(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

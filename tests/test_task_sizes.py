@@ -1,13 +1,16 @@
 """A longer history must take more tasks, not larger ones, however few shuffle partitions the session has."""
 
 import random
+import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotwatch.models import risk
-from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, find_crowded
+from depotwatch.operators.skew import GROUP_ROWS_SETTING, TASK_ROWS_SETTING, aggregate_in_tasks, find_crowded
 from depotwatch.plans import backfill, excursions, goods, pairs, sensor_health, series
+from depotwatch.scratch import Scratch
 from depotwatch.sources.tables import READINGS
 from tests.support import assert_matches_definition, at, rows_of, text_in, write_table, write_tables
 
@@ -38,6 +41,39 @@ def history_dir(request, tmp_path, small_tasks):
     return write_tables(tmp_path, sensor_readings=readings, stored_lots=lots)
 
 
+@pytest.fixture
+def stocked_dir(history_dir):
+    """The history with many lots. Some share a start or an end, are still stored or lie in a silent warehouse."""
+    draw, lots = random.Random(11), []
+    for number in range(ROWS // 2):
+        start = draw.randrange(1_200) * 215
+        until = at(start + draw.randrange(-5, 900) * 43) if number % 5 else None
+        lots.append((number, draw.choice(["G0"] * 8 + ["G1", "silent"]), "grain", at(start), until, number % 2))
+    write_table(history_dir, "stored_lots", lots)
+    return history_dir
+
+
+@pytest.fixture
+def unsized_keys(spark, monkeypatch, capsys):
+    """Finds the keys by which a result, or a table saved for it, is shuffled into the session's partitions."""
+    save, partitions = Scratch.save, spark.conf.get("spark.sql.shuffle.partitions")
+
+    def explain_and_save(scratch, rows, by=None):
+        rows.explain()
+        return save(scratch, rows, by)
+
+    def find(result):
+        result.explain()
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), ", capsys.readouterr().out)
+        assert shuffles
+        return {key for keys, tasks in shuffles if tasks == partitions for key in re.findall(r"(\w+)#", keys)}
+
+    monkeypatch.setattr(Scratch, "save", explain_and_save)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield find
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def most_tasks(spark, action):
     """The number of tasks in the widest stage that ``action`` runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -118,3 +154,16 @@ def test_kinetic_temperatures_are_divided(spark, history_dir):
     temperatures = rows_of(READINGS.read(spark, history_dir).replace("humidity", "temperature", "metric"))
     write_table(history_dir, READINGS.name, temperatures)
     assert_divided(spark, goods.lot_kinetic_temperature, history_dir)
+
+
+@pytest.mark.parametrize("size", [0, ROWS], ids=["few", "many"])
+def test_copies_from_all_partitions_are_aggregated_to_one_row(spark, small_tasks, size):
+    rows = spark.range(ROWS, numPartitions=5).selectExpr("nullif(least(id, 2), 0) AS key", "1 AS copies", "id AS last")
+    result = aggregate_in_tasks(rows, ["key"], [F.sum("copies").alias("copies"), F.max("last").alias("last")], size)
+    assert rows_of(result.orderBy("key")) == [(None, 1, 0), (1, 1, 1), (2, ROWS - 2, ROWS - 1)]
+
+
+def test_every_step_from_readings_to_the_exposure_of_lots_is_sized(spark, stocked_dir, unsized_keys):
+    result = goods.lot_exposure(spark, stocked_dir)
+    assert unsized_keys(result) <= {"warehouse_id", "_slice"}
+    assert assert_matches_definition(goods.lot_exposure, result, stocked_dir)
