@@ -109,7 +109,7 @@ class Timeline:
     def greatest(self, rows: DataFrame, value: str) -> DataFrame:
         """One row per place in the order, with the greatest ``value`` found there."""
         if self.slice is not None:
-            return rows.groupBy(*self.keys, self.order).agg(F.max(value).alias(value))
+            return self.combine(rows.select(*self.keys, self.order, value), F.max(value).alias(value))
         # A whole series has to be sorted anyway, and looking at the next row then costs less than aggregating.
         next_place = F.lead(self.order).over(Window.partitionBy(*self.keys).orderBy(self.order, value))
         marked = rows.select(*self.keys, self.order, value, next_place.eqNullSafe(F.col(self.order)).alias("_outdone"))

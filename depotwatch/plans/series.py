@@ -63,7 +63,7 @@ def find_anomalies(
 
     def sum_contexts(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.trailing_sums(
-            points(rows),
+            points(rows, timeline.size),
             micros(context),
             context_points=F.lit(1),
             total=reading,
@@ -106,7 +106,7 @@ def smooth(readings: DataFrame, half_life: timedelta = timedelta(hours=2)) -> Da
 
     def sum_steps(rows: DataFrame, timeline: Timeline) -> DataFrame:
         in_era = timeline.within("era")
-        steps = in_era.scan(points(rows).withColumn("era", eras), after=following(reading))
+        steps = in_era.scan(points(rows, timeline.size).withColumn("era", eras), after=following(reading))
         return in_era.scan(steps, trail=sum_before((F.col("after") - reading) * scale))
 
     return (

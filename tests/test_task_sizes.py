@@ -167,3 +167,12 @@ def test_every_step_from_readings_to_the_exposure_of_lots_is_sized(spark, stocke
     result = goods.lot_exposure(spark, stocked_dir)
     assert unsized_keys(result) <= {"warehouse_id", "_slice"}
     assert assert_matches_definition(goods.lot_exposure, result, stocked_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [series.smoothed_readings, series.rolling_anomalies, excursions.alert_episodes], ids=lambda job: job.__name__
+)
+def test_the_search_for_the_points_of_a_series_is_sized(spark, history_dir, unsized_keys, job):
+    result = job(spark, history_dir)
+    assert "event_time" not in unsized_keys(result)
+    assert assert_matches_definition(job, result, history_dir)
