@@ -20,8 +20,9 @@ def find_status_changes(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     sides = {"temperature": rules.temperature, "humidity": rules.humidity}
 
     def track(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        values = [F.max(reading_of(sensor)).alias(f"new_{side}") for side, sensor in sides.items()]
-        instants = complete(rows).groupBy("warehouse_id", "event_time").agg(*values)
+        values = {f"new_{side}": reading_of(sensor) for side, sensor in sides.items()}
+        sent = complete(rows).withColumns(values).select("warehouse_id", "event_time", *values)
+        instants = timeline.combine(sent, *(F.max(name).alias(name) for name in values))
         changes = (
             timeline.scan(instants, **{side: last_known(f"new_{side}") for side in sides})
             .withColumn("previous_state", state_of(rules))

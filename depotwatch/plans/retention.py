@@ -25,7 +25,7 @@ def hold_periods(lots: DataFrame) -> DataFrame:
     moves = F.posexplode(F.array("stored_from", until)).alias("leaves", "valid_from")
 
     def periods(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        instants = rows.groupBy("warehouse_id", "valid_from").agg(F.sum(1 - 2 * F.col("leaves")).alias("added"))
+        instants = timeline.combine(rows.withColumn("added", 1 - 2 * F.col("leaves")), F.sum("added").alias("added"))
         counted = timeline.scan(instants, lots=sum_before("added")).withColumn("is_held", F.expr("lots + added > 0"))
         return timeline.scan(counted.where("is_held != (lots > 0)"), valid_until=following("valid_from"))
 

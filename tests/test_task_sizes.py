@@ -176,3 +176,12 @@ def test_the_search_for_the_points_of_a_series_is_sized(spark, history_dir, unsi
     result = job(spark, history_dir)
     assert "event_time" not in unsized_keys(result)
     assert assert_matches_definition(job, result, history_dir)
+
+
+def test_the_instants_behind_status_changes_are_sized(spark, history_dir, unsized_keys):
+    readings = rows_of(READINGS.read(spark, history_dir))
+    resent = [(ROWS + row[0], *row[1:3], row[3] + 15, *row[4:]) for row in readings[::7]]
+    write_table(history_dir, READINGS.name, readings + resent)
+    result = excursions.status_changes(spark, history_dir)
+    assert unsized_keys(result) <= {"warehouse_id", "_slice"}
+    assert assert_matches_definition(excursions.status_changes, result, history_dir)
