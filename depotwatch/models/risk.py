@@ -12,7 +12,7 @@ from depotwatch.models import DEFAULT_CUTOFF
 from depotwatch.models.cycles import fit_usual_days, hour_number, hour_start, hourly_means, usual_at
 from depotwatch.models.logistic import chance_of, fit_log_odds, fit_per_group
 from depotwatch.operators.readings import plausible
-from depotwatch.operators.skew import find_crowded, in_lanes
+from depotwatch.operators.skew import find_crowded, in_lanes, join_in_tasks
 from depotwatch.operators.spans import aggregate_spans
 from depotwatch.plans.goods import stays
 from depotwatch.scratch import Scratch, materialize
@@ -100,8 +100,8 @@ def _with_doses(lots: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame
         sums[f"{harm}_readings"] = is_from(sensor).cast("int")
         sums[f"{harm}_hours"] = is_high_for(sensor).cast("int")
         sums[f"{harm}_dose"] = F.greatest(reading_of(sensor) - sensor.threshold, F.lit(0))
-    events = plausible(readings).withColumns({**sums, "last_seen": F.col("event_time")})
-    met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(sums), ["last_seen"])
+    events, terms = plausible(readings), {**sums, "last_seen": F.col("event_time")}
+    met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(sums), ["last_seen"], terms=terms)
 
     stay = F.greatest(elapsed("stored_from", F.coalesce("stored_until", "last_seen")) / HOUR, F.lit(0.0))
     features = [F.log1p(stay).alias("stay")]
@@ -110,7 +110,7 @@ def _with_doses(lots: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame
         features.append((seen == 0).cast("double").alias(f"{harm}_unseen"))
         for name in (f"{harm}_hours", f"{harm}_dose"):
             features.append(F.when(seen > 0, F.log1p(stay * F.col(name) / seen)).otherwise(0.0).alias(name))
-    return lots.join(met, "lot_id", "left").select(*lots.columns, *features)
+    return join_in_tasks(lots, met, ["lot_id"], 2 * lots.count(), "left").select(*lots.columns, *features)
 
 
 def lot_damage_risk(

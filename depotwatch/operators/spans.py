@@ -5,7 +5,7 @@ the segment between two neighbouring span ends. Segments are combined in aligned
 span is put together from at most two runs of each length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +29,22 @@ def aggregate_spans(
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
     minima: Sequence[str] = (),
+    terms: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per ``span_id``, the ``sums``, ``maxima`` and ``minima`` of the events with the span's key that lie within it.
 
     A span runs from ``span_start`` up to but excluding ``span_end``, or for ever if that is null. Spans that
     lack a key or a start, or don't end after it, get no row. Spans without events get nulls.
+
+    Each measure names a column of the events or one of ``terms``. These are worked out from an event's columns only
+    after the events are sorted, which keeps the sorted rows narrow.
     """
     kinds = (F.sum, sums), (F.max, maxima), (F.min, minima)
     measures = [aggregate(name).alias(name) for aggregate, names in kinds for name in names]
     spans = _proper(spans, key)
-    events = events.select(key, "event_time", *sums, *maxima, *minima).dropna(subset=[key, "event_time"])
+    events = events.dropna(subset=[key, "event_time"])
     size, run = spans.count(), [key, "level", "run"]
-    segments = materialize(_segments(spans, events, key, measures, size))
+    segments = materialize(_segments(spans, events, key, terms or {}, measures, size))
 
     for edge, number in (("span_start", "first"), ("span_end", "stop")):
         numbers = segments.select(key, F.col("starts_at").alias(edge), F.col("segment").alias(number))
@@ -83,16 +87,20 @@ def _proper(spans: DataFrame, key: str) -> DataFrame:
     return spans.where(F.col(key).isNotNull() & (F.col("span_start") < F.col("span_end")))
 
 
-def _segments(spans: DataFrame, events: DataFrame, key: str, measures: Sequence[Column], size: int) -> DataFrame:
+def _segments(
+    spans: DataFrame, events: DataFrame, key: str, terms: Mapping[str, Column], measures: Sequence[Column], size: int
+) -> DataFrame:
     """The measures between each span end and the next, numbered by how many of the key's span ends have passed."""
     totals = [F.min("event_time").alias("event_time"), *measures]
+    of_events = {name: F.when(F.col("cuts") == 0, term) for name, term in terms.items()}
 
     def cut(rows: DataFrame, timeline: Timeline) -> DataFrame:
         if timeline.slice is None:
             # The frame takes in all rows of an instant, so a whole series needs no hash table of its instants.
-            pieces = rows.withColumn("segment", F.sum("cuts").over(Window.partitionBy(key).orderBy("event_time")))
+            passed = F.sum("cuts").over(Window.partitionBy(key).orderBy("event_time"))
+            pieces = rows.withColumn("segment", passed).withColumns(of_events)
         else:
-            instants = timeline.combine(rows, F.sum("cuts").alias("cuts"), *measures)
+            instants = timeline.combine(rows.withColumns(of_events), F.sum("cuts").alias("cuts"), *measures)
             earlier = timeline.scan(instants, earlier_cuts=sum_before("cuts"))
             pieces = earlier.withColumn("segment", F.col("earlier_cuts") + F.col("cuts"))
         most = min(timeline.size, _SEGMENTS_PER_SPAN * size)

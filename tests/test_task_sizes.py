@@ -185,3 +185,13 @@ def test_the_instants_behind_status_changes_are_sized(spark, history_dir, unsize
     result = excursions.status_changes(spark, history_dir)
     assert unsized_keys(result) <= {"warehouse_id", "_slice"}
     assert assert_matches_definition(excursions.status_changes, result, history_dir)
+
+
+def test_every_step_to_the_doses_of_lots_is_sized_and_gives_the_same_risks(spark, stocked_dir, unsized_keys):
+    result = risk.lot_damage_risk(spark, stocked_dir, cutoff=at(hours=45))
+    assert not unsized_keys(result) & {"event_time", "segment", "span_start", "span_end", "run", "lot_id"}
+    risks = dict(rows_of(result))
+    spark.conf.unset(TASK_ROWS_SETTING)
+    spark.conf.unset(GROUP_ROWS_SETTING)
+    undivided = dict(rows_of(risk.lot_damage_risk(spark, stocked_dir, cutoff=at(hours=45))))
+    assert risks and risks == pytest.approx(undivided, abs=1e-5)
