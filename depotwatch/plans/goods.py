@@ -52,8 +52,8 @@ def measure_kinetic_temperature(
     """
     reading = F.col("reading")
     terms = {"readings": F.lit(1), "degrees": reading, "ageing": F.exp(-activation_kelvins / (reading + _ZERO_CELSIUS))}
-    events = plausible(readings).where(is_from(rules.temperature)).withColumns(terms)
-    met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(terms))
+    events = plausible(readings).where(is_from(rules.temperature))
+    met = aggregate_spans(stays(lots), events, "warehouse_id", "lot_id", list(terms), terms=terms)
     return met.where(F.col("readings") > 0).select(
         "lot_id",
         "readings",

@@ -54,21 +54,28 @@ def stocked_dir(history_dir):
 
 
 @pytest.fixture
-def unsized_keys(spark, monkeypatch, capsys):
-    """Finds the keys by which a result, or a table saved for it, is shuffled into the session's partitions."""
-    save, partitions = Scratch.save, spark.conf.get("spark.sql.shuffle.partitions")
+def explained_saves(monkeypatch):
+    """Print the plan of every intermediate table."""
+    save = Scratch.save
 
     def explain_and_save(scratch, rows, by=None):
         rows.explain()
         return save(scratch, rows, by)
 
+    monkeypatch.setattr(Scratch, "save", explain_and_save)
+
+
+@pytest.fixture
+def unsized_keys(spark, explained_saves, capsys):
+    """Finds the keys by which a result, or a table saved for it, is shuffled into the session's partitions."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+
     def find(result):
         result.explain()
         shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), ", capsys.readouterr().out)
         assert shuffles
         return {key for keys, tasks in shuffles if tasks == partitions for key in re.findall(r"(\w+)#", keys)}
 
-    monkeypatch.setattr(Scratch, "save", explain_and_save)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield find
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -195,3 +202,15 @@ def test_every_step_to_the_doses_of_lots_is_sized_and_gives_the_same_risks(spark
     spark.conf.unset(GROUP_ROWS_SETTING)
     undivided = dict(rows_of(risk.lot_damage_risk(spark, stocked_dir, cutoff=at(hours=45))))
     assert risks and risks == pytest.approx(undivided, abs=1e-5)
+
+
+def test_every_step_to_kinetic_temperatures_is_sized(spark, stocked_dir, unsized_keys):
+    result = goods.lot_kinetic_temperature(spark, stocked_dir)
+    assert unsized_keys(result) <= {"warehouse_id", "_slice"}
+    assert assert_matches_definition(goods.lot_kinetic_temperature, result, stocked_dir)
+
+
+def test_ageing_is_worked_out_only_after_the_sort(spark, awkward_dir, explained_saves, capsys):
+    goods.lot_kinetic_temperature(spark, awkward_dir)
+    after_sort, before_sort = capsys.readouterr().out.split("+- Sort ")
+    assert "EXP(" in after_sort and "EXP(" not in before_sort
